@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.schemas import TableSpec
 from stationlake.session import run_together
+from stationlake.sources.dataset import table_path
 from stationlake.sources.files import Folder
 from stationlake.sources.scratch import scratch_folder
 from stationlake.sources.stored import StoredTable, write_counted
@@ -49,7 +50,7 @@ class Namespace:
         where = f"LOCATION {_literal(self.location)}" if self.location else ""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._qualify()} {where}")
         for spec in specs:
-            path = f"{self.location}/{spec.name}" if self.location else None
+            path = table_path(self.location, spec) if self.location else None
             if path:
                 Folder(self.spark, path).create()
             self.register(spec, path)

@@ -1,4 +1,7 @@
-"""A data set is a folder with one Parquet file or folder per table, named `<table>.parquet`."""
+"""A data set is a folder with one Parquet file or folder per table, named `<table>.parquet`.
+
+The warehouse's silver and gold folders are laid out this way, so reports run on them directly.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stationlake.schemas import TableSpec
+from stationlake.schemas import BRONZE, TableSpec
+from stationlake.sources.bronze import read_bronze
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -23,7 +27,10 @@ def table_pattern(data_dir: str, spec: TableSpec) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """One table of a data set, read with its declared schema."""
-    return spark.read.schema(spec.schema).parquet(table_path(data_dir, spec))
+    path = table_path(data_dir, spec)
+    if spec is BRONZE:
+        return read_bronze(spark, path)
+    return spark.read.schema(spec.schema).parquet(path)
 
 
 def metadata_frame(spark: SparkSession, rows: Iterable[Mapping], spec: TableSpec) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 from stationlake.functions.text import has_content
 from stationlake.schemas import CSV_LINES, RAW_RECORD
 
-# Quotes as in RFC 4180. A line with too few or too many fields is still a record.
-CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# Quotes as in RFC 4180. A line with too few or too many fields is still a record, even when a file
+# has lost its line breaks and exceeds the 20,480 fields at which Spark would give up.
+CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "250000"}
 
 
 class Delivery(Protocol):

@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.schemas import BIGINT, BRONZE, DATE, INT, TEXT, TIMESTAMP_NTZ, TableSpec
+from stationlake.schemas import (
+    BIGINT,
+    BRONZE,
+    DATE,
+    INT,
+    SOURCE_FILES,
+    TEXT,
+    TIMESTAMP_NTZ,
+    TableSpec,
+)
 from stationlake.session import cached
 from stationlake.sources.stored import StoredTable
 from stationlake.streaming.runner import StreamRun
@@ -93,14 +102,19 @@ def _combine_progress(progress: DataFrame) -> DataFrame:
 
 
 def track_late_readings(
-    run: StreamRun, bronze_path: str, source_files: DataFrame, late_path: str, progress_path: str
+    run: StreamRun, bronze_path: str, listing_path: str, late_path: str, progress_path: str
 ) -> DataFrame:
-    """Set late rows aside in `late_path` for backfill, and return each station's tally."""
+    """Set late rows aside in `late_path` for backfill, and return each station's tally.
+
+    Arrival times come from the listing of source files, read anew for every batch. Rows of unlisted
+    files and rows without a station are skipped.
+    """
     late = StoredTable(run.spark, late_path, LATE_READINGS)
     progress = StoredTable(run.spark, progress_path, STATION_PROGRESS)
 
     def store(bronze: DataFrame, load_id: str) -> None:
         rows = bronze.withColumn("station_code", F.trim("station_code")).dropna(subset="station_code")
+        source_files = run.spark.read.schema(SOURCE_FILES.schema).parquet(listing_path)
         with cached(_judge(rows, source_files, progress.read())) as judged:
             # Progress moves last: a batch that is replayed before that is judged the same again.
             late.append(rows.join(judged.where(F.col("days_behind") > 0), _FILE_DAY), load_id)

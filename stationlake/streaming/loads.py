@@ -16,6 +16,7 @@ from stationlake.schemas import FACT, SILVER_TABLES, TEXT, TableSpec
 from stationlake.session import cached, run_together
 from stationlake.sources.catalog import Namespace
 from stationlake.sources.deliveries import read_csv_records
+from stationlake.sources.files import Folder
 from stationlake.sources.stored import StoredTable
 from stationlake.streaming.runner import StreamRun
 
@@ -26,6 +27,9 @@ SEEN_READINGS = TableSpec(
 
 def ingest_arrivals(run: StreamRun, source: str, bronze_path: str, quarantine_path: str) -> None:
     """Ingest each CSV file that lands in `source` once, even across a stop between the writes."""
+    # Whoever follows these folders can then start before the first file has landed.
+    for path in (bronze_path, quarantine_path):
+        Folder(run.spark, path).create()
     run.for_each_load(
         read_csv_records(run.reader(), source),
         lambda records, load_id: append_records(records, bronze_path, quarantine_path, load_id),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.operators.silver.star import Star
 from stationlake.schemas import BRONZE, FACT, SOURCE_FILES
 from stationlake.sources.catalog import Namespace
-from stationlake.sources.dataset import read_table, table_pattern
+from stationlake.sources.dataset import table_path, table_pattern
 from stationlake.sources.scratch import scratch_folder
 from stationlake.streaming import incidents, lateness, loads, monitors
 from stationlake.streaming.runner import StreamRun
@@ -43,7 +43,7 @@ def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.track_late_readings(
         _new_run(spark),
         table_pattern(data_dir, BRONZE),
-        read_table(spark, data_dir, SOURCE_FILES),
+        table_path(data_dir, SOURCE_FILES),
         scratch_folder(spark, "late-readings"),
         scratch_folder(spark, "progress"),
     )
