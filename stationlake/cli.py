@@ -15,7 +15,7 @@ from stationlake.operators.quality.profile import profile_namespace
 from stationlake.operators.quality.rules import DEFAULT_BLOCKING, RULES
 from stationlake.operators.silver.readings import clean, usable_readings
 from stationlake.operators.silver.star import Star
-from stationlake.plans import compaction, gate, incremental, ingest, refresh
+from stationlake.plans import changed_hours, compaction, gate, incremental, ingest, refresh
 from stationlake.plans.warehouse import Warehouse, control_totals, load_gold, load_silver
 from stationlake.registry import QUERIES
 from stationlake.schemas import FACT, SOURCE_FILES
@@ -36,6 +36,7 @@ _OPTIONS = {
     "--fact": dict(help="folder of hourly fact files"),
     "--target": dict(help="new folder to write"),
     "--table": dict(help="folder of the table that the job keeps"),
+    "--state": dict(help="folder in which the job keeps its running totals"),
     "--late": dict(help="folder for late readings"),
     "--report": dict(help="folder of the rule report"),
     "--runs": dict(help="folder of the run logs"),
@@ -82,6 +83,11 @@ def _star(spark: SparkSession, args: Args) -> Star:
     return Star.from_namespace(_warehouse(spark, args).silver)
 
 
+def _merge_load(spark: SparkSession, args: Args, warehouse: Warehouse) -> DataFrame:
+    listing = spark.read.schema(SOURCE_FILES.schema).parquet(args.listing)
+    return incremental.merge_silver(read_bronze(spark, args.bronze), listing, warehouse.silver)
+
+
 def _stream(spark: SparkSession, args: Args) -> StreamRun:
     return StreamRun(spark, args.checkpoint, args.files_per_batch, args.interval)
 
@@ -111,6 +117,12 @@ def _replace_files(spark: SparkSession, args: Args) -> None:
     ingest.replace_files(spark, args.source, args.bronze, args.quarantine, args.by_header)
 
 
+@_command("repair", "--bronze", "--quarantine", "--load-id")
+def _repair(spark: SparkSession, args: Args) -> None:
+    """Move the quarantined records whose date or region can be mended to bronze."""
+    ingest.repair_quarantine(spark, args.bronze, args.quarantine, args.load_id)
+
+
 @_command("compact", "--bronze", "--target")
 def _compact(spark: SparkSession, args: Args) -> DataFrame:
     """Copy bronze into a new folder of well-sized files."""
@@ -167,10 +179,15 @@ def _rebuild(spark: SparkSession, args: Args) -> None:
 @_command("merge-silver", "--bronze", "--listing", *_WAREHOUSE)
 def _merge_silver(spark: SparkSession, args: Args) -> None:
     """Merge a folder of new bronze rows into the dimensions and then the fact."""
-    bronze, silver = read_bronze(spark, args.bronze), _warehouse(spark, args).silver
-    listing = spark.read.schema(SOURCE_FILES.schema).parquet(args.listing)
-    incremental.merge_dimensions(usable_readings(bronze), silver)
-    incremental.upsert_fact(bronze, listing, silver)
+    _merge_load(spark, args, _warehouse(spark, args))
+
+
+@_command("merge", "--bronze", "--listing", "--state", *_WAREHOUSE)
+def _merge(spark: SparkSession, args: Args) -> DataFrame:
+    """Merge a folder of new bronze rows into silver, and recompute the gold hours they touch."""
+    warehouse = _warehouse(spark, args)
+    changed_hours.refresh_hours(warehouse, args.state, _merge_load(spark, args, warehouse))
+    return control_totals(warehouse.gold)
 
 
 @_command("init-climate", "--table", *_WAREHOUSE)

@@ -6,9 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_YEAR_FIRST = r"\A([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})(?:T[0:]*)?\z"
+_DAY_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
-# A CSV field and the comma after it: in double quotes, where "" is one quote, or bare.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# What follows the opening quote of a quoted CSV field, in which "" is one quote.
+_QUOTED_REST = r'[^"]*+(?:""[^"]*+)*+"'
+_FIELD_AND_COMMA = rf'("{_QUOTED_REST}|[^,]*+),'
+_QUOTED_FIELD = rf'"(?<![^,]"){_QUOTED_REST}(?![^,])'
 
 
 def parse_number(text: Column) -> Column:
@@ -21,6 +25,13 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def parse_loose_date(text: Column) -> Column:
+    """Like `parse_date`, but also for 2025-3-1, 2025/03/01, 2025-03-01T00 and 01/03/2025."""
+    year_first = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1")
+    year, month, day = (F.regexp_extract(year_first, _YEAR_FIRST, part) for part in (1, 2, 3))
+    return parse_date(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")))
+
+
 def fold_case(text: Column) -> Column:
     """Text without surrounding spaces and in lower case, as names are compared."""
     return F.lower(F.trim(text))
@@ -33,7 +44,13 @@ def has_content(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """All fields of a CSV line, however many, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+
+
+def count_fields(line: Column) -> Column:
+    """The size of `split_fields`, without the cost of cutting the fields out."""
+    bare = F.regexp_replace(line, _QUOTED_FIELD, "")
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
 def unquote(field: Column) -> Column:

@@ -15,15 +15,20 @@ from stationlake.functions.aggregates import Figure
 
 BROADCAST_LIMIT = "spark.stationlake.broadcastLimitBytes"
 
-# A hash key takes 32 bytes however it is compressed, so this admits a million rows at most.
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+_BROADCAST_ROWS = 1_000_000
+_UNCOUNTED_BYTES = 4 * 1024 * 1024
 _SALTS = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files behind `table` are small enough to send it to every executor."""
+    """Whether the files behind `table` are small enough to send it to every executor.
+
+    Compression can hide very many rows in modest files, so all but the smallest are also counted.
+    """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= limit and (size <= _UNCOUNTED_BYTES or table.count() <= _BROADCAST_ROWS)
 
 
 def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -43,6 +48,7 @@ def lookup(
     """Join many `rows` to a far smaller `table`: by broadcast if that fits, else with a salt.
 
     The salt comes from the column `spread_by`, so a retried task sends each row the same way.
+    Adaptive execution splits whatever is still too large after salting.
     """
     if fits_broadcast(table if bounded_by is None else bounded_by):
         return rows.join(F.broadcast(table), key, how)

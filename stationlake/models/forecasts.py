@@ -48,7 +48,7 @@ def forecast_temperature(star: Star, lead_hours: int = 3) -> DataFrame:
 
 
 def forecast_rain(star: Star) -> DataFrame:
-    """The chance of rain in the next hour, from how long and hard it has rained and from the air."""
+    """The chance of rain in the next hour, from the rain so far and the state of the air."""
     wet_before, humidity = value_at("wet", -1), F.col("humidity")
     wet = F.coalesce("wet", wet_before)
     wet_lately = F.avg("wet").over(hours_around(-5, 0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -58,8 +58,16 @@ def value_at(name: str, offset: int) -> Column:
 
 
 def past_day_mean(name: str) -> Column:
-    """A station's mean over the 24 hours that end with the current one."""
-    return F.avg(name).over(hours_around(-23, 0))
+    """A station's mean over the 24 hours that end with the current one.
+
+    Spark adds up a sliding frame anew for every row, so running totals are subtracted instead.
+    """
+    until_now, until_yesterday = (hours_around(Window.unboundedPreceding, end) for end in (0, -24))
+
+    def since_yesterday(total: Column) -> Column:
+        return total.over(until_now) - F.coalesce(total.over(until_yesterday), F.lit(0))
+
+    return F.try_divide(since_yesterday(F.sum(name)), since_yesterday(F.count(name)))
 
 
 def hour_angle() -> Column:
@@ -101,7 +109,7 @@ def fit_linear(cases: DataFrame, features: list[str], binary: bool) -> LinearMod
     learner = GeneralizedLinearRegression(
         family="binomial" if binary else "gaussian", regParam=_RIDGE, tol=0.01
     )
-    fitted = learner.fit(VectorAssembler(inputCols=features, outputCol="features").transform(cases))
+    fitted = learner.fit(cases.withColumn("features", array_to_vector(F.array(*features))))
     weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
     return LinearModel(fitted.intercept, weights, binary)
 

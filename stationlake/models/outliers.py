@@ -42,7 +42,10 @@ def _fit(observations: DataFrame, min_observations: int) -> DataFrame:
 
 def _squared_distance() -> Column:
     """The Mahalanobis form, with the 3 x 3 correlation matrix inverted by its cofactors."""
-    z = {name: (F.col(name) - F.col(f"mean_{name}")) / F.col(f"deviation_{name}") for name in _MEASURES}
+    z = {
+        name: (F.col(name) - F.col(f"mean_{name}")) / F.col(f"deviation_{name}")
+        for name in _MEASURES
+    }
     r = {name: F.col(f"without_{name}") for name in _MEASURES}
     terms = (
         (1 - r[a] * r[a]) * z[a] * z[a] + 2 * (r[b] * r[c] - r[a]) * z[b] * z[c]
@@ -54,12 +57,12 @@ def _squared_distance() -> Column:
 def find_unusual(star: Star, threshold: float = 16.27, min_observations: int = 30) -> DataFrame:
     """Observations whose squared Mahalanobis distance from their station exceeds `threshold`.
 
-    The default is exceeded by one in a thousand normally distributed readings. The fits are attached
-    to the locations, so that scoring needs just the one join that finds a reading's station anyway.
+    The default is exceeded by one in a thousand normally distributed readings. The fits are
+    attached to the locations, so scoring needs just the one join that finds a reading's station.
     """
     windy = star.fact.where(F.col("wind_speed").isNotNull())
     fits = _fit(star.with_location(windy), min_observations)
-    fitted_locations = star.locations.select("location_key", "station_code").join(fits, "station_code")
+    fitted_locations = star.locations.join(fits, "station_code")
     return (
         lookup(windy, fitted_locations, "location_key", "inner", "fact_key", star.locations)
         .withColumn("score", _squared_distance())

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.models import extremes, forecasts, homogenization, outliers, radiation, trends, zones
+from stationlake.models import (
+    extremes,
+    forecasts,
+    homogenization,
+    outliers,
+    radiation,
+    trends,
+    zones,
+)
 from stationlake.operators.silver.star import Star
 
 

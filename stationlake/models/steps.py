@@ -24,7 +24,7 @@ def _tail_sums(values: np.ndarray) -> np.ndarray:
 
 
 def _scan(days: np.ndarray, difference: np.ndarray, steps: list[int]) -> np.ndarray:
-    """Size and t-statistic of one more step on each day, as two rows; NaN where it cannot be told."""
+    """Size and t-statistic of one more step on each day, as two rows; NaN where unknowable."""
     known = ~np.isnan(difference)
     if known.sum() < 2 * _MIN_DAYS_EACH_SIDE:
         return np.full((2, len(days)), np.nan)

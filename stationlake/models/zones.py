@@ -42,7 +42,7 @@ def _centers(stations: DataFrame, scales: dict[str, float], zones: int) -> list[
 
 
 def assign_zones(star: Star, zones: int = 5) -> DataFrame:
-    """Each station that measures rain, with its climate features and zone; zone 1 is the coolest."""
+    """Each station that measures rain, with its features and zone; zone 1 is the coolest."""
     features = star.summarize(
         star.fact,
         ["station_code"],

@@ -34,16 +34,21 @@ def profile_measures(bronze: DataFrame) -> DataFrame:
 
 def profile_values(table: DataFrame) -> DataFrame:
     """Per column of any table: nulls, the longest text and an estimate of the distinct values."""
-
-    def summary(name: str) -> Column:
-        text = F.col(name).cast("string")
-        sketch = distinct_sketch(F.when(text.isNotNull(), F.xxhash64(text)))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(text.isNull()).alias("null_count"),
-            F.max(F.length(text)).alias("max_length"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+    # Sketches are aggregated outside generated code, so text is turned into numbers beforehand.
+    numbers, summaries = [], []
+    for position, name in enumerate(table.columns):
+        text, length, hashed = F.col(name).cast("string"), f"length_{position}", f"hash_{position}"
+        numbers += [
+            F.length(text).alias(length),
+            F.when(text.isNotNull(), F.xxhash64(text)).alias(hashed),
+        ]
+        summaries.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                (F.count("*") - F.count(length)).alias("null_count"),
+                F.max(length).alias("max_length"),
+                F.hll_sketch_estimate(distinct_sketch(F.col(hashed))).alias("approx_distinct"),
+            )
         )
-
-    summaries = table.agg(F.array(*map(summary, table.columns)).alias("columns"))
-    return summaries.select(F.inline("columns"))
+    profile = table.select(*numbers).agg(F.array(*summaries).alias("columns"))
+    return profile.select(F.inline("columns"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.text import has_content, parse_date, split_fields, unquote
-from stationlake.schemas import BRONZE, CSV_HEADERS, RAW_COLUMNS
-from stationlake.sources.deliveries import Delivery
+from stationlake.functions.text import count_fields, has_content, parse_date, split_fields, unquote
+from stationlake.joins import broadcast_if_small
+from stationlake.schemas import BRONZE, CSV_HEADERS
+from stationlake.sources.deliveries import Delivery, parse_records
+from stationlake.sources.scratch import materialize
 
 REJECTION_REASON = "invalid_or_missing_required_fields"
 
@@ -28,18 +30,19 @@ def _bad_region() -> Column:
     return F.coalesce("region", F.lit("")) == ""
 
 
-def _is_rejected() -> Column:
+def is_rejected() -> Column:
+    """Whether a prepared record lacks a real date or a region. Never null."""
     return _bad_date() | _bad_region()
 
 
 def accepted(prepared: DataFrame) -> DataFrame:
     """The records that have a real date and a region."""
-    return prepared.where(~_is_rejected())
+    return prepared.where(~is_rejected())
 
 
 def rejected(prepared: DataFrame) -> DataFrame:
     """All other records, with the reason and the time of rejection."""
-    return prepared.where(_is_rejected()).withColumns(
+    return prepared.where(is_rejected()).withColumns(
         {"error_reason": F.lit(REJECTION_REASON), "ingestion_timestamp": F.current_timestamp()}
     )
 
@@ -51,13 +54,13 @@ def count_outcomes(delivery: Delivery) -> DataFrame:
         .groupBy("source_file")
         .agg(
             F.count("*").alias("input_count"),
-            F.count_if(~_is_rejected()).alias("valid_count"),
-            F.count_if(_is_rejected()).alias("invalid_count"),
+            F.count_if(~is_rejected()).alias("valid_count"),
+            F.count_if(is_rejected()).alias("invalid_count"),
             F.count_if(_bad_date()).alias("bad_date_count"),
             F.count_if(_bad_region()).alias("bad_region_count"),
         )
     )
-    return delivery.headers().select("source_file").join(counts, "source_file", "left").fillna(0)
+    return delivery.file_names().join(counts, "source_file", "left").fillna(0)
 
 
 def _header_names(delivery: Delivery) -> DataFrame:
@@ -72,27 +75,30 @@ def _header_names(delivery: Delivery) -> DataFrame:
 def bind_by_header(delivery: Delivery) -> DataFrame:
     """Like `Delivery.records`, but each raw column takes the field under its name in that file.
 
-    Headers are resolved to positions once per file and joined to the lines, so any number of
-    different layouts is read in one pass. Adaptive execution splits the lines of a huge file.
+    Only the files with an unusual header get a layout. Their lines are put into the standard order
+    and then parsed with all others, so any number of layouts is read in one pass.
     """
-    positions = F.transform(
-        F.lit(list(CSV_HEADERS)), lambda name: (F.array_position("names", name) - 1).cast("int")
+    expected = F.lit(list(CSV_HEADERS))
+    positions = F.transform(expected, lambda name: F.array_position("names", name).cast("int") - 1)
+    unusual = _header_names(delivery).where(F.col("names") != expected)
+    layouts = materialize(unusual.select("source_file", positions.alias("positions")), "layouts")
+
+    line, has_layout = F.col("line_text"), F.col("positions").isNotNull()
+    picked = [F.get("fields", F.col("positions")[index]) for index in range(len(CSV_HEADERS))]
+    reordered = F.array_join(F.array(*picked), ",", null_replacement="")
+    return parse_records(
+        delivery.record_lines()
+        .join(broadcast_if_small(layouts), "source_file", "left")
+        .withColumn("fields", F.when(has_layout, split_fields(line)))
+        .withColumn("line_text", F.when(has_layout, reordered).otherwise(line))
     )
-    layouts = _header_names(delivery).select("source_file", positions.alias("positions"))
-    lines = delivery.record_lines().join(layouts, "source_file")
-    fields = lines.select("source_file", "positions", split_fields(F.col("line_text")).alias("all"))
-    picked = [F.get("all", F.col("positions")[index]) for index in range(len(RAW_COLUMNS))]
-    # A generator keeps later filters from splitting the line again for each field they test.
-    record = F.struct(*(field.alias(name) for field, name in zip(picked, RAW_COLUMNS, strict=True)))
-    bound = fields.select(F.inline(F.array(record)), "source_file")
-    return bound.withColumns({name: unquote(F.col(name)) for name in RAW_COLUMNS})
 
 
 def check_files(delivery: Delivery) -> DataFrame:
     """Compare each file's header with the expected one, and its records with the header's width."""
     widths = (
         delivery.record_lines()
-        .groupBy("source_file", F.size(split_fields(F.col("line_text"))).alias("width"))
+        .groupBy("source_file", count_fields(F.col("line_text")).alias("width"))
         .count()
     )
     names, expected = F.col("names"), F.lit(list(CSV_HEADERS))

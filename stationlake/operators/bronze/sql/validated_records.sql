@@ -18,7 +18,8 @@ WITH named AS (
 SELECT
     *,
     CASE
-        WHEN regexp_full_match(data, '\d{4}-\d\d-\d\d') AND data >= '0001' THEN try_cast(data AS DATE)
+        WHEN regexp_full_match(data, '\d{4}-\d\d-\d\d') AND data >= '0001'
+            THEN try_cast(data AS DATE)
     END AS parsed_date,
     parsed_date IS NOT NULL AND coalesce(region, '') <> '' AS is_valid
 FROM tidied

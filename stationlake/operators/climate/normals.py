@@ -79,9 +79,8 @@ def rank_conditions(star: Star) -> DataFrame:
 
 def compare_with_normal(star: Star) -> DataFrame:
     """Each state's monthly mean against that calendar month's mean over all years and last year."""
-    months = star.summarize(
-        star.with_date(star.fact), ["region", "state", "year", "month"], avg_temp=mean("temperature")
-    )
+    state_month = ["region", "state", "year", "month"]
+    months = star.summarize(star.with_date(star.fact), state_month, avg_temp=mean("temperature"))
     all_years = Window.partitionBy("region", "state", "month")
     normal = F.avg("avg_temp").over(all_years)
     last_year = F.max("avg_temp").over(all_years.orderBy("year").rangeBetween(-1, -1))

@@ -4,7 +4,8 @@ WITH numbered AS (
         dew_point, humidity, pressure, rainfall_hourly, solar_radiation, temperature, wind_speed
     FROM fact_hourly_observation JOIN dim_location USING (location_key)
 ), cells AS MATERIALIZED (
-    SELECT * FROM numbered UNPIVOT INCLUDE NULLS (x FOR measure IN (COLUMNS(* EXCLUDE (id, region))))
+    SELECT *
+    FROM numbered UNPIVOT INCLUDE NULLS (x FOR measure IN (COLUMNS(* EXCLUDE (id, region))))
 ), paired AS (
     SELECT
         a.region,

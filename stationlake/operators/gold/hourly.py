@@ -10,6 +10,7 @@ from stationlake.functions import labels
 from stationlake.functions.aggregates import count_values, highest, lowest, total_units
 from stationlake.functions.exact import round_units
 from stationlake.operators.silver.star import Star
+from stationlake.schemas import TableSpec
 
 STATE_HOUR = ("date_time_key", "region", "state")
 
@@ -74,6 +75,17 @@ def extreme_events(star: Star) -> DataFrame:
     return schemas.EXTREME_EVENTS.conform(events)
 
 
+def all_tables(star: Star, totals: DataFrame) -> list[tuple[TableSpec, DataFrame]]:
+    """The four hourly gold tables, given the star's `hourly_totals`."""
+    rain = precipitation(totals)
+    return [
+        (schemas.WEATHER_AGGREGATE, weather_aggregate(totals)),
+        (schemas.PRECIPITATION, rain),
+        (schemas.WEATHER_MONTHLY, weather_monthly(star, rain)),
+        (schemas.EXTREME_EVENTS, extreme_events(star)),
+    ]
+
+
 def modal_direction(star: Star) -> DataFrame:
     """The wind direction reported most often per state and hour; ties go to the smallest."""
     direction = F.col("wind_direction")

@@ -14,14 +14,16 @@ from stationlake.functions import labels
 from stationlake.functions.aggregates import Figure, count_rows, count_where, total_units
 from stationlake.functions.exact import round_units, to_units
 from stationlake.operators.silver.star import Star
+from stationlake.schemas import BIGINT, DOUBLE, TableSpec
 
 STATE_MONTH = ("region", "state", "month", "year")
 STATE_YEAR = ("year", "region", "state")
 RISK_KEY = ("day", "month", "year", "region", "state", "alert_type")
+TOTALS = dict(readings=BIGINT, temp_units=DOUBLE, rain_units=DOUBLE, rainy_readings=BIGINT)
 
 
 def climate_figures() -> dict[str, Figure]:
-    """The additive totals behind the snapshots."""
+    """How the additive `TOTALS` behind the snapshots are taken from readings."""
     return {
         "readings": count_rows(),
         "temp_units": total_units("temperature"),
@@ -32,7 +34,7 @@ def climate_figures() -> dict[str, Figure]:
 
 def summed_figures() -> list[Column]:
     """Aggregates that add up rows of totals."""
-    return [F.sum(name).alias(name) for name in climate_figures()]
+    return [F.sum(name).alias(name) for name in TOTALS]
 
 
 def monthly_totals(star: Star) -> DataFrame:
@@ -96,3 +98,12 @@ def extreme_yearly(totals: DataFrame) -> DataFrame:
             round_units(to_units(scores), 2, events).alias("avg_severity"),
         )
     )
+
+
+def all_tables(totals: DataFrame) -> list[tuple[TableSpec, DataFrame]]:
+    """The three snapshots, given totals at least as fine as `daily_totals`."""
+    return [
+        (schemas.MONTHLY_CLIMATE, monthly_climate(totals)),
+        (schemas.REGIONAL_RISK, regional_risk(totals)),
+        (schemas.EXTREME_YEARLY, extreme_yearly(totals)),
+    ]

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.joins import broadcast_if_small
 from stationlake.schemas import MEASURES
+from stationlake.sources.scratch import materialize
 
 
 def find_conflicts(fact: DataFrame) -> DataFrame:
@@ -15,7 +17,8 @@ def find_conflicts(fact: DataFrame) -> DataFrame:
     aggregation; a hash collision only lets a few more rows in.
     """
     hashed = fact.withColumn("key_hash", F.xxhash64("fact_key"))
-    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1)
+    counts = hashed.groupBy("key_hash").count()
+    repeated = materialize(counts.where(F.col("count") > 1).drop("count"), "repeated-keys")
     ranges = [
         F.struct(
             F.lit(name).alias("measure"),
@@ -27,7 +30,7 @@ def find_conflicts(fact: DataFrame) -> DataFrame:
     ]
     low, high = F.col("min_value"), F.col("max_value")
     return (
-        hashed.join(repeated, "key_hash", "left_semi")
+        hashed.join(broadcast_if_small(repeated), "key_hash", "left_semi")
         .groupBy("fact_key")
         .agg(F.count_distinct("source_file").alias("files"), F.array(*ranges).alias("ranges"))
         .where(F.col("files") > 1)

@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.operators.quality import conflicts, coverage, sensors
+from stationlake.operators.quality import conflicts, consistency, coverage, layout, sensors
 from stationlake.operators.silver.star import Star
+from stationlake.schemas import SILVER_TABLES
+from stationlake.sources.dataset import read_table
+
+
+def silver_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List silver's files with their size and disorder, to tell when a table needs a rewrite."""
+    audits = (layout.audit_files(read_table(spark, data_dir, spec), spec) for spec in SILVER_TABLES)
+    return reduce(DataFrame.union, audits)
+
+
+def reading_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each station's self-contradicting readings, which point to a faulty instrument."""
+    return consistency.count_contradictions(Star.from_dataset(spark, data_dir))
 
 
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

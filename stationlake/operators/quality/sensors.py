@@ -46,7 +46,8 @@ def compare_with_neighbors(star: Star, degrees: float = 8.0, min_neighbors: int
     compared = (
         with_neighbor_values(star, hours, "epoch_hour", "temperature")
         .withColumn("others", F.sort_array(F.array_compact("neighbor_values")))
-        .withColumns({"neighbors": F.size("others"), "median": median_of(F.col("others"), to_units)})
+        .withColumn("neighbors", F.size("others"))
+        .withColumn("median", median_of(F.col("others"), to_units))
         .withColumn("deviation", to_units("temperature") - F.col("median"))
     )
     return compared.where(

@@ -58,8 +58,9 @@ def _with_reach(positions: DataFrame, k: int) -> DataFrame:
     )
     # The station itself is first among the sorted distances, so its k-th neighbour has index k.
     reach = F.coalesce(F.get(F.sort_array(distances), k) + _SLACK_KM, F.lit(_WHOLE_EARTH_KM))
+    position = F.struct("latitude", "longitude")
     return (
-        on_curve.withColumn("nearby", F.collect_list(F.struct("latitude", "longitude")).over(nearby))
+        on_curve.withColumn("nearby", F.collect_list(position).over(nearby))
         .select(*positions.columns, reach.alias("reach"))
         .withColumn("cube_km", F.pow(2.0, F.ceil(F.log2(2 * F.col("reach")))))
         .withColumns(geo.cartesian_km(F.col("latitude"), F.col("longitude")))
@@ -128,7 +129,9 @@ def with_neighbor_values(star: Star, series: DataFrame, time: str, value: str) -
     nearest = find_nearest(station_positions(star.locations))
     # A station is its own neighbour of rank 0, so the series needs to be computed only once.
     link = F.struct("neighbor_rank", "neighbor_code")
-    own_link = F.struct(F.lit(0).alias("neighbor_rank"), F.col("station_code").alias("neighbor_code"))
+    own_link = F.struct(
+        F.lit(0).alias("neighbor_rank"), F.col("station_code").alias("neighbor_code")
+    )
     is_first = F.col("neighbor_rank") == 1
     links = nearest.select(
         "station_code", F.inline(F.when(is_first, F.array(own_link, link)).otherwise(F.array(link)))

@@ -52,7 +52,7 @@ def _each_hour(stays: DataFrame, until: Column) -> DataFrame:
 
 def _touching(stays: DataFrame) -> DataFrame:
     """Pairs of stays in adjacent cells of which one begins during the other or right after it."""
-    beginnings = stays.select(F.col("stay").alias("left"), *_CELL, F.col("first").alias("epoch_hour"))
+    beginnings = stays.select("stay", *_CELL, "first").toDF("left", *_CELL_HOUR)
     for axis in ("cell_lat", "cell_lon"):
         around = F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1))
         beginnings = beginnings.withColumn(axis, around)

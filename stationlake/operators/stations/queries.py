@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators.silver.star import Star
-from stationlake.operators.stations import portraits, series, spells
+from stationlake.operators.stations import indices, portraits, series, spells
 
 
 def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +13,11 @@ def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.summarize_days(Star.from_dataset(spark, data_dir))
 
 
+def station_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each station's yearly frost, heat and rain indices, as climate reports quote them."""
+    return indices.yearly_indices(station_daily_summary(spark, data_dir))
+
+
 def rolling_flood_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the rain of the past 24 and 72 hours at each station, and the flood risk it means."""
     return series.accumulate_rain(Star.from_dataset(spark, data_dir))

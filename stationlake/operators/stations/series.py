@@ -58,7 +58,7 @@ def accumulate_rain(star: Star) -> DataFrame:
 
 
 def fill_gaps(star: Star, longest_gap: int = 6) -> DataFrame:
-    """Hourly mean temperatures, with gaps of up to `longest_gap` hours filled on a straight line."""
+    """Hourly mean temperatures, with gaps of up to `longest_gap` hours filled linearly."""
     in_time = Window.partitionBy("station_code").orderBy("epoch_hour")
     hour, temperature, step = F.col("epoch_hour"), F.col("temperature"), F.col("step")
     segments = star.station_hours(temperature=mean("temperature")).withColumns(

@@ -11,7 +11,8 @@ WITH counts AS (
         SELECT
             *,
             row_number() OVER (PARTITION BY station_code ORDER BY date)
-            - row_number() OVER (PARTITION BY station_code, latitude, longitude ORDER BY date) AS stay
+            - row_number() OVER (PARTITION BY station_code, latitude, longitude ORDER BY date)
+            AS stay
         FROM daily
     )
     GROUP BY station_code, latitude, longitude, stay

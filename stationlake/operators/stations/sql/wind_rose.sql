@@ -1,7 +1,8 @@
 WITH petals AS (
     SELECT
         station_code,
-        ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW'][floor((wind_direction + 22.5) / 45)::INT % 8 + 1]
+        ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW']
+            [floor((wind_direction + 22.5) / 45)::INT % 8 + 1]
             AS sector,
         CASE WHEN wind_speed < 3 THEN 'low' WHEN wind_speed < 8 THEN 'medium' ELSE 'high' END
             AS wind_level,

@@ -14,7 +14,7 @@ from stationlake.operators.quality import coverage
 from stationlake.operators.silver import model
 from stationlake.operators.silver.readings import usable_readings
 from stationlake.operators.silver.star import Star
-from stationlake.schemas import BIGINT, BOOLEAN, DOUBLE, FACT, MONTHLY_CLIMATE, TableSpec
+from stationlake.schemas import BOOLEAN, FACT, MONTHLY_CLIMATE, TableSpec
 from stationlake.session import cached, run_together
 from stationlake.sources.catalog import Namespace
 from stationlake.sources.stored import StoredTable
@@ -22,15 +22,7 @@ from stationlake.sources.stored import StoredTable
 log = logging.getLogger(__name__)
 
 CLIMATE_WITH_TOTALS = TableSpec(
-    "monthly_climate",
-    dict(
-        MONTHLY_CLIMATE.columns,
-        has_new_rows=BOOLEAN,
-        readings=BIGINT,
-        temp_units=DOUBLE,
-        rain_units=DOUBLE,
-        rainy_readings=BIGINT,
-    ),
+    "monthly_climate", dict(MONTHLY_CLIMATE.columns, has_new_rows=BOOLEAN, **snapshots.TOTALS)
 )
 
 
@@ -60,6 +52,17 @@ def merge_dimensions(readings: DataFrame, silver: Namespace) -> dict[str, int]:
     return added
 
 
+def merge_silver(bronze: DataFrame, source_files: DataFrame, silver: Namespace) -> DataFrame:
+    """Merge new bronze rows into the whole star, and return the `date_time_key`s that they touch.
+
+    The dimensions go first, so that a reader never finds a fact without them.
+    """
+    readings = usable_readings(bronze)
+    merge_dimensions(readings, silver)
+    upsert_fact(bronze, source_files, silver)
+    return model.DATE_TIME.build(readings).select("date_time_key")
+
+
 class MonthlyClimateTable:
     """The monthly climate snapshot, stored with its unrounded totals so that loads can be added."""
 

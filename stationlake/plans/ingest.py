@@ -13,12 +13,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.operators.bronze.records import accepted, bind_by_header, prepare, rejected
+from stationlake.operators.bronze.records import (
+    accepted,
+    bind_by_header,
+    is_rejected,
+    prepare,
+    rejected,
+)
+from stationlake.operators.bronze.repair import mend
 from stationlake.schemas import QUARANTINE
 from stationlake.session import run_together
-from stationlake.sources.bronze import BRONZE_FILES, to_files
+from stationlake.sources.bronze import BRONZE_FILES, from_files, to_files
 from stationlake.sources.deliveries import Delivery, open_delivery
-from stationlake.sources.stored import StoredTable, write_counted
+from stationlake.sources.scratch import materialize
+from stationlake.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -80,16 +88,35 @@ def ingest(
 
 
 def replace_files(
-    spark: SparkSession, source: str, bronze_path: str, quarantine_path: str, by_header: bool = False
+    spark: SparkSession,
+    source: str,
+    bronze_path: str,
+    quarantine_path: str,
+    by_header: bool = False,
 ) -> IngestCounts:
     """Like `ingest`, but a file takes the place of all rows loaded under its name before.
 
     That holds even if the new version has no records, and makes the job safe to run again.
     """
     delivery = open_delivery(spark, source)
-    names = delivery.headers().select("source_file")
+    names = materialize(delivery.file_names(), "file-names")
+    records = _records(delivery, by_header)
+    return _route(
+        records, bronze_path, quarantine_path, lambda table, rows: table.replace(names, rows)
+    )
 
-    def store(table: StoredTable, rows: DataFrame) -> int:
-        return write_counted(rows, partial(table.replace, names))
 
-    return _route(_records(delivery, by_header), bronze_path, quarantine_path, store)
+def repair_quarantine(
+    spark: SparkSession, bronze_path: str, quarantine_path: str, load_id: str
+) -> int:
+    """Move the quarantined records that can be mended to bronze, and return how many there were.
+
+    They are mended in place first, so a run resumed with its `load_id` moves the very same ones.
+    """
+    bronze = StoredTable(spark, bronze_path, BRONZE_FILES)
+    quarantine = StoredTable(spark, quarantine_path, QUARANTINE)
+    quarantine.rewrite(mend(quarantine.read(), from_files(bronze.read())), f"mend-{load_id}")
+    moved = bronze.append(to_files(accepted(quarantine.read())), f"move-{load_id}")
+    quarantine.rewrite(quarantine.read().where(is_rejected()), f"move-{load_id}")
+    log.info("moved %d mended records to bronze", moved)
+    return moved

@@ -14,7 +14,7 @@ from stationlake.operators.quality.coverage import roll_up_coverage
 from stationlake.operators.quality.profile import profile_frame, profile_namespace
 from stationlake.operators.silver import model, readings
 from stationlake.operators.silver.star import Star
-from stationlake.plans import compaction, gate, incremental, ingest, refresh
+from stationlake.plans import changed_hours, compaction, gate, incremental, ingest, refresh
 from stationlake.plans.warehouse import INVENTORY, Warehouse, control_totals, load_gold, load_silver
 from stationlake.schemas import BRONZE, CSV_LINES, FACT, QUARANTINE, SOURCE_FILES, TableSpec
 from stationlake.sources.bronze import BRONZE_FILES, read_bronze, to_files
@@ -72,6 +72,14 @@ def ingest_replace_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deliver(spark, data_dir, lake, ingest.replace_files)
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the delivered files, win back the rejects that can be mended, and return bronze."""
+    lake = scratch_folder(spark, "lake")
+    _deliver(spark, data_dir, lake, ingest.ingest)
+    ingest.repair_quarantine(spark, f"{lake}/bronze", f"{lake}/quarantine", CSV_LINES.name)
+    return read_bronze(spark, f"{lake}/bronze")
+
+
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite bronze into well-sized files and describe each region of the new folder."""
     target = f"{scratch_folder(spark, 'compaction')}/bronze"
@@ -126,7 +134,8 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the silver star against the data rules that guard gold, and store the report."""
-    return gate.store_rule_report(Star.from_dataset(spark, data_dir), scratch_folder(spark, "rules"))
+    star = Star.from_dataset(spark, data_dir)
+    return gate.store_rule_report(star, scratch_folder(spark, "rules"))
 
 
 def daily_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +191,17 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def gold_changed_hours_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load gold, merge bronze into silver, redo only the touched hours, and give control totals."""
+    warehouse, state = Warehouse.scratch(spark), scratch_folder(spark, "gold-state")
+    _import_tables(data_dir, warehouse.silver, schemas.SILVER_TABLES)
+    changed_hours.refresh_hours(warehouse, state)
+    bronze, listing = (read_table(spark, data_dir, spec) for spec in (BRONZE, SOURCE_FILES))
+    touched = incremental.merge_silver(bronze, listing, warehouse.silver)
+    changed_hours.refresh_hours(warehouse, state, touched)
+    return control_totals(warehouse.gold)
+
+
 def approx_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of station hours per region and month, and roll the sketches up."""
     star, path = Star.from_dataset(spark, data_dir), scratch_folder(spark, "coverage")

@@ -75,13 +75,20 @@ def refresh_warehouse(
     """
     silver, gold = warehouse
 
+    def bronze_stage() -> dict:
+        profile = profile_bronze(silver.spark, bronze_path)
+        # Absent columns would be read as nulls, and silver would be replaced by nothing.
+        if absent := sorted(set(BRONZE.columns) - set(dict(profile.columns))):
+            raise ValueError(f"{bronze_path} lacks the columns {', '.join(absent)}")
+        return _summary(profile)
+
     def gold_stage() -> dict[str, int]:
         if blocking_rules:
             return load_gold_if_sound(warehouse, f"{run.path}/rule_report", blocking_rules)
         return load_gold(silver, gold)
 
     warehouse.create()
-    bronze = run.stage("bronze_profile", lambda: _summary(profile_bronze(silver.spark, bronze_path)))
+    bronze = run.stage("bronze_profile", bronze_stage)
     silver_rows = run.stage("bronze_to_silver", lambda: load_silver(bronze_path, silver))
     run.stage("silver_profile", lambda: [_summary(table) for table in profile_namespace(silver)])
     gold_rows = run.stage("silver_to_gold", gold_stage)
@@ -97,6 +104,9 @@ def rebuild_from_csv(
     blocking_rules: Collection[str] = (),
 ) -> dict[str, dict[str, int]]:
     """Ingest the CSV files at `source`, then `refresh_warehouse`. No file is ever loaded twice."""
-    spark = warehouse.silver.spark
-    run.stage("ingest", lambda: replace_files(spark, source, bronze_path, quarantine_path)._asdict())
+
+    def ingest_stage() -> dict[str, int]:
+        return replace_files(warehouse.silver.spark, source, bronze_path, quarantine_path)._asdict()
+
+    run.stage("ingest", ingest_stage)
     return refresh_warehouse(bronze_path, warehouse, run, blocking_rules)

@@ -4,7 +4,8 @@ dim_location AS ${silver_dim_location},
 dim_date_time AS ${silver_dim_date_time},
 pairings AS ${silver_condition_alert_dims},
 dim_alert AS (SELECT DISTINCT alert_key, alert_type, severity FROM pairings)
-SELECT 'bronze' AS layer, 'bronze_readings' AS table_name, count(*) AS row_count FROM bronze_readings
+SELECT 'bronze' AS layer, 'bronze_readings' AS table_name, count(*) AS row_count
+FROM bronze_readings
 UNION ALL SELECT 'silver', 'fact_hourly_observation', count(*) FROM fact_hourly_observation
 UNION ALL SELECT 'silver', 'dim_location', count(*) FROM dim_location
 UNION ALL SELECT 'silver', 'dim_date_time', count(*) FROM dim_date_time

@@ -21,4 +21,5 @@ WITH added AS (
 SELECT c.*, a.year IS NOT NULL AS has_new_rows
 FROM ${monthly_climate_of_readings} c
 LEFT JOIN (SELECT DISTINCT region, state, month, year FROM added) a
-    ON (c.region, c.state, c.month, c.year) IS NOT DISTINCT FROM (a.region, a.state, a.month, a.year)
+    ON (c.region, c.state, c.month, c.year)
+    IS NOT DISTINCT FROM (a.region, a.state, a.month, a.year)

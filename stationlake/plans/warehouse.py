@@ -50,7 +50,7 @@ class Warehouse(NamedTuple):
     def at(
         cls, spark: SparkSession, root: str | None, silver: str = "silver", gold: str = "gold"
     ) -> Warehouse:
-        """Namespaces kept in the folders `silver` and `gold` of `root`, or where the catalog says."""
+        """Namespaces in the folders `silver` and `gold` of `root`, or where the catalog says."""
         return cls(
             Namespace(spark, silver, root and f"{root}/silver"),
             Namespace(spark, gold, root and f"{root}/gold"),
@@ -117,18 +117,7 @@ def load_gold(silver: Namespace, gold: Namespace) -> dict[str, int]:
     star = Star.from_namespace(silver)
     gold.create(schemas.GOLD_TABLES)
     with cached(hourly.hourly_totals(star)) as hours, cached(snapshots.daily_totals(star)) as days:
-        precipitation = hourly.precipitation(hours)
-        counts = gold.replace(
-            [
-                (schemas.WEATHER_AGGREGATE, hourly.weather_aggregate(hours)),
-                (schemas.PRECIPITATION, precipitation),
-                (schemas.WEATHER_MONTHLY, hourly.weather_monthly(star, precipitation)),
-                (schemas.EXTREME_EVENTS, hourly.extreme_events(star)),
-                (schemas.MONTHLY_CLIMATE, snapshots.monthly_climate(days)),
-                (schemas.REGIONAL_RISK, snapshots.regional_risk(days)),
-                (schemas.EXTREME_YEARLY, snapshots.extreme_yearly(days)),
-            ]
-        )
+        counts = gold.replace([*hourly.all_tables(star, hours), *snapshots.all_tables(days)])
     log.info("loaded %s: %s", gold.name, counts)
     return counts
 

@@ -94,9 +94,11 @@ class Namespace:
         """Open a table's folder for appends and merges; the catalog sees them after the block."""
         table = self._qualify(spec.name)
         described = self.spark.sql(f"DESCRIBE EXTENDED {table}").collect()
-        path = next(row.data_type for row in described if row.col_name == "Location")
+        details = {row.col_name: row.data_type for row in described}
+        if details.get("Provider") != "parquet":
+            raise ValueError(f"{table} is not a plain Parquet table, so it can only be replaced")
         try:
-            yield StoredTable(self.spark, path, spec)
+            yield StoredTable(self.spark, details["Location"], spec)
         finally:
             self.spark.catalog.refreshTable(table)
 

@@ -17,7 +17,10 @@ CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "250000"}
 
 
 class Delivery(Protocol):
-    """A set of CSV files. Each of its three views names the file of origin in `source_file`."""
+    """A set of CSV files. Each of its views names the file of origin in `source_file`."""
+
+    def file_names(self) -> DataFrame:
+        """One row per file, whether or not it has records."""
 
     def records(self) -> DataFrame:
         """One row per record, its fields bound by position to the raw columns."""
@@ -48,6 +51,13 @@ def read_csv_records(reader: DataFrameReader | DataStreamReader, source: str) ->
     return records.select("*", _file_name())
 
 
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Split each `line_text` into the raw columns, exactly as `read_csv_records` does."""
+    # A generator keeps later filters from parsing the line again for each field they test.
+    fields = F.inline(F.array(F.from_csv("line_text", RAW_RECORD.schema.toDDL(), CSV_OPTIONS)))
+    return lines.select(fields, "source_file")
+
+
 class CsvFiles:
     """CSV files on a file system. A file's header is its first line that is not blank."""
 
@@ -55,6 +65,11 @@ class CsvFiles:
         self._spark = spark
         self._source = source
 
+    def file_names(self) -> DataFrame:
+        """See `Delivery`. The files are only listed, not opened."""
+        files = self._spark.read.format("binaryFile").load(self._source)
+        return files.select(_file_name()).distinct()
+
     def records(self) -> DataFrame:
         """See `Delivery`."""
         return read_csv_records(self._spark.read, self._source)
@@ -85,11 +100,13 @@ class LineArchive:
     def __init__(self, lines: DataFrame) -> None:
         self._lines = lines
 
+    def file_names(self) -> DataFrame:
+        """See `Delivery`."""
+        return self._lines.select("source_file").distinct()
+
     def records(self) -> DataFrame:
         """See `Delivery`."""
-        # A generator keeps later filters from parsing the line again for each field they test.
-        fields = F.inline(F.array(F.from_csv("line_text", RAW_RECORD.schema.toDDL(), CSV_OPTIONS)))
-        return self.record_lines().select(fields, "source_file")
+        return parse_records(self.record_lines())
 
     def record_lines(self) -> DataFrame:
         """See `Delivery`."""
@@ -99,6 +116,7 @@ class LineArchive:
     def headers(self) -> DataFrame:
         """See `Delivery`."""
         is_header = (F.col("line_no") == 1) & has_content(F.col("line_text"))
-        headers = self._lines.where(is_header).select("source_file", "line_text")
-        files = self._lines.select("source_file").distinct()
-        return files.join(headers, "source_file", "left").toDF("source_file", "header_text")
+        headers = self._lines.where(is_header).select(
+            "source_file", F.col("line_text").alias("header_text")
+        )
+        return self.file_names().join(headers, "source_file", "left")

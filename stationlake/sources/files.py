@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,6 +34,16 @@ class Folder:
         self._fs.deleteOnExit(self._locate(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Like `make_temporary`, but the new subfolder goes away at the end of the block."""
+        made = self.make_temporary(prefix)
+        try:
+            yield made
+        finally:
+            self._fs.delete(self._hadoop_path(made), True)
+            self._fs.cancelDeleteOnExit(self._hadoop_path(made))
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
         return self._fs.exists(self._locate(name))
@@ -55,6 +68,11 @@ class Folder:
         if not self._fs.rename(self._locate(source), destination):
             raise OSError(f"cannot move {source} to {target} in {self.path}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Rename many files side by side, since each rename is a round trip to the storage."""
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            list(pool.map(self.move, targets.keys(), targets.values()))
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
         stream = self._fs.open(self._locate(name))

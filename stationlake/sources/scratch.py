@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +13,23 @@ from stationlake.sources.files import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach and that lasts as long as the application."""
+def _shared_folder(spark: SparkSession) -> Folder:
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return Folder(spark, shared).make_temporary(f"stationlake-{purpose}")
+    return Folder(spark, shared)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that every executor can reach and that lasts as long as the application."""
+    return _shared_folder(spark).make_temporary(f"stationlake-{purpose}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -26,7 +37,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts lineage in a way that survives lost executors, and tells Spark the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that an endless stream leaves nothing behind."""
+    with _shared_folder(rows.sparkSession).temporary(f"stationlake-{purpose}") as folder:
+        yield _write_and_read(rows, folder)

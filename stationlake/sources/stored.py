@@ -18,10 +18,11 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.joins import rows_matching, rows_not_matching
+from stationlake.joins import broadcast_if_small, rows_matching, rows_not_matching
 from stationlake.schemas import TableSpec
 from stationlake.session import cached
 from stationlake.sources.files import Folder
+from stationlake.sources.scratch import materialized
 
 _PENDING = "_changes/pending.json"
 
@@ -41,7 +42,7 @@ class StoredTable:
     """A Parquet folder opened for writing.
 
     Every change takes an optional `load_id`. A change whose id the table has seen is skipped, which
-    makes a replayed micro-batch or a repeated load harmless. Changes return the rows they wrote.
+    makes a replayed micro-batch or a repeated load harmless. Changes return the rows they added.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
@@ -66,33 +67,26 @@ class StoredTable:
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Add `rows`."""
-        return self._change(load_id, lambda: (rows, []))
+        return self._change(rows, load_id, lambda aside: [])
 
     def rewrite(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Make `rows`, which may derive from the table itself, its whole content."""
-        return self._change(load_id, lambda: (rows, self.read().inputFiles()))
+        return self._change(rows, load_id, lambda aside: self.read().inputFiles())
 
     def replace(self, keys: DataFrame, rows: DataFrame, load_id: str | None = None) -> int:
-        """Take out the rows that match a row of `keys` in its columns, and add `rows`.
-
-        A scan of the key columns finds the files that hold such rows; only those are rewritten.
-        """
-
-        def plan() -> tuple[DataFrame, list[str]]:
-            files = [] if self.is_empty() else self._files_matching(keys)
-            if not files:
-                return rows, []
-            kept = rows_not_matching(self._scan(*map(unquote, files)), keys)
-            return self.spec.conform(kept).unionByName(self.spec.conform(rows)), files
-
-        return self._change(load_id, plan)
+        """Take out the rows that match a row of `keys` in its columns, and add `rows`."""
+        keys = broadcast_if_small(keys)
+        return self._change(rows, load_id, lambda aside: self._take_out(keys, aside))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], load_id: str | None = None) -> int:
         """Let `rows` take the place of all stored rows with the same `key`, nulls being equal."""
-        if self.is_empty():
-            return self.append(rows, load_id)
-        with cached(rows):
-            return self.replace(rows.select(*key), rows, load_id)
+
+        def supersede(aside: str) -> list[str]:
+            # The keys are read from the files just written, so `rows` is computed only once.
+            added = self._scan(f"{self.path}/{aside}/added")
+            return self._take_out(broadcast_if_small(added).select(*key), aside)
+
+        return self._change(rows, load_id, supersede)
 
     def merge(
         self,
@@ -105,38 +99,51 @@ class StoredTable:
         if self.is_empty():
             return self.append(combine(rows), load_id)
         with cached(rows):
-            stored = rows_matching(self.read(), rows.select(*key))
+            stored = rows_matching(self.read(), rows.select(*key).distinct())
             return self.upsert(combine(stored.unionByName(rows)), key, load_id)
 
-    def _scan(self, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
-        return reader.parquet(*paths)
+    def _scan(self, folder: str, files: Sequence[str] = ()) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.schema).option("basePath", folder)
+        return reader.parquet(*(map(unquote, files) if files else [folder]))
 
-    def _files_matching(self, keys: DataFrame) -> list[str]:
-        located = self.read().select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        files = rows_matching(located, keys).select("_file").distinct()
-        return [row["_file"] for row in files.collect()]
+    def _write(self, rows: DataFrame, name: str) -> int:
+        layout = {"partitionBy": list(self.spec.partitioned_by), "compression": "zstd"}
+        return write_counted(
+            self.spec.arrange(rows),
+            lambda arranged: arranged.write.parquet(f"{self.path}/{name}", **layout),
+        )
+
+    def _take_out(self, keys: DataFrame, aside: str) -> list[str]:
+        """Find the files with rows that match `keys`, write their other rows aside, and name them.
 
-    def _change(self, load_id: str | None, plan: Callable[[], tuple[DataFrame, list[str]]]) -> int:
-        """Apply the rows to add and the file URIs to supersede that `plan` gives."""
+        Only the key columns are searched. The keys that are really found are usually few, so the
+        files' full rows are filtered by broadcast even after a large load.
+        """
+        if self.is_empty():
+            return []
+        located = self.read().select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
+        with materialized(rows_matching(located, keys).distinct(), "matches") as found:
+            files = [row["_file"] for row in found.select("_file").distinct().collect()]
+            if files:
+                found_keys = broadcast_if_small(found).drop("_file")
+                kept = rows_not_matching(self._scan(self.path, files), found_keys)
+                self._write(kept, f"{aside}/kept")
+        return files
+
+    def _change(
+        self, rows: DataFrame, load_id: str | None, supersede: Callable[[str], list[str]]
+    ) -> int:
+        """Write `rows` aside, ask `supersede` which file URIs they displace, and apply both."""
         load_id = load_id or uuid.uuid4().hex
         if self._folder.exists(_PENDING):
             raise RuntimeError(f"{self.path} has an unfinished change; open the table again")
         if self.has_load(load_id):
             return self._folder.read_json(_receipt(load_id))["rows"]
 
-        rows, superseded = plan()
         aside = f"_changes/{uuid.uuid4().hex}"
-        count = write_counted(
-            self.spec.arrange(rows),
-            lambda arranged: arranged.write.parquet(
-                f"{self.path}/{aside}/added",
-                partitionBy=list(self.spec.partitioned_by),
-                compression="zstd",
-            ),
-        )
+        count = self._write(rows, f"{aside}/added")
         depth = len(self.spec.partitioned_by) + 1
-        names = ["/".join(unquote(uri).split("/")[-depth:]) for uri in superseded]
+        names = ["/".join(unquote(uri).split("/")[-depth:]) for uri in supersede(aside)]
         self._folder.write_json(
             _PENDING, {"load_id": load_id, "aside": aside, "rows": count, "superseded": names}
         )
@@ -145,14 +152,14 @@ class StoredTable:
 
     def _complete_pending(self) -> None:
         """New files go in before old ones go out, so a stop at any point loses no row."""
-        if not self._folder.exists(_PENDING):
+        folder = self._folder
+        if not folder.exists(_PENDING):
             return
-        change = self._folder.read_json(_PENDING)
+        change = folder.read_json(_PENDING)
         aside = change["aside"]
-        if change["rows"]:
-            for name in self._folder.data_files(f"{aside}/added"):
-                self._folder.move(f"{aside}/added/{name}", name)
-        for name in change["superseded"]:
-            if self._folder.exists(name):
-                self._folder.move(name, f"{aside}/superseded/{name}")
-        self._folder.move(_PENDING, _receipt(change["load_id"]))
+        written = [f"{aside}/added", f"{aside}/kept"] if change["rows"] else [f"{aside}/kept"]
+        for part in filter(folder.exists, written):
+            folder.move_all({f"{part}/{name}": name for name in folder.data_files(part)})
+        outgoing = filter(folder.exists, change["superseded"])
+        folder.move_all({name: f"{aside}/superseded/{name}" for name in outgoing})
+        folder.move(_PENDING, _receipt(change["load_id"]))

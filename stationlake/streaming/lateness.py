@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.joins import broadcast_if_small
 from stationlake.schemas import (
     BIGINT,
     BRONZE,
@@ -21,7 +22,7 @@ from stationlake.schemas import (
     TIMESTAMP_NTZ,
     TableSpec,
 )
-from stationlake.session import cached
+from stationlake.sources.scratch import materialized
 from stationlake.sources.stored import StoredTable
 from stationlake.streaming.runner import StreamRun
 
@@ -53,7 +54,7 @@ def _marks(file_days: DataFrame, progress: DataFrame) -> DataFrame:
     """
     earlier = (Window.unboundedPreceding, -1)
     station_day = ["station_code", "arrival_day"]
-    on_earlier_days = Window.partitionBy("station_code").orderBy("arrival_day").rowsBetween(*earlier)
+    earlier_days = Window.partitionBy("station_code").orderBy("arrival_day").rowsBetween(*earlier)
     earlier_that_day = Window.partitionBy(*station_day).orderBy("arrived_at").rowsBetween(*earlier)
     arrivals = (
         file_days.withColumn("arrival_day", F.col("arrived_at").cast("date"))
@@ -61,7 +62,7 @@ def _marks(file_days: DataFrame, progress: DataFrame) -> DataFrame:
         .agg(F.max("parsed_date").alias("newest"))
     )
     days = arrivals.groupBy(*station_day).agg(
-        F.max(F.max("newest")).over(on_earlier_days).alias("day_mark")
+        F.max(F.max("newest")).over(earlier_days).alias("day_mark")
     )
     is_new_arrival = F.col("arrived_at") > F.col("last_arrival")
     stored_mark = F.when(is_new_arrival, F.col("newest_date")).otherwise(F.col("last_mark"))
@@ -71,11 +72,8 @@ def _marks(file_days: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
 
-def _judge(rows: DataFrame, source_files: DataFrame, progress: DataFrame) -> DataFrame:
-    """Per listed file, station and date: its `readings`, `mark` and `days_behind`, 0 if on time."""
-    file_days = (
-        rows.groupBy(*_FILE_DAY).agg(F.count("*").alias("readings")).join(source_files, "source_file")
-    )
+def _judge(file_days: DataFrame, progress: DataFrame) -> DataFrame:
+    """Add the `mark` and `days_behind`, 0 if on time, to each file, station and date."""
     return file_days.join(_marks(file_days, progress), ["station_code", "arrived_at"]).withColumn(
         "days_behind", F.greatest(F.datediff("mark", "parsed_date"), F.lit(0))
     )
@@ -113,11 +111,18 @@ def track_late_readings(
     progress = StoredTable(run.spark, progress_path, STATION_PROGRESS)
 
     def store(bronze: DataFrame, load_id: str) -> None:
-        rows = bronze.withColumn("station_code", F.trim("station_code")).dropna(subset="station_code")
-        source_files = run.spark.read.schema(SOURCE_FILES.schema).parquet(listing_path)
-        with cached(_judge(rows, source_files, progress.read())) as judged:
+        rows = bronze.dropna(subset="station_code").withColumn(
+            "station_code", F.trim("station_code")
+        )
+        listing = run.spark.read.schema(SOURCE_FILES.schema).parquet(listing_path)
+        counts = rows.groupBy(*_FILE_DAY).agg(F.count("*").alias("readings"))
+        with (
+            materialized(counts.join(listing, "source_file"), "file-days") as file_days,
+            materialized(_judge(file_days, progress.read()), "judged") as judged,
+        ):
+            behind = broadcast_if_small(judged).where(F.col("days_behind") > 0)
             # Progress moves last: a batch that is replayed before that is judged the same again.
-            late.append(rows.join(judged.where(F.col("days_behind") > 0), _FILE_DAY), load_id)
+            late.append(rows.join(behind, _FILE_DAY), load_id)
             progress.merge(_as_progress(judged), ["station_code"], _combine_progress, load_id)
 
     run.for_each_load(run.follow_bronze(bronze_path), store)

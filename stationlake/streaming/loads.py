@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.joins import rows_matching, rows_not_matching
 from stationlake.operators.silver.model import build_fact
-from stationlake.operators.silver.readings import READING, clean
+from stationlake.operators.silver.readings import READING, classify, clean
 from stationlake.plans.incremental import merge_dimensions
 from stationlake.plans.ingest import append_records
 from stationlake.schemas import FACT, SILVER_TABLES, TEXT, TableSpec
-from stationlake.session import cached, run_together
 from stationlake.sources.catalog import Namespace
 from stationlake.sources.deliveries import read_csv_records
 from stationlake.sources.files import Folder
@@ -21,7 +18,10 @@ from stationlake.sources.stored import StoredTable
 from stationlake.streaming.runner import StreamRun
 
 SEEN_READINGS = TableSpec(
-    "seen_readings", dict(READING.columns, load_id=TEXT), sorted_by=("date", "source_file")
+    "seen_readings",
+    dict(READING.columns, load_id=TEXT),
+    sorted_by=("date",),
+    partitioned_by=("load_id",),
 )
 
 
@@ -36,8 +36,8 @@ def ingest_arrivals(run: StreamRun, source: str, bronze_path: str, quarantine_pa
     )
 
 
-def _unseen(bronze: DataFrame, seen: StoredTable, load_id: str) -> DataFrame:
-    """The clean readings of a batch that no other batch has brought.
+def _unseen(bronze: DataFrame, seen: StoredTable) -> DataFrame:
+    """The clean readings of a batch that no earlier batch has brought.
 
     A repeat has the date and source file of its original, so only that part of history is read.
     """
@@ -46,7 +46,7 @@ def _unseen(bronze: DataFrame, seen: StoredTable, load_id: str) -> DataFrame:
         return readings
     dates = [row.parsed_date for row in bronze.select("parsed_date").distinct().collect()]
     files = bronze.select(F.trim("source_file").alias("source_file")).distinct()
-    earlier = seen.read().where(F.col("date").isin(dates) & (F.col("load_id") != load_id))
+    earlier = seen.read().where(F.col("date").isin(dates))
     return rows_not_matching(readings, rows_matching(earlier, files).drop("load_id"))
 
 
@@ -60,13 +60,11 @@ def extend_silver(run: StreamRun, bronze_path: str, silver: Namespace) -> None:
     seen = StoredTable(run.spark, f"{run.checkpoint}/{SEEN_READINGS.name}", SEEN_READINGS)
 
     def store(bronze: DataFrame, load_id: str) -> None:
-        with cached(_unseen(bronze, seen, load_id)) as readings, silver.editing(FACT) as fact:
-            writes = [
-                partial(merge_dimensions, readings, silver),
-                partial(seen.append, readings.withColumn("load_id", F.lit(load_id)), load_id),
-            ]
-            run_together(run.spark, writes)
-            # The fact comes last, so that whoever follows it finds all its keys.
+        seen.append(_unseen(bronze, seen).withColumn("load_id", F.lit(load_id)), load_id)
+        readings = classify(seen.read().where(F.col("load_id") == load_id))
+        merge_dimensions(readings, silver)
+        # The fact comes last, so that whoever follows it finds all its keys.
+        with silver.editing(FACT) as fact:
             fact.append(build_fact(readings), load_id)
 
     run.for_each_load(run.follow_bronze(bronze_path), store)

@@ -70,12 +70,15 @@ def track_regional_risk(run: StreamRun, fact_path: str, star: Star, table_path:
     return table.read()
 
 
-def track_sliding_rainfall(run: StreamRun, fact_path: str, star: Star, table_path: str) -> DataFrame:
+def track_sliding_rainfall(
+    run: StreamRun, fact_path: str, star: Star, table_path: str
+) -> DataFrame:
     """Keep each state's rain and flood risk over 24-hour windows that start every 6 hours."""
     measured = run.follow_fact(fact_path).where(F.col("rainfall_hourly").isNotNull())
+    sliding_day = F.window(hour_start(F.col("epoch_hour")), "24 hours", "6 hours")
     windows = (
         star.with_location(star.with_clock(measured))
-        .groupBy("region", "state", F.window(hour_start(F.col("epoch_hour")), "24 hours", "6 hours"))
+        .groupBy("region", "state", sliding_day)
         .agg(
             F.count("*").alias("observations"),
             round_units(F.sum(to_units("rainfall_hourly")), 2).alias("total_rainfall"),

@@ -30,7 +30,8 @@ class StreamRun:
 
     def reader(self) -> DataStreamReader:
         """A reader that keeps this run's pace."""
-        reader = self.spark.readStream
+        # By default Spark would pass over a file that lands with a time older than a week.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch:
             return reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader
@@ -54,7 +55,7 @@ class StreamRun:
         self._run(stream, "append", on_batch)
 
     def upsert_changes(self, aggregate: DataFrame, table: StoredTable, key: Sequence[str]) -> None:
-        """Upsert the groups of a streaming aggregate that each batch changes. Replays are harmless."""
+        """Upsert the groups of an aggregate that each batch changes. Replays are harmless."""
         self._run(aggregate, "update", lambda changed, _: table.upsert(changed, key))
 
     def _run(self, stream: DataFrame, mode: str, on_batch: Callable) -> None:

@@ -31,7 +31,9 @@ def expected(data_dir: str, name: str) -> pa.Table:
 def as_table(result: DataFrame | pa.Table) -> pa.Table:
     """An Arrow table whose timestamps are UTC wall-clock times."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    types = [
+        pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types
+    ]
     return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
 
 
@@ -40,12 +42,18 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
     def order(row: tuple) -> list:
         exact = [repr(value) for value in row if not isinstance(value, float)]
-        return [exact, [round(value, 6) if isinstance(value, float) else -math.inf for value in row]]
+        floats = [round(value, 6) if isinstance(value, float) else -math.inf for value in row]
+        return [exact, floats]
 
     columns = (column.to_pylist() for column in as_table(result).columns)
     return sorted(zip(*columns, strict=True), key=order)
 
 
+def records_of(result: DataFrame | pa.Table) -> list[dict]:
+    """All rows by column name, in no particular order."""
+    return as_table(result).to_pylist()
+
+
 def _same_value(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-10, abs_tol=2e-9)

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stationlake.session import build_session
+from tests.builders import DataSet
+from tests.oddities import awkward_data_set
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +18,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
+            # Tests run briefly on few rows, where the optimizing compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -41,3 +46,19 @@ def small_data(data_root: str) -> str:
 @pytest.fixture(scope="session")
 def sample_data(data_root: str) -> str:
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return awkward_data_set().write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return DataSet().write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_data", "awkward_data"])
+def data(request: pytest.FixtureRequest) -> str:
+    """Runs a test on realistic weather and again on the awkward cases."""
+    return request.getfixturevalue(request.param)

@@ -12,6 +12,8 @@ _NUMBERS = [
     *(None, "", "  ", "ERR", "///", "23,4", "-", "-9999", "-9999.0 ", "-0.1", "-0.0"),
     *(".2", "4e-1", "+10.0", " 7.5\t", "5.", "0.005", "14.175", "1234567.125"),
 ]
+_RAW_MEASURES = [field.raw for field in RAW_FIELDS if field.canonical in MEASURES]
+_DAYS = ["1969-12-31", "2021-01-01", "2023-12-31", "2024-01-02", "2024-06-01"]
 _TEMPERATURES = ["-20", "-20.1", "-0.05", "9.99", "10", "25", "40", "40.1", "60", "60.1"]
 _HUMIDITIES = ["0", "39.9", "40", "70", "90", "90.1", "100", "100.1"]
 _WINDS = [None, "2.99", "3", "8", "15", "15.1"]
@@ -19,6 +21,7 @@ _REGIONS = ["se", "Se", "01", "1.0", "ÑANDÚ", "北", "a/b=c%2F*", "x" * 400, "
 _DATES = [
     *(" 2024-01-05 ", "2024-\t01-05", "\t2024-02-29", "2023-02-29", "2024-13-01", "2024-1-5"),
     *("2024/01/05", "2024-01-05T00", "05-01-2024", "0000-01-01", "+2024-01-05", "２０２４-01-05", None),
+    *("13/1/2024", "01/13/2024", "29/02/2023", "2024-01-05T07"),
 ]
 _ALERTS = [
     *[("normal", "low")] * 5,
@@ -73,10 +76,10 @@ def _bronze(data: DataSet, chance: random.Random) -> None:
     data.add_bronze("f1.csv", region="ONLY_HERE")
     for _ in range(700):
         name = mostly([f"f{number}.csv" for number in range(38)], ["unlisted.csv", " f2.csv"])
-        fields = {raw: mostly(["1.5"], _NUMBERS) for _, raw, measure in RAW_FIELDS if measure in MEASURES}
+        fields = {raw: mostly(["1.5"], _NUMBERS) for raw in _RAW_MEASURES}
         fields |= dict(
             row_index=chance.choice([None, "9", "10", " 10"]),
-            data=chance.choice(["1969-12-31", "2021-01-01", "2023-12-31", "2024-01-02", "2024-06-01"]),
+            data=chance.choice(_DAYS),
             hora=mostly(["00:00", "23:00"], [None, "", " 03:00", "0300 UTC", "24:00", "3:00"]),
             precipitacao=mostly(["0", "0.005", "12.25", "50"], _NUMBERS),
             temperatura=mostly(_TEMPERATURES, _NUMBERS),
@@ -90,7 +93,8 @@ def _bronze(data: DataSet, chance: random.Random) -> None:
         )
         data.add_bronze(name, **fields)
         if chance.random() < 0.3:
-            data.add_bronze(name, **fields | {"station": chance.choice(["MADE UP", " made up", "B"])})
+            station = chance.choice(["MADE UP", " made up", "B"])
+            data.add_bronze(name, **fields | {"station": station})
 
 
 def _star(data: DataSet, chance: random.Random) -> None:
@@ -131,7 +135,8 @@ def _star(data: DataSet, chance: random.Random) -> None:
                     wind_gust=chance.choice([None, -9999, -1, 12.5]),
                 )
                 if chance.random() < 0.03:
-                    row[chance.choice(["date_time_key", "condition_key", "alert_key"])] = sha("lost")
+                    key = chance.choice(["date_time_key", "condition_key", "alert_key"])
+                    row[key] = sha("lost")
                 if chance.random() < 0.05:
                     data.rows[FACT.name].append(row)
 
