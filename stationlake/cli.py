@@ -13,7 +13,7 @@ from stationlake.operators.bronze.records import check_files, count_outcomes
 from stationlake.operators.quality.coverage import roll_up_coverage
 from stationlake.operators.quality.profile import profile_namespace
 from stationlake.operators.quality.rules import DEFAULT_BLOCKING, RULES
-from stationlake.operators.silver.readings import clean, usable_readings
+from stationlake.operators.silver.readings import clean
 from stationlake.operators.silver.star import Star
 from stationlake.plans import changed_hours, compaction, gate, incremental, ingest, refresh
 from stationlake.plans.warehouse import Warehouse, control_totals, load_gold, load_silver
@@ -48,6 +48,7 @@ _OPTIONS = {
     "--silver": dict(default="silver", help="name of the silver namespace"),
     "--gold": dict(default="gold", help="name of the gold namespace"),
     "--by-header": dict(default=False, action="store_true", help="bind fields by header name"),
+    "--all-hours": dict(default=False, action="store_true", help="recompute untouched hours too"),
     "--no-count": dict(default=False, action="store_true", help="skip counting the records"),
     "--block": dict(default=(), nargs="+", choices=RULES, help="rules that must hold to load gold"),
     "--files-per-batch": dict(default=None, type=int, help="most files in one micro-batch"),
@@ -123,10 +124,10 @@ def _repair(spark: SparkSession, args: Args) -> None:
     ingest.repair_quarantine(spark, args.bronze, args.quarantine, args.load_id)
 
 
-@_command("compact", "--bronze", "--target")
+@_command("compact", "--bronze", "--target", "--by-header")
 def _compact(spark: SparkSession, args: Args) -> DataFrame:
     """Copy bronze into a new folder of well-sized files."""
-    compaction.compact_bronze(spark, args.bronze, args.target)
+    compaction.compact_bronze(spark, args.bronze, args.target, by_header=args.by_header)
     return compaction.describe_regions(spark, args.target)
 
 
@@ -182,11 +183,12 @@ def _merge_silver(spark: SparkSession, args: Args) -> None:
     _merge_load(spark, args, _warehouse(spark, args))
 
 
-@_command("merge", "--bronze", "--listing", "--state", *_WAREHOUSE)
+@_command("merge", "--bronze", "--listing", "--state", "--all-hours", *_WAREHOUSE)
 def _merge(spark: SparkSession, args: Args) -> DataFrame:
     """Merge a folder of new bronze rows into silver, and recompute the gold hours they touch."""
     warehouse = _warehouse(spark, args)
-    changed_hours.refresh_hours(warehouse, args.state, _merge_load(spark, args, warehouse))
+    touched = _merge_load(spark, args, warehouse)
+    changed_hours.refresh_hours(warehouse, args.state, None if args.all_hours else touched)
     return control_totals(warehouse.gold)
 
 

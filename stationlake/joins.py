@@ -18,7 +18,7 @@ BROADCAST_LIMIT = "spark.stationlake.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _BROADCAST_ROWS = 1_000_000
 _UNCOUNTED_BYTES = 4 * 1024 * 1024
-_SALTS = 32
+_BUSY_SHARE = 0.005
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -37,6 +37,13 @@ def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) ->
     return F.broadcast(table) if fits else table
 
 
+def _is_busy(rows: DataFrame, key: str) -> Column:
+    """A test that holds for every key with over `_BUSY_SHARE` of `rows`, and for 200 at most."""
+    hashed = F.xxhash64(key)
+    (frequent,) = rows.select(hashed.alias("key")).freqItems(["key"], _BUSY_SHARE).first()
+    return hashed.isin(frequent)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -44,16 +51,20 @@ def lookup(
     how: str,
     spread_by: str,
     bounded_by: DataFrame | None = None,
+    busy_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many `rows` to a far smaller `table`: by broadcast if that fits, else with a salt.
+    """Join `rows` to `table`: by broadcast if that fits, else with a salt on the busy keys.
 
-    The salt comes from the column `spread_by`, so a retried task sends each row the same way.
-    Adaptive execution splits whatever is still too large after salting.
+    Busy keys are found in `rows`, or in `busy_in`. Their rows are spread over all tasks by the
+    column `spread_by`, so a retried task sends each the same way, and only their few rows of
+    `table` are copied. Adaptive execution splits whatever is still too large after that.
     """
     if fits_broadcast(table if bounded_by is None else bounded_by):
         return rows.join(F.broadcast(table), key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _SALTS))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(_is_busy(rows if busy_in is None else busy_in, key), tasks).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 

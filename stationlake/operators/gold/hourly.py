@@ -7,30 +7,31 @@ from pyspark.sql import functions as F
 
 from stationlake import schemas
 from stationlake.functions import labels
-from stationlake.functions.aggregates import count_values, highest, lowest, total_units
+from stationlake.functions.aggregates import Figure, count_values, highest, lowest, total_units
 from stationlake.functions.exact import round_units
 from stationlake.operators.silver.star import Star
-from stationlake.schemas import TableSpec
 
 STATE_HOUR = ("date_time_key", "region", "state")
 
 
+def hour_figures() -> dict[str, Figure]:
+    """The unrounded totals behind the hourly tables."""
+    return {
+        "temp_units": total_units("temperature"),
+        "temp_count": count_values("temperature"),
+        "min_temp": lowest("temperature_min"),
+        "max_temp": highest("temperature_max"),
+        "rain_units": total_units("rainfall_hourly"),
+        "wind_units": total_units("wind_speed"),
+        "wind_count": count_values("wind_speed"),
+        "max_gust": highest("wind_gust"),
+        "direction": highest("wind_direction"),
+    }
+
+
 def hourly_totals(star: Star) -> DataFrame:
-    """Unrounded totals per state and hour. Spark computes only those that a caller goes on with."""
-    return star.summarize(
-        star.fact,
-        STATE_HOUR,
-        how="left",
-        temp_units=total_units("temperature"),
-        temp_count=count_values("temperature"),
-        min_temp=lowest("temperature_min"),
-        max_temp=highest("temperature_max"),
-        rain_units=total_units("rainfall_hourly"),
-        wind_units=total_units("wind_speed"),
-        wind_count=count_values("wind_speed"),
-        max_gust=highest("wind_gust"),
-        direction=highest("wind_direction"),
-    )
+    """`hour_figures` per state and hour. Spark computes only those that a caller goes on with."""
+    return star.summarize(star.fact, STATE_HOUR, how="left", **hour_figures())
 
 
 def weather_aggregate(totals: DataFrame) -> DataFrame:
@@ -75,17 +76,6 @@ def extreme_events(star: Star) -> DataFrame:
     return schemas.EXTREME_EVENTS.conform(events)
 
 
-def all_tables(star: Star, totals: DataFrame) -> list[tuple[TableSpec, DataFrame]]:
-    """The four hourly gold tables, given the star's `hourly_totals`."""
-    rain = precipitation(totals)
-    return [
-        (schemas.WEATHER_AGGREGATE, weather_aggregate(totals)),
-        (schemas.PRECIPITATION, rain),
-        (schemas.WEATHER_MONTHLY, weather_monthly(star, rain)),
-        (schemas.EXTREME_EVENTS, extreme_events(star)),
-    ]
-
-
 def modal_direction(star: Star) -> DataFrame:
     """The wind direction reported most often per state and hour; ties go to the smallest."""
     direction = F.col("wind_direction")

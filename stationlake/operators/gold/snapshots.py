@@ -14,7 +14,7 @@ from stationlake.functions import labels
 from stationlake.functions.aggregates import Figure, count_rows, count_where, total_units
 from stationlake.functions.exact import round_units, to_units
 from stationlake.operators.silver.star import Star
-from stationlake.schemas import BIGINT, DOUBLE, TableSpec
+from stationlake.schemas import BIGINT, DOUBLE
 
 STATE_MONTH = ("region", "state", "month", "year")
 STATE_YEAR = ("year", "region", "state")
@@ -98,12 +98,3 @@ def extreme_yearly(totals: DataFrame) -> DataFrame:
             round_units(to_units(scores), 2, events).alias("avg_severity"),
         )
     )
-
-
-def all_tables(totals: DataFrame) -> list[tuple[TableSpec, DataFrame]]:
-    """The three snapshots, given totals at least as fine as `daily_totals`."""
-    return [
-        (schemas.MONTHLY_CLIMATE, monthly_climate(totals)),
-        (schemas.REGIONAL_RISK, regional_risk(totals)),
-        (schemas.EXTREME_YEARLY, extreme_yearly(totals)),
-    ]

@@ -14,7 +14,7 @@ from stationlake.functions.aggregates import Figure
 from stationlake.joins import broadcast_if_small, lookup, summarize_by_place
 from stationlake.schemas import TableSpec
 from stationlake.sources.catalog import Namespace
-from stationlake.sources.dataset import read_table
+from stationlake.sources.dataset import read_table, some_files
 
 
 class Star:
@@ -89,7 +89,11 @@ class Star:
 
     def with_location(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add station, region, state and position to each row. To aggregate, use `summarize`."""
-        return lookup(rows, self.locations, "location_key", how, spread_by="date_time_key")
+        # A stream cannot be searched for busy locations, but some stored files show them as well.
+        typical = some_files(self.fact) if rows.isStreaming else rows
+        return lookup(
+            rows, self.locations, "location_key", how, spread_by="date_time_key", busy_in=typical
+        )
 
     def summarize(
         self, rows: DataFrame, by: Sequence[str], how: str = "inner", **figures: Figure

@@ -19,7 +19,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("vertex").agg(first.alias("component"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges that remain between different leaders."""
     for end in ("left", "right"):
         edges = edges.join(leaders.toDF(end, f"{end}_leader"), end)
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges, "edges")
     while not passes or not edges.isEmpty():
         passes.append(materialize(_choose_leaders(edges, seed=len(passes)), "leaders"))
-        edges = materialize(_contract(edges, passes[-1]), "edges")
+        edges = materialize(_between_leaders(edges, passes[-1]), "edges")
 
     labels = passes.pop()
     for leaders in reversed(passes):

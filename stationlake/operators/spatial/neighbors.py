@@ -133,15 +133,15 @@ def with_neighbor_values(star: Star, series: DataFrame, time: str, value: str) -
         F.lit(0).alias("neighbor_rank"), F.col("station_code").alias("neighbor_code")
     )
     is_first = F.col("neighbor_rank") == 1
-    links = nearest.select(
-        "station_code", F.inline(F.when(is_first, F.array(own_link, link)).otherwise(F.array(link)))
-    )
+    both = F.inline(F.when(is_first, F.array(own_link, link)).otherwise(F.array(link)))
+    links = materialize(nearest.select("station_code", both), "links")
     offered = series.select(F.col("station_code").alias("neighbor_code"), time, value)
     own, *others = (
         F.max(F.when(F.col("neighbor_rank") == rank, F.col(value))) for rank in range(NEIGHBORS + 1)
     )
+    # No series is longer than the calendar, but one station can be the neighbour of very many.
     return (
-        lookup(offered, links, "neighbor_code", "inner", spread_by=time, bounded_by=star.locations)
+        lookup(offered, links, "neighbor_code", "inner", spread_by=time, busy_in=links)
         .groupBy("station_code", time)
         .agg(own.alias(value), F.array(*others).alias("neighbor_values"))
         .where(F.col(value).isNotNull())

@@ -1,8 +1,8 @@
 """Keeping all seven gold tables current by recomputing only the hours that a load has touched.
 
 The four hourly tables are replaced hour by hour. The three snapshots are finished anew from stored
-hourly totals, which are as few as the calendar and the states allow. Every step replaces rows by
-key, so a refresh that stopped is simply run again with the same hours.
+hourly totals. Every step replaces rows by key, so a refresh that stopped is simply run again with
+the same hours.
 """
 
 from __future__ import annotations
@@ -13,31 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.joins import broadcast_if_small
-from stationlake.operators.gold import hourly, snapshots
+from stationlake.operators.gold import tables
 from stationlake.operators.silver.star import Star
 from stationlake.plans.warehouse import Warehouse
 from stationlake.schemas import GOLD_TABLES, TEXT, WEATHER_AGGREGATE, TableSpec
-from stationlake.session import cached, run_together
+from stationlake.session import run_together
 from stationlake.sources.scratch import materialize
 from stationlake.sources.stored import StoredTable
 
 _HOUR = "date_time_key"
-_GRAIN = (*hourly.STATE_HOUR, "alert_type", "severity")
 _LISTED_HOURS = 1000
 
-ALERT_TOTALS = TableSpec(
-    "alert_totals", dict.fromkeys(_GRAIN, TEXT) | snapshots.TOTALS, sorted_by=(_HOUR,)
-)
 # Facts whose location is unknown so far. Their hours change as soon as the dimension learns it.
 UNPLACED = TableSpec("unplaced", dict(date_time_key=TEXT, location_key=TEXT))
 
 
-def _facts_of(fact: DataFrame, hours: DataFrame) -> DataFrame:
+def _rows_of(table: DataFrame, hours: DataFrame) -> DataFrame:
     """A short list of keys is pushed into the scan, which then skips most of the sorted files."""
     listed = [row[_HOUR] for row in hours.head(_LISTED_HOURS + 1)]
     if len(listed) <= _LISTED_HOURS:
-        return fact.where(F.col(_HOUR).isin(listed))
-    return fact.join(broadcast_if_small(hours), _HOUR, "left_semi")
+        return table.where(F.col(_HOUR).isin(listed))
+    return table.join(broadcast_if_small(hours), _HOUR, "left_semi")
 
 
 def _unplaced(star: Star) -> DataFrame:
@@ -49,33 +45,33 @@ def refresh_hours(warehouse: Warehouse, state_path: str, changed: DataFrame | No
     """Bring gold up to date with the `date_time_key`s in `changed`; return the hours recomputed.
 
     The job keeps its totals in `state_path`. Until a first run has completed there, and whenever
-    `changed` is left out, it recomputes every hour.
+    `changed` is left out, it recomputes every hour. Leave it out after any unreported change.
     """
     silver, gold = warehouse
     star = Star.from_namespace(silver)
     gold.create(GOLD_TABLES)
+    kinds = {field.name: field.dataType for field in tables.shared_totals(star).schema}
     totals, unplaced = (
         StoredTable(silver.spark, f"{state_path}/{spec.name}", spec)
-        for spec in (ALERT_TOTALS, UNPLACED)
+        for spec in (TableSpec("totals", kinds, sorted_by=(_HOUR,)), UNPLACED)
     )
-    first_run = None if unplaced.has_load("initial") else "initial"
+    first_run = "initial" if unplaced.added_by("initial") is None else None
     if changed is None or first_run:
         due = [star.fact, gold.read(WEATHER_AGGREGATE.name), totals.read()]
     else:
         due = [changed, unplaced.read().join(star.locations, "location_key", "left_semi")]
     keys = reduce(DataFrame.union, (rows.select(_HOUR) for rows in due))
     hours = materialize(keys.distinct(), "hours")
-    part = star.with_fact(_facts_of(star.fact, hours))
+    part = star.with_fact(_rows_of(star.fact, hours))
 
     def replace_hours(spec: TableSpec, rows: DataFrame) -> None:
         with gold.editing(spec) as table:
             table.replace(hours, rows)
 
-    with cached(hourly.hourly_totals(part)) as figures:
-        writes = [partial(replace_hours, *table) for table in hourly.all_tables(part, figures)]
-        labelled = part.with_alert(part.fact, "left")
-        new_totals = part.summarize(labelled, _GRAIN, how="left", **snapshots.climate_figures())
-        run_together(silver.spark, [*writes, partial(totals.replace, hours, new_totals)])
-    gold.replace(snapshots.all_tables(star.with_date(totals.read(), "left")))
+    totals.replace(hours, tables.shared_totals(part))
+    contents = tables.hourly_tables(part, _rows_of(totals.read(), hours))
+    writes = [partial(replace_hours, spec, rows) for spec, rows in contents]
+    writes.append(partial(gold.replace, tables.snapshot_tables(star, totals.read())))
+    run_together(silver.spark, writes)
     unplaced.replace(hours, _unplaced(part), first_run)
     return hours.count()

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.session import run_together
-from stationlake.sources.bronze import BRONZE_FILES, from_files, read_bronze, to_files
+from stationlake.sources.bronze import (
+    BRONZE_FILES,
+    from_files,
+    read_bronze,
+    read_bronze_by_headers,
+    to_files,
+)
 
 
 class CompactionError(RuntimeError):
@@ -14,15 +20,21 @@ class CompactionError(RuntimeError):
 
 
 def compact_bronze(
-    spark: SparkSession, bronze_path: str, target_path: str, rows_per_file: int = 10_000_000
+    spark: SparkSession,
+    bronze_path: str,
+    target_path: str,
+    rows_per_file: int = 10_000_000,
+    by_header: bool = False,
 ) -> int:
     """Copy bronze into the new folder `target_path`, check it, and return the number of rows.
 
     Rebalancing gathers each small region in one task and cuts a large one into tasks of Spark's
     advisory partition size. Sorting by source file keeps a later replacement to few files. The
     source folder is not touched; point readers at the new one once this has returned.
+
+    With `by_header`, the source's columns go by the CSV headers, and the copy gets the usual names.
     """
-    bronze = read_bronze(spark, bronze_path)
+    bronze = (read_bronze_by_headers if by_header else read_bronze)(spark, bronze_path)
     writer = (
         to_files(bronze)
         .hint("rebalance", "region")

@@ -15,8 +15,9 @@ from stationlake.operators.silver import model
 from stationlake.operators.silver.readings import usable_readings
 from stationlake.operators.silver.star import Star
 from stationlake.schemas import BOOLEAN, FACT, MONTHLY_CLIMATE, TableSpec
-from stationlake.session import cached, run_together
+from stationlake.session import run_together
 from stationlake.sources.catalog import Namespace
+from stationlake.sources.scratch import materialized
 from stationlake.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,7 @@ def merge_dimensions(readings: DataFrame, silver: Namespace) -> dict[str, int]:
             missing = rows_not_matching(model.dimension_rows(members, dimension), known)
             return table.append(missing.hint("rebalance"))
 
-    with cached(model.dimension_members(readings)) as members:
+    with materialized(model.dimension_members(readings), "members") as members:
         inserts = {
             dimension.spec.name: partial(insert_missing, members, dimension)
             for dimension in model.DIMENSIONS

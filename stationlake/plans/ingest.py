@@ -1,17 +1,18 @@
 """Ingestion: every delivered record lands in exactly one of bronze and quarantine.
 
-The two tables are written side by side, each straight from the delivery. That parses the text
-twice, which is cheaper than caching it, and shuffles nothing.
+The delivery is read and parsed once, without a shuffle or a cache. That pass writes valid and
+rejected records to separate folders. The valid files then move into bronze as they are, and only
+the few rejected records are read again to be stamped for quarantine.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stationlake.operators.bronze.records import (
     accepted,
@@ -22,11 +23,10 @@ from stationlake.operators.bronze.records import (
 )
 from stationlake.operators.bronze.repair import mend
 from stationlake.schemas import QUARANTINE
-from stationlake.session import run_together
 from stationlake.sources.bronze import BRONZE_FILES, from_files, to_files
 from stationlake.sources.deliveries import Delivery, open_delivery
 from stationlake.sources.scratch import materialize
-from stationlake.sources.stored import StoredTable
+from stationlake.sources.stored import StoredTable, WrittenRows
 
 log = logging.getLogger(__name__)
 
@@ -43,19 +43,33 @@ def _records(delivery: Delivery, by_header: bool) -> DataFrame:
     return bind_by_header(delivery) if by_header else delivery.records()
 
 
+def _sort_out(records: DataFrame, folder: str) -> tuple[WrittenRows, DataFrame]:
+    """Write all records under `folder`, and return the valid and the rejected ones among them."""
+    marked = prepare(records).withColumn("outcome", F.when(is_rejected(), "bad").otherwise("good"))
+    is_bad, tally = F.col("outcome") == "bad", Observation()
+    files = to_files(marked, unfiled=is_bad).observe(tally, F.count_if(~is_bad).alias("valid"))
+    files.write.parquet(folder, partitionBy=["outcome", "region"], compression="zstd")
+    written = records.sparkSession.read.schema(files.schema).parquet(folder)
+    valid = WrittenRows(f"{folder}/outcome=good", tally.get["valid"])
+    return valid, rejected(from_files(written.where(is_bad)))
+
+
 def _route(
     records: DataFrame,
     bronze_path: str,
     quarantine_path: str,
-    store: Callable[[StoredTable, DataFrame], int],
+    store: Callable[[StoredTable, DataFrame | WrittenRows], int],
+    load_id: str | None = None,
 ) -> IngestCounts:
-    spark = records.sparkSession
-    prepared = prepare(records)
-    routes = [
-        (StoredTable(spark, bronze_path, BRONZE_FILES), to_files(accepted(prepared))),
-        (StoredTable(spark, quarantine_path, QUARANTINE), rejected(prepared)),
-    ]
-    valid, invalid = run_together(spark, [partial(store, *route) for route in routes])
+    bronze = StoredTable(records.sparkSession, bronze_path, BRONZE_FILES)
+    quarantine = StoredTable(records.sparkSession, quarantine_path, QUARANTINE)
+    valid, invalid = (
+        table.added_by(load_id) if load_id else None for table in (bronze, quarantine)
+    )
+    if valid is None or invalid is None:
+        with bronze.workspace() as folder:
+            good, bad = _sort_out(records, f"{folder}/records")
+            valid, invalid = store(bronze, good), store(quarantine, bad)
     counts = IngestCounts(valid + invalid, valid, invalid)
     log.info("read %d records: %d valid, %d invalid", *counts)
     return counts
@@ -65,9 +79,11 @@ def append_records(
     records: DataFrame, bronze_path: str, quarantine_path: str, load_id: str | None = None
 ) -> IngestCounts:
     """Validate raw records and append them; a table that has seen `load_id` is left alone."""
-    return _route(
-        records, bronze_path, quarantine_path, lambda table, rows: table.append(rows, load_id)
-    )
+
+    def append(table: StoredTable, rows: DataFrame | WrittenRows) -> int:
+        return table.append(rows, load_id)
+
+    return _route(records, bronze_path, quarantine_path, append, load_id)
 
 
 def ingest(

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from stationlake import schemas
 from stationlake.functions.exact import from_units, to_units
-from stationlake.operators.gold import hourly, snapshots
+from stationlake.operators.gold import tables
 from stationlake.operators.silver import model, readings
 from stationlake.operators.silver.star import Star
 from stationlake.schemas import BIGINT, INT, TEXT, TableSpec
-from stationlake.session import cached, run_together
+from stationlake.session import run_together
 from stationlake.sources.bronze import read_bronze
 from stationlake.sources.catalog import Namespace
 from stationlake.sources.dataset import metadata_frame
+from stationlake.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +93,7 @@ def load_silver(bronze_path: str, silver: Namespace) -> dict[str, int]:
     """Rebuild the silver star from bronze and return the rows of each table.
 
     The fact costs one shuffle, to drop repeats. The dimensions do not mind repeats, so all four
-    come from a second, narrower scan that runs alongside, and nothing large is ever cached.
+    come from a second, narrower scan that runs alongside, and nothing is cached.
     """
     bronze = read_bronze(silver.spark, bronze_path)
     silver.create(schemas.SILVER_TABLES)
@@ -101,7 +102,8 @@ def load_silver(bronze_path: str, silver: Namespace) -> dict[str, int]:
         return silver.replace([(schemas.FACT, model.build_fact(readings.clean(bronze)))])
 
     def load_dimensions() -> dict[str, int]:
-        with cached(model.dimension_members(readings.usable_readings(bronze))) as members:
+        usable = readings.usable_readings(bronze)
+        with materialized(model.dimension_members(usable), "members") as members:
             return silver.replace(
                 (dimension.spec, model.dimension_rows(members, dimension).hint("rebalance"))
                 for dimension in model.DIMENSIONS
@@ -113,11 +115,12 @@ def load_silver(bronze_path: str, silver: Namespace) -> dict[str, int]:
 
 
 def load_gold(silver: Namespace, gold: Namespace) -> dict[str, int]:
-    """Rebuild the seven gold tables from three narrow scans of the fact; return their rows."""
+    """Rebuild the seven gold tables from silver and return the rows of each."""
     star = Star.from_namespace(silver)
     gold.create(schemas.GOLD_TABLES)
-    with cached(hourly.hourly_totals(star)) as hours, cached(snapshots.daily_totals(star)) as days:
-        counts = gold.replace([*hourly.all_tables(star, hours), *snapshots.all_tables(days)])
+    with materialized(tables.shared_totals(star), "gold-totals") as totals:
+        contents = tables.hourly_tables(star, totals) + tables.snapshot_tables(star, totals)
+        counts = gold.replace(contents)
     log.info("loaded %s: %s", gold.name, counts)
     return counts
 

@@ -18,6 +18,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A task writes bronze's few regions side by side instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Correlating all measures takes more aggregate fields than Spark would generate code for.
+    "spark.sql.codegen.maxFields": "200",
+    # One load generates more classes than Spark keeps, so each micro-batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

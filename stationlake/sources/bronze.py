@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.schemas import BRONZE, TEXT, TableSpec
+from stationlake.schemas import BRONZE, CSV_HEADERS, DATE, TEXT, TableSpec
 
 BRONZE_FILES = TableSpec(
     BRONZE.name, dict(BRONZE.columns, region_text=TEXT), partitioned_by=("region",)
@@ -25,14 +25,12 @@ def _region_folder(region: Column) -> Column:
     return F.when(region.rlike(_FOLDER_NAME), region).otherwise(F.sha2(region, 256))
 
 
-def to_files(bronze: DataFrame) -> DataFrame:
-    """Bronze rows in the form in which they are stored."""
+def to_files(bronze: DataFrame, unfiled: Column | None = None) -> DataFrame:
+    """Bronze rows in the form in which they are stored. All `unfiled` rows share one folder."""
     region = F.col("region")
+    folder = _region_folder(region) if unfiled is None else F.when(~unfiled, _region_folder(region))
     return bronze.withColumns(
-        {
-            "region": _region_folder(region),
-            "region_text": F.when(~region.rlike(_FOLDER_NAME), region),
-        }
+        {"region": folder, "region_text": F.when(~region.eqNullSafe(folder), region)}
     )
 
 
@@ -50,6 +48,13 @@ def read_bronze(spark: SparkSession, path: str, regions: Sequence[str] = ()) ->
     return from_files(stored)
 
 
+def read_bronze_by_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Read a bronze folder that was written elsewhere, with the CSV headers as column names."""
+    columns = dict(dict.fromkeys(CSV_HEADERS, TEXT), source_file=TEXT, parsed_date=DATE)
+    stored = TableSpec(BRONZE.name, columns)
+    return stored.conform(spark.read.schema(stored.schema).parquet(path)).toDF(*BRONZE.columns)
+
+
 def read_bronze_as_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read bronze with the columns that its files really have, which may differ from the schema."""
     declared = spark.read.schema(BRONZE.schema).parquet(path)

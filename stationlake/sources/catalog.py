@@ -49,11 +49,7 @@ class Namespace:
         """Create the namespace and the given tables. Whatever exists already stays untouched."""
         where = f"LOCATION {_literal(self.location)}" if self.location else ""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._qualify()} {where}")
-        for spec in specs:
-            path = table_path(self.location, spec) if self.location else None
-            if path:
-                Folder(self.spark, path).create()
-            self.register(spec, path)
+        run_together(self.spark, [partial(self._create_table, spec) for spec in specs])
 
     def register(self, spec: TableSpec, path: str | None) -> None:
         """Declare a table over the Parquet data at `path`, unless one of that name exists."""
@@ -102,6 +98,12 @@ class Namespace:
         finally:
             self.spark.catalog.refreshTable(table)
 
+    def _create_table(self, spec: TableSpec) -> None:
+        path = table_path(self.location, spec) if self.location else None
+        if path:
+            Folder(self.spark, path).create()
+        self.register(spec, path)
+
     def _overwrite(self, spec: TableSpec, rows: DataFrame) -> int:
         table = self._qualify(spec.name)
         return write_counted(

@@ -6,6 +6,7 @@ The warehouse's silver and gold folders are laid out this way, so reports run on
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,15 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.schema).parquet(path)
 
 
+def some_files(table: DataFrame, count: int = 16) -> DataFrame:
+    """The rows in `count` files from all over a Parquet table, to learn what is typical of it."""
+    files = sorted(table.inputFiles())
+    if len(files) <= count:
+        return table
+    chosen = (unquote(files[len(files) * index // count]) for index in range(count))
+    return table.sparkSession.read.schema(table.schema).parquet(*chosen)
+
+
 def metadata_frame(spark: SparkSession, rows: Iterable[Mapping], spec: TableSpec) -> DataFrame:
     """A few rows about tables or columns as a DataFrame; absent entries are null."""
     table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(spec.schema))

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,6 +40,13 @@ def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     return written.get["rows"]
 
 
+class WrittenRows(NamedTuple):
+    """Rows that lie in a table's `workspace` already, in the table's own layout."""
+
+    path: str
+    row_count: int
+
+
 class StoredTable:
     """A Parquet folder opened for writing.
 
@@ -61,11 +70,16 @@ class StoredTable:
         """Whether the table has no data files."""
         return not self.read().inputFiles()
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether a change with this id has been applied."""
-        return self._folder.exists(_receipt(load_id))
+    def added_by(self, load_id: str) -> int | None:
+        """The rows that the change with this id added, or None if it has not been applied."""
+        receipt = _receipt(load_id)
+        return self._folder.read_json(receipt)["rows"] if self._folder.exists(receipt) else None
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> int:
+    def workspace(self) -> AbstractContextManager[str]:
+        """A temporary folder from which files can enter the table without being written again."""
+        return self._folder.temporary("_changes/work")
+
+    def append(self, rows: DataFrame | WrittenRows, load_id: str | None = None) -> int:
         """Add `rows`."""
         return self._change(rows, load_id, lambda aside: [])
 
@@ -73,7 +87,9 @@ class StoredTable:
         """Make `rows`, which may derive from the table itself, its whole content."""
         return self._change(rows, load_id, lambda aside: self.read().inputFiles())
 
-    def replace(self, keys: DataFrame, rows: DataFrame, load_id: str | None = None) -> int:
+    def replace(
+        self, keys: DataFrame, rows: DataFrame | WrittenRows, load_id: str | None = None
+    ) -> int:
         """Take out the rows that match a row of `keys` in its columns, and add `rows`."""
         keys = broadcast_if_small(keys)
         return self._change(rows, load_id, lambda aside: self._take_out(keys, aside))
@@ -106,7 +122,11 @@ class StoredTable:
         reader = self.spark.read.schema(self.spec.schema).option("basePath", folder)
         return reader.parquet(*(map(unquote, files) if files else [folder]))
 
-    def _write(self, rows: DataFrame, name: str) -> int:
+    def _write(self, rows: DataFrame | WrittenRows, name: str) -> int:
+        if isinstance(rows, WrittenRows):
+            if rows.row_count:
+                self._folder.move(rows.path.removeprefix(f"{self._folder.path}/"), name)
+            return rows.row_count
         layout = {"partitionBy": list(self.spec.partitioned_by), "compression": "zstd"}
         return write_counted(
             self.spec.arrange(rows),
@@ -131,14 +151,17 @@ class StoredTable:
         return files
 
     def _change(
-        self, rows: DataFrame, load_id: str | None, supersede: Callable[[str], list[str]]
+        self,
+        rows: DataFrame | WrittenRows,
+        load_id: str | None,
+        supersede: Callable[[str], list[str]],
     ) -> int:
         """Write `rows` aside, ask `supersede` which file URIs they displace, and apply both."""
         load_id = load_id or uuid.uuid4().hex
         if self._folder.exists(_PENDING):
             raise RuntimeError(f"{self.path} has an unfinished change; open the table again")
-        if self.has_load(load_id):
-            return self._folder.read_json(_receipt(load_id))["rows"]
+        if (count := self.added_by(load_id)) is not None:
+            return count
 
         aside = f"_changes/{uuid.uuid4().hex}"
         count = self._write(rows, f"{aside}/added")

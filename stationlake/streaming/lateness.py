@@ -3,7 +3,7 @@
 A row's *mark* is the newest date that its station delivered in files that arrived strictly earlier,
 and the row is late if it is dated before its mark. Within a micro-batch, rows are put in the order
 of their files' arrival; across batches, bronze must be loaded in that order, as ingestion does. A
-row that breaks the order is judged as if it had come with the station's last delivery.
+row that breaks the order is rated as if it had come with the station's last delivery.
 """
 
 from __future__ import annotations
@@ -72,15 +72,15 @@ def _marks(file_days: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
 
-def _judge(file_days: DataFrame, progress: DataFrame) -> DataFrame:
+def _rate(file_days: DataFrame, progress: DataFrame) -> DataFrame:
     """Add the `mark` and `days_behind`, 0 if on time, to each file, station and date."""
     return file_days.join(_marks(file_days, progress), ["station_code", "arrived_at"]).withColumn(
         "days_behind", F.greatest(F.datediff("mark", "parsed_date"), F.lit(0))
     )
 
 
-def _as_progress(judged: DataFrame) -> DataFrame:
-    return judged.select(
+def _as_progress(rated: DataFrame) -> DataFrame:
+    return rated.select(
         "station_code",
         "readings",
         F.when(F.col("days_behind") > 0, F.col("readings")).otherwise(0).alias("late_readings"),
@@ -118,12 +118,12 @@ def track_late_readings(
         counts = rows.groupBy(*_FILE_DAY).agg(F.count("*").alias("readings"))
         with (
             materialized(counts.join(listing, "source_file"), "file-days") as file_days,
-            materialized(_judge(file_days, progress.read()), "judged") as judged,
+            materialized(_rate(file_days, progress.read()), "rated") as rated,
         ):
-            behind = broadcast_if_small(judged).where(F.col("days_behind") > 0)
-            # Progress moves last: a batch that is replayed before that is judged the same again.
+            behind = broadcast_if_small(rated).where(F.col("days_behind") > 0)
+            # Progress moves last: a batch that is replayed before that is rated the same again.
             late.append(rows.join(behind, _FILE_DAY), load_id)
-            progress.merge(_as_progress(judged), ["station_code"], _combine_progress, load_id)
+            progress.merge(_as_progress(rated), ["station_code"], _combine_progress, load_id)
 
     run.for_each_load(run.follow_bronze(bronze_path), store)
     return progress.read().drop("last_arrival", "last_mark")

@@ -14,6 +14,7 @@ from stationlake.schemas import SOURCE_FILES
 from tests.builders import HEADER, arrow_table, record, write_csv_files
 from tests.compare import rows_of
 
+FOLDERS = "--bronze @/bronze --quarantine @/quarantine"
 CLIMATE = "lake/gold/fact_monthly_climate_snapshot.parquet"
 FACT = "lake/silver/fact_hourly_observation.parquet"
 
@@ -26,7 +27,7 @@ def command(spark, tmp_path):
     lines = [record(), record(row_index="2", data="2024/01/06", temperatura="30", umidade="95")]
     write_csv_files(tmp_path / "landing", {"a.csv": [HEADER, *lines]})
     write_csv_files(tmp_path / "correction", {"b.csv": [HEADER, record(temperatura="10")]})
-    listing = [dict(source_file=name, arrived_at=datetime(2024, 2, 1)) for name in ("a.csv", "b.csv")]
+    listing = [dict(source_file=f"{name}.csv", arrived_at=datetime(2024, 2, 1)) for name in "ab"]
     pq.write_table(arrow_table(listing, SOURCE_FILES), tmp_path / "listing")
 
     def run(line):
@@ -39,17 +40,17 @@ def command(spark, tmp_path):
 @pytest.fixture
 def stored(spark, tmp_path):
     def read(folder, column):
-        return [row[0] for row in rows_of(spark.read.parquet(f"{tmp_path}/{folder}").select(column))]
+        table = spark.read.parquet(f"{tmp_path}/{folder}")
+        return [value for (value,) in rows_of(table.select(column))]
 
     return read
 
 
 def test_rebuild_repair_and_merge(command, stored):
-    folders = "--bronze @/bronze --quarantine @/quarantine"
-    command(f"rebuild --source @/landing {folders} WAREHOUSE --runs @/runs --run-id 1")
+    command(f"rebuild --source @/landing {FOLDERS} WAREHOUSE --runs @/runs --run-id 1")
     assert stored(CLIMATE, "avg_temp_monthly") == [20.0]
 
-    command(f"repair {folders} --load-id 1")
+    command(f"repair {FOLDERS} --load-id 1")
     command("refresh --bronze @/bronze WAREHOUSE --runs @/runs --run-id 2 --block empty_fact")
     assert stored(CLIMATE, "avg_temp_monthly") == [25.0]
 
@@ -86,7 +87,7 @@ def test_the_stages_one_by_one(command, stored, caplog):
 
 def test_streams_follow_one_another(command, stored, tmp_path):
     def catch_up():
-        command("stream-ingest --source @/landing --bronze @/bronze --quarantine @/q --checkpoint @/1")
+        command(f"stream-ingest --source @/landing {FOLDERS} --checkpoint @/1")
         command("stream-silver --bronze @/bronze WAREHOUSE --checkpoint @/2")
         command(f"stream-risk --fact @/{FACT} --table @/risk WAREHOUSE --checkpoint @/3")
 
@@ -102,5 +103,6 @@ def test_streams_follow_one_another(command, stored, tmp_path):
     assert stored("rain", "observations") == [1] * 8
     command("stream-latest --bronze @/bronze --table @/latest --checkpoint @/6")
     assert stored("latest", "temperature") == [20.0, 45.0]
-    command("stream-late --bronze @/bronze --listing @/listing --late @/l --table @/t --checkpoint @/7")
-    assert stored("t", "late_readings") == [0, 0]
+    outputs = "--late @/late --table @/tally"
+    command(f"stream-late --bronze @/bronze --listing @/listing {outputs} --checkpoint @/7")
+    assert stored("tally", "late_readings") == [0, 0]

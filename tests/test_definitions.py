@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from stationlake.definitions import has_definition
@@ -30,14 +33,31 @@ JOINING = [
 TIMED = ["station_outages", "station_completeness", "delivery_lateness", "stream_sliding_rainfall"]
 
 
+@pytest.fixture(scope="module")
+def results_on(spark, request):
+    """The selected queries' futures by name. Running them side by side saves most of the time."""
+    cases = (item.callspec for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(case.params["name"] for case in cases)
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    @cache
+    def run_all(data_dir):
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            return {name: pool.submit(run, name, data_dir) for name in names}
+
+    return run_all
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_definition(spark, data, name):
-    assert_same(QUERIES[name](spark, data), expected(data, name))
+def test_query_equals_its_definition(results_on, data, name):
+    assert_same(results_on(data)[name].result(), expected(data, name))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_data, name):
-    result = QUERIES[name](spark, empty_data).toArrow()
+def test_query_runs_on_empty_tables(results_on, empty_data, name):
+    result = results_on(empty_data)[name].result()
     if has_definition(name):
         assert_same(result, expected(empty_data, name))
     else:

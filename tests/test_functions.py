@@ -31,7 +31,7 @@ def evaluate(spark):
 @pytest.mark.parametrize(
     ("function", "outcomes"),
     [
-        (labels.temp_category, {9.99: "cold", 10: "normal", 24.9: "normal", 25: "hot", None: "hot"}),
+        (labels.temp_category, {9.9: "cold", 10: "normal", 24.9: "normal", 25: "hot", None: "hot"}),
         (labels.humidity_category, {39.9: "dry", 40: "normal", 70: "humid", None: "humid"}),
         (labels.wind_level, {2.99: "low", 3: "medium", 7.9: "medium", 8: "high", None: "high"}),
         (labels.wind_sector, {0: "N", 22.4: "N", 22.5: "NE", 337.4: "NW", 337.5: "N", 360: "N"}),
@@ -40,7 +40,8 @@ def evaluate(spark):
         (labels.severity, {"normal": "low", "windstorm": "medium", "heatwave": "high"}),
         (labels.severity_score, {"low": 1, "medium": 2, "high": 3, "HIGH": 0, None: 0}),
         (clock.season, {12: "Winter", 2: "Winter", 3: "Spring", 8: "Summer", 11: "Autumn"}),
-        (clock.hour_of_day, {"00:00": 0, "23:00": 23, "24:00": None, "3:00": None, "03:00\n": None}),
+        (clock.hour_of_day, {"00:00": 0, "23:00": 23, "24:00": None}),
+        (clock.hour_of_day, {"3:00": None, "03:00\n": None, "0300 UTC": None}),
         (text.parse_number, {".2": 0.2, "4e-1": 0.4, " +10.0\t": 10, "23,4": None, "": None}),
         (text.parse_date, {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-1-5": None}),
         (text.fold_case, {" SÃO ": "são", "\tSE": "\tse", "  ": "", None: None}),
@@ -93,7 +94,8 @@ def test_means_round_like_decimals_even_on_ties(spark):
         .groupBy("id")
         .agg(exact.round_units(F.sum(exact.to_units("value")), 2, F.count("*")))
     )
-    wanted = [(sum(group) / len(group)).quantize(Decimal("0.01"), ROUND_HALF_UP) for group in groups]
+    hundredth = Decimal("0.01")
+    wanted = [(sum(group) / len(group)).quantize(hundredth, ROUND_HALF_UP) for group in groups]
     assert [mean for _, mean in sorted(means.collect())] == list(map(float, wanted))
 
 

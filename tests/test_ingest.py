@@ -9,7 +9,7 @@ import pytest
 
 from stationlake.operators.bronze.records import check_files, count_outcomes
 from stationlake.plans import compaction, ingest, queries
-from stationlake.schemas import QUARANTINE
+from stationlake.schemas import CSV_HEADERS, QUARANTINE
 from stationlake.sources.bronze import read_bronze
 from stationlake.sources.deliveries import open_delivery
 from stationlake.sources.stored import StoredTable
@@ -142,6 +142,14 @@ def test_compaction_changes_no_row_and_bounds_the_files(spark, awkward_data, tmp
     assert_same(compaction.describe_regions(spark, target), run_sql(awkward_data, regions))
 
 
+def test_compaction_takes_over_a_folder_with_header_names(spark, small_data, tmp_path):
+    bronze = read_bronze(spark, f"{small_data}/bronze_readings.parquet")
+    foreign = bronze.toDF(*CSV_HEADERS, "source_file", "parsed_date")
+    foreign.write.partitionBy("region").parquet(f"{tmp_path}/foreign")
+    compaction.compact_bronze(spark, f"{tmp_path}/foreign", f"{tmp_path}/own", by_header=True)
+    assert_same(read_bronze(spark, f"{tmp_path}/own"), bronze)
+
+
 def test_a_compaction_that_lost_rows_is_refused(spark, small_data, tmp_path, monkeypatch):
     monkeypatch.setattr(compaction, "to_files", lambda bronze: bronze.distinct())
     with pytest.raises(compaction.CompactionError):

@@ -76,11 +76,12 @@ def test_many_narrow_rows_do_not_fit_a_broadcast(spark):
     assert not fits_broadcast(spark.range(1_000_001))
 
 
-def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    rows, table = spark.range(60_000).withColumn("key", key), spark.range(1000).toDF("key")
+def test_only_busy_keys_are_spread_over_the_tasks_of_a_join(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
+    rows, table = spark.range(60_000).withColumn("key", key), spark.range(5000).toDF("key")
     fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with settings(spark, NO_BROADCAST | fixed_tasks):
         joined = lookup(rows, table, "key", "inner", spread_by="id")
-        sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 60_000 and max(sizes) < 6_000
+        placed = joined.select("key", F.spark_partition_id().alias("task")).toPandas()
+    assert len(placed) == 60_000 and placed.task.value_counts().max() < 6_000
+    assert (placed.groupby("key").task.nunique() > 1).sum() <= 200
