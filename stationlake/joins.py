@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.aggregates import Figure
@@ -31,10 +31,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= limit and (size <= _UNCOUNTED_BYTES or table.count() <= _BROADCAST_ROWS)
 
 
-def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Mark `table` for broadcast if it fits, or if a stored table that is no smaller does."""
-    fits = fits_broadcast(table if bounded_by is None else bounded_by)
-    return F.broadcast(table) if fits else table
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark `table` for broadcast if it fits. The mark holds for whatever is selected from it."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def _is_busy(rows: DataFrame, key: str) -> Column:
@@ -50,7 +49,6 @@ def lookup(
     key: str,
     how: str,
     spread_by: str,
-    bounded_by: DataFrame | None = None,
     busy_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `table`: by broadcast if that fits, else with a salt on the busy keys.
@@ -59,7 +57,7 @@ def lookup(
     column `spread_by`, so a retried task sends each the same way, and only their few rows of
     `table` are copied. Adaptive execution splits whatever is still too large after that.
     """
-    if fits_broadcast(table if bounded_by is None else bounded_by):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(_is_busy(rows if busy_in is None else busy_in, key), tasks).otherwise(1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.joins import lookup
 from stationlake.operators.silver.star import Star
+from stationlake.sources.scratch import materialize
 
 _MEASURES = ("temperature", "humidity", "wind_speed")
 # Each measure with the two others.
@@ -62,9 +63,9 @@ def find_unusual(star: Star, threshold: float = 16.27, min_observations: int = 3
     """
     windy = star.fact.where(F.col("wind_speed").isNotNull())
     fits = _fit(star.with_location(windy), min_observations)
-    fitted_locations = star.locations.join(fits, "station_code")
+    fitted_locations = materialize(star.locations.join(fits, "station_code"), "fits")
     return (
-        lookup(windy, fitted_locations, "location_key", "inner", "fact_key", star.locations)
+        lookup(windy, fitted_locations, "location_key", "inner", spread_by="fact_key")
         .withColumn("score", _squared_distance())
         .where(F.col("score") > threshold)
         .select("station_code", "fact_key", "source_file", *_MEASURES, "score")

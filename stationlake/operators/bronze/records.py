@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.text import count_fields, has_content, parse_date, split_fields, unquote
-from stationlake.joins import broadcast_if_small
+from stationlake.joins import lookup
 from stationlake.schemas import BRONZE, CSV_HEADERS
 from stationlake.sources.deliveries import Delivery, parse_records
 from stationlake.sources.scratch import materialize
@@ -87,8 +87,7 @@ def bind_by_header(delivery: Delivery) -> DataFrame:
     picked = [F.get("fields", F.col("positions")[index]) for index in range(len(CSV_HEADERS))]
     reordered = F.array_join(F.array(*picked), ",", null_replacement="")
     return parse_records(
-        delivery.record_lines()
-        .join(broadcast_if_small(layouts), "source_file", "left")
+        lookup(delivery.record_lines(), layouts, "source_file", "left", spread_by="line_text")
         .withColumn("fields", F.when(has_layout, split_fields(line)))
         .withColumn("line_text", F.when(has_layout, reordered).otherwise(line))
     )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.text import parse_loose_date
+from stationlake.joins import lookup
 from stationlake.schemas import QUARANTINE
+from stationlake.sources.scratch import materialize
 
 
 def _home_regions(bronze: DataFrame) -> DataFrame:
@@ -27,11 +29,14 @@ def mend(quarantine: DataFrame, bronze: DataFrame) -> DataFrame:
     A date in another spelling is respelled, and a missing region is taken from the station's rows
     in `bronze`. A record that would still lack one of the two stays as it was delivered.
     """
-    date = parse_loose_date(F.col("data"))
-    region = F.coalesce(F.nullif(F.col("region"), F.lit("")), "home")
-    candidates = quarantine.join(
-        _home_regions(bronze), F.trim("station_code") == F.col("code"), "left"
-    ).withColumns({"new_date": date, "new_region": region})
+    homes = materialize(_home_regions(bronze), "home-regions")
+    coded = quarantine.withColumn("code", F.trim("station_code"))
+    candidates = lookup(coded, homes, "code", "left", spread_by="row_index").withColumns(
+        {
+            "new_date": parse_loose_date(F.col("data")),
+            "new_region": F.coalesce(F.nullif(F.col("region"), F.lit("")), "home"),
+        }
+    )
 
     is_whole = F.col("new_date").isNotNull() & F.col("new_region").isNotNull()
     mended = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationlake.schemas import TableSpec
 
 
-def audit_files(table: DataFrame, spec: TableSpec, stretch_rows: int = 100_000) -> DataFrame:
+def audit_files(table: DataFrame, spec: TableSpec, stretch_rows: int = 4096) -> DataFrame:
     """Per file of a sorted Parquet table: bytes, rows, and rows that are less than the one before.
 
     Files are checked in stretches of `stretch_rows`, so a huge file occupies many tasks. The last

@@ -51,8 +51,8 @@ def _repeats(key: str) -> Column:
 def _mark_known(rows: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
     """Add `known_<name>`, which is null where the dimension lacks the row's key."""
     key = f"{name}_key"
-    known = dimension.select(key).distinct().withColumn(f"known_{name}", F.lit(True))
-    return rows.join(broadcast_if_small(known, bounded_by=dimension), key, "left")
+    known = broadcast_if_small(dimension).select(key).distinct()
+    return rows.join(known.withColumn(f"known_{name}", F.lit(True)), key, "left")
 
 
 def _is_orphan(name: str) -> Column:

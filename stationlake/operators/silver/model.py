@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stationlake import schemas
 from stationlake.functions import keys
 from stationlake.functions.clock import season
-from stationlake.joins import broadcast_if_small
+from stationlake.joins import lookup
 from stationlake.schemas import FACT, MEASURES, TableSpec
 
 
@@ -119,7 +119,7 @@ def latest_versions(fact: DataFrame, source_files: DataFrame) -> DataFrame:
         *(F.desc_nulls_last(name) for name in ("arrived_at", "source_file", *MEASURES))
     )
     return (
-        fact.join(broadcast_if_small(source_files), "source_file", "left")
+        lookup(fact, source_files, "source_file", "left", spread_by="fact_key")
         .withColumn("precedence", F.row_number().over(precedence))
         .where(F.col("precedence") == 1)
         .select(*FACT.columns)

@@ -28,6 +28,11 @@ _LISTED_HOURS = 1000
 UNPLACED = TableSpec("unplaced", dict(date_time_key=TEXT, location_key=TEXT))
 
 
+def _totals_spec(star: Star) -> TableSpec:
+    columns = {field.name: field.dataType for field in tables.shared_totals(star).schema}
+    return TableSpec("totals", columns, sorted_by=(_HOUR,))
+
+
 def _rows_of(table: DataFrame, hours: DataFrame) -> DataFrame:
     """A short list of keys is pushed into the scan, which then skips most of the sorted files."""
     listed = [row[_HOUR] for row in hours.head(_LISTED_HOURS + 1)]
@@ -37,8 +42,8 @@ def _rows_of(table: DataFrame, hours: DataFrame) -> DataFrame:
 
 
 def _unplaced(star: Star) -> DataFrame:
-    claimed = star.fact.select(*UNPLACED.columns).dropna()
-    return claimed.join(broadcast_if_small(star.locations), "location_key", "left_anti").distinct()
+    claimed = star.fact.select(*UNPLACED.columns).dropna().distinct()
+    return claimed.join(broadcast_if_small(star.locations), "location_key", "left_anti")
 
 
 def refresh_hours(warehouse: Warehouse, state_path: str, changed: DataFrame | None = None) -> int:
@@ -50,11 +55,9 @@ def refresh_hours(warehouse: Warehouse, state_path: str, changed: DataFrame | No
     silver, gold = warehouse
     star = Star.from_namespace(silver)
     gold.create(GOLD_TABLES)
-    kinds = {field.name: field.dataType for field in tables.shared_totals(star).schema}
-    totals, unplaced = (
-        StoredTable(silver.spark, f"{state_path}/{spec.name}", spec)
-        for spec in (TableSpec("totals", kinds, sorted_by=(_HOUR,)), UNPLACED)
-    )
+    totals = StoredTable(silver.spark, f"{state_path}/totals", _totals_spec(star))
+    unplaced = StoredTable(silver.spark, f"{state_path}/unplaced", UNPLACED)
+
     first_run = "initial" if unplaced.added_by("initial") is None else None
     if changed is None or first_run:
         due = [star.fact, gold.read(WEATHER_AGGREGATE.name), totals.read()]

@@ -47,7 +47,7 @@ class Namespace:
 
     def create(self, specs: Iterable[TableSpec] = ()) -> None:
         """Create the namespace and the given tables. Whatever exists already stays untouched."""
-        where = f"LOCATION {_literal(self.location)}" if self.location else ""
+        where = self._location_clause(self.location)
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._qualify()} {where}")
         run_together(self.spark, [partial(self._create_table, spec) for spec in specs])
 
@@ -55,10 +55,8 @@ class Namespace:
         """Declare a table over the Parquet data at `path`, unless one of that name exists."""
         statement = (
             f"CREATE TABLE IF NOT EXISTS {self._qualify(spec.name)} ({spec.schema.toDDL()})"
-            " USING parquet OPTIONS (compression 'zstd')"
+            f" USING parquet OPTIONS (compression 'zstd') {self._location_clause(path)}"
         )
-        if path:
-            statement += f" LOCATION {_literal(path)}"
         if spec.sorted_by:
             statement += f" TBLPROPERTIES ({_SORT_PROPERTY} {_literal(','.join(spec.sorted_by))})"
         self.spark.sql(statement)
@@ -104,6 +102,10 @@ class Namespace:
             Folder(self.spark, path).create()
         self.register(spec, path)
 
+    def _location_clause(self, path: str | None) -> str:
+        # The catalog would take a relative path to lie below its own warehouse folder.
+        return f"LOCATION {_literal(Folder(self.spark, path).uri())}" if path else ""
+
     def _overwrite(self, spec: TableSpec, rows: DataFrame) -> int:
         table = self._qualify(spec.name)
         return write_counted(

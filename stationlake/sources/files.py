@@ -23,6 +23,10 @@ class Folder:
     def _locate(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, even if its path is relative or names no file system."""
+        return self._fs.makeQualified(self._locate("")).toString()
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._fs.mkdirs(self._locate(""))

@@ -47,6 +47,13 @@ class WrittenRows(NamedTuple):
     row_count: int
 
 
+class _Superseded(NamedTuple):
+    """The URIs of the files that a change takes out, and how many of their rows it keeps."""
+
+    files: Sequence[str] = ()
+    kept_rows: int = 0
+
+
 class StoredTable:
     """A Parquet folder opened for writing.
 
@@ -67,13 +74,13 @@ class StoredTable:
         return self._scan(self.path)
 
     def is_empty(self) -> bool:
-        """Whether the table has no data files."""
-        return not self.read().inputFiles()
+        """Whether the table has no rows."""
+        return self.read().isEmpty()
 
     def added_by(self, load_id: str) -> int | None:
         """The rows that the change with this id added, or None if it has not been applied."""
         receipt = _receipt(load_id)
-        return self._folder.read_json(receipt)["rows"] if self._folder.exists(receipt) else None
+        return self._folder.read_json(receipt)["added"] if self._folder.exists(receipt) else None
 
     def workspace(self) -> AbstractContextManager[str]:
         """A temporary folder from which files can enter the table without being written again."""
@@ -81,11 +88,11 @@ class StoredTable:
 
     def append(self, rows: DataFrame | WrittenRows, load_id: str | None = None) -> int:
         """Add `rows`."""
-        return self._change(rows, load_id, lambda aside: [])
+        return self._change(rows, load_id, lambda aside: _Superseded())
 
     def rewrite(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Make `rows`, which may derive from the table itself, its whole content."""
-        return self._change(rows, load_id, lambda aside: self.read().inputFiles())
+        return self._change(rows, load_id, lambda aside: _Superseded(self.read().inputFiles()))
 
     def replace(
         self, keys: DataFrame, rows: DataFrame | WrittenRows, load_id: str | None = None
@@ -97,7 +104,7 @@ class StoredTable:
     def upsert(self, rows: DataFrame, key: Sequence[str], load_id: str | None = None) -> int:
         """Let `rows` take the place of all stored rows with the same `key`, nulls being equal."""
 
-        def supersede(aside: str) -> list[str]:
+        def supersede(aside: str) -> _Superseded:
             # The keys are read from the files just written, so `rows` is computed only once.
             added = self._scan(f"{self.path}/{aside}/added")
             return self._take_out(broadcast_if_small(added).select(*key), aside)
@@ -133,30 +140,30 @@ class StoredTable:
             lambda arranged: arranged.write.parquet(f"{self.path}/{name}", **layout),
         )
 
-    def _take_out(self, keys: DataFrame, aside: str) -> list[str]:
-        """Find the files with rows that match `keys`, write their other rows aside, and name them.
+    def _take_out(self, keys: DataFrame, aside: str) -> _Superseded:
+        """Find the files with rows that match `keys`, and write their other rows aside.
 
         Only the key columns are searched. The keys that are really found are usually few, so the
         files' full rows are filtered by broadcast even after a large load.
         """
         if self.is_empty():
-            return []
+            return _Superseded()
         located = self.read().select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
         with materialized(rows_matching(located, keys).distinct(), "matches") as found:
             files = [row["_file"] for row in found.select("_file").distinct().collect()]
-            if files:
-                found_keys = broadcast_if_small(found).drop("_file")
-                kept = rows_not_matching(self._scan(self.path, files), found_keys)
-                self._write(kept, f"{aside}/kept")
-        return files
+            if not files:
+                return _Superseded()
+            found_keys = broadcast_if_small(found).drop("_file")
+            kept = rows_not_matching(self._scan(self.path, files), found_keys)
+            return _Superseded(files, self._write(kept, f"{aside}/kept"))
 
     def _change(
         self,
         rows: DataFrame | WrittenRows,
         load_id: str | None,
-        supersede: Callable[[str], list[str]],
+        supersede: Callable[[str], _Superseded],
     ) -> int:
-        """Write `rows` aside, ask `supersede` which file URIs they displace, and apply both."""
+        """Write `rows` aside, ask `supersede` which files they displace, and apply both."""
         load_id = load_id or uuid.uuid4().hex
         if self._folder.exists(_PENDING):
             raise RuntimeError(f"{self.path} has an unfinished change; open the table again")
@@ -165,11 +172,16 @@ class StoredTable:
 
         aside = f"_changes/{uuid.uuid4().hex}"
         count = self._write(rows, f"{aside}/added")
+        files, kept_rows = supersede(aside)
         depth = len(self.spec.partitioned_by) + 1
-        names = ["/".join(unquote(uri).split("/")[-depth:]) for uri in supersede(aside)]
-        self._folder.write_json(
-            _PENDING, {"load_id": load_id, "aside": aside, "rows": count, "superseded": names}
-        )
+        change = {
+            "load_id": load_id,
+            "aside": aside,
+            "added": count,
+            "kept": kept_rows,
+            "superseded": ["/".join(unquote(uri).split("/")[-depth:]) for uri in files],
+        }
+        self._folder.write_json(_PENDING, change)
         self._complete_pending()
         return count
 
@@ -180,8 +192,8 @@ class StoredTable:
             return
         change = folder.read_json(_PENDING)
         aside = change["aside"]
-        written = [f"{aside}/added", f"{aside}/kept"] if change["rows"] else [f"{aside}/kept"]
-        for part in filter(folder.exists, written):
+        # Spark leaves a file even where it had no rows to write; such a file stays aside.
+        for part in (f"{aside}/{name}" for name in ("added", "kept") if change[name]):
             folder.move_all({f"{part}/{name}": name for name in folder.data_files(part)})
         outgoing = filter(folder.exists, change["superseded"])
         folder.move_all({name: f"{aside}/superseded/{name}" for name in outgoing})

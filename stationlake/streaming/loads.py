@@ -3,27 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stationlake.joins import rows_matching, rows_not_matching
 from stationlake.operators.silver.model import build_fact
-from stationlake.operators.silver.readings import READING, classify, clean
 from stationlake.plans.incremental import merge_dimensions
 from stationlake.plans.ingest import append_records
-from stationlake.schemas import FACT, SILVER_TABLES, TEXT, TableSpec
+from stationlake.schemas import FACT, SILVER_TABLES
 from stationlake.sources.catalog import Namespace
 from stationlake.sources.deliveries import read_csv_records
 from stationlake.sources.files import Folder
-from stationlake.sources.stored import StoredTable
+from stationlake.streaming.repeats import SeenReadings
 from stationlake.streaming.runner import StreamRun
 
-SEEN_READINGS = TableSpec(
-    "seen_readings",
-    dict(READING.columns, load_id=TEXT),
-    sorted_by=("date",),
-    partitioned_by=("load_id",),
-)
-
 
 def ingest_arrivals(run: StreamRun, source: str, bronze_path: str, quarantine_path: str) -> None:
     """Ingest each CSV file that lands in `source` once, even across a stop between the writes."""
@@ -36,32 +26,13 @@ def ingest_arrivals(run: StreamRun, source: str, bronze_path: str, quarantine_pa
     )
 
 
-def _unseen(bronze: DataFrame, seen: StoredTable) -> DataFrame:
-    """The clean readings of a batch that no earlier batch has brought.
-
-    A repeat has the date and source file of its original, so only that part of history is read.
-    """
-    readings = clean(bronze)
-    if seen.is_empty():
-        return readings
-    dates = [row.parsed_date for row in bronze.select("parsed_date").distinct().collect()]
-    files = bronze.select(F.trim("source_file").alias("source_file")).distinct()
-    earlier = seen.read().where(F.col("date").isin(dates))
-    return rows_not_matching(readings, rows_matching(earlier, files).drop("load_id"))
-
-
 def extend_silver(run: StreamRun, bronze_path: str, silver: Namespace) -> None:
-    """Append new bronze rows to the silver star, dropping repeats however far apart they come.
-
-    The fact lacks some of the columns that tell readings apart, and all history would not fit a
-    state store. The readings seen so far are therefore kept as Parquet beside the checkpoint.
-    """
+    """Append new bronze rows to the silver star, dropping repeats however far apart they come."""
     silver.create(SILVER_TABLES)
-    seen = StoredTable(run.spark, f"{run.checkpoint}/{SEEN_READINGS.name}", SEEN_READINGS)
+    seen = SeenReadings(run.spark, run.checkpoint)
 
     def store(bronze: DataFrame, load_id: str) -> None:
-        seen.append(_unseen(bronze, seen).withColumn("load_id", F.lit(load_id)), load_id)
-        readings = classify(seen.read().where(F.col("load_id") == load_id))
+        readings = seen.admit(bronze, load_id)
         merge_dimensions(readings, silver)
         # The fact comes last, so that whoever follows it finds all its keys.
         with silver.editing(FACT) as fact:

@@ -26,6 +26,7 @@ JOINING = [
     "redelivery_conflicts",
     "ingest_by_header_name",
     "ingest_replace_files",
+    "quarantine_repair",
     "silver_quality_gate",
     "silver_fact_upsert",
     "stream_regional_risk",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,6 +12,7 @@ import pytest
 
 from stationlake.schemas import INT, TEXT, TableSpec
 from stationlake.sources.catalog import Namespace
+from stationlake.sources.dataset import some_files
 from stationlake.sources.files import Folder
 from stationlake.sources.scratch import CHECKPOINT_DIR, materialized, scratch_folder
 from stationlake.sources.stored import StoredTable
@@ -55,6 +57,13 @@ def test_upsert_leaves_files_without_a_match_alone(table, pairs):
     assert untouched in table.read().inputFiles()
 
 
+def test_repeated_upserts_pile_up_no_empty_files(table, pairs):
+    for value in range(3):
+        table.upsert(pairs(("a", value)), ["key"])
+        table.append(pairs())
+    assert len(table.read().inputFiles()) == 1
+
+
 @pytest.mark.parametrize("moves_done", range(5))
 def test_a_merge_stopped_at_any_step_loses_nothing_and_counts_once(table, pairs, moves_done):
     def add(stored):
@@ -89,6 +98,16 @@ def test_replacing_a_table_matches_by_name_and_stores_sorted_zstd(spark, pairs):
     assert namespace.read("pairs").dtypes == [("key", "string"), ("value", "int")]
 
 
+def test_relative_paths_mean_the_same_for_tables_and_folders(spark, pairs, tmp_path):
+    namespace = Namespace(spark, "relative", os.path.relpath(tmp_path / "it's 100% here"))
+    namespace.create([PAIRS])
+    namespace.replace([(PAIRS, pairs(("a", 1), ("b", 2)))])
+    with namespace.editing(PAIRS) as table:
+        table.upsert(pairs(("b", 3)), ["key"])
+    stored = spark.read.parquet(f"{tmp_path}/it's 100% here/pairs.parquet")
+    assert rows_of(stored) == rows_of(namespace.read("pairs")) == [("a", 1), ("b", 3)]
+
+
 def test_a_table_of_another_format_is_not_edited_behind_its_back(spark):
     namespace = Namespace.scratch(spark, "test")
     namespace.create()
@@ -97,6 +116,13 @@ def test_a_table_of_another_format_is_not_edited_behind_its_back(spark):
         pass
 
 
+def test_typical_files_come_from_all_over_a_table(spark, tmp_path):
+    for number in range(9):
+        pq.write_table(arrow_table([{"value": number}], PAIRS), tmp_path / f"part {number}")
+    chosen = some_files(spark.read.parquet(str(tmp_path)), count=3)
+    assert rows_of(chosen.select("value")) == [(0,), (3,), (6,)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_away(spark, pairs):
     with materialized(pairs(("a", 1)), "test") as stored:
         path = Path(stored.inputFiles()[0].removeprefix("file://"))

@@ -13,10 +13,11 @@ from stationlake.operators.silver.star import Star
 from stationlake.schemas import BRONZE, FACT, QUARANTINE, SOURCE_FILES
 from stationlake.sources.bronze import read_bronze
 from stationlake.sources.catalog import Namespace
-from stationlake.sources.dataset import table_path
+from stationlake.sources.dataset import read_table, table_path
 from stationlake.sources.files import Folder
 from stationlake.sources.stored import StoredTable
 from stationlake.streaming import incidents, lateness, loads, monitors
+from stationlake.streaming.repeats import SeenReadings
 from stationlake.streaming.runner import StreamRun
 from tests.builders import HEADER, archived_files, record, write_csv_files
 from tests.compare import assert_same, expected, rows_of, run_sql
@@ -89,6 +90,17 @@ def test_repeats_in_different_batches_give_one_fact_row(spark, run, awkward_data
         assert sorted(rows_of(table)) == sorted(set(rows_of(pairings.select(table.columns))))
 
 
+def test_a_batch_is_compared_only_with_batches_that_share_a_file(spark, awkward_data, tmp_path):
+    def batch(name):
+        return read_table(spark, awkward_data, BRONZE).where(f"source_file = '{name}'")
+
+    seen = SeenReadings(spark, str(tmp_path))
+    seen.admit(batch("f3.csv"), "unrelated")
+    (tmp_path / "seen_readings/load_id=unrelated/damaged.parquet").write_text("not Parquet")
+    assert seen.admit(batch("f4.csv"), "original").count() > 0
+    assert seen.admit(batch("f4.csv"), "repeat").count() == 0
+
+
 def test_lateness_does_not_depend_on_where_batches_are_cut(spark, run, awkward_data, tmp_path):
     in_order = """
         SELECT b.* FROM bronze_readings b LEFT JOIN source_files USING (source_file)
