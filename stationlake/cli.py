@@ -54,12 +54,15 @@ _OPTIONS = {
     "--files-per-batch": dict(default=None, type=int, help="most files in one micro-batch"),
     "--interval": dict(default=None, help="keep polling at this pace, such as '1 minute'"),
     "--output": dict(default=None, help="new Parquet folder for the result; else it is previewed"),
+    "statement": dict(help="Spark SQL over the silver and gold namespaces"),
     "name": dict(choices=QUERIES, metavar="name", help="one of: " + ", ".join(sorted(QUERIES))),
 }
 _WAREHOUSE = ("--warehouse", "--silver", "--gold")
 _INGEST = ("--source", "--bronze", "--quarantine")
 _RUN = ("--runs", "--run-id", "--block")
-_STREAM = ("--checkpoint", "--files-per-batch", "--interval")
+# Streams over the fact see the dimensions as they were at the start, so they only catch up and end.
+_CATCH_UP = ("--checkpoint", "--files-per-batch")
+_STREAM = (*_CATCH_UP, "--interval")
 _PREVIEW_ROWS = 50
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -237,19 +240,19 @@ def _stream_late(spark: SparkSession, args: Args) -> None:
     lateness.track_late_readings(run, args.bronze, args.listing, args.late, args.table)
 
 
-@_command("stream-risk", "--fact", "--table", *_WAREHOUSE, *_STREAM)
+@_command("stream-risk", "--fact", "--table", *_WAREHOUSE, *_CATCH_UP)
 def _stream_risk(spark: SparkSession, args: Args) -> None:
     """Keep the daily risk per state."""
     monitors.track_regional_risk(_stream(spark, args), args.fact, _star(spark, args), args.table)
 
 
-@_command("stream-rainfall", "--fact", "--table", *_WAREHOUSE, *_STREAM)
+@_command("stream-rainfall", "--fact", "--table", *_WAREHOUSE, *_CATCH_UP)
 def _stream_rainfall(spark: SparkSession, args: Args) -> None:
     """Keep each state's rainfall over sliding days."""
     monitors.track_sliding_rainfall(_stream(spark, args), args.fact, _star(spark, args), args.table)
 
 
-@_command("stream-incidents", "--fact", "--table", *_WAREHOUSE, *_STREAM)
+@_command("stream-incidents", "--fact", "--table", *_WAREHOUSE, *_CATCH_UP)
 def _stream_incidents(spark: SparkSession, args: Args) -> None:
     """Keep the state-wide alert incidents."""
     incidents.track_incidents(_stream(spark, args), args.fact, _star(spark, args), args.table)
@@ -261,12 +264,19 @@ def _query(spark: SparkSession, args: Args) -> DataFrame:
     return QUERIES[args.name](spark, args.data)
 
 
+@_command("sql", "statement", *_WAREHOUSE, "--output")
+def _sql(spark: SparkSession, args: Args) -> DataFrame:
+    """Run a SQL statement on the warehouse's tables."""
+    _warehouse(spark, args)
+    return spark.sql(args.statement)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stationlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler, output=None)
+        command.set_defaults(handler=handler, output=None, interval=None)
         for option in options:
             argument = command.add_argument(option, **_OPTIONS[option])
             argument.required = "default" not in _OPTIONS[option]

@@ -36,34 +36,47 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def _is_busy(rows: DataFrame, key: str) -> Column:
+def _is_busy(rows: DataFrame, key: Sequence[str]) -> Column:
     """A test that holds for every key with over `_BUSY_SHARE` of `rows`, and for 200 at most."""
-    hashed = F.xxhash64(key)
+    hashed = F.xxhash64(*key)
     (frequent,) = rows.select(hashed.alias("key")).freqItems(["key"], _BUSY_SHARE).first()
     return hashed.isin(frequent)
 
 
+def _salted(
+    rows: DataFrame, table: DataFrame, is_busy: Column, *spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add a `_salt` that spreads the busy `rows` over all tasks, and copy their match to each.
+
+    The salt includes the partition that a row comes from. That splits even exact copies, which
+    compress too well for adaptive execution to notice them, and is the same for a retried task.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_busy, tasks).otherwise(1)
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str,
     spread_by: str,
     busy_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to `table`: by broadcast if that fits, else with a salt on the busy keys.
 
-    Busy keys are found in `rows`, or in `busy_in`. Their rows are spread over all tasks by the
-    column `spread_by`, so a retried task sends each the same way, and only their few rows of
-    `table` are copied. Adaptive execution splits whatever is still too large after that.
+    Busy keys are found in `rows`, or in `busy_in`. `spread_by` is a column that varies within them.
     """
+    key = [key] if isinstance(key, str) else key
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(_is_busy(rows if busy_in is None else busy_in, key), tasks).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    is_busy = _is_busy(rows if busy_in is None else busy_in, key)
+    rows, table = _salted(rows, table, is_busy, spread_by)
+    return rows.join(table, [*key, "_salt"], how).drop("_salt")
 
 
 def summarize_by_place(
@@ -89,18 +102,22 @@ def summarize_by_place(
     )
 
 
-def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    names = keys.columns
-    wanted = keys.toDF(*(f"_wanted_{name}" for name in names))
-    equal = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in names]
-    return rows.join(wanted, equal, how)
+def _match(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    if fits_broadcast(table):
+        table = F.broadcast(table)
+    else:
+        rows, table = _salted(rows, table, _is_busy(rows, key))
+        key = [*key, "_salt"]
+    wanted = table.select(*(F.col(name).alias(f"_wanted_{name}") for name in key))
+    equal = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in key]
+    return rows.join(wanted, equal, how).drop("_salt")
 
 
-def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of `keys` in all its columns, nulls being equal."""
-    return _match(rows, keys, "left_semi")
+def rows_matching(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that equal some row of `table` in the columns of `key`, nulls being equal."""
+    return _match(rows, table, key, "left_semi")
 
 
-def rows_not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def rows_not_matching(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that `rows_matching` leaves out."""
-    return _match(rows, keys, "left_anti")
+    return _match(rows, table, key, "left_anti")

@@ -16,6 +16,7 @@ from stationlake.functions.aggregates import (
 )
 from stationlake.functions.exact import from_units
 from stationlake.operators.silver.star import Star
+from stationlake.sources.scratch import materialize
 
 _STATE_SEASON = ("region", "state", "season")
 
@@ -94,11 +95,34 @@ def compare_with_normal(star: Star) -> DataFrame:
     )
 
 
+def _with_running_count(histogram: DataFrame, group: list[str]) -> DataFrame:
+    """Add each group's `observations` and how many of them are `so_far`, up to this temperature.
+
+    The count runs over bands of a tenth of a degree, 801 at most, and then within each band. So no
+    task sorts a whole group, even if all its temperatures differ.
+    """
+    # As a struct, the band also matches where the state is null.
+    band = F.struct(*group, F.floor(F.col("temperature") * 10).alias("tenth"))
+    banded = materialize(histogram, "histogram").withColumn("band", band)
+    in_order = Window.partitionBy(*(f"band.{name}" for name in group)).orderBy("band.tenth")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = (
+        banded.groupBy("band")
+        .agg(F.sum("readings").alias("size"))
+        .select(
+            "band",
+            (F.sum("size").over(in_order) - F.col("size")).alias("colder"),
+            F.sum("size").over(whole).alias("observations"),
+        )
+    )
+    within = F.sum("readings").over(Window.partitionBy("band").orderBy("temperature"))
+    return banded.join(bands, "band").withColumn("so_far", F.col("colder") + within)
+
+
 def typical_day(star: Star) -> DataFrame:
     """Temperature quantiles, humidity, radiation and chance of rain per state, season and hour.
 
-    The quantiles are exact. They are read off a histogram with one row per distinct temperature,
-    which at the sensors' tenth of a degree has 801 rows at most, however busy the state is.
+    The quantiles are exact. They are read off a histogram with one row per distinct temperature.
     """
     group = [*_STATE_SEASON, "hour_of_day"]
     histogram = star.summarize(
@@ -112,11 +136,7 @@ def typical_day(star: Star) -> DataFrame:
         rain_count=count_values("rainfall_hourly"),
         rainy_count=count_where(F.col("rainfall_hourly") > 0),
     )
-    by_value = Window.partitionBy(*group).orderBy("temperature")
-    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = histogram.withColumns(
-        {"so_far": F.sum("readings").over(by_value), "observations": F.sum("readings").over(whole)}
-    )
+    ranked = _with_running_count(histogram, group)
 
     def quantile(percent: int) -> Column:
         position = (F.col("observations") - 1) * percent / 100

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.joins import broadcast_if_small
+from stationlake.joins import lookup
 from stationlake.schemas import MEASURES
 from stationlake.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ def find_conflicts(fact: DataFrame) -> DataFrame:
     ]
     low, high = F.col("min_value"), F.col("max_value")
     return (
-        hashed.join(broadcast_if_small(repeated), "key_hash", "left_semi")
+        lookup(hashed, repeated, "key_hash", "left_semi", spread_by="source_file")
         .groupBy("fact_key")
         .agg(F.count_distinct("source_file").alias("files"), F.array(*ranges).alias("ranges"))
         .where(F.col("files") > 1)

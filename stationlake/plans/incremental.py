@@ -39,8 +39,8 @@ def merge_dimensions(readings: DataFrame, silver: Namespace) -> dict[str, int]:
 
     def insert_missing(members: DataFrame, dimension: model.Dimension) -> int:
         with silver.editing(dimension.spec) as table:
-            known = table.read().select(*dimension.natural_key)
-            missing = rows_not_matching(model.dimension_rows(members, dimension), known)
+            needed = model.dimension_rows(members, dimension)
+            missing = rows_not_matching(needed, table.read(), dimension.natural_key)
             return table.append(missing.hint("rebalance"))
 
     with materialized(model.dimension_members(readings), "members") as members:

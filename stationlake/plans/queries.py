@@ -178,9 +178,9 @@ def silver_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = readings.usable_readings(read_table(spark, data_dir, BRONZE))
     incremental.merge_dimensions(usable, silver)
     merged = silver.read(schemas.DIM_LOCATION.name)
-    before = read_table(spark, data_dir, schemas.DIM_LOCATION).select(*model.LOCATION.natural_key)
-    known = rows_matching(merged, before).withColumn("is_new", F.lit(False))
-    return known.union(rows_not_matching(merged, before).withColumn("is_new", F.lit(True)))
+    before, key = read_table(spark, data_dir, schemas.DIM_LOCATION), model.LOCATION.natural_key
+    known = rows_matching(merged, before, key).withColumn("is_new", F.lit(False))
+    return known.union(rows_not_matching(merged, before, key).withColumn("is_new", F.lit(True)))
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

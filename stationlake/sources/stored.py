@@ -20,9 +20,8 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.joins import broadcast_if_small, rows_matching, rows_not_matching
+from stationlake.joins import rows_matching, rows_not_matching
 from stationlake.schemas import TableSpec
-from stationlake.session import cached
 from stationlake.sources.files import Folder
 from stationlake.sources.scratch import materialized
 
@@ -98,16 +97,14 @@ class StoredTable:
         self, keys: DataFrame, rows: DataFrame | WrittenRows, load_id: str | None = None
     ) -> int:
         """Take out the rows that match a row of `keys` in its columns, and add `rows`."""
-        keys = broadcast_if_small(keys)
-        return self._change(rows, load_id, lambda aside: self._take_out(keys, aside))
+        return self._change(rows, load_id, lambda aside: self._take_out(keys, keys.columns, aside))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], load_id: str | None = None) -> int:
         """Let `rows` take the place of all stored rows with the same `key`, nulls being equal."""
 
         def supersede(aside: str) -> _Superseded:
             # The keys are read from the files just written, so `rows` is computed only once.
-            added = self._scan(f"{self.path}/{aside}/added")
-            return self._take_out(broadcast_if_small(added).select(*key), aside)
+            return self._take_out(self._scan(f"{self.path}/{aside}/added"), key, aside)
 
         return self._change(rows, load_id, supersede)
 
@@ -121,9 +118,9 @@ class StoredTable:
         """Upsert what `combine` makes of `rows` together with the stored rows of their keys."""
         if self.is_empty():
             return self.append(combine(rows), load_id)
-        with cached(rows):
-            stored = rows_matching(self.read(), rows.select(*key).distinct())
-            return self.upsert(combine(stored.unionByName(rows)), key, load_id)
+        with materialized(rows, "changes") as new:
+            stored = rows_matching(self.read(), new, key)
+            return self.upsert(combine(stored.unionByName(new)), key, load_id)
 
     def _scan(self, folder: str, files: Sequence[str] = ()) -> DataFrame:
         reader = self.spark.read.schema(self.spec.schema).option("basePath", folder)
@@ -140,21 +137,20 @@ class StoredTable:
             lambda arranged: arranged.write.parquet(f"{self.path}/{name}", **layout),
         )
 
-    def _take_out(self, keys: DataFrame, aside: str) -> _Superseded:
-        """Find the files with rows that match `keys`, and write their other rows aside.
+    def _take_out(self, updates: DataFrame, key: Sequence[str], aside: str) -> _Superseded:
+        """Find the files that hold a `key` of `updates`, and write their other rows aside.
 
         Only the key columns are searched. The keys that are really found are usually few, so the
         files' full rows are filtered by broadcast even after a large load.
         """
         if self.is_empty():
             return _Superseded()
-        located = self.read().select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        with materialized(rows_matching(located, keys).distinct(), "matches") as found:
+        located = self.read().select(*key, F.col("_metadata.file_path").alias("_file"))
+        with materialized(rows_matching(located, updates, key).distinct(), "matches") as found:
             files = [row["_file"] for row in found.select("_file").distinct().collect()]
             if not files:
                 return _Superseded()
-            found_keys = broadcast_if_small(found).drop("_file")
-            kept = rows_not_matching(self._scan(self.path, files), found_keys)
+            kept = rows_not_matching(self._scan(self.path, files), found, key)
             return _Superseded(files, self._write(kept, f"{aside}/kept"))
 
     def _change(

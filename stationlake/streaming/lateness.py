@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.joins import broadcast_if_small
+from stationlake.joins import lookup
 from stationlake.schemas import (
     BIGINT,
     BRONZE,
@@ -120,9 +120,9 @@ def track_late_readings(
             materialized(counts.join(listing, "source_file"), "file-days") as file_days,
             materialized(_rate(file_days, progress.read()), "rated") as rated,
         ):
-            behind = broadcast_if_small(rated).where(F.col("days_behind") > 0)
+            behind = rated.where(F.col("days_behind") > 0)
             # Progress moves last: a batch that is replayed before that is rated the same again.
-            late.append(rows.join(behind, _FILE_DAY), load_id)
+            late.append(lookup(rows, behind, _FILE_DAY, "inner", spread_by="row_index"), load_id)
             progress.merge(_as_progress(rated), ["station_code"], _combine_progress, load_id)
 
     run.for_each_load(run.follow_bronze(bronze_path), store)

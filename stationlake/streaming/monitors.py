@@ -1,4 +1,7 @@
-"""Tables that show the present state of things, kept by streaming aggregations."""
+"""Tables that show the present state of things, kept by streaming aggregations.
+
+The star's dimensions are static here: they must already hold the keys of the facts to come.
+"""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.joins import lookup, rows_not_matching
+from stationlake.joins import lookup
 from stationlake.operators.silver.readings import READING, classify, clean
 from stationlake.schemas import TEXT, TableSpec
 from stationlake.sources.scratch import materialized
@@ -32,21 +32,19 @@ class SeenReadings:
 
     def admit(self, bronze: DataFrame, load_id: str) -> DataFrame:
         """The clean readings of a batch that no earlier one brought; the same again on a replay."""
-        tagged = bronze.withColumn("load_id", F.lit(load_id))
-        files = tagged.select(F.trim("source_file").alias("source_file"), "load_id").distinct()
-        if self._files.is_empty():
-            self._readings.append(clean(tagged), load_id)
-        else:
-            overlap = self._files.read().join(files, "source_file", "left_semi")
-            with materialized(overlap, "known-files") as known_files:
-                self._readings.append(self._without_repeats(clean(tagged), known_files), load_id)
-        self._files.append(files, load_id)
+        readings, load = clean(bronze).select(*READING.columns), {"load_id": F.lit(load_id)}
+        files = bronze.select(F.trim("source_file").alias("source_file")).distinct()
+        overlap = self._files.read().join(files, "source_file", "left_semi")
+        with materialized(overlap, "known-files") as known_files:
+            unseen = self._without_repeats(readings, known_files)
+            self._readings.append(unseen.withColumns(load), load_id)
+        self._files.append(files.withColumns(load), load_id)
         return classify(self._readings.read().where(F.col("load_id") == load_id))
 
     def _without_repeats(self, readings: DataFrame, known_files: DataFrame) -> DataFrame:
         loads = [row.load_id for row in known_files.select("load_id").distinct().collect()]
         if not loads:
             return readings
-        earlier = self._readings.read().where(F.col("load_id").isin(loads)).drop("load_id")
+        earlier = self._readings.read().where(F.col("load_id").isin(loads))
         originals = lookup(earlier, known_files, "source_file", "left_semi", "observation_id")
-        return rows_not_matching(readings, originals)
+        return readings.subtract(originals.select(*READING.columns))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shlex
 import uuid
 from datetime import datetime
 
@@ -21,7 +22,7 @@ FACT = "lake/silver/fact_hourly_observation.parquet"
 
 @pytest.fixture
 def command(spark, tmp_path):
-    """Runs a command line in which `@` is the test's folder and WAREHOUSE a warehouse in it."""
+    """Runs a command line; `@` is the test's folder, and WAREHOUSE and GOLD lie in it."""
     suffix = uuid.uuid4().hex
     warehouse = f"--warehouse @/lake --silver silver_{suffix} --gold gold_{suffix}"
     lines = [record(), record(row_index="2", data="2024/01/06", temperatura="30", umidade="95")]
@@ -31,7 +32,7 @@ def command(spark, tmp_path):
     pq.write_table(arrow_table(listing, SOURCE_FILES), tmp_path / "listing")
 
     def run(line):
-        words = line.replace("WAREHOUSE", warehouse).split()
+        words = shlex.split(line.replace("WAREHOUSE", warehouse).replace("GOLD", f"gold_{suffix}"))
         main([word.replace("@", str(tmp_path)) for word in words])
 
     return run
@@ -78,6 +79,9 @@ def test_the_stages_one_by_one(command, stored, caplog):
     command("load-gold WAREHOUSE")
     assert stored(CLIMATE, "avg_temp_monthly") == [20.0]
 
+    command("sql 'SELECT avg_temp FROM GOLD.fact_weather_aggregate' WAREHOUSE --output @/answer")
+    assert stored("answer", "avg_temp") == [20.0]
+
     command("init-climate --table @/climate WAREHOUSE")
     command("add-climate --table @/climate --bronze @/bronze --load-id 1")
     assert stored("climate", "readings") == [2]

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stationlake.joins import BROADCAST_LIMIT, fits_broadcast, lookup
+from stationlake.joins import BROADCAST_LIMIT, fits_broadcast, lookup, rows_matching
 from stationlake.operators.silver import model, readings
 from stationlake.registry import QUERIES
 from stationlake.schemas import BRONZE
@@ -85,3 +85,27 @@ def test_only_busy_keys_are_spread_over_the_tasks_of_a_join(spark):
         placed = joined.select("key", F.spark_partition_id().alias("task")).toPandas()
     assert len(placed) == 60_000 and placed.task.value_counts().max() < 6_000
     assert (placed.groupby("key").task.nunique() > 1).sum() <= 200
+
+
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows, table: lookup(rows, table, "key", "left", spread_by="key"),
+        lambda rows, table: rows_matching(rows, table, ["key"]),
+    ],
+    ids=["lookup", "rows_matching"],
+)
+def test_exact_copies_of_a_row_are_split_too(spark, join):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(600_000, numPartitions=16).select(key.alias("key"))
+    fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "200"}
+    with settings(spark, NO_BROADCAST | fixed_tasks):
+        joined = join(rows, spark.range(600_000).toDF("key"))
+        sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 100_000
+
+
+def test_a_salted_join_still_reads_only_the_columns_it_needs(spark, small_data, plan_of):
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(QUERIES["business_view"](spark, small_data).select("state", "pressure"))
+    assert "location_key:string,condition_key:string,alert_key:string,pressure:double>" in plan

@@ -6,6 +6,7 @@ import os
 from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -124,9 +125,10 @@ def test_typical_files_come_from_all_over_a_table(spark, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_away(spark, pairs):
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     with materialized(pairs(("a", 1)), "test") as stored:
-        path = Path(stored.inputFiles()[0].removeprefix("file://"))
-        assert path.is_relative_to(spark.conf.get(CHECKPOINT_DIR)) and path.exists()
+        path = Path(urlparse(stored.inputFiles()[0]).path)
+        assert path.is_relative_to(urlparse(shared).path) and path.exists()
     assert not path.exists()
 
 
