@@ -12,6 +12,7 @@ from stationlake.sources.scratch import materialize
 
 _DAYS_PER_DECADE = 3652.5
 _BROADCAST_ROWS = 1_000_000
+_ROWS_PER_TASK = 50_000
 
 
 def fit_trends(star: Star) -> DataFrame:
@@ -31,6 +32,12 @@ def fit_trends(star: Star) -> DataFrame:
     )
 
 
+def _partitioned(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Partition `rows` to suit their number; adaptive execution leaves cached partitions alone."""
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(most, rows.count() // _ROWS_PER_TASK + 1), *by)
+
+
 def fit_offsets(star: Star, sweeps: int = 10) -> DataFrame:
     """Split daily means into a level per region and date plus an offset per station.
 
@@ -42,7 +49,7 @@ def fit_offsets(star: Star, sweeps: int = 10) -> DataFrame:
     daily = star.summarize(star.with_date(star.fact), [*station, "date"], value=mean("temperature"))
     value = F.col("value")
     offset = F.avg(value - F.col("level"))
-    with cached(materialize(daily, "daily").repartition(*station)) as values:
+    with cached(_partitioned(materialize(daily, "daily"), station)) as values:
         levels = values.groupBy(*day).agg(F.avg(value).alias("level"))
         strategy = "broadcast" if levels.count() <= _BROADCAST_ROWS else "merge"
         for _ in range(sweeps - 1):
