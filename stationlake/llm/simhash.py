@@ -6,7 +6,6 @@ The signatures are the deletion variants of Zhang, Qin, Wang, Sun and Lu (HmSear
 from __future__ import annotations
 
 import string
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window

@@ -62,9 +62,9 @@ def personal_data(text: str | None) -> list[tuple]:
 
 
 def secrets(text: str | None) -> list[tuple]:
-    assign = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    named = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
-        "assign": (assign, lambda m: len(m[2]) >= 6),
+        "assign": (named, lambda m: len(m[2]) >= 6),
         "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
         "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 24),
     }

@@ -37,7 +37,7 @@ def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
 
 
 def results(result: DataFrame, given: Sequence[Sequence], output: str) -> list[tuple]:
-    """(doc_id, text, output) per row, once it is certain that each given row came back unchanged."""
+    """(doc_id, text, output) per row, after a check that each given row came back unchanged."""
     records = result.toArrow().to_pylist()
     assert all(record[name] == name for record in records for name in CLASHING_NAMES)
     returned = [(record["doc_id"], record["text"]) for record in records]
