@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stationlake.functions.exact import from_units, to_units
+from stationlake.functions.exact import from_total, sum_totals, sum_values
 
 
 class Figure(NamedTuple):
@@ -49,8 +49,8 @@ def highest(value: Column | str) -> Figure:
 
 
 def total_units(value: Column | str) -> Figure:
-    """The sum of the non-null values, in the units of `functions.exact`."""
-    return Figure(F.sum(to_units(value)), F.sum)
+    """The sum of the non-null values, as a total of `functions.exact`."""
+    return Figure(sum_values(value), sum_totals)
 
 
 def mean(value: Column | str) -> Figure:
@@ -60,9 +60,9 @@ def mean(value: Column | str) -> Figure:
         return F.struct(units.alias("units"), count.alias("count"))
 
     return Figure(
-        pack(F.sum(to_units(value)), F.count(value)),
-        lambda part: pack(F.sum(part["units"]), F.sum(part["count"])),
-        lambda merged: from_units(merged["units"], merged["count"]),
+        pack(sum_values(value), F.count(value)),
+        lambda part: pack(sum_totals(part["units"]), F.sum(part["count"])),
+        lambda merged: from_total(merged["units"], merged["count"]),
     )
 
 

@@ -1,23 +1,33 @@
-"""Decimal-exact sums and rounding at the speed of doubles.
+"""Decimal-exact sums and rounding at nearly the speed of doubles.
 
 Readings are decimals such as 14.175, which binary floats only approximate. Their plain sum depends
 on the order of addition, and a mean that is exactly a tie may round either way. Here a value is
-first turned into a count of millionths, called units. Whole numbers add exactly in a double up to
-2**53, so a total below nine billion of values with up to six decimals is exact, in any order.
-Larger totals and longer decimals keep ordinary floating-point accuracy and never raise an error.
+first turned into a count of millionths, called units, because whole numbers add exactly.
+
+A double holds up to nine billion in units, which is ample where the calendar bounds the number of
+values. A sum that grows with the data is a *total*: a struct of `whole` units as a decimal, and a
+floating-point `rest` for values that are huge or have over six decimals. Nothing raises an error.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 UNITS = 1_000_000.0
 
+_WHOLE = T.DecimalType(38, 0)
+TOTAL = T.StructType([T.StructField("whole", _WHOLE), T.StructField("rest", T.DoubleType())])
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
 
 def to_units(value: Column | str) -> Column:
     """`value` in millionths: a whole number whenever it has at most six decimals."""
-    value = F.col(value) if isinstance(value, str) else value
+    value = _column(value)
     scaled = value * UNITS
     whole = F.rint(scaled)
     return F.when(whole / UNITS == value, whole).otherwise(scaled)
@@ -35,3 +45,52 @@ def round_units(units: Column, decimals: int, count: Column | int = 1) -> Column
     """
     shift = 10.0**decimals
     return F.round(F.try_divide(units, F.lit(count) * (UNITS / shift))) / shift
+
+
+def _total(whole: Column, rest: Column) -> Column:
+    return F.struct(whole.cast(_WHOLE).alias("whole"), rest.alias("rest"))
+
+
+def sum_values(value: Column | str) -> Column:
+    """An aggregate: the total of the non-null values, with a null `rest` if there are none.
+
+    Ones and millionths are added apart as machine numbers, and meet in a decimal once per group.
+    """
+    value = _column(value)
+    ones, units = F.rint(value), F.rint(value * UNITS)
+    is_plain = (units / UNITS == value) & (F.abs(value) < 9e9)
+    millionths = F.sum(F.when(is_plain, units - ones * UNITS).otherwise(0.0).cast("long"))
+    all_ones = F.sum(F.when(is_plain, ones).otherwise(0.0)).try_cast("long")
+    whole = all_ones.cast("decimal(20, 0)") * int(UNITS) + millionths
+    return _total(whole, F.sum(F.when(is_plain, 0.0).otherwise(value * UNITS)))
+
+
+def sum_totals(total: Column | str) -> Column:
+    """An aggregate: the total of totals."""
+    total = _column(total)
+    return _total(F.sum(total["whole"]), F.sum(total["rest"]))
+
+
+def shortfall(total: Column, value: Column, count: Column) -> Column:
+    """What `total` lacks of `count` times `value`, which has at most six decimals."""
+    return _total(
+        to_units(value).try_cast("decimal(17, 0)") * count - total["whole"], -total["rest"]
+    )
+
+
+def from_total(total: Column | str, count: Column | int = 1) -> Column:
+    """`from_units` for a total."""
+    total = _column(total)
+    return from_units(total["whole"] + total["rest"], count)
+
+
+def round_total(total: Column | str, decimals: int, count: Column | int = 1) -> Column:
+    """`round_units` for a total, in whole numbers unless it has a `rest`."""
+    total = _column(total)
+    whole, rest = total["whole"], total["rest"]
+    step = F.lit(count).cast("decimal(20, 0)") * (int(UNITS) // 10**decimals)
+    steps = F.call_function("div", 2 * F.abs(whole) + step, 2 * step)
+    exactly = F.when(whole < 0, -steps).otherwise(steps) / 10.0**decimals
+    return F.when((rest == 0) & (step > 0), exactly).otherwise(
+        round_units(whole + rest, decimals, count)
+    )

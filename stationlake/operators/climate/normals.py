@@ -14,7 +14,7 @@ from stationlake.functions.aggregates import (
     mean,
     total_units,
 )
-from stationlake.functions.exact import from_units
+from stationlake.functions.exact import from_total, sum_totals
 from stationlake.operators.silver.star import Star
 from stationlake.sources.scratch import materialize
 
@@ -46,10 +46,10 @@ def roll_up_climate(star: Star) -> DataFrame:
     figures = {
         "readings": F.sum("readings"),
         "stations": F.count_distinct("station_code"),
-        "avg_temp": from_units(F.sum("temp_units"), F.sum("readings")),
+        "avg_temp": from_total(sum_totals("temp_units"), F.sum("readings")),
         "min_temp": F.min("min_temp"),
         "max_temp": F.max("max_temp"),
-        "total_rainfall": from_units(F.sum("rain_units")),
+        "total_rainfall": from_total(sum_totals("rain_units")),
     }
     return (
         station_seasons.groupingSets(groupings, *place, *time)
@@ -150,7 +150,7 @@ def typical_day(star: Star) -> DataFrame:
         quantile(10).alias("temp_p10"),
         quantile(50).alias("temp_median"),
         quantile(90).alias("temp_p90"),
-        from_units(F.sum("humidity_units"), F.sum("humidity_count")).alias("avg_humidity"),
-        from_units(F.sum("radiation_units"), F.sum("radiation_count")).alias("avg_radiation"),
+        from_total(sum_totals("humidity_units"), F.sum("humidity_count")).alias("avg_humidity"),
+        from_total(sum_totals("radiation_units"), F.sum("radiation_count")).alias("avg_radiation"),
         F.try_divide(F.sum("rainy_count"), F.sum("rain_count")).alias("rain_share"),
     )

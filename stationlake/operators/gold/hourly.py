@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationlake import schemas
 from stationlake.functions import labels
 from stationlake.functions.aggregates import Figure, count_values, highest, lowest, total_units
-from stationlake.functions.exact import round_units
+from stationlake.functions.exact import round_total
 from stationlake.operators.silver.star import Star
 
 STATE_HOUR = ("date_time_key", "region", "state")
@@ -41,9 +41,9 @@ def weather_aggregate(totals: DataFrame) -> DataFrame:
     repeatable and a real value beats a missing code. `modal_direction` finds the most frequent.
     """
     figures = {
-        "avg_temp": round_units(F.col("temp_units"), 2, F.col("temp_count")),
-        "total_rainfall": round_units(F.col("rain_units"), 2),
-        "wind_speed": round_units(F.col("wind_units"), 2, F.col("wind_count")),
+        "avg_temp": round_total("temp_units", 2, F.col("temp_count")),
+        "total_rainfall": round_total("rain_units", 2),
+        "wind_speed": round_total("wind_units", 2, F.col("wind_count")),
         "dominant_direction": F.round("direction", 2),
     }
     return schemas.WEATHER_AGGREGATE.conform(totals.withColumns(figures))
@@ -53,7 +53,7 @@ def precipitation(totals: DataFrame) -> DataFrame:
     """Rainfall from `hourly_totals`, with the drought and flood scores of the rounded amount."""
     rainfall = F.col("total_rainfall")
     return totals.select(
-        *STATE_HOUR, round_units(F.col("rain_units"), 2).alias("total_rainfall")
+        *STATE_HOUR, round_total("rain_units", 2).alias("total_rainfall")
     ).withColumns(
         {"drought_index": labels.drought_index(rainfall), "flood_risk": labels.flood_risk(rainfall)}
     )
@@ -67,13 +67,31 @@ def weather_monthly(star: Star, hourly_precipitation: DataFrame) -> DataFrame:
     return schemas.WEATHER_MONTHLY.conform(star.with_date(renamed, "left"))
 
 
+def _as_events(alerting: DataFrame) -> DataFrame:
+    events = alerting.withColumns({"event_type": F.col("alert_type"), "duration": F.lit(1)})
+    return schemas.EXTREME_EVENTS.conform(events)
+
+
 def extreme_events(star: Star) -> DataFrame:
     """One event of one hour per reading with an alert. Calm readings never reach the locations."""
     alerting = star.with_alert(star.fact).where(labels.is_alert())
-    events = star.with_location(alerting, "left").withColumns(
-        {"event_type": F.col("alert_type"), "duration": F.lit(1)}
+    return _as_events(star.with_location(alerting, "left"))
+
+
+def counted_events(star: Star, totals: DataFrame) -> DataFrame:
+    """`extreme_events` from the number of `readings` per state, hour and alert key.
+
+    The events of such a group are all alike. They are repeated in blocks, which keeps arrays short.
+    """
+    block, readings = F.lit(4096), F.col("readings")
+    return _as_events(
+        star.with_alert(totals)
+        .where(labels.is_alert())
+        .withColumn("done", F.explode(F.sequence(F.lit(0), readings - 1, block)))
+        .withColumn(
+            "copy", F.explode(F.sequence(F.lit(1), F.least(readings - F.col("done"), block)))
+        )
     )
-    return schemas.EXTREME_EVENTS.conform(events)
 
 
 def modal_direction(star: Star) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from stationlake import schemas
 from stationlake.functions import labels
 from stationlake.functions.aggregates import Figure, count_rows, count_where, total_units
-from stationlake.functions.exact import round_units, to_units
+from stationlake.functions.exact import TOTAL, round_total, shortfall, sum_totals, sum_values
 from stationlake.operators.silver.star import Star
-from stationlake.schemas import BIGINT, DOUBLE
+from stationlake.schemas import BIGINT
 
 STATE_MONTH = ("region", "state", "month", "year")
 STATE_YEAR = ("year", "region", "state")
 RISK_KEY = ("day", "month", "year", "region", "state", "alert_type")
-TOTALS = dict(readings=BIGINT, temp_units=DOUBLE, rain_units=DOUBLE, rainy_readings=BIGINT)
+TOTALS = dict(readings=BIGINT, temp_units=TOTAL, rain_units=TOTAL, rainy_readings=BIGINT)
 
 
 def climate_figures() -> dict[str, Figure]:
@@ -34,7 +34,9 @@ def climate_figures() -> dict[str, Figure]:
 
 def summed_figures() -> list[Column]:
     """Aggregates that add up rows of totals."""
-    return [F.sum(name).alias(name) for name in TOTALS]
+    return [
+        (sum_totals if kind is TOTAL else F.sum)(name).alias(name) for name, kind in TOTALS.items()
+    ]
 
 
 def monthly_totals(star: Star) -> DataFrame:
@@ -55,15 +57,15 @@ def with_climate(months: DataFrame) -> DataFrame:
     overall = months.agg(F.struct(*summed_figures())).scalar()
     published = months.withColumns(
         {
-            "avg_temp_monthly": round_units(F.col("temp_units"), 1, F.col("readings")),
-            "total_rainfall_monthly": round_units(F.col("rain_units"), 1),
+            "avg_temp_monthly": round_total("temp_units", 1, F.col("readings")),
+            "total_rainfall_monthly": round_total("rain_units", 1),
             "rainy_days_count": F.col("rainy_readings"),
             "overall": overall,
         }
     )
     readings = F.col("overall.readings")
-    excess = to_units("avg_temp_monthly") * readings - F.col("overall.temp_units")
-    return published.withColumn("temp_anomaly", round_units(excess, 3, readings)).drop("overall")
+    excess = shortfall(F.col("overall.temp_units"), F.col("avg_temp_monthly"), readings)
+    return published.withColumn("temp_anomaly", round_total(excess, 3, readings)).drop("overall")
 
 
 def monthly_climate(totals: DataFrame) -> DataFrame:
@@ -88,13 +90,13 @@ def regional_risk(totals: DataFrame) -> DataFrame:
 def extreme_yearly(totals: DataFrame) -> DataFrame:
     """Number, hours and mean severity of the one-hour extreme events per state and year."""
     events = F.sum("readings")
-    scores = F.sum(labels.severity_score(F.col("severity")) * F.col("readings"))
+    scores = sum_values(labels.severity_score(F.col("severity")) * F.col("readings"))
     return (
         totals.where(labels.is_alert())
         .groupBy(*STATE_YEAR)
         .agg(
             events.alias("extreme_event_count"),
             events.alias("total_event_duration"),
-            round_units(to_units(scores), 2, events).alias("avg_severity"),
+            round_total(scores, 2, events).alias("avg_severity"),
         )
     )

@@ -1,8 +1,7 @@
 """All seven gold tables at once, for the jobs that store them.
 
 One pass over the fact gives totals per state, hour and alert, which are as few as the calendar and
-the states allow. Six tables are finished from these. Only the extreme events, which are single
-readings, go back to the fact.
+the states allow. All tables are finished from these.
 """
 
 from __future__ import annotations
@@ -25,7 +24,11 @@ def shared_totals(star: Star) -> DataFrame:
 
 
 def hourly_tables(star: Star, totals: DataFrame) -> Contents:
-    """The four tables whose rows each belong to one hour, given the star's `shared_totals`."""
+    """The four tables whose rows each belong to one hour, given the star's `shared_totals`.
+
+    Every task gets a range of hours, so that a change to one hour later touches one file.
+    """
+    totals = totals.repartitionByRange("date_time_key")
     hours = totals.groupBy(*hourly.STATE_HOUR).agg(
         *(figure.merge(F.col(name)).alias(name) for name, figure in hourly.hour_figures().items())
     )
@@ -34,7 +37,7 @@ def hourly_tables(star: Star, totals: DataFrame) -> Contents:
         (schemas.WEATHER_AGGREGATE, hourly.weather_aggregate(hours)),
         (schemas.PRECIPITATION, rain),
         (schemas.WEATHER_MONTHLY, hourly.weather_monthly(star, rain)),
-        (schemas.EXTREME_EVENTS, hourly.extreme_events(star)),
+        (schemas.EXTREME_EVENTS, hourly.counted_events(star, totals)),
     ]
 
 

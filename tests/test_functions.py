@@ -99,6 +99,36 @@ def test_means_round_like_decimals_even_on_ties(spark):
     assert [mean for _, mean in sorted(means.collect())] == list(map(float, wanted))
 
 
+def test_totals_far_beyond_a_double_are_exact_however_they_are_partitioned(spark):
+    chance = random.Random(3)
+    values = [Decimal(chance.randrange(-(10**13), 10**15)) / 10**6 for _ in range(3000)]
+    rows = spark.createDataFrame(pa.table({"value": list(map(float, values))}))
+    total, hundredth = sum(values), Decimal("0.01")
+    wanted = [float(figure.quantize(hundredth, ROUND_HALF_UP)) for figure in (total, total / 3000)]
+    assert total > 1e12
+    for partitions in (1, 3, 8):
+        parts = rows.repartition(partitions).groupBy(F.spark_partition_id())
+        merged = parts.agg(exact.sum_values("value").alias("part")).agg(
+            exact.sum_totals("part").alias("total")
+        )
+        found = merged.select(
+            "total.whole", exact.round_total("total", 2), exact.round_total("total", 2, 3000)
+        )
+        assert list(found.first()) == [total * 10**6, *wanted]
+
+
+def test_totals_round_ties_outwards_and_take_any_value(spark):
+    groups = [
+        [14.17, 14.18], [-14.17, -14.18], [1e200, 1e200], [1 / 3, None], [math.inf, 1.0], [None]
+    ]
+    rows = [(index, value) for index, group in enumerate(groups) for value in group]
+    means = spark.createDataFrame(rows, "id int, value double").groupBy("id").agg(
+        exact.round_total(exact.sum_values("value"), 2, F.count("value"))
+    )
+    wanted = [14.18, -14.18, pytest.approx(1e200), 0.33, math.inf, None]
+    assert [mean for _, mean in sorted(means.collect())] == wanted
+
+
 def test_huge_values_neither_overflow_nor_lose_their_size(evaluate):
     rounded = evaluate(lambda value: exact.round_units(exact.to_units(value), 2), [1e30, -1e200])
     assert rounded == pytest.approx([1e30, -1e200])
