@@ -10,11 +10,12 @@ from stationlake.functions.exact import from_units, to_units
 _COMFORT_CELSIUS = 18.0
 
 
-def yearly_indices(days: DataFrame, min_hours: int = 18) -> DataFrame:
+def yearly_indices(days: DataFrame, full_day_hours: int = 18) -> DataFrame:
     """Counts of frosty, hot and wet days, rain peaks and degree days, from `summarize_days`.
 
-    A day with fewer than `min_hours` may lack its night or its noon, and is left out. The five-day
-    rain needs five measured days in a row and belongs to the year in which they end.
+    Every day counts, since even a short one proves rain, heat or frost. `incomplete_days` are those
+    with fewer than `full_day_hours`, which may lack their night or their noon. The five-day rain
+    needs five measured days in a row and belongs to the year in which they end.
     """
     low, high, mean = F.col("min_temp"), F.col("max_temp"), F.col("avg_temp")
     rain = F.col("total_rainfall")
@@ -27,11 +28,11 @@ def yearly_indices(days: DataFrame, min_hours: int = 18) -> DataFrame:
         return F.sum(F.greatest(excess, F.lit(0.0)))
 
     return (
-        days.where(F.col("hours") >= min_hours)
-        .withColumn("five_day_rain", five_day_rain)
+        days.withColumn("five_day_rain", five_day_rain)
         .groupBy("station_code", F.year("date").alias("year"))
         .agg(
             F.count("*").alias("days"),
+            F.count_if(F.col("hours") < full_day_hours).alias("incomplete_days"),
             F.count_if(low < 0).alias("frost_days"),
             F.count_if(high > 25).alias("summer_days"),
             F.count_if(low > 20).alias("tropical_nights"),

@@ -1,4 +1,4 @@
-WITH days AS (SELECT * FROM ${station_daily_summary} WHERE hours >= 18), spans AS (
+WITH days AS ${station_daily_summary}, spans AS (
     SELECT station_code, date + ahead::INT AS date, sum(total_rainfall) AS five_day_rain
     FROM days, range(5) steps(ahead)
     GROUP BY 1, 2
@@ -8,6 +8,7 @@ SELECT
     station_code,
     year(date)::INT AS year,
     count(*) AS days,
+    count(*) FILTER (hours < 18) AS incomplete_days,
     count(*) FILTER (min_temp < 0) AS frost_days,
     count(*) FILTER (max_temp > 25) AS summer_days,
     count(*) FILTER (min_temp > 20) AS tropical_nights,
