@@ -61,3 +61,14 @@ def unquote(field: Column) -> Column:
         .when(field.startswith('"') & field.endswith('"'), inner)
         .otherwise(field)
     )
+
+
+def path_in(folder: str, name: Column) -> Column:
+    """The path of a file in `folder`, its trimmed name escaped as in a URI."""
+    escaped = F.replace(F.url_encode(F.trim(name)), F.lit("+"), F.lit("%20"))
+    return F.concat(F.lit(f"{folder}/"), escaped)
+
+
+def decode_path(part: Column) -> Column:
+    """The text of a part of a URI's path, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))

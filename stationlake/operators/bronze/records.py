@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from stationlake.functions.text import count_fields, has_content, parse_date, split_fields, unquote
 from stationlake.joins import lookup
 from stationlake.schemas import BRONZE, CSV_HEADERS
-from stationlake.sources.deliveries import Delivery, parse_records
+from stationlake.sources.deliveries import FILE, Delivery, parse_records
 from stationlake.sources.scratch import materialize
 
 REJECTION_REASON = "invalid_or_missing_required_fields"
 
 
-def prepare(records: DataFrame) -> DataFrame:
+def prepare(records: DataFrame, *also: str) -> DataFrame:
     """Tidy the two fields that decide validity and add `parsed_date`; the rest stays as sent."""
     tidy = records.withColumns(
         {"data": F.trim(F.translate("data", "\t\r\n", "")), "region": F.trim("region")}
     )
-    return tidy.withColumn("parsed_date", parse_date(F.col("data"))).select(*BRONZE.columns)
+    return tidy.withColumn("parsed_date", parse_date(F.col("data"))).select(*BRONZE.columns, *also)
 
 
 def _bad_date() -> Column:
@@ -50,8 +50,8 @@ def rejected(prepared: DataFrame) -> DataFrame:
 def count_outcomes(delivery: Delivery) -> DataFrame:
     """Records read, accepted and rejected per file, with zeros for a file that has none."""
     counts = (
-        prepare(delivery.records())
-        .groupBy("source_file")
+        prepare(delivery.records(), "file_id")
+        .groupBy("file_id")
         .agg(
             F.count("*").alias("input_count"),
             F.count_if(~is_rejected()).alias("valid_count"),
@@ -60,7 +60,7 @@ def count_outcomes(delivery: Delivery) -> DataFrame:
             F.count_if(_bad_region()).alias("bad_region_count"),
         )
     )
-    return delivery.file_names().join(counts, "source_file", "left").fillna(0)
+    return delivery.files().join(counts, "file_id", "left").drop("file_id").fillna(0)
 
 
 def _header_names(delivery: Delivery) -> DataFrame:
@@ -68,7 +68,7 @@ def _header_names(delivery: Delivery) -> DataFrame:
     text = F.regexp_replace("header_text", "\\A\ufeff", "")
     names = F.transform(split_fields(text), lambda field: F.coalesce(unquote(field), F.lit("")))
     return delivery.headers().select(
-        "source_file", F.when(has_content(text), names).otherwise(F.array()).alias("names")
+        *FILE, F.when(has_content(text), names).otherwise(F.array()).alias("names")
     )
 
 
@@ -81,13 +81,13 @@ def bind_by_header(delivery: Delivery) -> DataFrame:
     expected = F.lit(list(CSV_HEADERS))
     positions = F.transform(expected, lambda name: F.array_position("names", name).cast("int") - 1)
     unusual = _header_names(delivery).where(F.col("names") != expected)
-    layouts = materialize(unusual.select("source_file", positions.alias("positions")), "layouts")
+    layouts = materialize(unusual.select("file_id", positions.alias("positions")), "layouts")
 
     line, has_layout = F.col("line_text"), F.col("positions").isNotNull()
     picked = [F.get("fields", F.col("positions")[index]) for index in range(len(CSV_HEADERS))]
     reordered = F.array_join(F.array(*picked), ",", null_replacement="")
     return parse_records(
-        lookup(delivery.record_lines(), layouts, "source_file", "left", spread_by="line_text")
+        lookup(delivery.record_lines(), layouts, "file_id", "left", spread_by="line_text")
         .withColumn("fields", F.when(has_layout, split_fields(line)))
         .withColumn("line_text", F.when(has_layout, reordered).otherwise(line))
     )
@@ -97,13 +97,13 @@ def check_files(delivery: Delivery) -> DataFrame:
     """Compare each file's header with the expected one, and its records with the header's width."""
     widths = (
         delivery.record_lines()
-        .groupBy("source_file", count_fields(F.col("line_text")).alias("width"))
+        .groupBy("file_id", count_fields(F.col("line_text")).alias("width"))
         .count()
     )
     names, expected = F.col("names"), F.lit(list(CSV_HEADERS))
     unknown = F.filter(names, lambda name: ~F.array_contains(expected, name))
     headers = _header_names(delivery).select(
-        "source_file",
+        *FILE,
         F.when(F.size(names) == 0, "missing")
         .when(names == expected, "ok")
         .when(F.sort_array(names) == F.sort_array(expected), "reordered")
@@ -119,11 +119,12 @@ def check_files(delivery: Delivery) -> DataFrame:
 
     surplus = F.col("width") - F.col("header_width")
     return (
-        headers.join(widths, "source_file", "left")
-        .groupBy("source_file", "header_status", "missing_columns", "extra_columns")
+        headers.join(widths, "file_id", "left")
+        .groupBy(*FILE, "header_status", "missing_columns", "extra_columns")
         .agg(
             records_where(surplus.isNotNull()).alias("records"),
             records_where(surplus < 0).alias("short_records"),
             records_where(surplus > 0).alias("long_records"),
         )
+        .drop("file_id")
     )

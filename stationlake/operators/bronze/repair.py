@@ -12,14 +12,18 @@ from stationlake.sources.scratch import materialize
 
 
 def _home_regions(bronze: DataFrame) -> DataFrame:
-    """The region of each station that has only ever reported one, whatever the case."""
+    """The region that at least nine in ten of a station's rows name, whatever the case."""
     return (
         bronze.select(F.trim("station_code").alias("code"), "region")
         .where(F.col("code") != "")
-        .distinct()
+        .groupBy("code", F.lower("region"))
+        .agg(F.min("region").alias("home"), F.count("*").alias("rows"))
         .groupBy("code")
-        .agg(F.min("region").alias("home"), F.count_distinct(F.lower("region")).alias("regions"))
-        .where(F.col("regions") == 1)
+        .agg(
+            F.max_by("home", "rows").alias("home"),
+            (10 * F.max("rows") >= 9 * F.sum("rows")).alias("is_clear"),
+        )
+        .where("is_clear")
     )
 
 

@@ -1,7 +1,7 @@
 """Ingestion: every delivered record lands in exactly one of bronze and quarantine.
 
 The delivery is read and parsed once, without a shuffle or a cache. That pass writes valid and
-rejected records to separate folders. The valid files then move into bronze as they are, and only
+rejected records to separate folders. The valid files then move into bronze, once, and only
 the few rejected records are read again to be stamped for quarantine.
 """
 
@@ -67,9 +67,8 @@ def _route(
         table.added_by(load_id) if load_id else None for table in (bronze, quarantine)
     )
     if valid is None or invalid is None:
-        with bronze.workspace() as folder:
-            good, bad = _sort_out(records, f"{folder}/records")
-            valid, invalid = store(bronze, good), store(quarantine, bad)
+        good, bad = _sort_out(records, bronze.workspace())
+        valid, invalid = store(bronze, good), store(quarantine, bad)
     counts = IngestCounts(valid + invalid, valid, invalid)
     log.info("read %d records: %d valid, %d invalid", *counts)
     return counts
@@ -93,13 +92,15 @@ def ingest(
     quarantine_path: str,
     by_header: bool = False,
     load_id: str | None = None,
+    with_folder: bool = False,
 ) -> IngestCounts:
     """Append the CSV files at `source` to bronze and quarantine.
 
     Fields bind by position, or with `by_header` by the names in each file's own header. With a
-    `load_id`, a run that stopped or is repeated adds each record only once.
+    `load_id`, a run that stopped or is repeated adds each record only once. `with_folder` records
+    each file's whole path instead of its name.
     """
-    records = _records(open_delivery(spark, source), by_header)
+    records = _records(open_delivery(spark, source, with_folder), by_header)
     return append_records(records, bronze_path, quarantine_path, load_id)
 
 
@@ -109,13 +110,14 @@ def replace_files(
     bronze_path: str,
     quarantine_path: str,
     by_header: bool = False,
+    with_folder: bool = False,
 ) -> IngestCounts:
     """Like `ingest`, but a file takes the place of all rows loaded under its name before.
 
     That holds even if the new version has no records, and makes the job safe to run again.
     """
-    delivery = open_delivery(spark, source)
-    names = materialize(delivery.file_names(), "file-names")
+    delivery = open_delivery(spark, source, with_folder)
+    names = materialize(delivery.files().select("source_file"), "file-names")
     records = _records(delivery, by_header)
     return _route(
         records, bronze_path, quarantine_path, lambda table, rows: table.replace(names, rows)

@@ -2,8 +2,8 @@ WITH loaded AS ${ingest_bronze}, homes AS (
     SELECT trim(station_code, ' ') AS code, min(region) AS home
     FROM loaded
     WHERE code <> ''
-    GROUP BY ALL
-    HAVING count(DISTINCT lower(region)) = 1
+    GROUP BY code, lower(region)
+    QUALIFY 10 * count(*) >= 9 * sum(count(*)) OVER (PARTITION BY code)
 ), mended AS (
     SELECT
         r.* EXCLUDE error_reason REPLACE (

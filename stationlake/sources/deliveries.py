@@ -1,122 +1,137 @@
-"""Delivered CSV files, either lying in a folder or archived line by line in a Parquet table."""
+"""Delivered CSV files, either lying in a folder or archived line by line in a Parquet table.
+
+Both are first read as lines, and from there on treated alike: line 1 is the header, blank lines are
+skipped, and every other line is a record.
+"""
 
 from __future__ import annotations
 
-from typing import Protocol
+from typing import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from stationlake.functions.text import has_content
+from stationlake.functions.text import decode_path, has_content, path_in, split_fields, unquote
 from stationlake.schemas import CSV_LINES, RAW_RECORD
 
-# Quotes as in RFC 4180. A line with too few or too many fields is still a record, even when a file
-# has lost its line breaks and exceeds the 20,480 fields at which Spark would give up.
-CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "250000"}
+# What tells a file from all others, and what its rows name as their origin.
+FILE = ("file_id", "source_file")
 
+# A line of up to this many bytes cannot have more fields than the parser makes room for.
+_SHORT_LINE = 4096
+# Quotes as in RFC 4180. A line with too few or too many fields is still a record.
+_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": str(_SHORT_LINE + 2)}
 
-class Delivery(Protocol):
-    """A set of CSV files. Each of its views names the file of origin in `source_file`."""
 
-    def file_names(self) -> DataFrame:
-        """One row per file, whether or not it has records."""
+def _without_surplus(line: Column) -> Column:
+    """The line with only as many fields as a record has, each of them cleanly quoted."""
 
-    def records(self) -> DataFrame:
-        """One row per record, its fields bound by position to the raw columns."""
+    def quoted(field: Column) -> Column:
+        quote = F.lit('"')
+        return F.concat(quote, F.replace(unquote(field), quote, F.lit('""')), quote)
 
-    def record_lines(self) -> DataFrame:
-        """One row per record, unsplit in `line_text`. Headers and blank lines are no records."""
+    fields = F.slice(split_fields(line), 1, len(RAW_RECORD.columns))
+    return F.array_join(F.transform(fields, quoted), ",", null_replacement="")
 
-    def headers(self) -> DataFrame:
-        """One row per file, with its header line in `header_text`, or null if it has none."""
 
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Split each `line_text`, however long, into the raw columns."""
+    line = F.col("line_text")
+    line = F.when(F.octet_length(line) > _SHORT_LINE, _without_surplus(line)).otherwise(line)
+    # A generator keeps later filters from parsing the line again for each field they test.
+    fields = F.inline(F.array(F.from_csv(line, RAW_RECORD.schema.toDDL(), _CSV_OPTIONS)))
+    return lines.select(fields, *FILE)
 
-def open_delivery(spark: SparkSession, source: str) -> Delivery:
-    """A line archive if `source` ends in `.parquet`, else a folder or glob of CSV files."""
-    if source.rstrip("/").endswith(".parquet"):
-        return LineArchive(spark.read.schema(CSV_LINES.schema).parquet(source))
-    return CsvFiles(spark, source)
 
+class Delivery:
+    """A set of CSV files. Each of its views has the `FILE` columns.
 
-def _file_name() -> Column:
-    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("source_file")
+    `lines` has those, `is_first` and `line_text`. `files` has them for every file, perhaps often.
+    """
 
+    def __init__(self, lines: DataFrame, files: DataFrame | None = None) -> None:
+        self._lines = lines
+        self._files = lines if files is None else files
 
-def read_csv_records(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
-    """The records of CSV files under the declared all-text schema, as a batch or a stream."""
-    records = reader.schema(RAW_RECORD.schema).options(header=True, **CSV_OPTIONS).csv(source)
-    return records.select("*", _file_name())
+    def files(self) -> DataFrame:
+        """One row per file, whether or not it has records."""
+        return self._files.select(*FILE).distinct()
 
+    def record_lines(self) -> DataFrame:
+        """One row per record, unsplit in `line_text`."""
+        is_record = ~F.col("is_first") & has_content(F.col("line_text"))
+        return self._lines.where(is_record).select(*FILE, "line_text")
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Split each `line_text` into the raw columns, exactly as `read_csv_records` does."""
-    # A generator keeps later filters from parsing the line again for each field they test.
-    fields = F.inline(F.array(F.from_csv("line_text", RAW_RECORD.schema.toDDL(), CSV_OPTIONS)))
-    return lines.select(fields, "source_file")
+    def records(self) -> DataFrame:
+        """One row per record, its fields bound by position to the raw columns."""
+        return parse_records(self.record_lines())
 
+    def headers(self) -> DataFrame:
+        """One row per file, with its header line in `header_text`, or null if it has none."""
+        is_header = F.col("is_first") & has_content(F.col("line_text"))
+        headers = self._lines.where(is_header).select(
+            "file_id", F.col("line_text").alias("header_text")
+        )
+        return self.files().join(headers, "file_id", "left")
 
-class CsvFiles:
-    """CSV files on a file system. A file's header is its first line that is not blank."""
 
-    def __init__(self, spark: SparkSession, source: str) -> None:
-        self._spark = spark
-        self._source = source
+def _opens_block(path: Column, block_start: Column) -> Column:
+    """Whether a line is the first that its task reads of a block.
 
-    def file_names(self) -> DataFrame:
-        """See `Delivery`. The files are only listed, not opened."""
-        files = self._spark.read.format("binaryFile").load(self._source)
-        return files.select(_file_name()).distinct()
+    Spark does not number the lines of a text file, and a window would shuffle them. Here only a
+    hash per line leaves the JVM, to be compared with the one before it.
+    """
 
-    def records(self) -> DataFrame:
-        """See `Delivery`."""
-        return read_csv_records(self._spark.read, self._source)
+    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in filter(len, batches):
+            blocks = batch.to_numpy()
+            yield pa.array(np.append(blocks[0] != previous, blocks[1:] != blocks[:-1]))
+            previous = blocks[-1]
 
-    def record_lines(self) -> DataFrame:
-        """See `Delivery`."""
-        # With a separator that no line can hold, the CSV reader only skips headers and blanks.
-        reader = self._spark.read.schema("line_text string")
-        lines = reader.options(header=True, sep="\r\r", quote="").csv(self._source)
-        return lines.select(_file_name(), "line_text")
+    return F.arrow_udf(changes, "boolean").asNondeterministic()(F.xxhash64(path, block_start))
 
-    def headers(self) -> DataFrame:
-        """See `Delivery`. Only the first block of each file is read."""
-        first_blocks = (
-            self._spark.read.text(self._source)
-            .where(F.col("_metadata.file_block_start") == 0)
-            .select(_file_name(), "value", F.monotonically_increasing_id().alias("position"))
-        )
-        position = F.when(has_content(F.col("value")), F.col("position"))
-        return first_blocks.groupBy("source_file").agg(
-            F.min_by("value", position).alias("header_text")
-        )
 
+def _file_columns(with_folder: bool) -> list[Column]:
+    path = F.col("_metadata.file_path")
+    origin = path if with_folder else decode_path(F.col("_metadata.file_name"))
+    return [path.alias("file_id"), origin.alias("source_file")]
 
-class LineArchive:
-    """CSV files kept as rows of source_file, line_no and line_text. Line 1 is the header."""
 
-    def __init__(self, lines: DataFrame) -> None:
-        self._lines = lines
+def read_lines(
+    reader: DataFrameReader | DataStreamReader, source: str, with_folder: bool = False
+) -> DataFrame:
+    """The lines of the files at `source`, as a batch or a stream, for a `Delivery`."""
+    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return reader.text(source).select(
+        *_file_columns(with_folder),
+        (_opens_block(path, start) & (start == 0)).alias("is_first"),
+        F.col("value").alias("line_text"),
+    )
 
-    def file_names(self) -> DataFrame:
-        """See `Delivery`."""
-        return self._lines.select("source_file").distinct()
 
-    def records(self) -> DataFrame:
-        """See `Delivery`."""
-        return parse_records(self.record_lines())
+def archived(lines: DataFrame, folder: str | None = None) -> Delivery:
+    """The files of a line archive. With a `folder`, their origin is their path in it."""
+    name = F.col("source_file")
+    origin = name if folder is None else path_in(folder, name)
+    return Delivery(
+        lines.withColumns(
+            {"file_id": name, "source_file": origin, "is_first": F.col("line_no") == 1}
+        )
+    )
 
-    def record_lines(self) -> DataFrame:
-        """See `Delivery`."""
-        is_record = (F.col("line_no") != 1) & has_content(F.col("line_text"))
-        return self._lines.where(is_record).select("source_file", "line_text")
 
-    def headers(self) -> DataFrame:
-        """See `Delivery`."""
-        is_header = (F.col("line_no") == 1) & has_content(F.col("line_text"))
-        headers = self._lines.where(is_header).select(
-            "source_file", F.col("line_text").alias("header_text")
-        )
-        return self.file_names().join(headers, "source_file", "left")
+def open_delivery(spark: SparkSession, source: str, with_folder: bool = False) -> Delivery:
+    """A line archive if `source` ends in `.parquet`, else a folder or glob of CSV files.
+
+    A row's `source_file` is its file's name, so that a file sent again is known wherever it lands.
+    `with_folder` makes it the whole path, which tells files of one name apart.
+    """
+    if source.rstrip("/").endswith(".parquet"):
+        lines = spark.read.schema(CSV_LINES.schema).parquet(source)
+        return archived(lines, source.rstrip("/") if with_folder else None)
+    listing = spark.read.format("binaryFile").load(source).select(*_file_columns(with_folder))
+    return Delivery(read_lines(spark.read, source, with_folder), listing)

@@ -5,23 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stationlake.operators.silver.model import build_fact
+from stationlake.operators.silver.readings import usable_readings
 from stationlake.plans.incremental import merge_dimensions
 from stationlake.plans.ingest import append_records
 from stationlake.schemas import FACT, SILVER_TABLES
 from stationlake.sources.catalog import Namespace
-from stationlake.sources.deliveries import read_csv_records
+from stationlake.sources.deliveries import Delivery, read_lines
 from stationlake.sources.files import Folder
 from stationlake.streaming.repeats import SeenReadings
 from stationlake.streaming.runner import StreamRun
 
 
-def ingest_arrivals(run: StreamRun, source: str, bronze_path: str, quarantine_path: str) -> None:
+def ingest_arrivals(
+    run: StreamRun, source: str, bronze_path: str, quarantine_path: str, with_folder: bool = False
+) -> None:
     """Ingest each CSV file that lands in `source` once, even across a stop between the writes."""
     # Whoever follows these folders can then start before the first file has landed.
     for path in (bronze_path, quarantine_path):
         Folder(run.spark, path).create()
     run.for_each_load(
-        read_csv_records(run.reader(), source),
+        Delivery(read_lines(run.reader(), source, with_folder)).records(),
         lambda records, load_id: append_records(records, bronze_path, quarantine_path, load_id),
     )
 
@@ -33,7 +36,7 @@ def extend_silver(run: StreamRun, bronze_path: str, silver: Namespace) -> None:
 
     def store(bronze: DataFrame, load_id: str) -> None:
         readings = seen.admit(bronze, load_id)
-        merge_dimensions(readings, silver)
+        merge_dimensions(usable_readings(bronze), silver)
         # The fact comes last, so that whoever follows it finds all its keys.
         with silver.editing(FACT) as fact:
             fact.append(build_fact(readings), load_id)

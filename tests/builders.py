@@ -79,7 +79,8 @@ def archived_files(data_dir: str) -> dict[str, list[str]]:
     """The lines of each file in a data set's line archive."""
     files: dict[str, list[str]] = {}
     for row in pq.read_table(f"{data_dir}/csv_lines.parquet").sort_by("line_no").to_pylist():
-        files.setdefault(row["source_file"], []).append(row["line_text"])
+        blank_header = [] if row["line_no"] == 1 else [""]
+        files.setdefault(row["source_file"], blank_header).append(row["line_text"])
     return files
 
 

@@ -12,8 +12,19 @@ from stationlake.plans import compaction, ingest, queries
 from stationlake.schemas import CSV_HEADERS, QUARANTINE
 from stationlake.sources.bronze import read_bronze
 from stationlake.sources.deliveries import open_delivery
+from stationlake.sources.files import Folder
 from stationlake.sources.stored import StoredTable
-from tests.builders import HEADER, archived_files, record, write_csv_files
+from stationlake.streaming.loads import ingest_arrivals
+from stationlake.streaming.runner import StreamRun
+from tests.builders import (
+    HEADER,
+    DataSet,
+    archived_files,
+    csv_line,
+    raw_fields,
+    record,
+    write_csv_files,
+)
 from tests.compare import as_table, assert_same, expected, rows_of, run_sql, settings
 from tests.failures import stopped_at
 
@@ -51,6 +62,55 @@ def test_files_are_checked_like_their_archive(spark, small_data, csv_folder):
     assert_same(count_outcomes(delivery), expected(small_data, "ingest_counts"))
 
 
+@pytest.mark.parametrize("way", ["archive", "files", "stream"])
+def test_every_line_but_the_first_and_blank_ones_is_a_record(spark, tmp_path, lake, way):
+    wide = record(row_index="wide", station='a "b", c', height="7") + ",x" * 1_000_000
+    files = {
+        "blank first.csv": ["", record(row_index="second"), " \t", record(row_index="third")],
+        "no header.csv": [record(row_index="taken for the header"), "\x01\x02", wide],
+    }
+    data = DataSet()
+    for name, lines in files.items():
+        data.deliver(name, lines)
+    archive, landing = data.write(tmp_path / "data"), write_csv_files(tmp_path / "in", files)
+    if way == "stream":
+        ingest_arrivals(StreamRun(spark, f"{tmp_path}/checkpoint"), landing, *lake)
+    else:
+        ingest.ingest(spark, landing if way == "files" else f"{archive}/csv_lines.parquet", *lake)
+
+    assert rows_of(
+        read_bronze(spark, lake[0]).select("row_index", "station", "pressao", "height")
+    ) == [
+        ("second", "MADE UP", None, None),
+        ("third", "MADE UP", None, None),
+        ("wide", 'a "b", c', None, "7"),
+    ]
+    assert rows_of(quarantined(spark, lake).select("row_index")) == [("\x01\x02",)]
+
+
+def test_files_of_one_name_bind_by_their_own_headers(spark, tmp_path, lake):
+    backwards = [
+        csv_line(CSV_HEADERS[::-1]), csv_line(reversed(raw_fields(row_index="y").values()))
+    ]
+    write_csv_files(tmp_path / "in/x", {"day.csv": [HEADER, record(row_index="x")]})
+    write_csv_files(tmp_path / "in/y", {"day.csv": backwards})
+    assert ingest.ingest(spark, f"{tmp_path}/in/*", *lake, by_header=True) == (2, 2, 0)
+    ingest.ingest(spark, f"{tmp_path}/in/*", *lake, by_header=True, with_folder=True)
+    assert rows_of(read_bronze(spark, lake[0]).select("row_index", "source_file")) == [
+        (folder, origin)
+        for folder in "xy"
+        for origin in ("day.csv", f"file:{tmp_path}/in/{folder}/day.csv")
+    ]
+
+
+def test_an_ingested_file_is_moved_once(spark, tmp_path, lake, monkeypatch):
+    sources, move = [], Folder.move
+    monkeypatch.setattr(Folder, "move", lambda *args: (sources.append(args[1]), move(*args)))
+    ingest.ingest(spark, write_csv_files(tmp_path / "in", {"a.csv": [HEADER, record()]}), *lake)
+    (moved,) = [name for name in sources if not name.startswith(("_draft", "_changes/pending"))]
+    assert moved.endswith(".parquet")
+
+
 def test_compressed_files_windows_line_ends_and_odd_names(spark, tmp_path, lake):
     landing = tmp_path / "landing"
     write_csv_files(landing, {"a b+ü%.csv": [f"{HEADER}\r", f"{record(height='7')}\r"]})
@@ -128,6 +188,19 @@ def test_a_resumed_repair_moves_each_mendable_record_once(spark, tmp_path, lake)
     assert rows_of(left) == [("homeless", None), ("impossible", None)]
 
 
+def test_a_clear_majority_of_rows_gives_a_station_its_region(spark, tmp_path):
+    data = DataSet()
+    regions = {"S1": ["N"] * 9 + ["01", ""], "S2": ["N"] * 8 + ["S", "S", ""]}
+    lines = [
+        record(station_code=code, region=one, row_index=one or "lost")
+        for code in regions
+        for one in regions[code]
+    ]
+    data.deliver("a.csv", [HEADER, *lines])
+    repaired = queries.quarantine_repair(spark, data.write(tmp_path)).where("row_index = 'lost'")
+    assert rows_of(repaired.select("station_code", "region")) == [("S1", "N")]
+
+
 def test_compaction_changes_no_row_and_bounds_the_files(spark, awkward_data, tmp_path):
     target = str(tmp_path / "compact")
     source = f"{awkward_data}/bronze_readings.parquet"
