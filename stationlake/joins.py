@@ -18,7 +18,7 @@ BROADCAST_LIMIT = "spark.stationlake.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _BROADCAST_ROWS = 1_000_000
 _UNCOUNTED_BYTES = 4 * 1024 * 1024
-_BUSY_SHARE = 0.005
+_LISTED_VALUES = 1000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -36,10 +36,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _is_busy(rows: DataFrame, key: Sequence[str]) -> Column:
-    """A test that holds for every key with over `_BUSY_SHARE` of `rows`, and for 200 at most."""
-    hashed = F.xxhash64(*key)
-    (frequent,) = rows.select(hashed.alias("key")).freqItems(["key"], _BUSY_SHARE).first()
+    """A test that holds for every key with over half a task's share of `rows`, and for few others.
+
+    Spark tells frequent items from one row in 10,000 on.
+    """
+    hashed, share = F.xxhash64(*key), max(0.5 / _tasks(rows), 1e-4)
+    (frequent,) = rows.select(hashed.alias("key")).freqItems(["key"], share).first()
     return hashed.isin(frequent)
 
 
@@ -51,8 +58,7 @@ def _salted(
     The salt includes the partition that a row comes from. That splits even exact copies, which
     compress too well for adaptive execution to notice them, and is the same for a retried task.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_busy, tasks).otherwise(1)
+    salts = F.when(is_busy, _tasks(rows)).otherwise(1)
     return (
         rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts)),
         table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
@@ -106,7 +112,7 @@ def _match(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> D
     if fits_broadcast(table):
         table = F.broadcast(table)
     else:
-        rows, table = _salted(rows, table, _is_busy(rows, key))
+        rows, table = _salted(rows, table.select(*key).distinct(), _is_busy(rows, key))
         key = [*key, "_salt"]
     wanted = table.select(*(F.col(name).alias(f"_wanted_{name}") for name in key))
     equal = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in key]
@@ -121,3 +127,15 @@ def rows_matching(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> Data
 def rows_not_matching(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that `rows_matching` leaves out."""
     return _match(rows, table, key, "left_anti")
+
+
+def rows_with(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows that have one of the distinct `values` in the column of that name.
+
+    A short list is pushed into the scan, which then skips the files that cannot hold any of it.
+    """
+    (name,) = values.columns
+    listed = [value for (value,) in values.head(_LISTED_VALUES + 1)]
+    if len(listed) <= _LISTED_VALUES:
+        return rows.where(F.col(name).isin(listed))
+    return rows_matching(rows, values.dropna(), [name])

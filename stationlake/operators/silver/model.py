@@ -14,6 +14,7 @@ from stationlake import schemas
 from stationlake.functions import keys
 from stationlake.functions.clock import season
 from stationlake.joins import lookup
+from stationlake.operators.silver.readings import classify, drop_faulty, standardize
 from stationlake.schemas import FACT, MEASURES, TableSpec
 
 
@@ -96,17 +97,35 @@ def is_located() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in LOCATION.natural_key))
 
 
+def _with_time_and_place(readings: DataFrame) -> DataFrame:
+    location_key = F.when(is_located(), keys.location_key())
+    return readings.withColumns(
+        {"date_time_key": keys.date_time_key(), "location_key": location_key}
+    )
+
+
+def _as_fact(placed: DataFrame) -> DataFrame:
+    other_keys = {
+        "condition_key": keys.condition_key(),
+        "alert_key": keys.alert_key(),
+        "fact_key": keys.fact_key(),
+    }
+    return placed.withColumns(other_keys).select(*FACT.columns)
+
+
 def build_fact(readings: DataFrame) -> DataFrame:
     """One fact row per reading."""
-    keyed = readings.withColumns(
-        {
-            "date_time_key": keys.date_time_key(),
-            "location_key": F.when(is_located(), keys.location_key()),
-            "condition_key": keys.condition_key(),
-            "alert_key": keys.alert_key(),
-        }
-    )
-    return keyed.withColumn("fact_key", keys.fact_key()).select(*FACT.columns)
+    return _as_fact(_with_time_and_place(readings))
+
+
+def build_clustered_fact(bronze: DataFrame) -> DataFrame:
+    """The fact of bronze's clean readings, with a range of the sort keys in each task.
+
+    Repeats have equal keys, so the one shuffle that lays the rows out also brings them together.
+    """
+    placed = _with_time_and_place(drop_faulty(standardize(bronze)))
+    in_ranges = placed.repartitionByRange(*FACT.sorted_by, "source_file", "observation_id")
+    return _as_fact(classify(in_ranges.distinct()))
 
 
 def latest_versions(fact: DataFrame, source_files: DataFrame) -> DataFrame:

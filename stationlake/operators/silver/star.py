@@ -14,7 +14,7 @@ from stationlake.functions.aggregates import Figure
 from stationlake.joins import broadcast_if_small, lookup, summarize_by_place
 from stationlake.schemas import TableSpec
 from stationlake.sources.catalog import Namespace
-from stationlake.sources.dataset import read_table, some_files
+from stationlake.sources.dataset import read_table
 
 
 class Star:
@@ -40,7 +40,7 @@ class Star:
         return cls(lambda spec: silver.read(spec.name))
 
     def with_fact(self, fact: DataFrame) -> Star:
-        """The same dimensions around other fact rows, such as a stream or a new load."""
+        """The same dimensions around other fact rows, such as a micro-batch or a new load."""
         return Star(lambda spec: fact if spec is schemas.FACT else self._read(spec))
 
     @cached_property
@@ -55,8 +55,11 @@ class Star:
 
     @cached_property
     def date_times(self) -> DataFrame:
-        """One row per date and hour text."""
-        return self._read(schemas.DIM_DATE_TIME)
+        """One row per date and hour text. Calendar fields that it lacks come from the date."""
+        stored = self._read(schemas.DIM_DATE_TIME)
+        fields = {"day": F.dayofmonth, "month": F.month, "year": F.year}
+        absent = {name: of("date") for name, of in fields.items() if name not in stored.columns}
+        return stored.withColumns(absent) if absent else stored
 
     @cached_property
     def conditions(self) -> DataFrame:
@@ -89,11 +92,7 @@ class Star:
 
     def with_location(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add station, region, state and position to each row. To aggregate, use `summarize`."""
-        # A stream cannot be searched for busy locations, but some stored files show them as well.
-        typical = some_files(self.fact) if rows.isStreaming else rows
-        return lookup(
-            rows, self.locations, "location_key", how, spread_by="date_time_key", busy_in=typical
-        )
+        return lookup(rows, self.locations, "location_key", how, spread_by="date_time_key")
 
     def summarize(
         self, rows: DataFrame, by: Sequence[str], how: str = "inner", **figures: Figure

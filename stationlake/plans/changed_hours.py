@@ -10,9 +10,8 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stationlake.joins import broadcast_if_small
+from stationlake.joins import broadcast_if_small, rows_with
 from stationlake.operators.gold import tables
 from stationlake.operators.silver.star import Star
 from stationlake.plans.warehouse import Warehouse
@@ -22,7 +21,6 @@ from stationlake.sources.scratch import materialize
 from stationlake.sources.stored import StoredTable
 
 _HOUR = "date_time_key"
-_LISTED_HOURS = 1000
 
 # Facts whose location is unknown so far. Their hours change as soon as the dimension learns it.
 UNPLACED = TableSpec("unplaced", dict(date_time_key=TEXT, location_key=TEXT))
@@ -30,15 +28,7 @@ UNPLACED = TableSpec("unplaced", dict(date_time_key=TEXT, location_key=TEXT))
 
 def _totals_spec(star: Star) -> TableSpec:
     columns = {field.name: field.dataType for field in tables.shared_totals(star).schema}
-    return TableSpec("totals", columns, sorted_by=(_HOUR,))
-
-
-def _rows_of(table: DataFrame, hours: DataFrame) -> DataFrame:
-    """A short list of keys is pushed into the scan, which then skips most of the sorted files."""
-    listed = [row[_HOUR] for row in hours.head(_LISTED_HOURS + 1)]
-    if len(listed) <= _LISTED_HOURS:
-        return table.where(F.col(_HOUR).isin(listed))
-    return table.join(broadcast_if_small(hours), _HOUR, "left_semi")
+    return TableSpec("totals", columns, sorted_by=(_HOUR,), clustered=True)
 
 
 def _unplaced(star: Star) -> DataFrame:
@@ -65,14 +55,14 @@ def refresh_hours(warehouse: Warehouse, state_path: str, changed: DataFrame | No
         due = [changed, unplaced.read().join(star.locations, "location_key", "left_semi")]
     keys = reduce(DataFrame.union, (rows.select(_HOUR) for rows in due))
     hours = materialize(keys.distinct(), "hours")
-    part = star.with_fact(_rows_of(star.fact, hours))
+    part = star.with_fact(rows_with(star.fact, hours))
 
     def replace_hours(spec: TableSpec, rows: DataFrame) -> None:
         with gold.editing(spec) as table:
             table.replace(hours, rows)
 
     totals.replace(hours, tables.shared_totals(part))
-    contents = tables.hourly_tables(part, _rows_of(totals.read(), hours))
+    contents = tables.hourly_tables(part, rows_with(totals.read(), hours))
     writes = [partial(replace_hours, spec, rows) for spec, rows in contents]
     writes.append(partial(gold.replace, tables.snapshot_tables(star, totals.read())))
     run_together(silver.spark, writes)

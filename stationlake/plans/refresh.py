@@ -15,16 +15,26 @@ from stationlake.plans.gate import load_gold_if_sound
 from stationlake.plans.ingest import replace_files
 from stationlake.plans.warehouse import Warehouse, load_gold, load_silver
 from stationlake.schemas import BRONZE
-from stationlake.sources.bronze import read_bronze_as_stored
+from stationlake.session import run_limited
+from stationlake.sources.bronze import read_bronze_as_stored, read_checked_bronze
 from stationlake.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+STAGE_SECONDS = 3600
+
 
 class RunLog:
-    """The outcome of every stage attempted under one run id, kept as small JSON files."""
+    """The outcome of every stage attempted under one run id, kept as small JSON files.
+
+    A stage that takes more than `time_limit` seconds is ended and recorded as failed.
+    """
 
-    def __init__(self, spark: SparkSession, log_path: str, run_id: str) -> None:
+    def __init__(
+        self, spark: SparkSession, log_path: str, run_id: str, time_limit: float = STAGE_SECONDS
+    ) -> None:
+        self._spark = spark
+        self._time_limit = time_limit
         self.path = f"{log_path}/run-{quote(run_id, safe='')}"
         self._folder = Folder(spark, f"{self.path}/stages")
         self._folder.create()
@@ -48,7 +58,7 @@ class RunLog:
             self._folder.write_json(f"{len(earlier):06d}.json", entry)
 
         try:
-            result = work()
+            result = run_limited(self._spark, work, self._time_limit)
         except Exception as failure:
             record("failed", str(failure))
             raise
@@ -76,11 +86,8 @@ def refresh_warehouse(
     silver, gold = warehouse
 
     def bronze_stage() -> dict:
-        profile = profile_bronze(silver.spark, bronze_path)
-        # Absent columns would be read as nulls, and silver would be replaced by nothing.
-        if absent := sorted(set(BRONZE.columns) - set(dict(profile.columns))):
-            raise ValueError(f"{bronze_path} lacks the columns {', '.join(absent)}")
-        return _summary(profile)
+        read_checked_bronze(silver.spark, bronze_path)
+        return _summary(profile_bronze(silver.spark, bronze_path))
 
     def gold_stage() -> dict[str, int]:
         if blocking_rules:

@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake import schemas
-from stationlake.functions.exact import from_units, to_units
+from stationlake.functions.exact import from_total, sum_values
 from stationlake.operators.gold import tables
 from stationlake.operators.silver import model, readings
 from stationlake.operators.silver.star import Star
 from stationlake.schemas import BIGINT, INT, TEXT, TableSpec
 from stationlake.session import run_together
-from stationlake.sources.bronze import read_bronze
+from stationlake.sources.bronze import read_checked_bronze
 from stationlake.sources.catalog import Namespace
 from stationlake.sources.dataset import metadata_frame
 from stationlake.sources.scratch import materialized
+from stationlake.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
+LAYERS = {"silver": schemas.SILVER_TABLES, "gold": schemas.GOLD_TABLES}
 INVENTORY = TableSpec(
     "inventory",
     dict(layer=TEXT, table_name=TEXT, column_count=INT, row_count=BIGINT, sorted_by=TEXT),
@@ -67,6 +69,14 @@ class Warehouse(NamedTuple):
         self.silver.create(schemas.SILVER_TABLES)
         self.gold.create(schemas.GOLD_TABLES)
 
+    def tables(self) -> list[tuple[str, TableSpec, DataFrame]]:
+        """The layer, declaration and present rows of each of the twelve tables."""
+        return [
+            (layer, spec, getattr(self, layer).read(spec.name))
+            for layer, specs in LAYERS.items()
+            for spec in specs
+        ]
+
     def inventory(self) -> DataFrame:
         """One row per table that the catalog lists, with its size and sort order."""
         spark = self.silver.spark
@@ -88,18 +98,28 @@ class Warehouse(NamedTuple):
         ]
         return metadata_frame(spark, rows, INVENTORY)
 
+    def leftovers(self) -> list[str]:
+        """The folders that only hold rows which the tables have since replaced."""
+        found = []
+        for namespace, specs in zip(self, LAYERS.values(), strict=True):
+            for spec in specs:
+                with namespace.editing(spec) as table:
+                    found += Versions(table.spark, table.path).earlier() + table.leftovers()
+        return found
+
 
 def load_silver(bronze_path: str, silver: Namespace) -> dict[str, int]:
     """Rebuild the silver star from bronze and return the rows of each table.
 
-    The fact costs one shuffle, to drop repeats. The dimensions do not mind repeats, so all four
-    come from a second, narrower scan that runs alongside, and nothing is cached.
+    Bronze's columns may go by their raw names or their CSV headers. If one is absent, no table is
+    changed. The fact costs one shuffle, which drops repeats and lays out the files. The dimensions
+    do not mind repeats, so all four come from a narrower scan alongside, and nothing is cached.
     """
-    bronze = read_bronze(silver.spark, bronze_path)
+    bronze = read_checked_bronze(silver.spark, bronze_path)
     silver.create(schemas.SILVER_TABLES)
 
     def load_fact() -> dict[str, int]:
-        return silver.replace([(schemas.FACT, model.build_fact(readings.clean(bronze)))])
+        return silver.replace([(schemas.FACT, model.build_clustered_fact(bronze))])
 
     def load_dimensions() -> dict[str, int]:
         usable = readings.usable_readings(bronze)
@@ -131,7 +151,7 @@ def control_totals(gold: Namespace, columns: Mapping[str, str] = CONTROL_COLUMNS
         gold.read(table).agg(
             F.lit(table).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.coalesce(from_units(F.sum(to_units(column))), F.lit(0.0)).alias("control_total"),
+            F.coalesce(from_total(sum_values(column)), F.lit(0.0)).alias("control_total"),
         )
         for table, column in columns.items()
     ]

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -93,6 +94,7 @@ class TableSpec:
     columns: dict[str, T.DataType]
     sorted_by: tuple[str, ...] = ()
     partitioned_by: tuple[str, ...] = ()
+    clustered: bool = False
 
     @property
     def schema(self) -> T.StructType:
@@ -108,6 +110,16 @@ class TableSpec:
             )
         )
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Conform `rows` and, if the table is `clustered`, give each task a range of its sort keys.
+
+        A key then lies in one file or two, and a merge or a filter can leave all others alone.
+        """
+        rows = self.conform(rows)
+        if not self.clustered:
+            return rows
+        return rows.repartitionByRange(*self.sorted_by, F.hash(*self.columns))
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Conform `rows` and sort each task's share, so that every file written is in order."""
         rows = self.conform(rows)
@@ -162,6 +174,7 @@ FACT = TableSpec(
         **dict.fromkeys(MEASURES, DOUBLE),
     ),
     sorted_by=("date_time_key", "location_key"),
+    clustered=True,
 )
 DIMENSION_TABLES = (DIM_LOCATION, DIM_DATE_TIME, DIM_CONDITION, DIM_ALERT)
 SILVER_TABLES = (FACT, *DIMENSION_TABLES)
@@ -181,6 +194,7 @@ WEATHER_AGGREGATE = TableSpec(
         dominant_direction=TEXT,
     ),
     sorted_by=("date_time_key",),
+    clustered=True,
 )
 PRECIPITATION = TableSpec(
     "fact_precipitation_analysis",
@@ -193,6 +207,7 @@ PRECIPITATION = TableSpec(
         flood_risk=DOUBLE,
     ),
     sorted_by=("date_time_key",),
+    clustered=True,
 )
 WEATHER_MONTHLY = TableSpec(
     "fact_weather_monthly",
@@ -206,11 +221,13 @@ WEATHER_MONTHLY = TableSpec(
         drought_level=DOUBLE,
     ),
     sorted_by=("date_time_key",),
+    clustered=True,
 )
 EXTREME_EVENTS = TableSpec(
     "fact_extreme_events",
     dict(date_time_key=TEXT, region=TEXT, state=TEXT, event_type=TEXT, duration=INT, severity=TEXT),
     sorted_by=("date_time_key", "event_type"),
+    clustered=True,
 )
 MONTHLY_CLIMATE = TableSpec(
     "fact_monthly_climate_snapshot",

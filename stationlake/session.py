@@ -1,10 +1,12 @@
-"""The Spark session, and two ways of sharing it between the outputs of one job."""
+"""The Spark session, and ways of sharing and limiting it within one job."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Thread
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_SECONDS_TO_WIND_DOWN = 5
+
 # Master, memory and shuffle partitions depend on the cluster and are left to spark-submit.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,3 +58,27 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(max_workers=8) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def run_limited(spark: SparkSession, action: Callable[[], Result], seconds: float) -> Result:
+    """Run `action`, or raise `TimeoutError` once it has taken `seconds`.
+
+    Its running Spark jobs are then cancelled, and so is any that it starts later.
+    """
+    group, outcome = f"stationlake-{uuid.uuid4().hex}", Future()
+
+    def work() -> None:
+        spark.sparkContext.setJobGroup(group, "a stage with a time limit", interruptOnCancel=True)
+        try:
+            outcome.set_result(action())
+        except BaseException as failure:
+            outcome.set_exception(failure)
+
+    worker = Thread(target=inheritable_thread_target(spark)(work), daemon=True)
+    worker.start()
+    worker.join(seconds)
+    if not outcome.done():
+        spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs(group)
+        worker.join(_SECONDS_TO_WIND_DOWN)
+        raise TimeoutError(f"not done after {seconds:g} seconds")
+    return outcome.result()

@@ -55,6 +55,23 @@ def read_bronze_by_headers(spark: SparkSession, path: str) -> DataFrame:
     return stored.conform(spark.read.schema(stored.schema).parquet(path)).toDF(*BRONZE.columns)
 
 
+def read_checked_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """Read bronze under either naming, and refuse a folder that has neither in full.
+
+    With a declared schema, absent columns would be read as nulls and every row cleaned out.
+    """
+    stored = set(read_bronze_as_stored(spark, path).columns)
+    by_header = [*CSV_HEADERS, "source_file", "parsed_date"]
+    absent, read = min(
+        ([name for name in BRONZE.columns if name not in stored], read_bronze),
+        ([name for name in by_header if name not in stored], read_bronze_by_headers),
+        key=lambda naming: len(naming[0]),
+    )
+    if absent:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    return read(spark, path)
+
+
 def read_bronze_as_stored(spark: SparkSession, path: str) -> DataFrame:
     """Read bronze with the columns that its files really have, which may differ from the schema."""
     declared = spark.read.schema(BRONZE.schema).parquet(path)

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.schemas import TableSpec
 from stationlake.session import run_together
-from stationlake.sources.dataset import table_path
+from stationlake.sources.dataset import current_path, table_path
 from stationlake.sources.files import Folder
 from stationlake.sources.scratch import scratch_folder
 from stationlake.sources.stored import StoredTable, write_counted
+from stationlake.sources.versions import Versions
 
 _SORT_PROPERTY = "sorted_by"
 
@@ -75,10 +76,17 @@ class Namespace:
         """A table by name."""
         return self.spark.table(self._qualify(table))
 
+    def folder_of(self, table: str) -> str | None:
+        """Where a table's rows lie, or None if it is not plain Parquet."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self._qualify(table)}").collect()
+        details = {row.col_name: row.data_type for row in described}
+        return details["Location"] if details.get("Provider") == "parquet" else None
+
     def replace(self, contents: Iterable[tuple[TableSpec, DataFrame]]) -> dict[str, int]:
         """Replace all rows of several tables side by side, and return their new row counts.
 
-        Columns are matched by name and take the declared types.
+        Columns are matched by name and take the declared types. Each table is written aside and
+        switched over at once, so it reads as all its old rows until then, and after a failure.
         """
         writes = {spec.name: partial(self._overwrite, spec, rows) for spec, rows in contents}
         return dict(zip(writes, run_together(self.spark, writes.values()), strict=True))
@@ -87,19 +95,18 @@ class Namespace:
     def editing(self, spec: TableSpec) -> Iterator[StoredTable]:
         """Open a table's folder for appends and merges; the catalog sees them after the block."""
         table = self._qualify(spec.name)
-        described = self.spark.sql(f"DESCRIBE EXTENDED {table}").collect()
-        details = {row.col_name: row.data_type for row in described}
-        if details.get("Provider") != "parquet":
+        if not (folder := self.folder_of(spec.name)):
             raise ValueError(f"{table} is not a plain Parquet table, so it can only be replaced")
         try:
-            yield StoredTable(self.spark, details["Location"], spec)
+            yield StoredTable(self.spark, folder, spec)
         finally:
             self.spark.catalog.refreshTable(table)
 
     def _create_table(self, spec: TableSpec) -> None:
-        path = table_path(self.location, spec) if self.location else None
-        if path:
-            Folder(self.spark, path).create()
+        path = None
+        if self.location:
+            Folder(self.spark, table_path(self.location, spec)).create()
+            path = current_path(self.spark, self.location, spec)
         self.register(spec, path)
 
     def _location_clause(self, path: str | None) -> str:
@@ -107,10 +114,17 @@ class Namespace:
         return f"LOCATION {_literal(Folder(self.spark, path).uri())}" if path else ""
 
     def _overwrite(self, spec: TableSpec, rows: DataFrame) -> int:
-        table = self._qualify(spec.name)
-        return write_counted(
-            spec.arrange(rows), lambda arranged: arranged.write.insertInto(table, overwrite=True)
+        table, rows = self._qualify(spec.name), spec.arrange(rows)
+        if not (folder := self.folder_of(spec.name)):
+            return write_counted(rows, lambda counted: counted.write.insertInto(table, True))
+        versions = Versions(self.spark, folder)
+        draft = versions.draft()
+        count = write_counted(
+            rows, lambda counted: counted.write.parquet(draft, compression="zstd")
         )
+        versions.publish(draft)
+        self.spark.sql(f"ALTER TABLE {table} SET {self._location_clause(draft)}")
+        return count
 
     def _qualify(self, *table: str) -> str:
         return _identifier(*self.name.split("."), *table)

@@ -6,7 +6,6 @@ The warehouse's silver and gold folders are laid out this way, so reports run on
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stationlake.schemas import BRONZE, TableSpec
 from stationlake.sources.bronze import read_bronze
+from stationlake.sources.versions import Versions
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -21,26 +21,22 @@ def table_path(data_dir: str, spec: TableSpec) -> str:
     return f"{data_dir}/{spec.name}.parquet"
 
 
-def table_pattern(data_dir: str, spec: TableSpec) -> str:
-    """`table_path` as a glob, which a stream can follow even if the table is a single file."""
-    return f"{data_dir}/{{{spec.name}.parquet}}"
+def current_path(spark: SparkSession, data_dir: str, spec: TableSpec) -> str:
+    """Where the table's rows lie now: `table_path`, or the version that last replaced it."""
+    return Versions(spark, table_path(data_dir, spec)).current()
+
+
+def table_pattern(spark: SparkSession, data_dir: str, spec: TableSpec) -> str:
+    """`current_path` as a glob, which a stream can follow even if the table is a single file."""
+    folder, _, name = current_path(spark, data_dir, spec).rpartition("/")
+    return f"{folder}/{{{name}}}"
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """One table of a data set, read with its declared schema."""
-    path = table_path(data_dir, spec)
     if spec is BRONZE:
-        return read_bronze(spark, path)
-    return spark.read.schema(spec.schema).parquet(path)
-
-
-def some_files(table: DataFrame, count: int = 16) -> DataFrame:
-    """The rows in `count` files from all over a Parquet table, to learn what is typical of it."""
-    files = sorted(table.inputFiles())
-    if len(files) <= count:
-        return table
-    chosen = (unquote(files[len(files) * index // count]) for index in range(count))
-    return table.sparkSession.read.schema(table.schema).parquet(*chosen)
+        return read_bronze(spark, table_path(data_dir, spec))
+    return spark.read.schema(spec.schema).parquet(current_path(spark, data_dir, spec))
 
 
 def metadata_frame(spark: SparkSession, rows: Iterable[Mapping], spec: TableSpec) -> DataFrame:

@@ -65,6 +65,11 @@ class Folder:
                 found.append(entry)
         return found
 
+    def subfolders(self, name: str) -> list[str]:
+        """The names of the folders in the subfolder `name`, if there is such a subfolder."""
+        listed = self._fs.listStatus(self._locate(name)) if self.exists(name) else []
+        return [status.getPath().getName() for status in listed if status.isDirectory()]
+
     def move(self, source: str, target: str) -> None:
         """Rename a file, making the target's folder if needed."""
         destination = self._locate(target)

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -32,6 +31,10 @@ def _receipt(load_id: str) -> str:
     return f"_changes/loads/{quote(load_id, safe='')}.json"
 
 
+def _new_aside() -> str:
+    return f"_changes/{uuid.uuid4().hex}"
+
+
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run `write` on `rows` and return how many there were, without a second pass."""
     written = Observation()
@@ -81,15 +84,23 @@ class StoredTable:
         receipt = _receipt(load_id)
         return self._folder.read_json(receipt)["added"] if self._folder.exists(receipt) else None
 
-    def workspace(self) -> AbstractContextManager[str]:
-        """A temporary folder from which files can enter the table without being written again."""
-        return self._folder.temporary("_changes/work")
+    def workspace(self) -> str:
+        """A new folder from which files enter the table by a single move."""
+        return f"{self._folder.path}/{_new_aside()}"
+
+    def leftovers(self) -> list[str]:
+        """The folders of completed changes. They hold superseded files, which no job reads."""
+        return [
+            f"{self._folder.path}/_changes/{name}"
+            for name in self._folder.subfolders("_changes")
+            if name != "loads"
+        ]
 
     def append(self, rows: DataFrame | WrittenRows, load_id: str | None = None) -> int:
         """Add `rows`."""
         return self._change(rows, load_id, lambda aside: _Superseded())
 
-    def rewrite(self, rows: DataFrame, load_id: str | None = None) -> int:
+    def rewrite(self, rows: DataFrame | WrittenRows, load_id: str | None = None) -> int:
         """Make `rows`, which may derive from the table itself, its whole content."""
         return self._change(rows, load_id, lambda aside: _Superseded(self.read().inputFiles()))
 
@@ -99,6 +110,10 @@ class StoredTable:
         """Take out the rows that match a row of `keys` in its columns, and add `rows`."""
         return self._change(rows, load_id, lambda aside: self._take_out(keys, keys.columns, aside))
 
+    def remove(self, keys: DataFrame) -> None:
+        """Take out the rows that match a row of `keys` in its columns."""
+        self.replace(keys, WrittenRows(self.workspace(), row_count=0))
+
     def upsert(self, rows: DataFrame, key: Sequence[str], load_id: str | None = None) -> int:
         """Let `rows` take the place of all stored rows with the same `key`, nulls being equal."""
 
@@ -126,14 +141,10 @@ class StoredTable:
         reader = self.spark.read.schema(self.spec.schema).option("basePath", folder)
         return reader.parquet(*(map(unquote, files) if files else [folder]))
 
-    def _write(self, rows: DataFrame | WrittenRows, name: str) -> int:
-        if isinstance(rows, WrittenRows):
-            if rows.row_count:
-                self._folder.move(rows.path.removeprefix(f"{self._folder.path}/"), name)
-            return rows.row_count
+    def _write(self, rows: DataFrame, name: str) -> int:
         layout = {"partitionBy": list(self.spec.partitioned_by), "compression": "zstd"}
         return write_counted(
-            self.spec.arrange(rows),
+            self.spec.arrange(self.spec.cluster(rows)),
             lambda arranged: arranged.write.parquet(f"{self.path}/{name}", **layout),
         )
 
@@ -166,15 +177,20 @@ class StoredTable:
         if (count := self.added_by(load_id)) is not None:
             return count
 
-        aside = f"_changes/{uuid.uuid4().hex}"
-        count = self._write(rows, f"{aside}/added")
+        aside = _new_aside()
+        if isinstance(rows, WrittenRows):
+            added, count = rows.path.removeprefix(f"{self._folder.path}/"), rows.row_count
+        else:
+            added = f"{aside}/added"
+            count = self._write(rows, added)
         files, kept_rows = supersede(aside)
         depth = len(self.spec.partitioned_by) + 1
         change = {
             "load_id": load_id,
             "aside": aside,
             "added": count,
-            "kept": kept_rows,
+            # Spark leaves a file even where it had no rows to write; such a file stays aside.
+            "incoming": [added] * bool(count) + [f"{aside}/kept"] * bool(kept_rows),
             "superseded": ["/".join(unquote(uri).split("/")[-depth:]) for uri in files],
         }
         self._folder.write_json(_PENDING, change)
@@ -188,8 +204,7 @@ class StoredTable:
             return
         change = folder.read_json(_PENDING)
         aside = change["aside"]
-        # Spark leaves a file even where it had no rows to write; such a file stays aside.
-        for part in (f"{aside}/{name}" for name in ("added", "kept") if change[name]):
+        for part in change["incoming"]:
             folder.move_all({f"{part}/{name}": name for name in folder.data_files(part)})
         outgoing = filter(folder.exists, change["superseded"])
         folder.move_all({name: f"{aside}/superseded/{name}" for name in outgoing})

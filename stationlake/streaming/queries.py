@@ -21,20 +21,22 @@ def _new_run(spark: SparkSession) -> StreamRun:
 
 def _follow_fact(spark: SparkSession, data_dir: str, job: Callable) -> DataFrame:
     star = Star.from_dataset(spark, data_dir)
-    return job(_new_run(spark), table_pattern(data_dir, FACT), star, scratch_folder(spark, "table"))
+    return job(
+        _new_run(spark), table_pattern(spark, data_dir, FACT), star, scratch_folder(spark, "table")
+    )
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into an empty silver star and return its fact."""
     silver = Namespace.scratch(spark, "silver")
-    loads.extend_silver(_new_run(spark), table_pattern(data_dir, BRONZE), silver)
+    loads.extend_silver(_new_run(spark), table_pattern(spark, data_dir, BRONZE), silver)
     return silver.read(FACT.name)
 
 
 def stream_station_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a table of every station's current conditions."""
     return monitors.track_latest_readings(
-        _new_run(spark), table_pattern(data_dir, BRONZE), scratch_folder(spark, "table")
+        _new_run(spark), table_pattern(spark, data_dir, BRONZE), scratch_folder(spark, "table")
     )
 
 
@@ -42,7 +44,7 @@ def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze, set aside the readings that came after newer ones, and tally them."""
     return lateness.track_late_readings(
         _new_run(spark),
-        table_pattern(data_dir, BRONZE),
+        table_pattern(spark, data_dir, BRONZE),
         table_path(data_dir, SOURCE_FILES),
         scratch_folder(spark, "late-readings"),
         scratch_folder(spark, "progress"),

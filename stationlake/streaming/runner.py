@@ -12,6 +12,7 @@ from stationlake.schemas import FACT
 from stationlake.sources.bronze import BRONZE_FILES, from_files
 from stationlake.sources.files import Folder
 from stationlake.sources.stored import StoredTable
+from stationlake.sources.versions import Versions
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,8 @@ class StreamRun:
         return from_files(self.reader().schema(BRONZE_FILES.schema).parquet(path))
 
     def follow_fact(self, path: str) -> DataFrame:
-        """The rows of the fact's folder as its files appear."""
-        return self.reader().schema(FACT.schema).parquet(path)
+        """The rows of the fact's folder as its files appear. After a full load, start a new run."""
+        return self.reader().schema(FACT.schema).parquet(Versions(self.spark, path).current())
 
     def for_each_load(self, stream: DataFrame, store: Callable[[DataFrame, str], object]) -> None:
         """Call `store` with each micro-batch and a load id, which a replayed batch gets again."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,11 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.definitions import definition
 
 
+def current_folder(table: Path) -> Path:
+    """Where a table's rows lie, found as a reader without Spark would."""
+    markers = sorted(table.glob("_versions/published/*.json"))
+    return table / json.loads(markers[-1].read_text())["folder"] if markers else table
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data set."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
-            files = f"{path}/*.parquet" if path.is_dir() else path
+            files = f"{current_folder(path)}/*.parquet" if path.is_dir() else path
             database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,12 +14,13 @@ import pytest
 
 from stationlake.schemas import INT, TEXT, TableSpec
 from stationlake.sources.catalog import Namespace
-from stationlake.sources.dataset import some_files
+from stationlake.sources.dataset import read_table
 from stationlake.sources.files import Folder
 from stationlake.sources.scratch import CHECKPOINT_DIR, materialized, scratch_folder
 from stationlake.sources.stored import StoredTable
+from stationlake.sources.versions import Versions
 from tests.builders import arrow_table
-from tests.compare import rows_of
+from tests.compare import current_folder, rows_of
 from tests.failures import stopped_at
 
 PAIRS = TableSpec("pairs", dict(key=TEXT, value=INT), sorted_by=("key",))
@@ -93,7 +95,7 @@ def test_replacing_a_table_matches_by_name_and_stores_sorted_zstd(spark, pairs):
     assert namespace.replace([(PAIRS, swapped)]) == {"pairs": 2}
     namespace.create([PAIRS])
 
-    (path,) = Path(namespace.location).glob("pairs.parquet/*.parquet")
+    (path,) = current_folder(Path(namespace.location, "pairs.parquet")).glob("*.parquet")
     assert pq.read_table(path).to_pydict() == {"key": ["a", "b"], "value": [1, 2]}
     assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
     assert namespace.read("pairs").dtypes == [("key", "string"), ("value", "int")]
@@ -105,7 +107,7 @@ def test_relative_paths_mean_the_same_for_tables_and_folders(spark, pairs, tmp_p
     namespace.replace([(PAIRS, pairs(("a", 1), ("b", 2)))])
     with namespace.editing(PAIRS) as table:
         table.upsert(pairs(("b", 3)), ["key"])
-    stored = spark.read.parquet(f"{tmp_path}/it's 100% here/pairs.parquet")
+    stored = read_table(spark, f"{tmp_path}/it's 100% here", PAIRS)
     assert rows_of(stored) == rows_of(namespace.read("pairs")) == [("a", 1), ("b", 3)]
 
 
@@ -117,11 +119,27 @@ def test_a_table_of_another_format_is_not_edited_behind_its_back(spark):
         pass
 
 
-def test_typical_files_come_from_all_over_a_table(spark, tmp_path):
-    for number in range(9):
-        pq.write_table(arrow_table([{"value": number}], PAIRS), tmp_path / f"part {number}")
-    chosen = some_files(spark.read.parquet(str(tmp_path)), count=3)
-    assert rows_of(chosen.select("value")) == [(0,), (3,), (6,)]
+def test_a_table_reads_whole_during_after_and_despite_a_replacement(spark, pairs):
+    namespace = Namespace.scratch(spark, "test")
+    namespace.create([PAIRS])
+    namespace.replace([(PAIRS, pairs(("old", 1)))])
+
+    def in_a_new_catalog():
+        reopened = Namespace(spark, f"reopened_{uuid.uuid4().hex}", namespace.location)
+        reopened.create([PAIRS])
+        return rows_of(reopened.read("pairs"))
+
+    failing = spark.range(8).selectExpr("'new' AS key", "1 div (id - 7) AS value")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        namespace.replace([(PAIRS, failing)])
+    with stopped_at(Versions, "publish"):
+        namespace.replace([(PAIRS, pairs(("unpublished", 2)))])
+    begun_earlier = namespace.read("pairs")
+    assert rows_of(begun_earlier) == in_a_new_catalog() == [("old", 1)]
+
+    namespace.replace([(PAIRS, pairs(("new", 3)))])
+    assert rows_of(begun_earlier.where("value > 0")) == [("old", 1)]
+    assert rows_of(namespace.read("pairs")) == in_a_new_catalog() == [("new", 3)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_away(spark, pairs):
