@@ -6,8 +6,11 @@ dimension, and separate loads agree on them without coordination.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType
 
 
 def hash_key(*parts: Column | str) -> Column:
@@ -40,3 +43,12 @@ def alert_key() -> Column:
 def fact_key() -> Column:
     """The key of a reading: its record number, time and place."""
     return hash_key("observation_id", "date_time_key", "location_key")
+
+
+def row_digest(columns: Mapping[str, DataType]) -> Column:
+    """Sixteen bytes that rows share if they are equal in the typed `columns`, nulls included."""
+    values = (
+        (F.col(name) + 0.0).alias(name) if kind == DoubleType() else name
+        for name, kind in columns.items()
+    )
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)), 1, 16)

@@ -6,16 +6,16 @@ and bridge two old incidents, so the stored table itself is the state that each
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.aggregates import count_rows, highest
 from stationlake.functions.clock import hour_start
 from stationlake.functions.labels import is_alert
+from stationlake.joins import rows_matching
 from stationlake.operators.silver.star import Star
 from stationlake.schemas import BIGINT, DOUBLE, TEXT, TIMESTAMP, TableSpec
+from stationlake.sources.scratch import materialized
 from stationlake.sources.stored import StoredTable
 from stationlake.streaming.runner import StreamRun
 
@@ -66,15 +66,32 @@ def chain_incidents(incidents: DataFrame, gap_hours: int) -> DataFrame:
     )
 
 
+def within_reach(stored: DataFrame, new: DataFrame, gap_hours: int) -> DataFrame:
+    """The `stored` incidents that touch a day within `gap_hours` of a `new` one."""
+
+    def days(margin_seconds: int) -> Column:
+        first = F.floor((F.unix_seconds("first_hour") - margin_seconds) / 86400)
+        last = F.floor((F.unix_seconds("last_hour") + margin_seconds) / 86400)
+        return F.explode(F.sequence(first, last))
+
+    reached = new.withColumn("day", days(gap_hours * 3600))
+    near = rows_matching(stored.withColumn("day", days(0)), reached, [*_SERIES, "day"])
+    return near.drop("day").distinct()
+
+
 def track_incidents(
     run: StreamRun, fact_path: str, star: Star, table_path: str, gap_hours: int = 3
 ) -> DataFrame:
     """Keep one row per incident, open ones included, replacing those that grow or merge."""
     table = StoredTable(run.spark, table_path, INCIDENTS)
-    chain = partial(chain_incidents, gap_hours=gap_hours)
 
     def store(facts: DataFrame, load_id: str) -> None:
-        table.merge(alert_hours(star.with_fact(facts)), _SERIES, chain, load_id)
+        with (
+            materialized(alert_hours(star.with_fact(facts)), "alert-hours") as new,
+            materialized(within_reach(table.read(), new, gap_hours), "incidents") as near,
+        ):
+            merged = chain_incidents(near.unionByName(new), gap_hours)
+            table.replace(near.select(*_SERIES, "first_hour"), merged, load_id)
 
     run.for_each_load(run.follow_fact(fact_path), store)
     return table.read()

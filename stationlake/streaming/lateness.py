@@ -1,17 +1,20 @@
 """Readings that arrive after their station has already delivered a newer day.
 
 A row's *mark* is the newest date that its station delivered in files that arrived strictly earlier,
-and the row is late if it is dated before its mark. Within a micro-batch, rows are put in the order
-of their files' arrival; across batches, bronze must be loaded in that order, as ingestion does. A
-row that breaks the order is rated as if it had come with the station's last delivery.
+and the row is late if it is dated before its mark. Only arrival times count, not the order in which
+bronze is read. For that, the job logs the mark of each file, station and date. A straggler can only
+raise the marks of later arrivals, so a batch rates again what arrived after its own first file:
+nothing at all, as long as bronze comes in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.joins import lookup
+from stationlake.joins import broadcast_if_small, lookup, rows_with
 from stationlake.schemas import (
     BIGINT,
     BRONZE,
@@ -22,6 +25,7 @@ from stationlake.schemas import (
     TIMESTAMP_NTZ,
     TableSpec,
 )
+from stationlake.sources.bronze import read_bronze
 from stationlake.sources.scratch import materialized
 from stationlake.sources.stored import StoredTable
 from stationlake.streaming.runner import StreamRun
@@ -29,7 +33,6 @@ from stationlake.streaming.runner import StreamRun
 LATE_READINGS = TableSpec(
     "late_readings", dict(BRONZE.columns, arrived_at=TIMESTAMP_NTZ, days_behind=INT)
 )
-# `last_mark` is the mark of the last arrival, for rows of that arrival that come in a later batch.
 STATION_PROGRESS = TableSpec(
     "station_progress",
     dict(
@@ -38,16 +41,40 @@ STATION_PROGRESS = TableSpec(
         late_readings=BIGINT,
         max_days_behind=INT,
         newest_date=DATE,
-        last_arrival=TIMESTAMP_NTZ,
-        last_mark=DATE,
+    ),
+)
+# `data_file` is where bronze holds the rows. `was_behind` is null in their first rating.
+RATINGS = TableSpec(
+    "ratings",
+    dict(
+        source_file=TEXT,
+        station_code=TEXT,
+        parsed_date=DATE,
+        data_file=TEXT,
+        arrived_at=TIMESTAMP_NTZ,
+        readings=BIGINT,
+        mark=DATE,
+        was_behind=INT,
+        load_id=TEXT,
     ),
 )
 
 _FILE_DAY = ["source_file", "station_code", "parsed_date"]
+_PART = [*_FILE_DAY, "data_file"]
+_ARRIVAL = ["station_code", "arrived_at"]
+
+
+def _days_behind() -> Column:
+    return F.greatest(F.datediff("mark", "parsed_date"), F.lit(0))
+
+
+def _with_origin(bronze: DataFrame) -> DataFrame:
+    located = bronze.select("*", F.col("_metadata.file_path").alias("data_file"))
+    return located.dropna(subset="station_code").withColumn("station_code", F.trim("station_code"))
 
 
-def _marks(file_days: DataFrame, progress: DataFrame) -> DataFrame:
-    """The mark of every station and arrival time of a batch.
+def _marks(parts: DataFrame) -> DataFrame:
+    """For every station and arrival time, the newest date among the `parts` that arrived earlier.
 
     The running maximum is taken over arrival days and then within each day, so that a site with
     very many loggers is never sorted in one task.
@@ -57,43 +84,62 @@ def _marks(file_days: DataFrame, progress: DataFrame) -> DataFrame:
     earlier_days = Window.partitionBy("station_code").orderBy("arrival_day").rowsBetween(*earlier)
     earlier_that_day = Window.partitionBy(*station_day).orderBy("arrived_at").rowsBetween(*earlier)
     arrivals = (
-        file_days.withColumn("arrival_day", F.col("arrived_at").cast("date"))
+        parts.withColumn("arrival_day", F.col("arrived_at").cast("date"))
         .groupBy(*station_day, "arrived_at")
         .agg(F.max("parsed_date").alias("newest"))
     )
     days = arrivals.groupBy(*station_day).agg(
         F.max(F.max("newest")).over(earlier_days).alias("day_mark")
     )
-    is_new_arrival = F.col("arrived_at") > F.col("last_arrival")
-    stored_mark = F.when(is_new_arrival, F.col("newest_date")).otherwise(F.col("last_mark"))
-    mark = F.greatest(stored_mark, "day_mark", F.max("newest").over(earlier_that_day))
-    return arrivals.join(days.join(progress, "station_code", "left"), station_day).select(
-        "station_code", "arrived_at", mark.alias("mark")
+    mark = F.greatest("day_mark", F.max("newest").over(earlier_that_day))
+    return arrivals.join(days, station_day).select(*_ARRIVAL, mark.alias("new_mark"))
+
+
+def _affected(new: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The parts rated so far that arrived with or after their station's first `new` one."""
+    (earliest,) = new.select(F.min("arrived_at").cast("string")).first()
+    firsts = new.groupBy("station_code").agg(F.min("arrived_at").alias("first"))
+    recent = ratings.where(F.col("arrived_at") >= F.lit(earliest).cast(TIMESTAMP_NTZ))
+    return (
+        lookup(recent, firsts, "station_code", "inner", spread_by="source_file")
+        .where(F.col("arrived_at") >= F.col("first"))
+        .groupBy(*_PART, "arrived_at", "readings")
+        .agg(F.max("mark").alias("mark"))
+        .withColumn("was_behind", _days_behind())
     )
 
 
-def _rate(file_days: DataFrame, progress: DataFrame) -> DataFrame:
-    """Add the `mark` and `days_behind`, 0 if on time, to each file, station and date."""
-    return file_days.join(_marks(file_days, progress), ["station_code", "arrived_at"]).withColumn(
-        "days_behind", F.greatest(F.datediff("mark", "parsed_date"), F.lit(0))
+def _rate(new: DataFrame, affected: DataFrame, progress: DataFrame) -> DataFrame:
+    """The `new` parts with their marks, and those of the `affected` whose mark they raise."""
+    # Everything older than these parts is summed up by the first old mark, or else by the tally.
+    first_old = affected.groupBy("station_code").agg(F.min(F.struct("mark")).alias("first"))
+    floor = F.when(F.col("first").isNull(), F.col("newest_date")).otherwise(F.col("first.mark"))
+    parts = new.unionByName(affected, allowMissingColumns=True)
+    marks = _marks(parts)
+    for table in (first_old, progress.select("station_code", "newest_date")):
+        marks = lookup(marks, table, "station_code", "left", spread_by="arrived_at")
+    marks = marks.select(*_ARRIVAL, F.greatest("new_mark", floor).alias("new_mark"))
+    return (
+        parts.join(marks, _ARRIVAL)
+        .where(F.col("was_behind").isNull() | ~F.col("new_mark").eqNullSafe(F.col("mark")))
+        .withColumn("mark", F.col("new_mark"))
     )
 
 
 def _as_progress(rated: DataFrame) -> DataFrame:
+    """What each rating adds to its station's tally."""
+    turned_late = (_days_behind() > 0) & (F.coalesce("was_behind", F.lit(0)) == 0)
     return rated.select(
         "station_code",
-        "readings",
-        F.when(F.col("days_behind") > 0, F.col("readings")).otherwise(0).alias("late_readings"),
-        F.col("days_behind").alias("max_days_behind"),
+        F.when(F.col("was_behind").isNull(), F.col("readings")).otherwise(0).alias("readings"),
+        F.when(turned_late, F.col("readings")).otherwise(0).alias("late_readings"),
+        _days_behind().alias("max_days_behind"),
         F.col("parsed_date").alias("newest_date"),
-        F.col("arrived_at").alias("last_arrival"),
-        F.col("mark").alias("last_mark"),
     )
 
 
 def _combine_progress(progress: DataFrame) -> DataFrame:
-    counts = ("readings", "late_readings")
-    highs = ("max_days_behind", "newest_date", "last_arrival", "last_mark")
+    counts, highs = ("readings", "late_readings"), ("max_days_behind", "newest_date")
     return progress.groupBy("station_code").agg(
         *(F.sum(name).alias(name) for name in counts), *(F.max(name).alias(name) for name in highs)
     )
@@ -104,26 +150,43 @@ def track_late_readings(
 ) -> DataFrame:
     """Set late rows aside in `late_path` for backfill, and return each station's tally.
 
-    Arrival times come from the listing of source files, read anew for every batch. Rows of unlisted
+    Arrival times are looked up in the listing of source files as each batch comes. Rows of unlisted
     files and rows without a station are skipped.
     """
     late = StoredTable(run.spark, late_path, LATE_READINGS)
     progress = StoredTable(run.spark, progress_path, STATION_PROGRESS)
+    ratings = StoredTable(run.spark, f"{run.checkpoint}/{RATINGS.name}", RATINGS)
 
-    def store(bronze: DataFrame, load_id: str) -> None:
-        rows = bronze.dropna(subset="station_code").withColumn(
-            "station_code", F.trim("station_code")
-        )
+    def log_ratings(rows: DataFrame, load_id: str) -> None:
         listing = run.spark.read.schema(SOURCE_FILES.schema).parquet(listing_path)
-        counts = rows.groupBy(*_FILE_DAY).agg(F.count("*").alias("readings"))
-        with (
-            materialized(counts.join(listing, "source_file"), "file-days") as file_days,
-            materialized(_rate(file_days, progress.read()), "rated") as rated,
-        ):
-            behind = rated.where(F.col("days_behind") > 0)
-            # Progress moves last: a batch that is replayed before that is rated the same again.
-            late.append(lookup(rows, behind, _FILE_DAY, "inner", spread_by="row_index"), load_id)
+        with materialized(
+            rows.groupBy(*_PART).agg(F.count("*").alias("readings")), "parts"
+        ) as parts:
+            arrivals = rows_with(listing, parts.select("source_file").distinct())
+            with (
+                materialized(parts.join(broadcast_if_small(arrivals), "source_file"), "new") as new,
+                materialized(_affected(new, ratings.read()), "affected") as affected,
+            ):
+                rated = _rate(new, affected, progress.read())
+                ratings.append(rated.withColumn("load_id", F.lit(load_id)), load_id)
+
+    def set_aside(rows: DataFrame, rated: DataFrame, load_id: str) -> None:
+        behind = rated.withColumn("days_behind", _days_behind()).where(F.col("days_behind") > 0)
+        revised = behind.where(F.col("was_behind").isNotNull())
+        write = late.append
+        if not revised.isEmpty():
+            stored = _with_origin(read_bronze(run.spark, bronze_path))
+            rows = rows.unionByName(rows_with(stored, revised.select("data_file").distinct()))
+            write = partial(late.replace, revised.select(*_FILE_DAY))
+        write(lookup(rows, behind, _PART, "inner", spread_by="row_index"), load_id)
+
+    def store(rows: DataFrame, load_id: str) -> None:
+        # Both outputs follow from the log, so a replayed batch changes them in the same way.
+        if ratings.added_by(load_id) is None:
+            log_ratings(rows, load_id)
+        with materialized(ratings.read().where(F.col("load_id") == load_id), "rated") as rated:
+            set_aside(rows, rated, load_id)
             progress.merge(_as_progress(rated), ["station_code"], _combine_progress, load_id)
 
-    run.for_each_load(run.follow_bronze(bronze_path), store)
-    return progress.read().drop("last_arrival", "last_mark")
+    run.for_each_load(_with_origin(run.follow_bronze(bronze_path)), store)
+    return progress.read()

@@ -1,6 +1,7 @@
-"""Tables that show the present state of things, kept by streaming aggregations.
+"""Tables that show the present state of things.
 
-The star's dimensions are static here: they must already hold the keys of the facts to come.
+A batch of facts is summed up like a stored fact, so a busy location burdens no task, and the sums
+are added to the table. The star's dimensions must already hold the keys of the facts to come.
 """
 
 from __future__ import annotations
@@ -8,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.aggregates import count_rows, total_units
 from stationlake.functions.clock import epoch_hour, hour_start
-from stationlake.functions.exact import round_units, to_units
+from stationlake.functions.exact import TOTAL, round_total, sum_totals
 from stationlake.functions.labels import flood_risk
-from stationlake.operators.gold.snapshots import RISK_KEY, regional_risk
+from stationlake.operators.gold.snapshots import RISK_KEY, daily_totals, regional_risk
 from stationlake.operators.silver.readings import usable_readings
 from stationlake.operators.silver.star import Star
 from stationlake.schemas import BIGINT, DOUBLE, REGIONAL_RISK, TEXT, TIMESTAMP, TableSpec
@@ -43,9 +45,12 @@ SLIDING_RAINFALL = TableSpec(
         observations=BIGINT,
         total_rainfall=DOUBLE,
         flood_risk=DOUBLE,
+        rain_units=TOTAL,
     ),
 )
 
+_WINDOW_KEY = ("region", "state", "window_start", "window_end")
+
 
 def track_latest_readings(run: StreamRun, bronze_path: str, table_path: str) -> DataFrame:
     """Keep each station's newest clean reading; an older one that comes later changes nothing."""
@@ -63,37 +68,57 @@ def track_latest_readings(run: StreamRun, bronze_path: str, table_path: str) ->
     return table.read()
 
 
+def _add_risks(risks: DataFrame) -> DataFrame:
+    hours, score = F.col("cumulative_alert_duration"), F.col("risk_index_score")
+    weight = F.coalesce(F.max(F.try_divide(score, hours)), F.lit(0.0))
+    return risks.groupBy(*RISK_KEY).agg(
+        F.sum(hours).alias("cumulative_alert_duration"),
+        (F.sum(hours) * weight).alias("risk_index_score"),
+    )
+
+
 def track_regional_risk(run: StreamRun, fact_path: str, star: Star, table_path: str) -> DataFrame:
     """Keep the daily risk snapshot current; a late fact revises the day that it belongs to."""
-    facts = run.follow_fact(fact_path)
-    for add in (star.with_date, star.with_alert, star.with_location):
-        facts = add(facts, "left")
     table = StoredTable(run.spark, table_path, REGIONAL_RISK)
-    run.upsert_changes(regional_risk(facts.withColumn("readings", F.lit(1))), table, RISK_KEY)
+
+    def store(facts: DataFrame, load_id: str) -> None:
+        table.merge(
+            regional_risk(daily_totals(star.with_fact(facts))), RISK_KEY, _add_risks, load_id
+        )
+
+    run.for_each_load(run.follow_fact(fact_path), store)
     return table.read()
 
 
+def _add_windows(windows: DataFrame) -> DataFrame:
+    return (
+        windows.groupBy(*_WINDOW_KEY)
+        .agg(
+            F.sum("observations").alias("observations"),
+            sum_totals("rain_units").alias("rain_units"),
+        )
+        .withColumn("total_rainfall", round_total("rain_units", 2))
+        .withColumn("flood_risk", flood_risk(F.col("total_rainfall")))
+    )
+
+
 def track_sliding_rainfall(
     run: StreamRun, fact_path: str, star: Star, table_path: str
 ) -> DataFrame:
     """Keep each state's rain and flood risk over 24-hour windows that start every 6 hours."""
-    measured = run.follow_fact(fact_path).where(F.col("rainfall_hourly").isNotNull())
+    table = StoredTable(run.spark, table_path, SLIDING_RAINFALL)
     sliding_day = F.window(hour_start(F.col("epoch_hour")), "24 hours", "6 hours")
-    windows = (
-        star.with_location(star.with_clock(measured))
-        .groupBy("region", "state", sliding_day)
-        .agg(
-            F.count("*").alias("observations"),
-            round_units(F.sum(to_units("rainfall_hourly")), 2).alias("total_rainfall"),
-        )
-        .withColumns(
-            {
-                "window_start": F.col("window.start"),
-                "window_end": F.col("window.end"),
-                "flood_risk": flood_risk(F.col("total_rainfall")),
-            }
+    edges = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+
+    def store(facts: DataFrame, load_id: str) -> None:
+        hours = star.summarize(
+            star.with_clock(facts.where(F.col("rainfall_hourly").isNotNull())),
+            ["region", "state", "epoch_hour"],
+            observations=count_rows(),
+            rain_units=total_units("rainfall_hourly"),
         )
-    )
-    table = StoredTable(run.spark, table_path, SLIDING_RAINFALL)
-    run.upsert_changes(windows, table, ["region", "state", "window_start"])
-    return table.read()
+        windows = _add_windows(hours.select("*", sliding_day).withColumns(edges))
+        table.merge(windows, _WINDOW_KEY, _add_windows, load_id)
+
+    run.for_each_load(run.follow_fact(fact_path), store)
+    return table.read().drop("rain_units")

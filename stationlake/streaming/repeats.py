@@ -1,50 +1,57 @@
 """Telling new readings from repeats across micro-batches, however far apart they come.
 
 The fact lacks some of the columns that tell readings apart, and all history would not fit a state
-store, so each batch's readings are kept as Parquet. A repeat always has the source file of its
-original. An index of file names therefore leads to the few earlier batches, mostly none, that a new
-one has to be compared with.
+store, so a digest of each reading is kept as Parquet, one folder per batch. A repeat always has the
+source file of its original. An index of file names therefore leads to the few earlier batches,
+mostly none, that a new one has to be compared with.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.joins import lookup
-from stationlake.operators.silver.readings import READING, classify, clean
-from stationlake.schemas import TEXT, TableSpec
+from stationlake.functions.keys import row_digest
+from stationlake.joins import rows_not_matching, rows_with
+from stationlake.operators.silver.readings import READING, clean, usable_readings
+from stationlake.schemas import BINARY, TEXT, TableSpec
 from stationlake.sources.scratch import materialized
 from stationlake.sources.stored import StoredTable
 
-SEEN_READINGS = TableSpec(
-    "seen_readings", dict(READING.columns, load_id=TEXT), partitioned_by=("load_id",)
+SEEN_READINGS = TableSpec("seen_readings", dict(source_file=TEXT, digest=BINARY))
+SEEN_FILES = TableSpec(
+    "seen_files", dict(source_file=TEXT, load_id=TEXT), sorted_by=("source_file",)
 )
-SEEN_FILES = TableSpec("seen_files", dict(source_file=TEXT, load_id=TEXT))
 
 
 class SeenReadings:
-    """The clean readings that a stream has let through so far, stored under `path`."""
+    """The digests of the clean readings that a stream has met so far, stored under `path`."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._readings = StoredTable(spark, f"{path}/{SEEN_READINGS.name}", SEEN_READINGS)
+        self._spark = spark
+        self._path = path
         self._files = StoredTable(spark, f"{path}/{SEEN_FILES.name}", SEEN_FILES)
 
     def admit(self, bronze: DataFrame, load_id: str) -> DataFrame:
         """The clean readings of a batch that no earlier one brought; the same again on a replay."""
-        readings, load = clean(bronze).select(*READING.columns), {"load_id": F.lit(load_id)}
-        files = bronze.select(F.trim("source_file").alias("source_file")).distinct()
-        overlap = self._files.read().join(files, "source_file", "left_semi")
-        with materialized(overlap, "known-files") as known_files:
-            unseen = self._without_repeats(readings, known_files)
-            self._readings.append(unseen.withColumns(load), load_id)
-        self._files.append(files.withColumns(load), load_id)
-        return classify(self._readings.read().where(F.col("load_id") == load_id))
-
-    def _without_repeats(self, readings: DataFrame, known_files: DataFrame) -> DataFrame:
-        loads = [row.load_id for row in known_files.select("load_id").distinct().collect()]
-        if not loads:
-            return readings
-        earlier = self._readings.read().where(F.col("load_id").isin(loads))
-        originals = lookup(earlier, known_files, "source_file", "left_semi", "observation_id")
-        return readings.subtract(originals.select(*READING.columns))
+        digest = row_digest(READING.columns)
+        seen = self._digests_of(load_id)
+        seen.append(usable_readings(bronze).withColumn("digest", digest), load_id)
+        with materialized(seen.read().select("source_file").distinct(), "batch-files") as files:
+            sharing = rows_with(self._files.read(), files).select("load_id").distinct().collect()
+            self._files.append(files.withColumn("load_id", F.lit(load_id)), load_id)
+
+        earlier = [self._digests_of(load).read() for (load,) in sharing if load != load_id]
+        if not earlier:
+            return clean(bronze)
+        readings = clean(bronze).withColumn("digest", digest)
+        return rows_not_matching(
+            readings, reduce(DataFrame.union, earlier), ["digest"]
+        ).drop("digest")
+
+    def _digests_of(self, load_id: str) -> StoredTable:
+        folder = f"{self._path}/{SEEN_READINGS.name}/load_id={quote(load_id, safe='')}"
+        return StoredTable(self._spark, folder, SEEN_READINGS)

@@ -19,7 +19,15 @@ from stationlake.sources.stored import StoredTable
 from stationlake.streaming import incidents, lateness, loads, monitors
 from stationlake.streaming.repeats import SeenReadings
 from stationlake.streaming.runner import StreamRun
-from tests.builders import HEADER, archived_files, record, write_csv_files
+from tests.builders import (
+    HEADER,
+    DataSet,
+    archived_files,
+    arrow_table,
+    hour,
+    record,
+    write_csv_files,
+)
 from tests.compare import assert_same, expected, rows_of, run_sql
 from tests.failures import stopped_at
 
@@ -101,20 +109,49 @@ def test_a_batch_is_compared_only_with_batches_that_share_a_file(spark, awkward_
     assert seen.admit(batch("f4.csv"), "repeat").count() == 0
 
 
-def test_lateness_does_not_depend_on_where_batches_are_cut(spark, run, awkward_data, tmp_path):
-    in_order = """
+@pytest.mark.parametrize("order", ["arrived_at", "hash(b)"])
+def test_lateness_depends_on_neither_order_nor_batches(spark, run, awkward_data, tmp_path, order):
+    ordered = f"""
         SELECT b.* FROM bronze_readings b LEFT JOIN source_files USING (source_file)
-        ORDER BY arrived_at"""
+        ORDER BY {order}"""
+    late_rows = """
+        WITH listed AS (
+            SELECT * REPLACE (trim(station_code, ' ') AS station_code)
+            FROM bronze_readings JOIN source_files USING (source_file)
+        )
+        FROM (
+            SELECT *, ((
+                SELECT max(e.parsed_date) FROM listed e
+                WHERE e.station_code = l.station_code AND e.arrived_at < l.arrived_at
+            ) - parsed_date)::INT AS days_behind
+            FROM listed l
+        ) WHERE days_behind > 0"""
     bronze, late = tmp_path / "bronze", str(tmp_path / "late")
     listing = table_path(awkward_data, SOURCE_FILES)
     tally = feed_with_a_stop(
-        run_sql(awkward_data, in_order),
+        run_sql(awkward_data, ordered),
         bronze,
         lambda: lateness.track_late_readings(run, str(bronze), listing, late, f"{tmp_path}/tally"),
     )
     wanted = expected(awkward_data, "stream_late_readings")
     assert_same(tally, wanted)
     assert spark.read.parquet(late).count() == sum(wanted["late_readings"].to_pylist()) > 0
+    assert_same(spark.read.parquet(late), run_sql(awkward_data, late_rows))
+
+
+def test_a_batch_leaves_distant_incidents_in_their_files(spark, run, tmp_path):
+    data, facts = DataSet(), tmp_path / "facts"
+    alerts = [
+        data.observe(data.place("S1"), hour(at), alert=("heatwave", "high")) for at in (0, 239, 242)
+    ]
+    star, files = Star.from_dataset(spark, data.write(tmp_path / "data")), []
+    facts.mkdir()
+    for number, alert in enumerate(alerts):
+        pq.write_table(arrow_table([alert], FACT), facts / f"{number}.parquet")
+        table = incidents.track_incidents(run, str(facts), star, f"{tmp_path}/out")
+        files.append(set(table.inputFiles()))
+    assert files[0] < files[2]
+    assert rows_of(table.select("observations")) == [(1,), (2,)]
 
 
 def test_each_landed_file_is_ingested_once(spark, small_data, tmp_path):
