@@ -2,32 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.schemas import TableSpec
 
 
-def audit_files(table: DataFrame, spec: TableSpec, stretch_rows: int = 4096) -> DataFrame:
-    """Per file of a sorted Parquet table: bytes, rows, and rows that are less than the one before.
+def _summarize_stretches(table: DataFrame, spec: TableSpec, stretch_rows: int) -> DataFrame:
+    """Per stretch of consecutive rows of a file: its size, its disorder, its first and last key.
 
-    Files are checked in stretches of `stretch_rows`, so a huge file occupies many tasks. The last
-    row of a stretch is also lent to the next, where it serves only for comparison.
+    The scan yields a file's rows in their stored order, so they are compared where they are read.
     """
-    position = F.col("position")
-    own, following = (F.floor((position + step) / stretch_rows) for step in (0, 1))
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            files, positions, keys = batch["file"].to_numpy(), batch["position"].to_numpy(), batch[
+                "key"
+            ]
+            opens = np.append(True, (files[1:] != files[:-1]) | (np.diff(positions) != 1))
+            opens |= positions % stretch_rows == 0
+            descends = np.zeros(len(batch), bool)
+            for column in reversed(keys.flatten()):
+                rank = pc.rank(column, null_placement="at_start", tiebreaker="dense").to_numpy()
+                descends[1:] = np.where(rank[1:] == rank[:-1], descends[1:], rank[1:] < rank[:-1])
+            firsts = np.flatnonzero(opens)
+            sizes = np.diff(firsts, append=len(batch))
+            yield pa.record_batch(
+                {
+                    "file": files[firsts],
+                    "position": positions[firsts],
+                    "rows": sizes,
+                    "unsorted": np.add.reduceat((descends & ~opens).astype(np.int64), firsts),
+                    "first": keys.take(firsts),
+                    "last": keys.take(firsts + sizes - 1),
+                }
+            )
+
     rows = table.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_size").alias("size_bytes"),
+        F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.row_index").alias("position"),
-        F.struct(*spec.sorted_by).alias("sort_key"),
-    ).withColumn("stretch", F.explode(F.sequence(own, following)))
-    previous = F.lag("sort_key").over(Window.partitionBy("file_name", "stretch").orderBy(position))
-    return (
-        rows.withColumn("is_unsorted", F.col("sort_key") < previous)
-        .groupBy(F.lit(spec.name).alias("table_name"), "file_name", "size_bytes")
+        F.struct(*spec.sorted_by).alias("key"),
+    )
+    key = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(
+        summarize, f"file long, position long, rows long, unsorted long, first {key}, last {key}"
+    )
+
+
+def audit_files(
+    spark: SparkSession, path: str, spec: TableSpec, stretch_rows: int = 1 << 16
+) -> DataFrame:
+    """Per file of a sorted Parquet table: bytes, rows, and rows that are less than the one before.
+
+    A file without rows is listed too. One row is shuffled for every batch or `stretch_rows` rows.
+    """
+    stretches = _summarize_stretches(
+        spark.read.schema(spec.schema).parquet(path), spec, stretch_rows
+    )
+    previous = F.lag("last").over(Window.partitionBy("file").orderBy("position"))
+    counts = (
+        stretches.withColumn("steps_back", F.col("first") < previous)
+        .groupBy("file")
         .agg(
-            F.count_if(F.col("stretch") == own).alias("row_count"),
-            F.count_if("is_unsorted").alias("unsorted_rows"),
+            F.sum("rows").alias("row_count"),
+            (F.sum("unsorted") + F.count_if("steps_back")).alias("unsorted_rows"),
         )
     )
+    files = spark.read.format("binaryFile").load(path)
+    files = files.select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.lit(spec.name).alias("table_name"),
+        F.col("_metadata.file_name"),
+        F.col("length").alias("size_bytes"),
+    )
+    return files.join(counts, "file", "left").drop("file").fillna(0)

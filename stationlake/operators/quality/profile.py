@@ -15,6 +15,7 @@ from stationlake.schemas import BIGINT, INT, TEXT, TableSpec
 from stationlake.session import run_together
 from stationlake.sources.catalog import Namespace
 from stationlake.sources.dataset import metadata_frame
+from stationlake.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
@@ -98,8 +99,12 @@ def profile_namespace(namespace: Namespace, count_records: bool = True) -> list[
 
     def attempt(name: str) -> Profile:
         try:
+            # The catalog would read a table whose folder has vanished as an empty one.
+            folder = namespace.folder_of(name)
+            if folder and not Folder(namespace.spark, folder).exists(""):
+                raise FileNotFoundError(f"{folder} does not exist")
             return profile_table(name, namespace.read(name), count_records)
-        except (PySparkException, Py4JJavaError) as failure:
+        except (PySparkException, Py4JJavaError, FileNotFoundError) as failure:
             profile = Profile(name, error=str(getattr(failure, "java_exception", failure)))
             log.warning("%s", profile)
             return profile

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.operators.quality import conflicts, consistency, coverage, layout, sensors
 from stationlake.operators.silver.star import Star
 from stationlake.schemas import SILVER_TABLES
-from stationlake.sources.dataset import read_table
+from stationlake.sources.dataset import current_path
 
 
 def silver_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List silver's files with their size and disorder, to tell when a table needs a rewrite."""
-    audits = (layout.audit_files(read_table(spark, data_dir, spec), spec) for spec in SILVER_TABLES)
+    audits = (
+        layout.audit_files(spark, current_path(spark, data_dir, spec), spec)
+        for spec in SILVER_TABLES
+    )
     return reduce(DataFrame.union, audits)
 
 

@@ -30,6 +30,7 @@ JOINING = [
     "silver_quality_gate",
     "silver_fact_upsert",
     "stream_regional_risk",
+    "stream_late_readings",
 ]
 TIMED = ["station_outages", "station_completeness", "delivery_lateness", "stream_sliding_rainfall"]
 
@@ -61,6 +62,8 @@ def test_query_runs_on_empty_tables(results_on, empty_data, name):
     result = results_on(empty_data)[name].result()
     if has_definition(name):
         assert_same(result, expected(empty_data, name))
+    elif name == "silver_file_audit":
+        assert result["row_count"].to_pylist() == [0] * 5
     else:
         assert result.num_rows == 0 or name.endswith("_profile")
 

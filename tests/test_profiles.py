@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from bisect import bisect_left, bisect_right
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from stationlake.registry import QUERIES
 from stationlake.schemas import BRONZE, DIM_ALERT, DIM_CONDITION, FACT, SILVER_TABLES
 from stationlake.sources.catalog import Namespace
 from stationlake.sources.dataset import table_path
+from tests.builders import DataSet
 from tests.compare import records_of, rows_of, run_sql
 
 
@@ -73,13 +75,31 @@ def test_disorder_is_found_within_and_between_stretches(spark, tmp_path, stretch
     }
     for name, (times, places) in files.items():
         pq.write_table(pa.table([list(times), places], names=FACT.sorted_by), tmp_path / name)
-    audit = layout.audit_files(spark.read.parquet(str(tmp_path)), FACT, stretch_rows)
+    audit = layout.audit_files(spark, str(tmp_path), FACT, stretch_rows)
     assert rows_of(audit) == [
         (FACT.name, name, (tmp_path / name).stat().st_size, 6, unsorted)
         for name, unsorted in [("shuffled.parquet", 3), ("sorted.parquet", 0)]
     ]
 
 
+def test_the_audit_lists_every_file_even_without_rows(spark, tmp_path):
+    data = DataSet()
+    data.rows[DIM_ALERT.name] += [{"alert_key": key} for key in "acb"]
+    audit = records_of(QUERIES["silver_file_audit"](spark, data.write(tmp_path)))
+    wanted = {spec.name: (0, 0) for spec in SILVER_TABLES} | {DIM_ALERT.name: (3, 1)}
+    assert {row["table_name"]: (row["row_count"], row["unsorted_rows"]) for row in audit} == wanted
+    assert all(row["size_bytes"] == (tmp_path / row["file_name"]).stat().st_size for row in audit)
+
+
+def test_a_table_whose_data_has_vanished_is_reported(spark, small_data, tmp_path):
+    for name in {spec.name for spec in SILVER_TABLES} - {DIM_ALERT.name}:
+        shutil.copy(f"{small_data}/{name}.parquet", tmp_path)
+    failed = [
+        row for row in records_of(QUERIES["silver_profile"](spark, str(tmp_path))) if row["error"]
+    ]
+    assert [(row["table_name"], row["total_records"]) for row in failed] == [(DIM_ALERT.name, None)]
+
+
 def test_value_profile_is_exact_but_for_its_estimate(spark, data):
     bronze = pq.read_table(table_path(data, BRONZE))
     rows = records_of(QUERIES["approx_distinct_profile"](spark, data))
