@@ -62,7 +62,8 @@ def find_steps(
     """(day, shift, score) of each step, given ascending day numbers and a row per neighbour.
 
     The clearest step is taken first and the search repeated with it in the model. At the end each
-    step is measured again with all the others in place.
+    step is measured again with all the others in place, and the weakest is dropped for as long as
+    one falls short of `min_score` or `min_shift`.
     """
 
     def scan(steps: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -77,9 +78,17 @@ def find_steps(
             break
         found.append(best)
 
-    steps = []
-    for index in sorted(found):
-        sizes, scores = scan([days[other] for other in found if other != index])
-        if scores[index] > 0:
-            steps.append((int(days[index]), np.nanmedian(sizes[:, index]), scores[index]))
-    return steps
+    while True:
+        steps = {}
+        for index in sorted(found):
+            sizes, scores = scan([days[other] for other in found if other != index])
+            shift = np.nanmedian(sizes[:, index]) if scores[index] > 0 else 0.0
+            steps[index] = (int(days[index]), shift, scores[index])
+        weak = [
+            (score, index)
+            for index, (_, shift, score) in steps.items()
+            if score < min_score or abs(shift) < min_shift
+        ]
+        if not weak:
+            return list(steps.values())
+        found.remove(min(weak)[1])

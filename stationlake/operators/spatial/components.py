@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.sources.scratch import materialize
+from stationlake.sources.scratch import materialize, materialized
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -38,10 +40,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component is ever gathered in one task.
     """
     passes = []
-    edges = materialize(edges, "edges")
-    while not passes or not edges.isEmpty():
-        passes.append(materialize(_choose_leaders(edges, seed=len(passes)), "leaders"))
-        edges = materialize(_between_leaders(edges, passes[-1]), "edges")
+    with ExitStack() as stored:
+        edges = stored.enter_context(materialized(edges, "edges"))
+        while not passes or not edges.isEmpty():
+            passes.append(materialize(_choose_leaders(edges, seed=len(passes)), "leaders"))
+            # The edges of a pass are freed as soon as those of the next are written.
+            with stored.pop_all():
+                remaining = _between_leaders(edges, passes[-1])
+                edges = stored.enter_context(materialized(remaining, "edges"))
 
     labels = passes.pop()
     for leaders in reversed(passes):

@@ -102,15 +102,26 @@ def _occupied_cubes(stations: DataFrame, k: int) -> DataFrame:
     )
 
 
+def candidates(positions: DataFrame, k: int = NEIGHBORS) -> DataFrame:
+    """Each station beside every station in the cubes that it searches.
+
+    A remote station searches a cube that holds the whole network. The occupants therefore look up
+    who searches their cube: that leaves them where they are, or spreads a full cube over all tasks.
+    """
+    stations = materialize(_with_reach(positions, k), "reach")
+    searched = materialize(_searched_cubes(stations), "searched-cubes")
+    return lookup(
+        _occupied_cubes(stations, k), searched, ["cube_km", *_AXES], "inner", "neighbor_code"
+    )
+
+
 def find_nearest(positions: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     """The `k` nearest other stations of each station, however far; ties go to the least code."""
-    stations = materialize(_with_reach(positions, k), "reach")
     by_distance = Window.partitionBy("station_code").orderBy(
         F.rint(F.col("distance_km") * 10.0**_TIE_DECIMALS), "neighbor_code"
     )
     return (
-        _searched_cubes(stations)
-        .join(_occupied_cubes(stations, k), ["cube_km", *_AXES])
+        candidates(positions, k)
         .where(F.col("neighbor_code") != F.col("station_code"))
         .withColumn("distance_km", _distance_to(F.col("neighbor_lat"), F.col("neighbor_lon")))
         .where(F.col("distance_km") <= F.col("reach"))

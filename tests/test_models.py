@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlake.definitions import definition
-from stationlake.models import forecasts, radiation
+from stationlake.models import forecasts, homogenization, radiation, steps
 from stationlake.operators.silver.star import Star
+from stationlake.operators.spatial.neighbors import with_neighbor_values
 from stationlake.registry import QUERIES
 from tests.builders import START, DataSet, hour
 from tests.compare import as_table, assert_same, expected, records_of, rows_of, run_sql
@@ -202,3 +203,24 @@ def test_homogenization_finds_planted_shifts_and_spares_the_neighbors(spark, tmp
     for (station, day), row in by_day.items():
         later = [size for (code, first), size in found.items() if code == station and first > day]
         assert row["adjusted_temperature"] == pytest.approx(row["temperature"] + sum(later))
+
+
+def test_a_shift_planted_in_any_sample_station_with_like_neighbors_is_found(spark, data_root):
+    star = Star.from_dataset(spark, f"{data_root}/sf0.1")
+    days = homogenization.daily_temperatures(star).withColumn("day", F.unix_date("date"))
+    compared = with_neighbor_values(star, days, "day", "anomaly").toPandas().sort_values("day")
+    checked = 0
+    for _, station in compared.groupby("station_code"):
+        numbers, middle = station.day.to_numpy(), len(station) // 2
+        neighbors = np.array(station.neighbor_values.tolist(), dtype=float).T
+        differences = station.anomaly.to_numpy() - neighbors
+        found = steps.find_steps(
+            numbers, differences + 3.0 * (numbers >= numbers[middle]), 4.0, 0.5
+        )
+        assert all(score >= 4.0 and abs(shift) >= 0.5 for _, shift, score in found)
+        # Where the neighbours have other weather, three degrees drown in the daily differences.
+        if np.ma.median(np.ma.masked_invalid(differences).std(axis=1)) < 2:
+            near = numbers[middle - 10 : middle + 11]
+            assert any(day in near and shift > 0 for day, shift, _ in found)
+            checked += 1
+    assert checked >= 30

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.joins import BROADCAST_LIMIT, fits_broadcast, lookup, rows_matching
 from stationlake.operators.silver import model, readings
+from stationlake.operators.spatial import neighbors
 from stationlake.registry import QUERIES
 from stationlake.schemas import BRONZE
 from stationlake.sources.dataset import read_table
@@ -55,6 +56,11 @@ def test_the_fact_is_built_without_a_join(spark, small_data, plan_of):
     assert shuffles(plan) == 1 and "Join" not in plan
 
 
+def test_one_shuffle_drops_repeats_and_lays_out_the_fact(spark, small_data, plan_of):
+    plan = plan_of(model.build_clustered_fact(read_table(spark, small_data, BRONZE)))
+    assert shuffles(plan) == 1 and "rangepartitioning(date_time_key" in plan
+
+
 def test_a_gold_table_reads_only_the_columns_it_needs(spark, small_data, plan_of):
     plan = plan_of(QUERIES["gold_precipitation"](spark, small_data))
     assert "struct<date_time_key:string,location_key:string,rainfall_hourly:double>" in plan
@@ -105,6 +111,33 @@ def test_exact_copies_of_a_row_are_split_too(spark, join):
     assert sum(sizes) == 600_000 and max(sizes) < 100_000
 
 
+def test_repeated_keys_are_matched_once(spark, plan_of):
+    stored, batch = spark.range(100).toDF("key"), spark.range(50_000).select(
+        (F.col("id") % 2).alias("key")
+    )
+    with settings(spark, NO_BROADCAST):
+        matched = rows_matching(stored, batch, ["key"])
+        assert re.search(r"Generate \(\d+\)\n.*HashAggregate", plan_of(matched))
+        assert matched.count() == 2
+
+
+def test_the_cube_of_a_remote_station_is_spread_over_the_tasks(spark):
+    number = F.col("id")
+    positions = spark.range(4001).select(
+        number.cast("string").alias("station_code"),
+        F.when(number == 4000, -60.0).otherwise(45 + number % 64 / 100).alias("latitude"),
+        (7 + F.floor(number / 64) / 100).alias("longitude"),
+    )
+    fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, NO_BROADCAST | fixed_tasks):
+        remote = neighbors.candidates(positions).withColumn("task", F.spark_partition_id())
+        sizes = [
+            row[1]
+            for row in remote.where("station_code = '4000'").groupBy("task").count().collect()
+        ]
+    assert sum(sizes) > 4000 and max(sizes) < 1500
+
+
 def test_a_salted_join_still_reads_only_the_columns_it_needs(spark, small_data, plan_of):
     with settings(spark, NO_BROADCAST):
         plan = plan_of(QUERIES["business_view"](spark, small_data).select("state", "pressure"))
