@@ -10,18 +10,31 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators.bronze.records import check_files, count_outcomes
+from stationlake.operators.gold.reports import trace_sources
 from stationlake.operators.quality.coverage import roll_up_coverage
 from stationlake.operators.quality.profile import profile_namespace
 from stationlake.operators.quality.rules import DEFAULT_BLOCKING, RULES
 from stationlake.operators.silver.readings import clean
 from stationlake.operators.silver.star import Star
-from stationlake.plans import changed_hours, compaction, gate, incremental, ingest, refresh
+from stationlake.plans import (
+    changed_hours,
+    compaction,
+    export,
+    gate,
+    incremental,
+    ingest,
+    refresh,
+    reload,
+    retraction,
+)
 from stationlake.plans.warehouse import Warehouse, control_totals, load_gold, load_silver
 from stationlake.registry import QUERIES
-from stationlake.schemas import FACT, SOURCE_FILES
+from stationlake.schemas import FACT, SOURCE_FILES, TEXT, TableSpec
 from stationlake.session import build_session
 from stationlake.sources.bronze import read_bronze
+from stationlake.sources.dataset import metadata_frame
 from stationlake.sources.deliveries import open_delivery
+from stationlake.sources.versions import Versions
 from stationlake.streaming import incidents, lateness, loads, monitors
 from stationlake.streaming.runner import StreamRun
 
@@ -37,6 +50,8 @@ _OPTIONS = {
     "--target": dict(help="new folder to write"),
     "--table": dict(help="folder of the table that the job keeps"),
     "--state": dict(help="folder in which the job keeps its running totals"),
+    "--files": dict(nargs="+", help="names of the delivered files"),
+    "--export": dict(help="folder of the CSV export"),
     "--late": dict(help="folder for late readings"),
     "--report": dict(help="folder of the rule report"),
     "--runs": dict(help="folder of the run logs"),
@@ -48,6 +63,8 @@ _OPTIONS = {
     "--silver": dict(default="silver", help="name of the silver namespace"),
     "--gold": dict(default="gold", help="name of the gold namespace"),
     "--by-header": dict(default=False, action="store_true", help="bind fields by header name"),
+    "--with-folder": dict(default=False, action="store_true", help="record files by whole path"),
+    "--time-limit": dict(default=refresh.STAGE_SECONDS, type=float, help="seconds for each stage"),
     "--all-hours": dict(default=False, action="store_true", help="recompute untouched hours too"),
     "--no-count": dict(default=False, action="store_true", help="skip counting the records"),
     "--block": dict(default=(), nargs="+", choices=RULES, help="rules that must hold to load gold"),
@@ -59,7 +76,7 @@ _OPTIONS = {
 }
 _WAREHOUSE = ("--warehouse", "--silver", "--gold")
 _INGEST = ("--source", "--bronze", "--quarantine")
-_RUN = ("--runs", "--run-id", "--block")
+_RUN = ("--runs", "--run-id", "--time-limit")
 # Streams over the fact see the dimensions as they were at the start, so they only catch up and end.
 _CATCH_UP = ("--checkpoint", "--files-per-batch")
 _STREAM = (*_CATCH_UP, "--interval")
@@ -92,6 +109,10 @@ def _merge_load(spark: SparkSession, args: Args, warehouse: Warehouse) -> DataFr
     return incremental.merge_silver(read_bronze(spark, args.bronze), listing, warehouse.silver)
 
 
+def _run(spark: SparkSession, args: Args) -> refresh.RunLog:
+    return refresh.RunLog(spark, args.runs, args.run_id, args.time_limit)
+
+
 def _stream(spark: SparkSession, args: Args) -> StreamRun:
     return StreamRun(spark, args.checkpoint, args.files_per_batch, args.interval)
 
@@ -105,20 +126,30 @@ def _setup(spark: SparkSession, args: Args) -> DataFrame:
 @_command("check-files", "--source", "--output")
 def _check_files(spark: SparkSession, args: Args) -> DataFrame:
     """Check the headers, widths and records of CSV files without loading them."""
-    delivery = open_delivery(spark, args.source)
+    delivery = open_delivery(spark, args.source, with_folder=True)
     return check_files(delivery).join(count_outcomes(delivery), "source_file")
 
 
-@_command("ingest", *_INGEST, "--load-id", "--by-header")
+@_command("ingest", *_INGEST, "--load-id", "--by-header", "--with-folder")
 def _ingest(spark: SparkSession, args: Args) -> None:
     """Append CSV files to bronze and quarantine."""
-    ingest.ingest(spark, args.source, args.bronze, args.quarantine, args.by_header, args.load_id)
-
-
-@_command("replace-files", *_INGEST, "--by-header")
+    ingest.ingest(
+        spark,
+        args.source,
+        args.bronze,
+        args.quarantine,
+        args.by_header,
+        args.load_id,
+        args.with_folder,
+    )
+
+
+@_command("replace-files", *_INGEST, "--by-header", "--with-folder")
 def _replace_files(spark: SparkSession, args: Args) -> None:
     """Ingest CSV files in place of whatever was loaded under their names."""
-    ingest.replace_files(spark, args.source, args.bronze, args.quarantine, args.by_header)
+    ingest.replace_files(
+        spark, args.source, args.bronze, args.quarantine, args.by_header, args.with_folder
+    )
 
 
 @_command("repair", "--bronze", "--quarantine", "--load-id")
@@ -166,20 +197,53 @@ def _gate(spark: SparkSession, args: Args) -> None:
     gate.load_gold_if_sound(_warehouse(spark, args), args.report, args.block or DEFAULT_BLOCKING)
 
 
-@_command("refresh", "--bronze", *_WAREHOUSE, *_RUN)
+@_command("refresh", "--bronze", *_WAREHOUSE, *_RUN, "--block")
 def _refresh(spark: SparkSession, args: Args) -> None:
     """Do the daily run: profile bronze, load silver, profile silver, load gold."""
-    run = refresh.RunLog(spark, args.runs, args.run_id)
-    refresh.refresh_warehouse(args.bronze, _warehouse(spark, args), run, args.block)
+    refresh.refresh_warehouse(args.bronze, _warehouse(spark, args), _run(spark, args), args.block)
 
 
-@_command("rebuild", *_INGEST, *_WAREHOUSE, *_RUN)
+@_command("rebuild", *_INGEST, *_WAREHOUSE, *_RUN, "--block")
 def _rebuild(spark: SparkSession, args: Args) -> None:
     """Ingest CSV files, then do the daily run."""
-    warehouse, run = _warehouse(spark, args), refresh.RunLog(spark, args.runs, args.run_id)
+    warehouse, run = _warehouse(spark, args), _run(spark, args)
     refresh.rebuild_from_csv(args.source, args.bronze, args.quarantine, warehouse, run, args.block)
 
 
+@_command("reload", "--bronze", *_WAREHOUSE, *_RUN, "--output")
+def _reload(spark: SparkSession, args: Args) -> DataFrame:
+    """Load silver and gold anew, and count the rows that went and came in each table."""
+    return reload.reload_warehouse(args.bronze, _warehouse(spark, args), _run(spark, args))
+
+
+@_command("withdraw", "--files", "--bronze", "--state", *_WAREHOUSE)
+def _withdraw(spark: SparkSession, args: Args) -> DataFrame:
+    """Take recalled files out of bronze, silver and gold."""
+    warehouse = _warehouse(spark, args)
+    files = metadata_frame(spark, ({"source_file": name} for name in args.files), SOURCE_FILES)
+    retraction.withdraw_files(files, args.bronze, warehouse, args.state)
+    return control_totals(warehouse.gold)
+
+
+@_command("export", "--export", *_WAREHOUSE)
+def _export(spark: SparkSession, args: Args) -> None:
+    """Publish hourly gold as CSV files, in place of the last export."""
+    export.export_hourly(_warehouse(spark, args), args.export)
+
+
+@_command("lineage", *_WAREHOUSE, "--output")
+def _lineage(spark: SparkSession, args: Args) -> DataFrame:
+    """Show which delivered files lie behind each state's monthly climate."""
+    return trace_sources(_star(spark, args))
+
+
+@_command("leftovers", *_WAREHOUSE, "--output")
+def _leftovers(spark: SparkSession, args: Args) -> DataFrame:
+    """List the folders of replaced rows, which may expire once no older query is running."""
+    folders = ({"folder": folder} for folder in _warehouse(spark, args).leftovers())
+    return metadata_frame(spark, folders, TableSpec("leftovers", dict(folder=TEXT)))
+
+
 @_command("merge-silver", "--bronze", "--listing", *_WAREHOUSE)
 def _merge_silver(spark: SparkSession, args: Args) -> None:
     """Merge a folder of new bronze rows into the dimensions and then the fact."""
@@ -211,14 +275,17 @@ def _add_climate(spark: SparkSession, args: Args) -> None:
 @_command("add-coverage", "--fact", "--table", "--load-id", *_WAREHOUSE, "--output")
 def _add_coverage(spark: SparkSession, args: Args) -> DataFrame:
     """Merge fact rows into the coverage sketches, and roll those up."""
-    star = _star(spark, args).with_fact(spark.read.schema(FACT.schema).parquet(args.fact))
+    fact = spark.read.schema(FACT.schema).parquet(Versions(spark, args.fact).current())
+    star = _star(spark, args).with_fact(fact)
     return roll_up_coverage(incremental.add_coverage(star, args.table, args.load_id))
 
 
-@_command("stream-ingest", *_INGEST, *_STREAM)
+@_command("stream-ingest", *_INGEST, *_STREAM, "--with-folder")
 def _stream_ingest(spark: SparkSession, args: Args) -> None:
     """Ingest each CSV file once, as it lands."""
-    loads.ingest_arrivals(_stream(spark, args), args.source, args.bronze, args.quarantine)
+    loads.ingest_arrivals(
+        _stream(spark, args), args.source, args.bronze, args.quarantine, args.with_folder
+    )
 
 
 @_command("stream-silver", "--bronze", *_WAREHOUSE, *_STREAM)

@@ -5,26 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.aggregates import highest
-from stationlake.functions.exact import from_units, to_units
+from stationlake.functions.aggregates import count_rows, highest, total_units
+from stationlake.functions.exact import from_total, round_total, sum_values
 from stationlake.functions.labels import is_alert
-from stationlake.operators.gold.snapshots import STATE_YEAR
+from stationlake.functions.text import decode_path
+from stationlake.joins import broadcast_if_small
+from stationlake.operators.gold.snapshots import STATE_MONTH, STATE_YEAR
 from stationlake.operators.silver.star import Star
+from stationlake.sources.scratch import materialize
 
 _MONTH = ("region", "state", "year", "month")
 
 
 def roll_up_precipitation(star: Star, hourly_precipitation: DataFrame) -> DataFrame:
     """The hourly precipitation table summed and averaged per state and month."""
-    rain = F.sum(to_units("total_rainfall"))
+    rain = sum_values("total_rainfall")
     return (
         star.with_date(hourly_precipitation, "left")
         .groupBy(*_MONTH)
         .agg(
             F.count("*").alias("hours"),
-            from_units(rain).alias("total_rainfall"),
-            from_units(rain, F.count("total_rainfall")).alias("avg_rainfall"),
-            from_units(F.sum(to_units("drought_index")), F.count("*")).alias("drought_level"),
+            from_total(rain).alias("total_rainfall"),
+            from_total(rain, F.count("total_rainfall")).alias("avg_rainfall"),
+            from_total(sum_values("drought_index"), F.count("*")).alias("drought_level"),
             F.count_if(F.col("flood_risk") > 0).alias("flood_hours"),
         )
     )
@@ -57,8 +60,8 @@ def yearly_overview(climate: DataFrame, risk: DataFrame, extremes: DataFrame) ->
     months = F.count("rainy_days_count")
     return stacked.groupBy(*STATE_YEAR).agg(
         months.alias("months"),
-        from_units(F.sum(to_units("avg_temp_monthly")), months).alias("avg_temp"),
-        from_units(F.sum(to_units("total_rainfall_monthly"))).alias("total_rainfall"),
+        from_total(sum_values("avg_temp_monthly"), months).alias("avg_temp"),
+        from_total(sum_values("total_rainfall_monthly")).alias("total_rainfall"),
         F.coalesce(F.sum("risk_index_score"), F.lit(0.0)).alias("risk_score"),
         F.coalesce(F.sum("extreme_event_count"), F.lit(0)).alias("extreme_event_count"),
         F.max("avg_severity").alias("avg_severity"),
@@ -83,3 +86,32 @@ def riskiest_days(risk: DataFrame, top: int = 5) -> DataFrame:
         .where(F.col("risk_rank") <= top)
         .select("region", "state", "year", "risk_rank", "date", "risk_score", "main_alert")
     )
+
+
+def trace_sources(star: Star) -> DataFrame:
+    """What each delivered file contributes to each state and month of the monthly climate.
+
+    Rows that were ingested under their file's name alone, without its path, have a null `folder`.
+    """
+    parts = star.summarize(
+        star.with_date(star.fact, "left"),
+        [*STATE_MONTH, "source_file"],
+        how="left",
+        readings=count_rows(),
+        temp_units=total_units("temperature"),
+        rain_units=total_units("rainfall_hourly"),
+    )
+    parts = materialize(parts.withColumn("group", F.struct(*STATE_MONTH)), "contributions")
+    groups = materialize(parts.groupBy("group").agg(F.sum("readings").alias("all")), "state-months")
+    origin = F.col("source_file")
+    is_path = origin.rlike(r"/(?:[^/%]|%\p{XDigit}{2})*+\z")
+    name = F.when(is_path, decode_path(F.substring_index(origin, "/", -1))).otherwise(origin)
+    return parts.join(broadcast_if_small(groups), "group").select(
+        *STATE_MONTH,
+        F.when(is_path, F.regexp_replace(origin, r"/[^/]*+\z", "")).alias("folder"),
+        name.alias("file_name"),
+        "readings",
+        (F.col("readings") / F.col("all")).alias("share"),
+        round_total("temp_units", 2, F.col("readings")).alias("avg_temp"),
+        round_total("rain_units", 2).alias("total_rainfall"),
+    )

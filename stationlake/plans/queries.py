@@ -9,37 +9,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake import schemas
+from stationlake.functions.text import path_in
 from stationlake.joins import rows_matching, rows_not_matching
+from stationlake.operators.gold.reports import trace_sources
 from stationlake.operators.quality.coverage import roll_up_coverage
 from stationlake.operators.quality.profile import profile_frame, profile_namespace
 from stationlake.operators.silver import model, readings
 from stationlake.operators.silver.star import Star
-from stationlake.plans import changed_hours, compaction, gate, incremental, ingest, refresh
+from stationlake.plans import (
+    changed_hours,
+    compaction,
+    export,
+    gate,
+    incremental,
+    ingest,
+    refresh,
+    reload,
+    retraction,
+)
 from stationlake.plans.warehouse import INVENTORY, Warehouse, control_totals, load_gold, load_silver
-from stationlake.schemas import BRONZE, CSV_LINES, FACT, QUARANTINE, SOURCE_FILES, TableSpec
+from stationlake.schemas import (
+    BIGINT,
+    BRONZE,
+    CSV_LINES,
+    FACT,
+    QUARANTINE,
+    SOURCE_FILES,
+    TEXT,
+    TableSpec,
+)
+from stationlake.session import run_together
 from stationlake.sources.bronze import BRONZE_FILES, read_bronze, to_files
 from stationlake.sources.catalog import Namespace
-from stationlake.sources.dataset import metadata_frame, read_table, table_path
+from stationlake.sources.dataset import current_path, metadata_frame, read_table, table_path
+from stationlake.sources.deliveries import archived
 from stationlake.sources.scratch import materialize, scratch_folder
 from stationlake.sources.stored import StoredTable
 
+_REMOVALS = TableSpec(
+    "removals", dict(layer=TEXT, table_name=TEXT, row_count=BIGINT, removed_rows=BIGINT)
+)
+
 
 def _attached_silver(spark: SparkSession, data_dir: str) -> Namespace:
     """A namespace whose tables are the data set's own files, for jobs that only read silver."""
     silver = Namespace.scratch(spark, "silver")
     silver.create()
     for spec in schemas.SILVER_TABLES:
-        silver.register(spec, table_path(data_dir, spec))
+        silver.register(spec, current_path(spark, data_dir, spec))
     return silver
 
 
 def _import_tables(data_dir: str, silver: Namespace, specs: Sequence[TableSpec]) -> Namespace:
     """Copy tables of the data set into `silver`, for jobs that change them."""
     silver.create(specs)
-    silver.replace((spec, read_table(silver.spark, data_dir, spec)) for spec in specs)
+    silver.replace((spec, spec.cluster(read_table(silver.spark, data_dir, spec))) for spec in specs)
     return silver
 
 
+def _import_bronze(bronze: DataFrame, lake: str) -> str:
+    """Copy rows into the bronze folder of `lake`, for jobs that change it, and return its path."""
+    StoredTable(bronze.sparkSession, f"{lake}/bronze", BRONZE_FILES).append(to_files(bronze))
+    return f"{lake}/bronze"
+
+
 def _deliver(spark: SparkSession, data_dir: str, lake: str, job: Callable) -> DataFrame:
     """Run an ingestion job on the data set's CSV files into `lake`, and read bronze back."""
     job(spark, table_path(data_dir, CSV_LINES), f"{lake}/bronze", f"{lake}/quarantine")
@@ -67,8 +100,7 @@ def ingest_by_header_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_replace_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files over the existing bronze; a file sent again replaces its rows."""
     lake = scratch_folder(spark, "lake")
-    existing = to_files(read_table(spark, data_dir, BRONZE))
-    StoredTable(spark, f"{lake}/bronze", BRONZE_FILES).append(existing)
+    _import_bronze(read_table(spark, data_dir, BRONZE), lake)
     return _deliver(spark, data_dir, lake, ingest.replace_files)
 
 
@@ -206,3 +238,65 @@ def approx_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of station hours per region and month, and roll the sketches up."""
     star, path = Star.from_dataset(spark, data_dir), scratch_folder(spark, "coverage")
     return roll_up_coverage(incremental.add_coverage(star, path, load_id=FACT.name))
+
+
+def warehouse_atomic_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload a filled warehouse from bronze, table by table, and count the rows that changed."""
+    lake, warehouse = scratch_folder(spark, "lake"), Warehouse.scratch(spark)
+    _import_tables(data_dir, warehouse.silver, schemas.SILVER_TABLES)
+    load_gold(*warehouse)
+    run = refresh.RunLog(spark, f"{lake}/runs", "reload")
+    return reload.reload_warehouse(table_path(data_dir, BRONZE), warehouse, run)
+
+
+def source_file_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, withdraw the files that are no longer listed, and count what is left."""
+    lake, warehouse = scratch_folder(spark, "lake"), Warehouse.scratch(spark)
+    given, state = read_table(spark, data_dir, BRONZE), f"{lake}/state"
+    bronze_path = _import_bronze(given, lake)
+    load_silver(bronze_path, warehouse.silver)
+    changed_hours.refresh_hours(warehouse, state)
+
+    def count_rows() -> dict[tuple[str, str], int]:
+        tables = [("bronze", BRONZE, read_bronze(spark, bronze_path)), *warehouse.tables()]
+        counts = run_together(spark, [rows.count for *_, rows in tables])
+        return dict(zip(((layer, spec.name) for layer, spec, _ in tables), counts, strict=True))
+
+    name = F.trim("source_file").alias("source_file")
+    unlisted = given.select(name).subtract(read_table(spark, data_dir, SOURCE_FILES).select(name))
+    before = count_rows()
+    retraction.withdraw_files(unlisted, bronze_path, warehouse, state)
+    rows = [
+        dict(
+            layer=layer,
+            table_name=table,
+            row_count=count,
+            removed_rows=before[layer, table] - count,
+        )
+        for (layer, table), count in count_rows().items()
+    ]
+    totals = control_totals(warehouse.gold).drop("row_count")
+    report = metadata_frame(spark, rows, _REMOVALS).join(totals, "table_name", "left")
+    return report.select(*_REMOVALS.columns, "control_total")
+
+
+def gold_hourly_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load gold, publish its hours as dated CSV files, and return what those files hold."""
+    warehouse = Warehouse(_attached_silver(spark, data_dir), Namespace.scratch(spark, "gold"))
+    load_gold(*warehouse)
+    folder = scratch_folder(spark, "export")
+    export.export_hourly(warehouse, folder)
+    return export.read_export(spark, folder)
+
+
+def gold_source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the new delivery to the earlier bronze, and trace each state month to its files."""
+    lake, silver = scratch_folder(spark, "lake"), Namespace.scratch(spark, "silver")
+    origin = path_in("earlier", F.col("source_file"))
+    bronze_path = _import_bronze(
+        read_table(spark, data_dir, BRONZE).withColumn("source_file", origin), lake
+    )
+    delivery = archived(read_table(spark, data_dir, CSV_LINES), folder="new")
+    ingest.append_records(delivery.records(), bronze_path, f"{lake}/quarantine")
+    load_silver(bronze_path, silver)
+    return trace_sources(Star.from_namespace(silver))

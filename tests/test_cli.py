@@ -13,7 +13,7 @@ from stationlake.cli import main
 from stationlake.plans.gate import QualityGateError
 from stationlake.schemas import SOURCE_FILES
 from tests.builders import HEADER, arrow_table, record, write_csv_files
-from tests.compare import rows_of
+from tests.compare import current_folder, rows_of
 
 FOLDERS = "--bronze @/bronze --quarantine @/quarantine"
 CLIMATE = "lake/gold/fact_monthly_climate_snapshot.parquet"
@@ -41,7 +41,7 @@ def command(spark, tmp_path):
 @pytest.fixture
 def stored(spark, tmp_path):
     def read(folder, column):
-        table = spark.read.parquet(f"{tmp_path}/{folder}")
+        table = spark.read.parquet(str(current_folder(tmp_path / folder)))
         return [value for (value,) in rows_of(table.select(column))]
 
     return read
@@ -89,6 +89,26 @@ def test_the_stages_one_by_one(command, stored, caplog):
     assert stored("coverage", "observations") == [1]
 
 
+def test_reload_trace_withdraw_and_export(command, stored, tmp_path):
+    command(f"ingest --source @/landing {FOLDERS} --load-id 1 --with-folder")
+    command(f"ingest --source @/correction {FOLDERS} --load-id 2")
+    command("reload --bronze @/bronze WAREHOUSE --runs @/runs --run-id 1 --time-limit 600")
+    command("lineage WAREHOUSE --output @/origins")
+    assert stored("origins", "file_name") == ["a.csv", "b.csv"]
+    assert stored("origins", "folder") == [f"file:{tmp_path}/landing", None]
+
+    command("withdraw --files a.csv b.csv --bronze @/bronze --state @/state WAREHOUSE")
+    assert stored(CLIMATE, "avg_temp_monthly") == [20.0]
+    command("export --export @/published WAREHOUSE")
+    (published,) = (tmp_path / "published").glob("month=2024-01/*.csv")
+    assert ",2024-01-05,12:00,se,aa,20.0," in published.read_text()
+
+    command("leftovers WAREHOUSE --output @/leftovers")
+    leftovers = [folder.removeprefix("file:") for folder in stored("leftovers", "folder")]
+    assert any(folder.startswith(f"{tmp_path}/{CLIMATE}/") for folder in leftovers)
+    assert str(current_folder(tmp_path / CLIMATE)) not in leftovers
+
+
 def test_streams_follow_one_another(command, stored, tmp_path):
     def catch_up():
         command(f"stream-ingest --source @/landing {FOLDERS} --checkpoint @/1")

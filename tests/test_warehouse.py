@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 
 import pytest
@@ -9,13 +10,15 @@ import pytest
 from stationlake import schemas
 from stationlake.operators.silver.readings import clean, usable_readings
 from stationlake.operators.silver.star import Star
-from stationlake.plans import changed_hours, gate, incremental, refresh
-from stationlake.plans.warehouse import Warehouse, load_gold
-from stationlake.schemas import BRONZE, FACT, SOURCE_FILES
+from stationlake.plans import changed_hours, export, gate, incremental, refresh, reload, retraction
+from stationlake.plans.warehouse import Warehouse, load_gold, load_silver
+from stationlake.schemas import BRONZE, CSV_HEADERS, FACT, SOURCE_FILES
+from stationlake.sources.bronze import BRONZE_FILES, read_bronze, to_files
 from stationlake.sources.catalog import Namespace
 from stationlake.sources.dataset import read_table, table_path
+from stationlake.sources.stored import StoredTable
 from tests.builders import DataSet, sha
-from tests.compare import assert_same, expected, records_of, rows_of
+from tests.compare import assert_same, expected, records_of, rows_of, settings
 from tests.failures import stopped_at
 
 DEFINITIONS = {
@@ -79,6 +82,48 @@ def test_a_folder_that_is_not_bronze_cannot_empty_silver(spark, small_data, tmp_
     assert [entry["stage"] for entry in run.entries()] == ["bronze_profile"]
 
 
+def test_silver_loads_from_either_naming_and_from_nothing_else(spark, small_data, tmp_path):
+    silver = Namespace.scratch(spark, "silver")
+    by_header = read_table(spark, small_data, BRONZE).toDF(
+        *CSV_HEADERS, "source_file", "parsed_date"
+    )
+    by_header.write.partitionBy("region").parquet(f"{tmp_path}/whole")
+    by_header.drop("Hora").write.parquet(f"{tmp_path}/partial")
+    load_silver(f"{tmp_path}/whole", silver)
+    with pytest.raises(ValueError, match="lacks the columns Hora$"):
+        load_silver(f"{tmp_path}/partial", silver)
+    assert_same(silver.read(FACT.name), expected(small_data, "bronze_to_silver"))
+
+
+def test_a_stage_that_overruns_is_ended_and_changes_no_table(spark, tmp_path, monkeypatch):
+    def endless(bronze_path, silver):
+        rows = spark.range(10**15).where("hash(id) = 0 AND xxhash64(id) = 0")
+        silver.replace(
+            [(schemas.DIM_ALERT, rows.select("id", "id", "id").toDF(*schemas.DIM_ALERT.columns))]
+        )
+
+    monkeypatch.setattr(reload, "load_silver", endless)
+    warehouse, run = Warehouse.scratch(spark), refresh.RunLog(
+        spark, str(tmp_path), "1", time_limit=2
+    )
+    with pytest.raises(TimeoutError):
+        reload.reload_warehouse("unread", warehouse, run)
+    assert [(entry["stage"], entry["status"]) for entry in run.entries()] == [
+        ("bronze_to_silver", "failed")
+    ]
+    assert "_versions" not in warehouse.silver.folder_of(schemas.DIM_ALERT.name)
+    deadline = time.monotonic() + 30
+    while spark.sparkContext.statusTracker().getActiveJobsIds():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def test_calendar_fields_that_a_time_dimension_lacks_come_from_its_date(spark, small_data):
+    stored = read_table(spark, small_data, schemas.DIM_DATE_TIME)
+    completed = Star(lambda spec: stored.drop("day", "year")).date_times
+    assert_same(completed.select(stored.columns), stored)
+
+
 def test_the_gate_holds_gold_back_only_for_blocking_rules(spark, awkward_data, tmp_path):
     warehouse, report = warehouse_with_silver(spark, awkward_data), str(tmp_path / "report")
     with pytest.raises(gate.QualityGateError, match="unknown_label"):
@@ -132,3 +177,75 @@ def test_only_touched_hours_are_recomputed_even_after_a_stop(spark, tmp_path):
     assert_gold_follows_silver(warehouse)
     (event,) = records_of(warehouse.gold.read(schemas.EXTREME_EVENTS.name))
     assert event["event_type"] == "storm_risk"
+
+
+def test_a_correction_to_one_hour_rewrites_two_files_at_most(spark, tmp_path):
+    data, correction = DataSet(), DataSet()
+    for station in range(12):
+        where = dict(station_code=f"S{station}", state=f"A{station}", umidade="95")
+        correction.add_bronze("b.csv", data="2024-01-05", hora="12:00", temperatura="30", **where)
+        for offset in range(240):
+            data.add_bronze(
+                data=f"2024-01-{offset // 24 + 1:02}", hora=f"{offset % 24:02}:00", **where
+            )
+    folder, new = data.write(tmp_path / "data"), correction.write(tmp_path / "new")
+    warehouse, state = Warehouse.scratch(spark), str(tmp_path / "state")
+
+    def files():
+        return [set(rows.inputFiles()) for _, spec, rows in warehouse.tables() if spec.clustered]
+
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, uncoalesced | {"spark.sql.shuffle.partitions": "16"}):
+        load_silver(table_path(folder, BRONZE), warehouse.silver)
+        changed_hours.refresh_hours(warehouse, state)
+        load_gold(*warehouse)
+    before = files()
+    bronze, listing = (read_table(spark, new, spec) for spec in (BRONZE, SOURCE_FILES))
+    touched = incremental.merge_silver(bronze, listing, warehouse.silver)
+    changed_hours.refresh_hours(warehouse, state, touched)
+
+    assert [len(table) for table in before] == [16] * 5
+    assert all(1 <= len(old - kept) <= 2 for old, kept in zip(before, files(), strict=True))
+    assert_gold_follows_silver(warehouse)
+
+
+def test_a_stopped_withdrawal_ends_as_if_the_file_had_never_come(spark, tmp_path):
+    everything, remaining = DataSet(), DataSet()
+    for data in (everything, remaining):
+        data.add_bronze("good.csv")
+        data.add_bronze("BAD.csv", data="2024-02-01", temperatura="10")
+    everything.add_bronze(" bad.csv")
+    everything.add_bronze("bad.csv", data="2024-03-01", station_code="S2", temperatura="45")
+    everything.add_bronze("bad.csv", latitude=None)
+    given, wanted = everything.write(tmp_path / "given"), remaining.write(tmp_path / "wanted")
+    bronze, warehouse = str(tmp_path / "bronze"), Warehouse.scratch(spark)
+    StoredTable(spark, bronze, BRONZE_FILES).append(to_files(read_table(spark, given, BRONZE)))
+    load_silver(bronze, warehouse.silver)
+    load_gold(*warehouse)
+
+    files = spark.sql("SELECT 'bad.csv ' AS source_file")
+    with stopped_at(retraction, "refresh_hours"):
+        retraction.withdraw_files(files, bronze, warehouse, f"{tmp_path}/state")
+    for _ in range(2):
+        retraction.withdraw_files(files, bronze, warehouse, f"{tmp_path}/state")
+
+    assert_same(read_bronze(spark, bronze), read_table(spark, wanted, BRONZE))
+    assert_same(warehouse.silver.read(FACT.name), expected(wanted, "bronze_to_silver"))
+    for table in ("dim_location", "dim_date_time"):
+        assert_same(warehouse.silver.read(table), expected(wanted, f"silver_{table}"))
+    assert rows_of(warehouse.silver.read("dim_alert").select("alert_type")) == [("normal",)]
+    assert_gold_follows_silver(warehouse)
+
+
+def test_an_export_loses_nothing_and_replaces_the_one_before(spark, tmp_path):
+    data = DataSet()
+    for state in (
+        None, "", " a ", 'b,"c"', "d\ne", "f\rg", "h\r\n", '""', "\\N", "i\\", "#é", "\x00"
+    ):
+        data.observe(data.place("S1", state=state), datetime(2021, 1, 1), wind_gust=-9999.0)
+    data.observe(None, datetime(2021, 2, 1), date_time_key="unknown", temperature_min=1e-7)
+    folder, target = data.write(tmp_path / "data"), str(tmp_path / "export")
+    warehouse = warehouse_with_silver(spark, folder)
+    load_gold(*warehouse)
+    assert [export.export_hourly(warehouse, target) for _ in range(2)] == [13, 13]
+    assert_same(export.read_export(spark, target), expected(folder, "gold_hourly_export"))
