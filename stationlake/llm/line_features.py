@@ -28,6 +28,15 @@ _CLASS_OF_BYTE = bytes(
     for byte in range(256)
 )
 
+# Good text comes in many layouts. Smaller features need larger weights, which the fit penalizes, so
+# a model leans on style only where signs of noise do not explain the labels.
+_STYLE_SCALE = 0.1
+
+
+def _numbered(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A number for each string that equal strings share."""
+    return arrays.strings_of(data, sizes).dictionary_encode().indices.to_numpy().astype(np.int64)
+
 
 def describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each line of all texts: a row of features, its visible characters, its text's index."""
@@ -39,36 +48,41 @@ def describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
     cells = np.repeat(np.arange(count) * len(_CLASSES), line_sizes) + classes
     tally = np.bincount(cells, minlength=count * len(_CLASSES)).reshape(count, len(_CLASSES))
-    tally = np.delete(tally, [_CLASS["continuation"], _CLASS["space"]], axis=1)
-    visible = tally.sum(axis=1)
+    visible = line_sizes - tally[:, _CLASS["continuation"]] - tally[:, _CLASS["space"]]
 
     in_word = classes != _CLASS["space"]
     starts, ends = arrays.runs(in_word)
-    words = arrays.strings_of(data.compress(in_word), ends - starts).dictionary_encode()
+    words = _numbered(data.compress(in_word), ends - starts)
     word_counts = np.diff(np.searchsorted(starts, line_ends), prepend=0)
     line_of_word = np.repeat(np.arange(count), word_counts)
-    placed = line_of_word << 32 | words.indices.to_numpy()
+    triples = (words + 1_000_003 * (np.roll(words, 1) + 1_000_003 * np.roll(words, 2))) & 0xFFFFFFFF
 
     def share_of_words(chosen: np.ndarray) -> np.ndarray:
         return np.bincount(line_of_word[chosen], minlength=count) / np.maximum(word_counts, 1)
 
     opens_line = arrays.changes(line_of_word)
     capital, ends_in_stop = classes[starts] == _CLASS["upper"], classes[ends - 1] == _CLASS["stop"]
-    lines = arrays.strings_of(data, line_sizes).dictionary_encode().indices.to_numpy()
+    lines = _numbered(data, line_sizes)
     seen_before = np.ones(count, bool)
     seen_before[np.unique(owners << 32 | lines, return_index=True)[1]] = False
-    features = [
-        *(tally / np.maximum(visible, 1)[:, None]).T,
+    shares = dict(zip(_CLASSES, (tally / np.maximum(visible, 1)[:, None]).T, strict=True))
+    noise = [
+        *(shares[name] for name in ("upper", "digit", "exclamation", "symbol", "other")),
+        share_of_words(~arrays.changes(line_of_word << 32 | words)),
+        share_of_words(~arrays.changes(np.sort(line_of_word << 32 | triples))),
+        share_of_words(classes[starts] == _CLASS["symbol"]),
+    ]
+    style = [
+        shares["stop"],
+        shares["pause"],
         visible == 0,
         seen_before & (visible > 0),
         visible / (visible + 100),
         visible / (visible + 5 * np.maximum(word_counts, 1)),
-        share_of_words(ends - starts == 1),
         share_of_words(ends - starts <= 3),
         share_of_words(capital),
-        share_of_words(~arrays.changes(placed)),
-        share_of_words(~arrays.changes(np.sort(placed))),
         share_of_words(opens_line & capital) > 0,
         share_of_words(np.roll(opens_line, -1) & ends_in_stop) > 0,
     ]
+    features = [*noise, *(_STYLE_SCALE * feature for feature in style)]
     return np.stack(features, axis=1, dtype=np.float32), visible, owners

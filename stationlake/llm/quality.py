@@ -118,25 +118,13 @@ def _describe_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield batch[shard].select(["draw", "label", "lines"]).append_column("features", packed)
 
 
-def fit_line_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    sample_documents: int = 4000,
-    sample_lines: int = 200_000,
-    penalty: float = 0.05,
-) -> LineModel:
-    """Learn from `labels`, which has a `label` for some `doc_id`s: 1 for good, 0 for bad.
-
-    The sample is drawn by a hash of the id. It is at most `sample_documents` whole documents with
-    `sample_lines` lines in all, the longest yielding first, and only its line features reach the
-    coordinating process. Lines inherit their document's label, and documents are chained in pairs
-    so that the model also sees labels change. Without any label, every line has even odds.
-    """
+def _draw_sample(docs: DataFrame, labels: DataFrame, documents: int, lines: int) -> pa.Table:
+    """The `label`, number of `lines` and packed line `features` of the sampled documents."""
     drawn = (
         labels.join(docs.select("doc_id").distinct(), "doc_id")
         .select("doc_id", "label", F.xxhash64("doc_id").alias("draw"))
         .orderBy("draw")
-        .limit(sample_documents)
+        .limit(documents)
     )
     described = (
         docs.select("doc_id", "text")
@@ -149,32 +137,50 @@ def fit_line_model(
             F.octet_length("text").alias("bytes"),
             (F.regexp_count("text", F.lit("\n")) + 1).cast("long").alias("lines"),
         )
-        .where(F.col("lines") <= sample_lines)
+        .where(F.col("lines") <= lines)
         .mapInArrow(_describe_sample, "draw long, label int, lines long, features binary")
     )
     with materialized(described, "line-sample") as described:
-        texts = described.groupBy("draw", "label").agg(
-            F.min(F.struct("lines", "features")).alias("one")
-        )
-        fitting = (
+        # This window has one narrow row per drawn document, and so `documents` rows at most.
+        within_budget = (
             described.groupBy("draw")
             .agg(F.min("lines").alias("lines"))
             .withColumn("lines", F.sum("lines").over(Window.orderBy("lines", "draw")))
-            .where(F.col("lines") <= sample_lines)
+            .where(F.col("lines") <= lines)
         )
-        sample = texts.join(F.broadcast(fitting), "draw", "left_semi").select(
-            "draw", "label", "one.*"
+        return (
+            described.join(F.broadcast(within_budget), "draw", "left_semi")
+            .groupBy("draw", "label")
+            .agg(F.min(F.struct("lines", "features")).alias("shortest"))
+            .select("draw", "label", "shortest.*")
+            .toArrow()
+            .sort_by("draw")
         )
-        sample = sample.toArrow().sort_by("draw")
 
+
+def fit_line_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_documents: int = 4000,
+    sample_lines: int = 200_000,
+    penalty: float = 0.05,
+) -> LineModel:
+    """Learn from `labels`, which has a `label` for some `doc_id`s: 1 for good, 0 for bad.
+
+    The sample is drawn by a hash of the id. It is at most `sample_documents` whole documents with
+    `sample_lines` lines in all, the longest giving way first, and only its line features are
+    collected. Blank texts are left out, and of rows that share an id the shortest counts.
+
+    Lines inherit their document's label, and documents are chained in pairs so that the model also
+    sees labels change. Without any label, every line has even odds.
+    """
+    sample = _draw_sample(docs, labels, sample_documents, sample_lines)
     width = describe_lines(pa.array([b""]))[0].shape[1]
-    features = np.frombuffer(
-        b"".join(sample["features"].to_pylist()), np.float32
-    ).reshape(-1, width)
+    features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32)
     lines = sample["lines"].to_numpy()
     chains = np.repeat(np.arange(len(lines)) // 2, lines)
     good = np.repeat(sample["label"].to_numpy() == 1, lines)
-    return _fit(features, good, arrays.changes(chains), penalty)
+    return _fit(features.reshape(-1, width), good, arrays.changes(chains), penalty)
 
 
 def rate_quality(docs: DataFrame, model: LineModel, output: str = "quality") -> DataFrame:
@@ -184,6 +190,5 @@ def rate_quality(docs: DataFrame, model: LineModel, output: str = "quality") ->
     blank text has none and scores 0. Rows are rated whole, by their text alone, without a shuffle.
     """
     returns = "struct<score: double, lines: array<double>>"
-    return with_result(
-        docs, output, arrays.by_shard(model.rate, text_or_empty(), returns, _SHARD_BYTES)
-    )
+    rated = arrays.by_shard(model.rate, text_or_empty(), returns, _SHARD_BYTES)
+    return with_result(docs, output, rated)

@@ -7,8 +7,9 @@ from itertools import product
 import numpy as np
 import pytest
 
+from stationlake.llm.corpus import read, training_labels
 from stationlake.llm.fitting import minimize
-from stationlake.llm.quality import fit_line_model, forward_backward, rate_quality
+from stationlake.llm.quality import MIN_QUALITY, fit_line_model, forward_backward, rate_quality
 from tests.llm.corpora import documents, frame, odd_documents, prose, results
 
 LABELS = "doc_id long, label int"
@@ -68,6 +69,16 @@ def test_lines_are_labelled_and_weighted_by_length(spark):
     assert len({quality["score"] for doc_id, _, quality in rated if doc_id in (9005, 9006)}) == 1
 
 
+def test_clean_text_in_an_unfamiliar_layout_is_kept(spark, sample_data):
+    labels = training_labels(read(spark, sample_data, "labels"), "quality")
+    model = fit_line_model(read(spark, sample_data, "documents"), labels)
+    rows = [
+        (1, prose(1, 3000)), (2, "It rained in May 1859, and Ann stayed home.\nWas it cold? No.")
+    ]
+    rated = results(rate_quality(documents(spark, rows), model), rows, "quality")
+    assert all(quality["score"] >= MIN_QUALITY for _, _, quality in rated)
+
+
 def test_a_bounded_sample_does_not_depend_on_partitions(spark):
     docs, labels = training_set(spark)
     one, other = (
