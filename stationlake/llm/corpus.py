@@ -34,6 +34,11 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     )
 
 
+def has_repeated_ids(docs: DataFrame) -> bool:
+    """Whether any `doc_id`, null included, is on more than one row. No text is read."""
+    return not docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `rows` has it."""
     taken = {column.lower() for column in rows.columns}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.joins import lookup
-from stationlake.llm.corpus import attach, text_or_empty, unused_name
+from stationlake.llm.corpus import attach, has_repeated_ids, text_or_empty, unused_name
 from stationlake.llm.spans import let
 from stationlake.operators.spatial.components import connected_components
 from stationlake.sources.scratch import materialize
@@ -180,11 +180,10 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """
     name = unused_name(docs, "simhash")
     group = F.col(name)
-    in_group = Window.partitionBy(group["component"]).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
-    return (
-        group_near_copies(docs, shingle_words, max_distance, name)
-        .where(F.col("doc_id").eqNullSafe(group["component_id"]))
-        .withColumn(name, F.row_number().over(in_group))
-        .where(F.col(name) == 1)
-        .drop(name)
-    )
+    grouped = group_near_copies(docs, shingle_words, max_distance, name)
+    firsts = grouped.where(F.col("doc_id").eqNullSafe(group["component_id"]))
+    if has_repeated_ids(docs):
+        content = F.xxhash64(F.to_json(F.struct("*")))
+        in_group = Window.partitionBy(group["component"]).orderBy(content)
+        firsts = firsts.withColumn(name, F.row_number().over(in_group)).where(F.col(name) == 1)
+    return firsts.drop(name)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm import arrays, pieces, spans
-from stationlake.llm.corpus import attach, task_count, text_or_empty
+from stationlake.llm.corpus import attach, has_repeated_ids, task_count, text_or_empty
 from stationlake.llm.pieces import ANCHOR_BYTES, PERIODIC, SETTLED, Parcel
 from stationlake.llm.suffixes import sort_suffixes
 from stationlake.sources.scratch import materialize
@@ -68,10 +68,8 @@ def _census(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     for batch in _small_batches(batches):
         data, offsets = arrays.flat_bytes(batch["data"])
         places, keys = pieces.cut(data, offsets, length)
-        last = places["start"] + places["size"] - length
-        content = pieces.hashes(data, places["start"], length) ^ pieces.hashes(
-            data, last, length
-        ) >> 9
+        first, last = places["start"], places["start"] + places["size"] - length
+        content = pieces.hashes(data, first, length) ^ (pieces.hashes(data, last, length) >> 9)
         counted = content < (1 << 64) // _CENSUS_STEP
         yield pa.record_batch(
             {
@@ -245,16 +243,14 @@ def find_repeats(
     """
     if not 2 * ANCHOR_BYTES <= length <= 10_000:
         raise ValueError(f"length must be from {2 * ANCHOR_BYTES} to 10000 bytes")
-    per_id = docs.groupBy("doc_id").agg(
-        F.count("doc_id").alias("rows"), F.sum(F.octet_length(text_or_empty())).alias("bytes")
-    )
-    ids_repeat, size = per_id.select(F.max("rows") > 1, F.sum("bytes")).first()
     # Telling texts of one id apart costs eight bytes a piece, so it is done only where needed.
+    ids_repeat = has_repeated_ids(docs)
     variant = F.xxhash64(text_or_empty()) if ids_repeat else F.lit(0).cast("long")
     stretches = _stretches(docs, variant, length)
     if ids_repeat:
         stretches = stretches.distinct()
 
+    (size,) = docs.select(F.sum(F.octet_length(text_or_empty()))).first()
     growth = 1 + 2 * (length - 1) / (length - ANCHOR_BYTES + 2)
     shards = max(task_count(docs), math.ceil((size or 0) * growth / shard_bytes))
     busy = docs.sparkSession.sparkContext.broadcast(_busy_slots(stretches, length, shard_bytes))
