@@ -16,7 +16,7 @@ from stationlake.plans.ingest import replace_files
 from stationlake.plans.warehouse import Warehouse, load_gold, load_silver
 from stationlake.schemas import BRONZE
 from stationlake.session import run_limited
-from stationlake.sources.bronze import read_bronze_as_stored, read_checked_bronze
+from stationlake.sources.bronze import read_bronze_as_stored, reader_for
 from stationlake.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -86,8 +86,9 @@ def refresh_warehouse(
     silver, gold = warehouse
 
     def bronze_stage() -> dict:
-        read_checked_bronze(silver.spark, bronze_path)
-        return _summary(profile_bronze(silver.spark, bronze_path))
+        profile = profile_bronze(silver.spark, bronze_path)
+        reader_for(dict(profile.columns))
+        return _summary(profile)
 
     def gold_stage() -> dict[str, int]:
         if blocking_rules:

@@ -17,7 +17,7 @@ from stationlake.operators.silver import model, readings
 from stationlake.operators.silver.star import Star
 from stationlake.schemas import BIGINT, INT, TEXT, TableSpec
 from stationlake.session import run_together
-from stationlake.sources.bronze import read_checked_bronze
+from stationlake.sources.bronze import read_bronze_as_stored, reader_for
 from stationlake.sources.catalog import Namespace
 from stationlake.sources.dataset import metadata_frame
 from stationlake.sources.scratch import materialized
@@ -115,8 +115,11 @@ def load_silver(bronze_path: str, silver: Namespace) -> dict[str, int]:
     changed. The fact costs one shuffle, which drops repeats and lays out the files. The dimensions
     do not mind repeats, so all four come from a narrower scan alongside, and nothing is cached.
     """
-    bronze = read_checked_bronze(silver.spark, bronze_path)
+    stored = read_bronze_as_stored(silver.spark, bronze_path)
+    bronze = reader_for(stored.columns)(silver.spark, bronze_path)
     silver.create(schemas.SILVER_TABLES)
+    if not stored.inputFiles() and not silver.read(schemas.FACT.name).isEmpty():
+        raise ValueError(f"{bronze_path} has no data files, and would leave silver empty")
 
     def load_fact() -> dict[str, int]:
         return silver.replace([(schemas.FACT, model.build_clustered_fact(bronze))])

@@ -7,7 +7,7 @@ bad line can neither stop a load nor come back changed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,21 +55,20 @@ def read_bronze_by_headers(spark: SparkSession, path: str) -> DataFrame:
     return stored.conform(spark.read.schema(stored.schema).parquet(path)).toDF(*BRONZE.columns)
 
 
-def read_checked_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """Read bronze under either naming, and refuse a folder that has neither in full.
+def reader_for(columns: Collection[str]) -> Callable[[SparkSession, str], DataFrame]:
+    """How to read a bronze that has these columns, under either naming. It must have them all.
 
     With a declared schema, absent columns would be read as nulls and every row cleaned out.
     """
-    stored = set(read_bronze_as_stored(spark, path).columns)
     by_header = [*CSV_HEADERS, "source_file", "parsed_date"]
-    absent, read = min(
-        ([name for name in BRONZE.columns if name not in stored], read_bronze),
-        ([name for name in by_header if name not in stored], read_bronze_by_headers),
+    absent, reader = min(
+        ([name for name in BRONZE.columns if name not in columns], read_bronze),
+        ([name for name in by_header if name not in columns], read_bronze_by_headers),
         key=lambda naming: len(naming[0]),
     )
     if absent:
-        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
-    return read(spark, path)
+        raise ValueError(f"bronze lacks the columns {', '.join(absent)}")
+    return reader
 
 
 def read_bronze_as_stored(spark: SparkSession, path: str) -> DataFrame:

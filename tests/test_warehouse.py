@@ -92,6 +92,8 @@ def test_silver_loads_from_either_naming_and_from_nothing_else(spark, small_data
     load_silver(f"{tmp_path}/whole", silver)
     with pytest.raises(ValueError, match="lacks the columns Hora$"):
         load_silver(f"{tmp_path}/partial", silver)
+    with pytest.raises(ValueError, match="no data files"):
+        load_silver(table_path(silver.location, FACT), silver)
     assert_same(silver.read(FACT.name), expected(small_data, "bronze_to_silver"))
 
 
