@@ -72,9 +72,8 @@ def _encode_block(stretches: pa.Table, window: int) -> dict:
 def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Broadcast]:
     """Broadcast the benchmark in as many blocks as its measured size needs, one at least."""
     with materialized(_stretches(benchmark, window), "benchmark") as stretches:
-        (size,) = stretches.select(
-            F.sum(F.octet_length(F.concat_ws(" ", "item_id", "words")))
-        ).first()
+        sizes = F.octet_length(F.concat_ws(" ", "item_id", "words"))
+        (size,) = stretches.select(F.sum(sizes)).first()
         count = math.ceil((size or 1) / block_bytes)
         for index in range(count):
             block = stretches.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(count)) == index)
@@ -110,11 +109,9 @@ def _search_shard(texts: pa.Array, block: dict) -> pa.Array:
     )
     positions = index.locate(arrays.ranges(low, counts))
     phrases = np.repeat(np.arange(len(counts)), counts)
-    met = _distinct(
-        phrase=phrases, text=np.searchsorted(first_symbols, positions, "right") - 1
-    ).join(
-        _distinct(phrase=phrase_of_window, item=block["items"][occurs]), "phrase", use_threads=False
-    )
+    holders = _distinct(phrase=phrases, text=np.searchsorted(first_symbols, positions, "right") - 1)
+    items = _distinct(phrase=phrase_of_window, item=block["items"][occurs])
+    met = holders.join(items, "phrase", use_threads=False)
     met = _distinct(text=met["text"], item=met["item"]).sort_by("text")
 
     depth = np.bincount(positions, minlength=first_symbols[-1])
@@ -151,8 +148,7 @@ def _summary(found: Column, max_hit_percent: int) -> Column:
     """One verdict from an array of what each block found."""
 
     def verdict(runs: Column) -> Column:
-        n_words = found[0]["n_words"]
-        n_hit = spans.total(F.transform(runs, lambda run: run["end"] - run["start"]))
+        n_words, n_hit = found[0]["n_words"], spans.covered(runs)
         in_text = F.transform(
             runs,
             lambda run: F.struct(

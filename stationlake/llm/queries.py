@@ -49,9 +49,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and in which passages. Held-out labels go unread."""
     docs = read(spark, data_dir, "documents")
     model = fit_toxicity_model(docs, training_labels(read(spark, data_dir, "labels"), "toxic"))
-    return _predictions(
-        rate_toxicity(docs, model), F.col("toxicity.score"), 0.5, "toxicity.passages"
-    )
+    rated = rate_toxicity(docs, model)
+    return _predictions(rated, F.col("toxicity.score"), 0.5, "toxicity.passages")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +111,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_repeats(read(spark, data_dir, "documents")).select(
         "doc_id",
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
-        spans.total(
-            F.transform(repeats, lambda span: span["end"] - span["start"])
-        ).alias("n_removed"),
+        spans.covered(repeats).alias("n_removed"),
         F.size(repeats).cast("long").alias("n_spans"),
         F.sha2(remaining_bytes(text, repeats), 256).alias("kept_sha256"),
     )

@@ -24,7 +24,8 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Flat conversations (`conv_id`, `turn`, `role`, `text`) as trees of a single branch.
 
     Every row is a message that replies to the one before it. Rows without a turn come last, and
-    rows of the same turn go by role and text.
+    rows of the same turn go by role and text. A conversation is numbered in one task: unlike a
+    tree, it ends up as a single row anyway.
     """
     in_order = Window.partitionBy("conv_id").orderBy(
         F.asc_nulls_last("turn"), _role_or_empty(), text_or_empty()

@@ -23,6 +23,11 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
 
 
+def covered(spans: Column) -> Column:
+    """The number of positions in disjoint spans."""
+    return total(F.transform(spans, lambda span: span["end"] - span["start"]))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it. `combine` must be associative.
 

@@ -34,9 +34,8 @@ class Tokenizer:
     def __init__(
         self, spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN
     ) -> None:
-        with open(
-            path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY), "rb"
-        ) as file:
+        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+        with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.end_of_text = max(ranks.values()) + 1
         self._ranks, self._pattern = spark.sparkContext.broadcast(ranks), pattern

@@ -173,9 +173,8 @@ def _fit_lexicon(examples: DataFrame, prior: float, sign_share: float) -> Broadc
             score(F.greatest(toxic - 1, F.lit(0)), clean),
             score(toxic, clean),
         )
-        lexicon = counts.select("token", rows.alias("rows")).where(
-            F.array_max("rows") > 0
-        ).toArrow()
+        scored = counts.select("token", rows.alias("rows"))
+        lexicon = scored.where(F.array_max("rows") > 0).toArrow()
     table = pc.list_flatten(lexicon["rows"]).to_numpy().reshape(-1, 3).T
     table = np.where(table > 0, table, _NEUTRAL)
     return examples.sparkSession.sparkContext.broadcast((lexicon["token"].to_numpy(), table))
@@ -252,11 +251,10 @@ def rate_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "toxicity
         )
 
     def passages(significant: Column) -> Column:
-        words = spans.matches(
-            F.when(F.size(significant) > 0, text_or_empty()).otherwise(""), _TOKEN
-        )
+        text = F.when(F.size(significant) > 0, text_or_empty()).otherwise("")
         return spans.let(
-            words, lambda words: F.transform(significant, lambda one: passage(one, words))
+            spans.matches(text, _TOKEN),
+            lambda words: F.transform(significant, lambda segment: passage(segment, words)),
         )
 
     significant = F.filter(step["segments"], lambda segment: p_value(segment) <= model.significance)
