@@ -15,7 +15,7 @@ from stationlake.joins import broadcast_if_small, rows_with
 from stationlake.operators.gold import tables
 from stationlake.operators.silver.star import Star
 from stationlake.plans.warehouse import Warehouse
-from stationlake.schemas import GOLD_TABLES, TEXT, WEATHER_AGGREGATE, TableSpec
+from stationlake.schemas import FACT, GOLD_TABLES, TEXT, WEATHER_AGGREGATE, TableSpec
 from stationlake.session import run_together
 from stationlake.sources.scratch import materialize
 from stationlake.sources.stored import StoredTable
@@ -39,8 +39,9 @@ def _unplaced(star: Star) -> DataFrame:
 def refresh_hours(warehouse: Warehouse, state_path: str, changed: DataFrame | None = None) -> int:
     """Bring gold up to date with the `date_time_key`s in `changed`; return the hours recomputed.
 
-    The job keeps its totals in `state_path`. Until a first run has completed there, and whenever
-    `changed` is left out, it recomputes every hour. Leave it out after any unreported change.
+    The job keeps its totals in `state_path`. The first time after a full load of silver, and
+    whenever `changed` is left out, it recomputes every hour. Leave it out after an unreported
+    merge.
     """
     silver, gold = warehouse
     star = Star.from_namespace(silver)
@@ -48,7 +49,9 @@ def refresh_hours(warehouse: Warehouse, state_path: str, changed: DataFrame | No
     totals = StoredTable(silver.spark, f"{state_path}/totals", _totals_spec(star))
     unplaced = StoredTable(silver.spark, f"{state_path}/unplaced", UNPLACED)
 
-    first_run = "initial" if unplaced.added_by("initial") is None else None
+    # Totals hold for one version of the fact; a full load of silver gives it a new folder.
+    initial = f"initial-{str(silver.folder_of(FACT.name)).rpartition('/')[2]}"
+    first_run = initial if unplaced.added_by(initial) is None else None
     if changed is None or first_run:
         due = [star.fact, gold.read(WEATHER_AGGREGATE.name), totals.read()]
     else:

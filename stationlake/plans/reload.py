@@ -23,8 +23,11 @@ def count_changes(spec: TableSpec, old: DataFrame, new: DataFrame) -> DataFrame:
         rows.select(digest.alias("digest"), F.lit(is_new).alias("is_new"))
         for rows, is_new in ((old, False), (new, True))
     )
-    tallies = old.union(new).groupBy("digest").agg(
-        F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after")
+    is_new = F.col("is_new")
+    tallies = (
+        old.union(new)
+        .groupBy("digest")
+        .agg(F.count_if(~is_new).alias("before"), F.count_if(is_new).alias("after"))
     )
     before, after, paired = F.col("before"), F.col("after"), F.least("before", "after")
     figures = {

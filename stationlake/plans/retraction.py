@@ -23,6 +23,10 @@ from stationlake.sources.scratch import materialize
 from stationlake.sources.stored import StoredTable
 
 
+def _members(bronze: DataFrame) -> DataFrame:
+    return model.dimension_members(usable_readings(bronze))
+
+
 def withdraw_files(
     files: DataFrame, bronze_path: str, warehouse: Warehouse, state_path: str
 ) -> None:
@@ -38,12 +42,8 @@ def withdraw_files(
     spellings = materialize(rows_matching(spellings, files.select(trimmed), ["name"]), "recalled")
     if spellings.isEmpty():
         return
-    recalled, remaining = (
-        materialize(
-            model.dimension_members(usable_readings(rows(bronze, spellings, by_name))), "members"
-        )
-        for rows in (rows_matching, rows_not_matching)
-    )
+    recalled = materialize(_members(rows_matching(bronze, spellings, by_name)), "members")
+    remaining = _members(rows_not_matching(bronze, spellings, by_name))
     unused = materialize(recalled.subtract(remaining), "unused-members")
 
     def remove_facts() -> None:

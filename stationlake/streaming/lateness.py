@@ -159,9 +159,8 @@ def track_late_readings(
 
     def log_ratings(rows: DataFrame, load_id: str) -> None:
         listing = run.spark.read.schema(SOURCE_FILES.schema).parquet(listing_path)
-        with materialized(
-            rows.groupBy(*_PART).agg(F.count("*").alias("readings")), "parts"
-        ) as parts:
+        counts = rows.groupBy(*_PART).agg(F.count("*").alias("readings"))
+        with materialized(counts, "parts") as parts:
             arrivals = rows_with(listing, parts.select("source_file").distinct())
             with (
                 materialized(parts.join(broadcast_if_small(arrivals), "source_file"), "new") as new,

@@ -48,9 +48,8 @@ class SeenReadings:
         if not earlier:
             return clean(bronze)
         readings = clean(bronze).withColumn("digest", digest)
-        return rows_not_matching(
-            readings, reduce(DataFrame.union, earlier), ["digest"]
-        ).drop("digest")
+        known = reduce(DataFrame.union, earlier)
+        return rows_not_matching(readings, known, ["digest"]).drop("digest")
 
     def _digests_of(self, load_id: str) -> StoredTable:
         folder = f"{self._path}/{SEEN_READINGS.name}/load_id={quote(load_id, safe='')}"
