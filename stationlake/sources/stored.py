@@ -141,6 +141,11 @@ class StoredTable:
         reader = self.spark.read.schema(self.spec.schema).option("basePath", folder)
         return reader.parquet(*(map(unquote, files) if files else [folder]))
 
+    def _names(self, uris: Sequence[str]) -> list[str]:
+        """The paths that data files have, or will have, within the table."""
+        depth = len(self.spec.partitioned_by) + 1
+        return ["/".join(unquote(uri).split("/")[-depth:]) for uri in uris]
+
     def _write(self, rows: DataFrame, name: str) -> int:
         layout = {"partitionBy": list(self.spec.partitioned_by), "compression": "zstd"}
         return write_counted(
@@ -184,14 +189,13 @@ class StoredTable:
             added = f"{aside}/added"
             count = self._write(rows, added)
         files, kept_rows = supersede(aside)
-        depth = len(self.spec.partitioned_by) + 1
         change = {
             "load_id": load_id,
             "aside": aside,
             "added": count,
             # Spark leaves a file even where it had no rows to write; such a file stays aside.
             "incoming": [added] * bool(count) + [f"{aside}/kept"] * bool(kept_rows),
-            "superseded": ["/".join(unquote(uri).split("/")[-depth:]) for uri in files],
+            "superseded": self._names(files),
         }
         self._folder.write_json(_PENDING, change)
         self._complete_pending()
@@ -205,7 +209,8 @@ class StoredTable:
         change = folder.read_json(_PENDING)
         aside = change["aside"]
         for part in change["incoming"]:
-            folder.move_all({f"{part}/{name}": name for name in folder.data_files(part)})
+            names = self._names(self._scan(f"{self.path}/{part}").inputFiles())
+            folder.move_all({f"{part}/{name}": name for name in names})
         outgoing = filter(folder.exists, change["superseded"])
         folder.move_all({name: f"{aside}/superseded/{name}" for name in outgoing})
         folder.move(_PENDING, _receipt(change["load_id"]))

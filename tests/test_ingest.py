@@ -88,6 +88,22 @@ def test_every_line_but_the_first_and_blank_ones_is_a_record(spark, tmp_path, la
     assert rows_of(quarantined(spark, lake).select("row_index")) == [("\x01\x02",)]
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_awkward_files_load_like_their_archive(spark, awkward_data, tmp_path, lake, streamed):
+    files = {f"{n}.csv": lines for n, lines in enumerate(archived_files(awkward_data).values())}
+    landing = write_csv_files(tmp_path / "in", files)
+    if streamed:
+        ingest_arrivals(StreamRun(spark, f"{tmp_path}/checkpoint"), landing, *lake)
+    else:
+        ingest.ingest(spark, landing, *lake)
+    stored = {
+        "ingest_bronze": read_bronze(spark, lake[0]), "rejected_records": quarantined(spark, lake)
+    }
+    for name, rows in stored.items():
+        wanted = expected(awkward_data, name).drop_columns("source_file")
+        assert_same(rows.drop("source_file", "ingestion_timestamp"), wanted)
+
+
 def test_files_of_one_name_bind_by_their_own_headers(spark, tmp_path, lake):
     backwards = [
         csv_line(CSV_HEADERS[::-1]), csv_line(reversed(raw_fields(row_index="y").values()))
