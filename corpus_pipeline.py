@@ -8,6 +8,8 @@ rows in the second, though every stage accepts them. No documents give no sequen
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from stationlake.llm.pii import find_personal_data, redact
 from stationlake.llm.quality import MIN_QUALITY, fit_line_model, rate_quality
 from stationlake.llm.simhash import drop_near_copies
 from stationlake.llm.tokens import Tokenizer
-from stationlake.sources.scratch import materialize
+from stationlake.sources.scratch import materialize, materialized
 
 
 def _with_text(docs: DataFrame, text: Column, changed: Column) -> DataFrame:
@@ -73,8 +75,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result in the shared folder on the way."""
+    """Apply all stages to `documents`.
+
+    Each result is written as Parquet to the shared folder, and freed once the next is written.
+    """
     docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with ExitStack() as stored:
+        for name, stage in filters:
+            with stored.pop_all():
+                docs = stored.enter_context(materialized(stage(spark, docs, sf_dir), name))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
