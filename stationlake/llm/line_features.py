@@ -38,6 +38,11 @@ def _numbered(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return arrays.strings_of(data, sizes).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
+def _chained(words: np.ndarray, before: np.ndarray, opens_line: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each word and of what `before` holds for the previous word of its line."""
+    return (words + 1_000_003 * np.where(opens_line, -1, np.roll(before, 1))) & 0xFFFFFFFF
+
+
 def describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each line of all texts: a row of features, its visible characters, its text's index."""
     data, offsets = arrays.flat_lines(texts)
@@ -55,12 +60,13 @@ def describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     words = _numbered(data.compress(in_word), ends - starts)
     word_counts = np.diff(np.searchsorted(starts, line_ends), prepend=0)
     line_of_word = np.repeat(np.arange(count), word_counts)
-    triples = (words + 1_000_003 * (np.roll(words, 1) + 1_000_003 * np.roll(words, 2))) & 0xFFFFFFFF
+    opens_line = arrays.changes(line_of_word)
+    pairs = _chained(words, words, opens_line)
+    triples = _chained(words, pairs, opens_line)
 
     def share_of_words(chosen: np.ndarray) -> np.ndarray:
         return np.bincount(line_of_word[chosen], minlength=count) / np.maximum(word_counts, 1)
 
-    opens_line = arrays.changes(line_of_word)
     capital, ends_in_stop = classes[starts] == _CLASS["upper"], classes[ends - 1] == _CLASS["stop"]
     lines = _numbered(data, line_sizes)
     seen_before = np.ones(count, bool)

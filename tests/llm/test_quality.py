@@ -5,10 +5,12 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stationlake.llm.corpus import read, training_labels
 from stationlake.llm.fitting import minimize
+from stationlake.llm.line_features import describe_lines
 from stationlake.llm.quality import MIN_QUALITY, fit_line_model, forward_backward, rate_quality
 from tests.llm.corpora import documents, frame, odd_documents, prose, results
 
@@ -51,6 +53,12 @@ def test_the_minimum_of_a_narrow_valley_is_found():
     assert found == pytest.approx([3, 3, 3], abs=1e-3)
 
 
+def test_features_do_not_depend_on_the_texts_beside_them():
+    texts = ["la la la", "la la la la\nla", "", "la la la", good_line(1)]
+    alone = np.concatenate([describe_lines(pa.array([text]))[0] for text in texts])
+    assert describe_lines(pa.array(texts))[0].tolist() == alone.tolist()
+
+
 def test_lines_are_labelled_and_weighted_by_length(spark):
     mixed = [good_line(-1), good_line(-2), bad_line(-3, 40), bad_line(-4), good_line(-5)]
     rows = [(1, "\n".join(mixed)), (2, "Line.\n" * 50_000), *odd_documents()]
