@@ -50,15 +50,23 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def with_result(rows: DataFrame, output: str, result: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 
-    The optimizer would copy a plain column's expression into every later filter on it.
+    The optimizer would copy a plain column's expression into every later filter on it. In return,
+    this column is computed even for a caller who does not select it, so store the rows before
+    handing them to an operator that reads them more than once.
     """
     return rows.withColumn(output, F.explode(F.array(result)))
 
 
-def attach(rows: DataFrame, key: Column, table: DataFrame, output: str) -> DataFrame:
-    """Add the `value` that a stored `table` holds for each row's `key`, or null if it has none."""
-    keyed = rows.drop(output).select(F.struct("*").alias("row"), key.alias("key"))
-    joined = lookup(keyed, table, "key", "left", spread_by="key")
+def attach(
+    rows: DataFrame, key: Column, table: DataFrame, output: str, onto: DataFrame | None = None
+) -> DataFrame:
+    """Add the `value` that a stored `table` holds for each row's `key`, or null if it has none.
+
+    With `onto`, the same rows with further columns, it is added to those instead.
+    """
+    target = (rows if onto is None else onto).drop(output)
+    keyed = target.select(F.struct("*").alias("row"), key.alias("key"))
+    joined = lookup(keyed, table, "key", "left", "key", busy_in=rows.select(key.alias("key")))
     return joined.select("row.*", F.col("value").alias(output))
 
 

@@ -146,12 +146,16 @@ def find_boilerplate(
     host: str = "source",
     limits: LineLimits = LineLimits(),
     output: str = "boilerplate",
+    onto: DataFrame | None = None,
 ) -> DataFrame:
     """Add a struct of the `lines` above the limits, from 0, and whether the rest is `depleted`.
 
     Lines are compared by `normalize_line`; one without letters or digits always stays. Rows with
     the same id, host and text count as one document, null being a value like any other for id and
     host. A null or empty text loses nothing and is not depleted. Only hashes of lines are shuffled.
+
+    `docs` is read twice. If the same rows have costly columns, such as those of `measure_texts`,
+    pass them as `onto`, which is read once and gets the result.
     """
     removed = F.sort_array(F.collect_set(F.struct("number", "length")))
     needed = F.greatest(F.lit(limits.min_letters_left), limits.min_share_left * F.col("whole"))
@@ -167,7 +171,7 @@ def find_boilerplate(
     untouched = F.struct(
         F.array().cast("array<int>").alias("lines"), F.lit(False).alias("depleted")
     )
-    marked = attach(docs, _document_key(host), verdicts, output)
+    marked = attach(docs, _document_key(host), verdicts, output, onto)
     return marked.withColumn(output, F.coalesce(output, untouched))
 
 

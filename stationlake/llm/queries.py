@@ -67,7 +67,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is long and varied enough, and more than its source's boilerplate."""
-    judged = find_boilerplate(measure_texts(read(spark, data_dir, "documents")))
+    docs = read(spark, data_dir, "documents")
+    judged = find_boilerplate(docs, onto=measure_texts(docs))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     failed = F.col("measures.failed")
     return judged.select(
