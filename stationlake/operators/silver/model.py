@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from stationlake.joins import lookup
 from stationlake.operators.silver.readings import classify, drop_faulty, standardize
 from stationlake.schemas import FACT, MEASURES, TableSpec
 
+_FEWEST_ROWS_PER_FILE = 10_000
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -97,35 +101,54 @@ def is_located() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in LOCATION.natural_key))
 
 
-def _with_time_and_place(readings: DataFrame) -> DataFrame:
-    location_key = F.when(is_located(), keys.location_key())
-    return readings.withColumns(
-        {"date_time_key": keys.date_time_key(), "location_key": location_key}
+def build_fact(readings: DataFrame) -> DataFrame:
+    """One fact row per reading."""
+    keyed = readings.withColumns(
+        {
+            "date_time_key": keys.date_time_key(),
+            "location_key": F.when(is_located(), keys.location_key()),
+            "condition_key": keys.condition_key(),
+            "alert_key": keys.alert_key(),
+        }
     )
+    return keyed.withColumn("fact_key", keys.fact_key()).select(*FACT.columns)
 
 
-def _as_fact(placed: DataFrame) -> DataFrame:
-    other_keys = {
-        "condition_key": keys.condition_key(),
-        "alert_key": keys.alert_key(),
-        "fact_key": keys.fact_key(),
-    }
-    return placed.withColumns(other_keys).select(*FACT.columns)
+def _hour_ranges(readings: DataFrame) -> tuple[int, Column]:
+    """A number of equally full ranges of `date_time_key`, and the range of each reading.
+
+    Spark's own range partitioning would parse every column once more to sample the rows. Counting
+    them by the key's first three digits reads two columns, and also splits an overfull hour.
+    """
+    cell = F.conv(F.substring(keys.date_time_key(), 1, 3), 16, 10).cast("int")
+    counted = readings.groupBy(cell.alias("cell")).count().toArrow()
+    sizes = np.zeros(16**3 + 1, np.int64)
+    sizes[counted["cell"].to_numpy() + 1] = counted["count"].to_numpy()
+    total, conf = max(int(sizes.sum()), 1), readings.sparkSession.conf
+    ranges = int(conf.get("spark.sql.shuffle.partitions"))
+    if conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        ranges = min(ranges, math.ceil(total / _FEWEST_ROWS_PER_FILE))
 
+    starts = F.from_json(F.lit(str(sizes.cumsum().tolist())), "array<long>")
 
-def build_fact(readings: DataFrame) -> DataFrame:
-    """One fact row per reading."""
-    return _as_fact(_with_time_and_place(readings))
+    def rank(at: Column) -> Column:
+        within = F.xxhash64("station_code", "source_file", "observation_id")
+        return starts[at] + F.pmod(within, starts[at + 1] - starts[at])
+
+    return ranges, (F.transform(F.array(cell), rank)[0] * ranges / total).cast("int")
 
 
 def build_clustered_fact(bronze: DataFrame) -> DataFrame:
-    """The fact of bronze's clean readings, with a range of the sort keys in each task.
+    """The fact of bronze's clean readings, with a range of hour keys in each task.
 
-    Repeats have equal keys, so the one shuffle that lays the rows out also brings them together.
+    Repeats fall in the same range, so the one shuffle that lays the rows out also drops them.
     """
-    placed = _with_time_and_place(drop_faulty(standardize(bronze)))
-    in_ranges = placed.repartitionByRange(*FACT.sorted_by, "source_file", "observation_id")
-    return _as_fact(classify(in_ranges.distinct()))
+    readings = standardize(bronze)
+    ranges, own_range = _hour_ranges(readings)
+    in_ranges = drop_faulty(readings).withColumn("range", own_range).repartitionById(
+        ranges, "range"
+    )
+    return build_fact(classify(in_ranges.distinct()))
 
 
 def latest_versions(fact: DataFrame, source_files: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def test_the_fact_is_built_without_a_join(spark, small_data, plan_of):
 
 def test_one_shuffle_drops_repeats_and_lays_out_the_fact(spark, small_data, plan_of):
     plan = plan_of(model.build_clustered_fact(read_table(spark, small_data, BRONZE)))
-    assert shuffles(plan) == 1 and "rangepartitioning(date_time_key" in plan
+    assert shuffles(plan) == 1 and "hashpartitioning" not in plan
 
 
 def test_a_gold_table_reads_only_the_columns_it_needs(spark, small_data, plan_of):
