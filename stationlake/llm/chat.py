@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm import spans
 from stationlake.llm.corpus import with_result
-from stationlake.llm.reply_trees import best_paths
+from stationlake.llm.reply_trees import as_reply_chains, best_paths, chain_links
 
 _OPEN, _BODY, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _REST_OF_MARK = r"(?=\\*+(?:/?turn|text)>)"
@@ -78,6 +78,11 @@ def read_masked(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(texts, "")
 
 
+def _format_paths(paths: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
+    rendered = with_result(paths, "turns", render(F.col("turns"), trained_roles))
+    return rendered.select("tree_id", "leaf_id", "rank", "score", "turns.*")
+
+
 def format_trees(
     messages: DataFrame, per_tree: int = 1, trained_roles: Sequence[str] = ("assistant",)
 ) -> DataFrame:
@@ -85,7 +90,12 @@ def format_trees(
 
     Nulls, ties and repeated rows are settled as `best_paths` says; other columns are not read.
     """
-    rendered = with_result(
-        best_paths(messages, per_tree), "turns", render(F.col("turns"), trained_roles)
-    )
-    return rendered.select("tree_id", "leaf_id", "rank", "score", "turns.*")
+    return _format_paths(best_paths(messages, per_tree), trained_roles)
+
+
+def format_conversations(
+    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)
+) -> DataFrame:
+    """`format_trees` for flat conversations, whose rows are ordered as `as_reply_chains` says."""
+    paths = best_paths(as_reply_chains(turns), links=chain_links(turns))
+    return _format_paths(paths, trained_roles)

@@ -1,7 +1,8 @@
 """The best root-to-leaf paths of reply trees.
 
 A message has a `tree_id`, a `message_id` within that tree, the `parent_id` it replies to, a `role`,
-a `text` and a `score`. No step gathers a tree: one tree may hold most of the messages.
+a `text` and a `score`. Paths are found and ranked on the links alone, and get their texts last.
+One tree may hold most of the messages, so only trees that were counted and found small are gathered.
 """
 
 from __future__ import annotations
@@ -11,13 +12,28 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.joins import lookup
+from stationlake.joins import lookup, rows_matching, rows_not_matching
 from stationlake.llm.corpus import text_or_empty
+from stationlake.llm.spans import let
 from stationlake.sources.scratch import materialize
 
+_PATH = ("tree_id", "leaf_id", "rank", "score")
 
-def _role_or_empty() -> Column:
-    return F.coalesce(F.col("role").cast("string"), F.lit(""))
+
+def _said() -> list[Column]:
+    """`role` and `text`, with null read as empty."""
+    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
+    return [role.alias("role"), text_or_empty().alias("text")]
+
+
+def _chained(number: Column) -> list[Column]:
+    """The link columns of a conversation's message of this `number`, counted from 1."""
+    return [
+        F.col("conv_id").alias("tree_id"),
+        number.alias("message_id"),
+        F.when(number > 1, number - 1).alias("parent_id"),
+        F.lit(None).cast("double").alias("score"),
+    ]
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
@@ -27,42 +43,43 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     rows of the same turn go by role and text. A conversation is numbered in one task: unlike a
     tree, it ends up as a single row anyway.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(
-        F.asc_nulls_last("turn"), _role_or_empty(), text_or_empty()
-    )
-    number = F.row_number().over(in_order)
-    return turns.select(
-        F.col("conv_id").alias("tree_id"),
-        number.alias("message_id"),
-        F.when(number > 1, number - 1).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(None).cast("double").alias("score"),
-    )
+    # Sorting by an expression of the text would put a second copy of it into the shuffle.
+    said = turns.select("conv_id", "turn", *_said())
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    numbered = said.withColumn("at", F.row_number().over(in_order))
+    return numbered.select(*_chained(F.col("at")), "role", "text")
+
 
+def chain_links(turns: DataFrame) -> DataFrame:
+    """The links of `as_reply_chains`, which follow from the lengths without reading any text."""
+    lengths = turns.groupBy("conv_id").agg(F.count("*").cast("int").alias("length"))
+    numbered = lengths.withColumn("at", F.explode(F.sequence(F.lit(1), "length")))
+    return numbered.select(*_chained(F.col("at")))
 
-def _nodes(messages: DataFrame) -> DataFrame:
-    """One row per `node`, a struct of tree and message, with its `parent` in the same form."""
 
-    def node(message: Column) -> Column:
-        return F.when(message.isNotNull(), F.struct("tree_id", message.alias("message_id")))
+def _node(message: Column) -> Column:
+    return F.when(message.isNotNull(), F.struct("tree_id", message.alias("message_id")))
 
-    content = F.struct(
+
+def _link(messages: DataFrame) -> Column:
+    """A row's score and parent. Of rows with the same id, the greatest counts."""
+    return F.struct(
         F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
         F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent_id"),
-        _role_or_empty().alias("role"),
-        text_or_empty().alias("text"),
     )
+
+
+def _nodes(links: DataFrame) -> DataFrame:
+    """Each `node`, a struct of tree and message, with its `parent`, `score` and count of `rows`."""
     return (
-        messages.where(F.col("message_id").isNotNull())
+        links.where(F.col("message_id").isNotNull())
         .groupBy("tree_id", "message_id")
-        .agg(F.max(content).alias("content"))
+        .agg(F.max(_link(links)).alias("link"), F.count("*").alias("rows"))
         .select(
-            node(F.col("message_id")).alias("node"),
-            node(F.col("content.parent_id")).alias("parent"),
-            "content.score",
-            "content.role",
-            "content.text",
+            _node(F.col("message_id")).alias("node"),
+            _node(F.col("link.parent_id")).alias("parent"),
+            "link.score",
+            "rows",
         )
     )
 
@@ -117,23 +134,12 @@ def _paths(nodes: DataFrame) -> DataFrame:
     return _together(found).where("from_leaf").withColumnRenamed("origin", "leaf")
 
 
-def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
-    """The `per_tree` best paths of each tree: `tree_id`, `leaf_id`, `rank`, `score` and `turns`.
-
-    A path's score is the mean of its messages' scores, null and NaN left out. Paths without a score
-    rank last; ties go to the longer path and then to the lower leaf. `turns` has the `role` and
-    `text` of each message from the root down, with null read as empty.
-
-    A message whose parent is null or absent is a root. Messages without a tree form one tree, and
-    those without an id are ignored. Of rows with the same id, the one with the highest score
-    counts. A branch that leads into a cycle has no root and gives no path.
-    """
-    nodes = materialize(_nodes(messages), "messages")
-    paths = _paths(nodes)
+def _chosen_steps(paths: DataFrame, per_tree: int) -> DataFrame:
+    """Each `node` and `distance` on the best paths, with the columns that name its path."""
     in_tree = Window.partitionBy("leaf.tree_id").orderBy(
         F.desc_nulls_last("score"), F.desc("length"), "leaf.message_id"
     )
-    chosen = (
+    return (
         paths.groupBy("leaf")
         .agg(
             F.avg("score").alias("score"),
@@ -144,11 +150,70 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         .withColumn("score", F.round("score", 9))
         .select("leaf", "score", F.row_number().over(in_tree).alias("rank"))
         .where(F.col("rank") <= per_tree)
+        .join(paths.select("leaf", "node", "distance"), "leaf")
+        .withColumns({"tree_id": F.col("leaf.tree_id"), "leaf_id": F.col("leaf.message_id")})
+        .select(*_PATH, "node", "distance")
     )
-    from_root = F.sort_array(F.collect_list(F.struct("distance", "role", "text")), asc=False)
-    return (
-        chosen.join(paths.select("leaf", "node", "distance"), "leaf")
-        .join(nodes.select("node", "role", "text"), "node")
-        .groupBy("leaf.tree_id", F.col("leaf.message_id").alias("leaf_id"), "rank", "score")
-        .agg(F.transform(from_root, lambda turn: turn.dropFields("distance")).alias("turns"))
+
+
+def _from_root(*values: Column | str) -> Column:
+    """An aggregate: the `distance` and `values` of a path's steps, from the root down."""
+    return F.sort_array(F.collect_list(F.struct("distance", *values)), asc=False)
+
+
+def _turns_by_tree(steps: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fill paths by gathering each tree's texts, which shuffles them once. For small trees only."""
+    versions = F.sort_array(F.collect_list(F.struct("message_id", "link", "turn")), asc=False)
+    trees = texts.groupBy("tree_id").agg(versions.alias("versions"))
+    paths = steps.groupBy(*_PATH).agg(_from_root("node.message_id")["message_id"].alias("path"))
+
+    def pick(ids: Column) -> Column:
+        return F.transform(
+            "path", lambda message: F.col("versions")[F.array_position(ids, message) - 1]["turn"]
+        )
+
+    turns = let(F.col("versions.message_id"), pick)
+    return trees.join(paths, "tree_id").select(*_PATH, turns.alias("turns"))
+
+
+def _turns_by_message(steps: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fill paths by a join on the message, which spreads a tree of any size over all tasks."""
+    turns = texts.groupBy(_node(F.col("message_id")).alias("node")).agg(
+        F.max(F.struct("link", "turn"))["turn"].alias("turn")
+    )
+    return steps.join(turns, "node").groupBy(*_PATH).agg(_from_root("turn")["turn"].alias("turns"))
+
+
+def best_paths(
+    messages: DataFrame, per_tree: int = 1, links: DataFrame | None = None, small_tree: int = 256
+) -> DataFrame:
+    """The `per_tree` best paths of each tree: `tree_id`, `leaf_id`, `rank`, `score` and `turns`.
+
+    A path's score is the mean of its messages' scores, null and NaN left out. Paths without a score
+    rank last; ties go to the longer path and then to the lower leaf. `turns` has the `role` and
+    `text` of each message from the root down, with null read as empty.
+
+    A message whose parent is null or absent is a root. Messages without a tree form one tree, and
+    those without an id are ignored. Of rows with the same id, the one with the highest score
+    counts. A branch that leads into a cycle has no root and gives no path.
+
+    `links` may give the same rows without role and text, where they come cheaper that way. The
+    texts of a tree with up to `small_tree` rows meet in one task; no result depends on that number.
+    """
+    nodes = materialize(_nodes(messages if links is None else links), "reply-links")
+    steps = materialize(_chosen_steps(_paths(nodes), per_tree), "chosen-steps")
+    # An equality join would lose the tree without an id, so it goes with the large ones.
+    large = materialize(
+        nodes.groupBy("node.tree_id")
+        .agg(F.sum("rows").alias("rows"))
+        .where((F.col("rows") > small_tree) | F.col("tree_id").isNull()),
+        "large-trees",
+    )
+    texts = messages.where(F.col("message_id").isNotNull()).select(
+        "tree_id", "message_id", _link(messages).alias("link"), F.struct(*_said()).alias("turn")
     )
+    of_small_trees = _turns_by_tree(steps, rows_not_matching(texts, large, ["tree_id"]))
+    if large.isEmpty():
+        return of_small_trees
+    steps, texts = (rows_matching(rows, large, ["tree_id"]) for rows in (steps, texts))
+    return of_small_trees.union(_turns_by_message(steps, texts))

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
 from stationlake.joins import BROADCAST_LIMIT
-from stationlake.llm.chat import format_trees, read_masked, read_turns
-from stationlake.llm.reply_trees import as_reply_chains, best_paths
+from stationlake.llm.chat import format_conversations, format_trees, read_masked, read_turns
+from stationlake.llm.reply_trees import as_reply_chains, best_paths, chain_links
 from tests.compare import records_of, settings
 from tests.llm.corpora import by_id, frame, with_clashing_columns
 
@@ -26,7 +30,8 @@ def texts_by_rank(paths) -> dict[tuple, list[str]]:
 
 
 @pytest.mark.parametrize("broadcast_limit", ["1000000", "-1"])
-def test_best_paths_equal_brute_force(spark, broadcast_limit):
+@pytest.mark.parametrize("small_tree", [10, 256])
+def test_best_paths_equal_brute_force(spark, broadcast_limit, small_tree):
     chance, rows, wanted = random.Random(0), [], {}
     for tree, reach in enumerate([1, 2, 3, 5, 100]):
         ids, paths = chance.sample(range(1000), 37), []
@@ -41,10 +46,12 @@ def test_best_paths_equal_brute_force(spark, broadcast_limit):
         whole.sort(key=lambda path: (-mean(map(scores.get, path)), -len(path), path[-1]))
         wanted |= {(tree, rank): list(map(str, path)) for rank, path in enumerate(whole[:3], 1)}
     with settings(spark, {BROADCAST_LIMIT: broadcast_limit}):
-        assert texts_by_rank(best_paths(frame(spark, rows, MESSAGES), per_tree=3)) == wanted
+        paths = best_paths(frame(spark, rows, MESSAGES), per_tree=3, small_tree=small_tree)
+        assert texts_by_rank(paths) == wanted
 
 
-def test_odd_trees(spark):
+@pytest.mark.parametrize("small_tree", [0, 256])
+def test_odd_trees(spark, small_tree):
     rows = [
         (1, 1, 99, "user", "orphan", None),
         (1, 2, 1, None, None, float("nan")),
@@ -59,7 +66,8 @@ def test_odd_trees(spark):
         (None, 1, None, "user", "no tree", 1.0),
         (None, 2, 1, "assistant", "still answered", 1.0),
     ]
-    assert texts_by_rank(best_paths(frame(spark, rows, MESSAGES), per_tree=5)) == {
+    paths = best_paths(frame(spark, rows, MESSAGES), per_tree=5, small_tree=small_tree)
+    assert texts_by_rank(paths) == {
         (1, 1): ["orphan", "better version"],
         (1, 2): ["orphan", ""],
         (3, 1): ["beside the cycle"],
@@ -86,9 +94,7 @@ def test_formatting_can_be_undone(spark):
         (None, 1, None, None), (None, 5, "assistant", "x" * 300_000), (None, None, "user", "last")
     ]
     rows += [(101, 0, "assistant", "a"), (101, 0, "assistant", "a"), (101, 0, "assistant", "b")]
-    formatted = format_trees(
-        as_reply_chains(with_clashing_columns(frame(spark, rows[::-1], TURNS)))
-    )
+    formatted = format_conversations(with_clashing_columns(frame(spark, rows[::-1], TURNS)))
     text = F.col("text")
     read_back = {"turns": read_turns(text), "masked": read_masked(text, F.col("loss_spans"))}
     found = by_id(formatted.withColumns(read_back), "tree_id")
@@ -110,3 +116,22 @@ def test_formatting_can_be_undone(spark):
 
 def test_no_messages_give_no_conversations(spark):
     assert format_trees(frame(spark, [], MESSAGES)).isEmpty()
+    assert format_conversations(frame(spark, [], TURNS)).isEmpty()
+
+
+def test_chain_links_are_those_of_the_chains(spark):
+    rows = [(1, 7, "user", "a"), (1, 7, "user", "a"), (1, None, None, None), (None, 0, "user", "")]
+    turns = frame(spark, rows, TURNS)
+    links = chain_links(turns)
+    wanted = as_reply_chains(turns).select(links.columns)
+    assert Counter(links.collect()) == Counter(wanted.collect())
+
+
+def test_texts_of_flat_conversations_are_shuffled_once(spark):
+    rows = [(conv_id, turn, "user", "hello") for conv_id in range(5) for turn in range(2)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        formatted = format_conversations(frame(spark, rows, TURNS))
+        with redirect_stdout(StringIO()) as plan:
+            formatted.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    assert sum(bool(re.search(r"\b(text|turns?|versions)#", each)) for each in shuffled) == 1
