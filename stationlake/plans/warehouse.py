@@ -142,20 +142,34 @@ def load_gold(silver: Namespace, gold: Namespace) -> dict[str, int]:
     star = Star.from_namespace(silver)
     gold.create(schemas.GOLD_TABLES)
     with materialized(tables.shared_totals(star), "gold-totals") as totals:
-        contents = tables.hourly_tables(star, totals) + tables.snapshot_tables(star, totals)
-        counts = gold.replace(contents)
-    log.info("loaded %s: %s", gold.name, counts)
-    return counts
+        hourly, snapshots = run_together(
+            gold.spark,
+            [
+                lambda: gold.replace(tables.hourly_tables(star, totals)),
+                lambda: gold.replace(tables.snapshot_tables(star, totals)),
+            ],
+        )
+    log.info("loaded %s: %s", gold.name, hourly | snapshots)
+    return hourly | snapshots
 
 
 def control_totals(gold: Namespace, columns: Mapping[str, str] = CONTROL_COLUMNS) -> DataFrame:
     """Read tables back and give the rows of each and the sum of its control column."""
-    totals = [
-        gold.read(table).agg(
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.coalesce(from_total(sum_values(column)), F.lit(0.0)).alias("control_total"),
+    values = [
+        gold.read(table).select(
+            F.lit(table).alias("table_name"), F.lit(1).alias("rows"), F.col(column).alias("value")
         )
         for table, column in columns.items()
     ]
-    return reduce(DataFrame.union, totals)
+    # A row that counts for nothing gives an empty table its line too.
+    listed = gold.spark.range(0, 1, 1, 1).select(
+        F.explode(F.lit(list(columns))), F.lit(0), F.lit(0.0)
+    )
+    return (
+        reduce(DataFrame.union, [*values, listed])
+        .groupBy("table_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.coalesce(from_total(sum_values("value")), F.lit(0.0)).alias("control_total"),
+        )
+    )

@@ -17,7 +17,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        # Each dot of an attribute chain would send the JVM on a search of its whole class path.
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _locate(self, name: str) -> Any:
