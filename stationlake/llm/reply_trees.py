@@ -2,7 +2,7 @@
 
 A message has a `tree_id`, a `message_id` within that tree, the `parent_id` it replies to, a `role`,
 a `text` and a `score`. Paths are found and ranked on the links alone, and get their texts last.
-One tree may hold most of the messages, so only trees that were counted and found small are gathered.
+One tree may hold most of the messages, so only trees that are known to be small are gathered.
 """
 
 from __future__ import annotations
@@ -84,10 +84,18 @@ def _nodes(links: DataFrame) -> DataFrame:
     )
 
 
+def _is_jump(stride: int) -> Column:
+    return F.col("distance") == stride - 1
+
+
+def _is_unfinished() -> Column:
+    return F.col("parent").isNotNull() & ~F.col("looped")
+
+
 def _climb(steps: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
     """Extend each step by the jump, `stride` messages long, that starts at its `parent`."""
     jumps = jumps.select(F.col("origin").alias("parent"), F.struct("*").alias("jump"))
-    unfinished = steps.where(F.col("parent").isNotNull() & ~F.col("looped"))
+    unfinished = steps.where(_is_unfinished())
     return lookup(unfinished, jumps, "parent", "inner", spread_by="origin").select(
         "origin",
         "from_leaf",
@@ -100,8 +108,15 @@ def _climb(steps: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
     )
 
 
-def _together(tables: list[DataFrame]) -> DataFrame:
-    return reduce(lambda some, more: some.union(more), tables)
+def _double_reach(known: DataFrame, stride: int) -> DataFrame:
+    """All that the next self-join needs. An origin whose climb has ended is left behind."""
+    jumps = known.where(_is_jump(stride))
+    climbing = rows_matching(known, jumps.where(_is_unfinished()), ["origin"])
+    # A jump that has looped stands for every longer one from its origin.
+    loops = jumps.where("looped").withColumns(
+        {"from_leaf": F.lit(False), "distance": F.lit(2 * stride - 1).cast("long")}
+    )
+    return climbing.where("from_leaf").union(_climb(climbing, jumps, stride)).union(loops)
 
 
 def _paths(nodes: DataFrame) -> DataFrame:
@@ -110,7 +125,8 @@ def _paths(nodes: DataFrame) -> DataFrame:
     A step leads from an `origin` to the ancestor at some distance. Each self-join doubles the
     distances known, so depth d takes log d joins. Only leaves keep all their steps; for the other
     messages the longest, their jump, is enough. Two adjoining steps with the same `lowest` id have
-    met a message twice, which ends the climb through a cycle.
+    met a message twice, which ends the climb through a cycle. A join reads only what the one
+    before it left open, so a few deep branches do not make it go over the shallow ones again.
     """
     answered = nodes.select(F.col("parent").alias("node"), F.lit(True).alias("answered")).distinct()
     steps = nodes.join(answered, "node", "left").select(
@@ -123,15 +139,14 @@ def _paths(nodes: DataFrame) -> DataFrame:
         F.col("node.message_id").alias("lowest"),
         F.lit(False).alias("looped"),
     )
-    found, stride = [materialize(steps, "reply-steps")], 1
-    jumps = found[0]
-    while not jumps.where(F.col("parent").isNotNull() & ~F.col("looped")).isEmpty():
-        known = _together(found)
-        wanted = known.where(F.col("from_leaf") | (F.col("distance") == stride - 1))
-        found.append(materialize(_climb(wanted, jumps, stride), "reply-steps"))
+    known, stride = materialize(steps, "reply-steps"), 1
+    found = [known]
+    while not known.where(_is_jump(stride) & _is_unfinished()).isEmpty():
+        known = materialize(_double_reach(known, stride), "reply-steps")
+        found.append(known.where(F.col("distance") >= stride))
         stride *= 2
-        jumps = found[-1].where(F.col("distance") == stride - 1).union(jumps.where("looped"))
-    return _together(found).where("from_leaf").withColumnRenamed("origin", "leaf")
+    steps = reduce(lambda some, more: some.union(more), found)
+    return steps.where("from_leaf").withColumnRenamed("origin", "leaf")
 
 
 def _chosen_steps(paths: DataFrame, per_tree: int) -> DataFrame:
@@ -165,15 +180,25 @@ def _turns_by_tree(steps: DataFrame, texts: DataFrame) -> DataFrame:
     """Fill paths by gathering each tree's texts, which shuffles them once. For small trees only."""
     versions = F.sort_array(F.collect_list(F.struct("message_id", "link", "turn")), asc=False)
     trees = texts.groupBy("tree_id").agg(versions.alias("versions"))
-    paths = steps.groupBy(*_PATH).agg(_from_root("node.message_id")["message_id"].alias("path"))
+    paths = (
+        steps.groupBy(*_PATH)
+        .agg(_from_root("node.message_id")["message_id"].alias("turns"))
+        .groupBy("tree_id")
+        .agg(F.collect_list(F.struct(*_PATH, "turns")).alias("paths"))
+    )
+
+    def filled(ids: Column) -> Column:
+        def turn(message: Column) -> Column:
+            return F.col("versions")[F.array_position(ids, message) - 1]["turn"]
 
-    def pick(ids: Column) -> Column:
         return F.transform(
-            "path", lambda message: F.col("versions")[F.array_position(ids, message) - 1]["turn"]
+            "paths", lambda path: path.withField("turns", F.transform(path["turns"], turn))
         )
 
-    turns = let(F.col("versions.message_id"), pick)
-    return trees.join(paths, "tree_id").select(*_PATH, turns.alias("turns"))
+    # An inner join would push a null filter into the texts, and a shuffle that they come from
+    # could then no longer be shared with the large trees.
+    joined = trees.join(paths, "tree_id", "left")
+    return joined.select(F.inline(let(F.col("versions.message_id"), filled)))
 
 
 def _turns_by_message(steps: DataFrame, texts: DataFrame) -> DataFrame:

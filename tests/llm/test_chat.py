@@ -127,11 +127,21 @@ def test_chain_links_are_those_of_the_chains(spark):
     assert Counter(links.collect()) == Counter(wanted.collect())
 
 
-def test_texts_of_flat_conversations_are_shuffled_once(spark):
-    rows = [(conv_id, turn, "user", "hello") for conv_id in range(5) for turn in range(2)]
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        formatted = format_conversations(frame(spark, rows, TURNS))
-        with redirect_stdout(StringIO()) as plan:
-            formatted.explain("formatted")
+def shuffles_of_text(spark, lengths: dict) -> list[str]:
+    """The columns of each shuffle that carries text, for conversations of these lengths."""
+    rows = [(at, turn, "user", "hi") for at, length in lengths.items() for turn in range(length)]
+    formatted = format_conversations(frame(spark, rows, TURNS))
+    fixed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, fixed), redirect_stdout(StringIO()) as plan:
+        formatted.explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
-    assert sum(bool(re.search(r"\b(text|turns?|versions)#", each)) for each in shuffled) == 1
+    return [columns for columns in shuffled if re.search(r"\b(text|turn|versions)#", columns)]
+
+
+def test_texts_of_flat_conversations_are_shuffled_once(spark):
+    assert len(shuffles_of_text(spark, dict.fromkeys(range(5), 2))) == 1
+
+
+def test_a_long_conversation_does_not_shuffle_the_others_again(spark):
+    shuffles = shuffles_of_text(spark, {1: 2, None: 2, 3: 257})
+    assert sum("conv_id#" in columns for columns in shuffles) == 1
