@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.joins import broadcast_if_small
+from stationlake.joins import broadcast_if_small, rows_not_matching
 from stationlake.llm import arrays, spans
+from stationlake.llm.copies import near_copies
 from stationlake.llm.corpus import text_or_empty, with_result
 from stationlake.llm.fitting import logistic, minimize
 from stationlake.sources.scratch import materialize, materialized
@@ -126,26 +127,25 @@ class ToxicityModel:
     intercept: float
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `tokens` and `label` of the labelled documents, but only one of those with the same least
-    three-token hash. Otherwise every rare word of a much copied toxic text would pass for toxic.
-    """
-    tokens = F.col("tokens")
-    triples = F.transform(
-        tokens, lambda token, at: F.xxhash64(token, F.get(tokens, at + 1), F.get(tokens, at + 2))
-    )
-    alike = Window.partitionBy("label", "signature").orderBy(F.xxhash64(tokens))
+def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `label` and `tokens` of each distinct pair of a label and a text, under a `key`."""
+    key = F.xxhash64("label", text_or_empty())
     return (
         docs.select("doc_id", "text")
         .join(broadcast_if_small(materialize(labels.select("doc_id", "label"), "labels")), "doc_id")
-        .select(F.col("label").cast("int"), _tokens().alias("tokens"))
-        .withColumn("signature", F.array_min(triples))
-        .withColumn("copy", F.row_number().over(alike))
-        .where(F.col("copy") == 1)
-        .select("label", "tokens")
+        .select(key.alias("key"), F.col("label").cast("int"), _tokens().alias("tokens"))
+        .dropDuplicates(["key"])
     )
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `tokens` and `label` of all labelled documents, less exact and verified near copies of
+    the same label. Otherwise every rare word of a much copied toxic text would pass for toxic.
+    """
+    texts = materialize(_labelled_texts(docs, labels), "examples")
+    return rows_not_matching(texts, near_copies(texts, "label"), ["key"]).select("label", "tokens")
+
+
 def _fit_lexicon(examples: DataFrame, prior: float, sign_share: float) -> Broadcast:
     """Score each token by the examples that hold it. Only those that can score above 0 are kept."""
     counts = (
@@ -218,11 +218,11 @@ def fit_toxicity_model(
     For calibration, each example is scored as if the lexicon had never seen it. Without any label,
     every text has even odds.
     """
-    with materialized(_examples(docs, labels), "examples") as examples:
-        lexicon = _fit_lexicon(examples, prior, sign_share)
-        segments = _segments(F.col("tokens"), lexicon, F.col("label")).alias("segments")
-        scanned = examples.select("label", F.size("tokens").alias("tokens"), segments)
-        scanned = materialize(scanned, "segments")
+    examples = _examples(docs, labels)
+    lexicon = _fit_lexicon(examples, prior, sign_share)
+    segments = _segments(F.col("tokens"), lexicon, F.col("label")).alias("segments")
+    scanned = examples.select("label", F.size("tokens").alias("tokens"), segments)
+    scanned = materialize(scanned, "segments")
     extremes = _fit_extremes(scanned)
     evidence = extremes.evidence(F.col("segments"), F.col("tokens"), significance)
     return ToxicityModel(lexicon, extremes, significance, *_fit_calibration(scanned, evidence))

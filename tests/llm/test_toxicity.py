@@ -7,7 +7,8 @@ from itertools import accumulate, combinations
 
 import pytest
 
-from stationlake.llm.toxicity import fit_toxicity_model, maximal_segments, rate_toxicity
+from stationlake.joins import BROADCAST_LIMIT
+from stationlake.llm.toxicity import _examples, fit_toxicity_model, maximal_segments, rate_toxicity
 from tests.llm.corpora import documents, frame, odd_documents, prose, results
 
 LABELS = "doc_id long, label int"
@@ -64,3 +65,26 @@ def test_without_labels_the_odds_are_even(spark):
     docs = documents(spark, rows)
     rated = rate_toxicity(docs, fit_toxicity_model(docs, frame(spark, [], LABELS)))
     assert [toxicity["score"] for _, _, toxicity in results(rated, rows, "toxicity")] == [0.5, 0.5]
+
+
+def test_different_texts_that_share_a_line_all_count(spark):
+    line = prose(-1, 40)
+    rows = [(n, f"{line}\n{prose(n, 8)} {INSULTS[n % 3]}") for n in range(60)]
+    labels = frame(spark, [(n, 1) for n, _ in rows], LABELS)
+    assert _examples(documents(spark, rows), labels).count() == len(rows)
+
+
+@pytest.mark.parametrize("broadcast_limit", [1 << 25, 0])
+def test_only_exact_and_near_copies_of_one_label_count_once(spark, broadcast_limit):
+    # 44 words have 40 of the 50 shingles of 54 words, which is just enough. 43 words have 39.
+    toxic = [prose(1, 54), prose(1, 44), *[prose(2, 3)] * 5]
+    toxic += [f"{prose(3, 3000)} copy{n}" for n in range(20)]
+    clean = [prose(4, 54), prose(4, 43), toxic[-1], "?", "!"]
+    rows = list(enumerate(toxic + clean))
+    labels = frame(spark, [(n, int(n < len(toxic))) for n, _ in rows], LABELS)
+    spark.conf.set(BROADCAST_LIMIT, broadcast_limit)
+    try:
+        counts = _examples(documents(spark, rows), labels).groupBy("label").count().collect()
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT)
+    assert dict(counts) == {1: 3, 0: len(clean)}
