@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.joins import broadcast_if_small, rows_not_matching
-from stationlake.llm import arrays, spans
+from stationlake.llm import spans
 from stationlake.llm.copies import near_copies
 from stationlake.llm.corpus import text_or_empty, with_result
 from stationlake.llm.fitting import logistic, minimize
@@ -28,7 +28,9 @@ from stationlake.sources.scratch import materialize, materialized
 _TOKEN = r"[\p{L}\p{N}]+"
 # Tokens are hashed to this many buckets, which bounds the lexicon whatever the corpus.
 _BUCKETS = 1 << 24
-# The score of a token that is not in the lexicon. Fifty of them undo one unit of log-odds.
+# Tokens of equal counts share an entry of the lexicon, in so many parts that none is large.
+_ENTRY_PARTS = 16
+# Added to every score, and all the score of an unseen token. Fifty undo one unit of log-odds.
 _NEUTRAL = -0.02
 # How many times likelier in toxic text a token may be, if it is a sign of toxicity at all.
 _LIFTS = (5, 25, 125)
@@ -74,16 +76,20 @@ def _tokens() -> Column:
 def _segments(tokens: Column, lexicon: Broadcast, row: Column) -> Column:
     """The `maximal_segments` of each array of tokens, scored by a `row` of the lexicon."""
 
+    def segments_of(scores: np.ndarray) -> list[tuple[int, int, float]]:
+        # Every segment starts and ends with a positive score.
+        positive = np.flatnonzero(scores > 0)
+        start, end = (positive[0], positive[-1] + 1) if len(positive) else (0, 0)
+        return maximal_segments(range(start, end), scores[start:end].tolist())
+
     def scan(texts: pa.Array, rows: pa.Array) -> pa.Array:
-        known, table = lexicon.value
-        entries = pc.index_in(texts.flatten(), pa.array(known))
-        scored = np.flatnonzero(entries.is_valid().to_numpy(zero_copy_only=False))
-        offsets = arrays.offsets_of(texts.value_lengths().to_numpy())
-        owners = np.searchsorted(offsets, scored, "right") - 1
-        places = (scored - offsets[owners]).tolist()
-        scores = table[rows.to_numpy()[owners], entries.drop_null().to_numpy()].tolist()
-        bounds = np.searchsorted(scored, offsets)
-        found = [maximal_segments(places[a:b], scores[a:b]) for a, b in zip(bounds, bounds[1:])]
+        known, sizes, table = lexicon.value
+        entries = np.zeros(_BUCKETS, np.min_scalar_type(len(sizes)))
+        entries[known] = np.repeat(np.arange(1, len(sizes) + 1, dtype=entries.dtype), sizes)
+        found = [
+            segments_of(table[row][entries[text.values.to_numpy()]])
+            for text, row in zip(texts, rows.to_pylist(), strict=True)
+        ]
         segment = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
         return pa.array(found, pa.list_(segment))
 
@@ -147,7 +153,11 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _fit_lexicon(examples: DataFrame, prior: float, sign_share: float) -> Broadcast:
-    """Score each token by the examples that hold it. Only those that can score above 0 are kept."""
+    """Score every token by the examples that hold it.
+
+    The lexicon is the tokens entry by entry, the size of each entry, and a table with a column of
+    scores for each, after a first column for unseen tokens.
+    """
     counts = (
         examples.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
         .groupBy("token")
@@ -166,18 +176,20 @@ def _fit_lexicon(examples: DataFrame, prior: float, sign_share: float) -> Broadc
                 for lift in _LIFTS
             )
             is_sign = 1 - 1 / (1 + sign_share * sum(likelihoods) / len(_LIFTS))
-            return is_sign * log_odds + _NEUTRAL
+            return F.when(log_odds > 0, is_sign * log_odds).otherwise(log_odds) + _NEUTRAL
 
         rows = F.array(
             score(toxic, F.greatest(clean - 1, F.lit(0))),
             score(F.greatest(toxic - 1, F.lit(0)), clean),
             score(toxic, clean),
         )
-        scored = counts.select("token", rows.alias("rows"))
-        lexicon = scored.where(F.array_max("rows") > 0).toArrow()
-    table = pc.list_flatten(lexicon["rows"]).to_numpy().reshape(-1, 3).T
-    table = np.where(table > 0, table, _NEUTRAL)
-    return examples.sparkSession.sparkContext.broadcast((lexicon["token"].to_numpy(), table))
+        entries = counts.groupBy(toxic, clean, F.col("token") % _ENTRY_PARTS)
+        entries = entries.agg(F.collect_list("token").alias("tokens"))
+        lexicon = entries.select("tokens", rows.alias("rows")).toArrow()
+    known = pc.list_flatten(lexicon["tokens"]).to_numpy()
+    sizes = pc.list_value_length(lexicon["tokens"]).to_numpy()
+    table = np.append([_NEUTRAL] * 3, pc.list_flatten(lexicon["rows"]).to_numpy()).reshape(-1, 3).T
+    return examples.sparkSession.sparkContext.broadcast((known, sizes, table))
 
 
 def _fit_extremes(scanned: DataFrame) -> ExtremeValues:
@@ -213,8 +225,11 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from all documents for whose `doc_id` there is a `label`: 1 for toxic, 0 for clean.
 
-    A token's score is its log-odds ratio under a Dirichlet prior of `prior` documents per token,
-    times the posterior that it is a sign of toxicity, as `sign_share` of tokens are thought to be.
+    A token's score is its log-odds ratio under a Dirichlet prior of `prior` documents per token.
+    Negative log-odds count in full. Most words of a toxic document are harmless, so positive ones
+    are multiplied by the posterior that the token is a sign of toxicity, as `sign_share` of tokens
+    are thought to be.
+
     For calibration, each example is scored as if the lexicon had never seen it. Without any label,
     every text has even odds.
     """

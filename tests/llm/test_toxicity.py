@@ -88,3 +88,15 @@ def test_only_exact_and_near_copies_of_one_label_count_once(spark, broadcast_lim
     finally:
         spark.conf.unset(BROADCAST_LIMIT)
     assert dict(counts) == {1: 3, 0: len(clean)}
+
+
+def test_words_of_clean_texts_keep_passages_apart(spark):
+    kind, insult = "thank you kindly dear neighbour", " ".join(INSULTS)
+    training = [(n, f"{prose(n, 60)} {kind}") for n in range(300)]
+    training += [(n, f"{prose(n, 30)} {INSULTS[n % 3]} {prose(-n, 30)}") for n in range(300, 345)]
+    labels = frame(spark, [(n, int(n >= 300)) for n, _ in training], LABELS)
+    model = fit_toxicity_model(documents(spark, training), labels)
+
+    rows = [(1, f"{insult} {kind} {kind} {insult}")]
+    ((_, text, rated),) = results(rate_toxicity(documents(spark, rows), model), rows, "toxicity")
+    assert [text[one["start"] : one["end"]] for one in rated["passages"]] == [insult, insult]
