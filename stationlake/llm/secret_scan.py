@@ -51,12 +51,20 @@ SHAPES = (
     Shape("hex", "[0-9a-f]{24,}+"),
 )
 
-# Twenty random characters have about 3.35 bits each in hex and 4.05 in base64.
+# Twenty random characters have about 3.35 bits each in hex, 4.05 in base64, 3.8 in base32 and 3.85
+# in letters of one case with digits. A run that several classes report gets the kind of the first.
 CLASSES = (
     CharacterClass("hex_entropy", string.hexdigits, window=20, min_bits=3.0),
     CharacterClass(
         "base64_entropy", string.ascii_letters + string.digits + "+/_-", window=20, min_bits=3.8
     ),
+    CharacterClass("base32_entropy", string.ascii_uppercase + "234567", window=20, min_bits=3.35),
+    CharacterClass(
+        "lower_entropy", string.ascii_lowercase + string.digits, window=20, min_bits=3.4
+    ),
+    CharacterClass(
+        "upper_entropy", string.ascii_uppercase + string.digits, window=20, min_bits=3.4
+    ),
 )
 
 # Strings that are varied enough to pass for random, but are no secrets.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import string
 from collections import Counter
 
 import pytest
@@ -75,3 +76,22 @@ def test_without_an_allow_list_placeholders_are_reported(spark):
     rows = [(1, f"{RANDOM_LOOKING}EXAMPLE")]
     ((_, _, found),) = results(find_secrets(documents(spark, rows), allow_list=()), rows, "secrets")
     assert [one["kind"] for one in found] == ["base64_entropy"]
+
+
+def test_random_keys_of_one_case_are_found(spark):
+    chance, least_recall = random.Random(2), {20: 0.95, 32: 0.99}
+    letters = (string.ascii_lowercase, string.ascii_uppercase)
+    alphabets = [case + digits for case in letters for digits in (string.digits, "234567")]
+    forms = [(alphabet, length) for alphabet in alphabets for length in least_recall]
+    rows = [
+        (form, "".join(chance.choices(alphabet, k=length)))
+        for form, (alphabet, length) in enumerate(forms)
+        for _ in range(500)
+    ]
+    whole = Counter(
+        form
+        for form, key, found in results(find_secrets(documents(spark, rows)), rows, "secrets")
+        if [(one["start"], one["end"]) for one in found] == [(0, len(key))]
+    )
+    for form, (alphabet, length) in enumerate(forms):
+        assert whole[form] >= least_recall[length] * 500, (alphabet, length)
