@@ -102,8 +102,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequences that hold the corpus: their lengths, and whose tokens fill them."""
-    return pack_documents(read(spark, data_dir, "documents"), Tokenizer(spark), with_tokens=False)
+    """The training sequences that hold the corpus: their lengths, tokens and documents."""
+    return pack_documents(read(spark, data_dir, "documents"), Tokenizer(spark))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

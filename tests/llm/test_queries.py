@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from stationlake.llm import queries
-from stationlake.llm.corpus import training_labels
+from stationlake.llm.corpus import read, text_or_empty, training_labels
+from stationlake.llm.tokens import Tokenizer
 from tests.compare import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, frame, sample_rows
@@ -86,6 +87,20 @@ def test_benchmark_overlap(spark, sample_data, texts):
         assert report[doc_id] == {**wanted, "n_items": len(items), "items_sha256": digest}
 
 
+def test_packed_sequences_hold_every_token(spark, small_data):
+    pieces = []
+    for row in by_id(queries.packing_plan(spark, small_data), "sequence_id").values():
+        assert len(row["input_ids"]) == row["n_tokens"] <= row["capacity"]
+        ids = iter(row["input_ids"])
+        for doc_id, start, size in zip(row["doc_ids"], row["starts"], row["sizes"], strict=True):
+            pieces.append((doc_id, start, [next(ids) for _ in range(size)]))
+    packed = {}
+    for doc_id, _, ids in sorted(pieces):
+        packed.setdefault(doc_id, []).extend(ids)
+    docs = read(spark, small_data, "documents")
+    assert packed == dict(docs.select("doc_id", Tokenizer(spark).ids(text_or_empty())).collect())
+
+
 def test_repeated_substrings(spark, sample_data, texts):
     assert by_id(queries.repeated_substrings(spark, sample_data)) == {
         doc_id: {
