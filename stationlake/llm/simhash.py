@@ -94,8 +94,9 @@ def _links_by_signature(prints: DataFrame, max_distance: int) -> DataFrame:
     )
     index = prints.select("fingerprint", F.explode(variants).alias("variant"))
     left, right = index.toDF("left", "variant"), index.toDF("right", "right_variant")
+    # Spark sizes the index by the fingerprints' files, and would build all of it for a broadcast.
     return left.join(
-        right,
+        right.hint("merge"),
         [
             F.col("variant") == F.col("right_variant"),
             F.col("left").bitwiseAND(F.col("variant"))

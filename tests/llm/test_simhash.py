@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -38,6 +39,11 @@ def test_links_equal_all_pairs(spark, max_distance, crowd):
     assert sorted(rows_of(find_links(prints, max_distance, crowd))) == sorted(wanted)
 
 
+def test_the_signature_index_is_never_broadcast(spark, capsys):
+    find_links(spark.range(500).selectExpr("xxhash64(id) AS fingerprint")).explain()
+    assert re.findall(r"(\w+Join) \[variant", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
 def test_groups_equal_brute_force_without_any_broadcast(spark):
     rows = [*drifting_copies(), *odd_documents(), (1, "Two  WORDS"), (2, "two\twords\n")]
     prints = {text: brute_force.simhash(text) for _, text in rows}
