@@ -72,13 +72,18 @@ def lookup(
     how: str,
     spread_by: str,
     busy_in: DataFrame | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join `rows` to `table`: by broadcast if that fits, else with a salt on the busy keys.
 
     Busy keys are found in `rows`, or in `busy_in`. `spread_by` is a column that varies within them.
+    Turn `broadcast` off for a table that is about as long as `rows`: each task then holds only its
+    own share of it.
     """
     key = [key] if isinstance(key, str) else key
-    if fits_broadcast(table):
+    if not broadcast:
+        table = table.hint("shuffle_hash")
+    elif fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     is_busy = _is_busy(rows if busy_in is None else busy_in, key)
     rows, table = _salted(rows, table, is_busy, spread_by)

@@ -58,15 +58,21 @@ def with_result(rows: DataFrame, output: str, result: Column) -> DataFrame:
 
 
 def attach(
-    rows: DataFrame, key: Column, table: DataFrame, output: str, onto: DataFrame | None = None
+    rows: DataFrame,
+    key: Column,
+    table: DataFrame,
+    output: str,
+    onto: DataFrame | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Add the `value` that a stored `table` holds for each row's `key`, or null if it has none.
 
-    With `onto`, the same rows with further columns, it is added to those instead.
+    With `onto`, the same rows with further columns, it is added to those instead. `broadcast` is
+    as in `lookup`.
     """
     target = (rows if onto is None else onto).drop(output)
     keyed = target.select(F.struct("*").alias("row"), key.alias("key"))
-    joined = lookup(keyed, table, "key", "left", "key", busy_in=rows.select(key.alias("key")))
+    joined = lookup(keyed, table, "key", "left", "key", rows.select(key.alias("key")), broadcast)
     return joined.select("row.*", F.col("value").alias(output))
 
 

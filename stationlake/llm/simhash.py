@@ -167,11 +167,18 @@ def group_near_copies(
     members = lookup(prints, components, "fingerprint", "left", "key").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
-    firsts = members.groupBy("component").agg(F.min("key.doc_id").alias("component_id"))
-    groups = lookup(members, materialize(firsts, "firsts"), "component", "inner", "key").select(
-        "key", F.struct("fingerprint", "component_id", "component").alias("value")
+    # Most documents are alone in their group, and need no row to tell them its least id.
+    firsts = (
+        members.groupBy("component")
+        .agg(F.min("key.doc_id").alias("first"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
+        .drop("members")
     )
-    return attach(docs, _document_key(), materialize(groups, "groups"), output)
+    least = F.coalesce("first", "key.doc_id").alias("component_id")
+    groups = lookup(members, materialize(firsts, "firsts"), "component", "left", "key").select(
+        "key", F.struct("fingerprint", least, "component").alias("value")
+    )
+    return attach(docs, _document_key(), materialize(groups, "groups"), output, broadcast=False)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

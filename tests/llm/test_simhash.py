@@ -44,6 +44,13 @@ def test_the_signature_index_is_never_broadcast(spark, capsys):
     assert re.findall(r"(\w+Join) \[variant", capsys.readouterr().out) == ["SortMergeJoin"]
 
 
+def test_the_groups_reach_their_documents_without_a_broadcast(spark, capsys):
+    grouped = group_near_copies(documents(spark, [(3, "a b c"), (2, "A b c"), (1, "x y z")]))
+    grouped.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(grouped.select("doc_id", "simhash.component_id")) == [(1, 1), (2, 2), (3, 2)]
+
+
 def test_groups_equal_brute_force_without_any_broadcast(spark):
     rows = [*drifting_copies(), *odd_documents(), (1, "Two  WORDS"), (2, "two\twords\n")]
     prints = {text: brute_force.simhash(text) for _, text in rows}
