@@ -101,8 +101,8 @@ def is_located() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in LOCATION.natural_key))
 
 
-def build_fact(readings: DataFrame) -> DataFrame:
-    """One fact row per reading."""
+def build_fact(readings: DataFrame, *also: str) -> DataFrame:
+    """One fact row per reading, followed by the reading's columns that `also` names."""
     keyed = readings.withColumns(
         {
             "date_time_key": keys.date_time_key(),
@@ -111,58 +111,65 @@ def build_fact(readings: DataFrame) -> DataFrame:
             "alert_key": keys.alert_key(),
         }
     )
-    return keyed.withColumn("fact_key", keys.fact_key()).select(*FACT.columns)
+    return keyed.withColumn("fact_key", keys.fact_key()).select(*FACT.columns, *also)
 
 
-def _hour_ranges(readings: DataFrame) -> tuple[int, Column]:
+def _hour_ranges(readings: DataFrame, within: Column) -> tuple[int, Column]:
     """A number of equally full ranges of `date_time_key`, and the range of each reading.
 
     Spark's own range partitioning would parse every column once more to sample the rows. Counting
-    them by the key's first three digits reads two columns, and also splits an overfull hour.
+    them by the key's first three digits reads two columns, and also splits an overfull hour. An
+    hour's readings stay together if the hash `within` is the same for them.
     """
     cell = F.conv(F.substring(keys.date_time_key(), 1, 3), 16, 10).cast("int")
     counted = readings.groupBy(cell.alias("cell")).count().toArrow()
     sizes = np.zeros(16**3 + 1, np.int64)
     sizes[counted["cell"].to_numpy() + 1] = counted["count"].to_numpy()
     total, conf = max(int(sizes.sum()), 1), readings.sparkSession.conf
-    ranges = int(conf.get("spark.sql.shuffle.partitions"))
+    ranges = schemas.range_count(readings, total)
     if conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
         ranges = min(ranges, math.ceil(total / _FEWEST_ROWS_PER_FILE))
 
     starts = F.from_json(F.lit(str(sizes.cumsum().tolist())), "array<long>")
 
     def rank(at: Column) -> Column:
-        within = F.xxhash64("station_code", "source_file", "observation_id")
         return starts[at] + F.pmod(within, starts[at + 1] - starts[at])
 
     return ranges, (F.transform(F.array(cell), rank)[0] * ranges / total).cast("int")
 
 
+def _usable_in_ranges(readings: DataFrame, ranges: int, own_range: Column) -> DataFrame:
+    return drop_faulty(readings).withColumn("range", own_range).repartitionById(ranges, "range")
+
+
 def build_clustered_fact(bronze: DataFrame) -> DataFrame:
     """The fact of bronze's clean readings, with a range of hour keys in each task.
 
     Repeats fall in the same range, so the one shuffle that lays the rows out also drops them.
     """
     readings = standardize(bronze)
-    ranges, own_range = _hour_ranges(readings)
-    in_ranges = drop_faulty(readings).withColumn("range", own_range).repartitionById(
-        ranges, "range"
-    )
-    return build_fact(classify(in_ranges.distinct()))
+    layout = _hour_ranges(readings, F.xxhash64("station_code", "source_file", "observation_id"))
+    return build_fact(classify(_usable_in_ranges(readings, *layout).distinct()))
 
 
-def latest_versions(fact: DataFrame, source_files: DataFrame) -> DataFrame:
-    """Per fact key, the row from the file that arrived last; unlisted files count as oldest.
+def latest_versions(bronze: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Per fact key of bronze's clean readings, the fact row from the file that arrived last.
 
-    Ties go to the greatest file name and then the greatest measures, so the choice is repeatable.
-    Spark keeps only each task's best row per key before it shuffles.
+    Unlisted files count as oldest. Ties go to the greatest file name and then the greatest
+    measures, so the choice is repeatable. Each task has a range of hour keys. A key's versions fall
+    in the same range, so one shuffle serves both ends, and the wide keys are made only after it.
     """
-    precedence = Window.partitionBy("fact_key").orderBy(
+    readings = standardize(bronze)
+    position = (F.when(is_located(), F.col(name) + 0.0) for name in ("latitude", "longitude"))
+    layout = _hour_ranges(readings, F.xxhash64("observation_id", *position))
+    dated = lookup(readings, source_files, "source_file", "left", spread_by="observation_id")
+    versions = build_fact(classify(_usable_in_ranges(dated, *layout)), "range", "arrived_at")
+    # The other columns follow from the key. Naming them makes this sort the table's own as well.
+    precedence = Window.partitionBy(*FACT.sorted_by, "fact_key", "range").orderBy(
         *(F.desc_nulls_last(name) for name in ("arrived_at", "source_file", *MEASURES))
     )
     return (
-        lookup(fact, source_files, "source_file", "left", spread_by="fact_key")
-        .withColumn("precedence", F.row_number().over(precedence))
+        versions.withColumn("precedence", F.row_number().over(precedence))
         .where(F.col("precedence") == 1)
         .select(*FACT.columns)
     )

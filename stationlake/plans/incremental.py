@@ -29,9 +29,9 @@ CLIMATE_WITH_TOTALS = TableSpec(
 
 def upsert_fact(bronze: DataFrame, source_files: DataFrame, silver: Namespace) -> None:
     """Merge new bronze rows into the fact: the latest version of a key replaces all its rows."""
-    updates = model.latest_versions(model.build_fact(usable_readings(bronze)), source_files)
+    updates = model.latest_versions(bronze, source_files)
     with silver.editing(FACT) as fact:
-        fact.upsert(updates, ["fact_key"])
+        fact.upsert(fact.write_aside(updates), ["fact_key"])
 
 
 def merge_dimensions(readings: DataFrame, silver: Namespace) -> dict[str, int]:

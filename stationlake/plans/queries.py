@@ -63,7 +63,11 @@ def _attached_silver(spark: SparkSession, data_dir: str) -> Namespace:
 def _import_tables(data_dir: str, silver: Namespace, specs: Sequence[TableSpec]) -> Namespace:
     """Copy tables of the data set into `silver`, for jobs that change them."""
     silver.create(specs)
-    silver.replace((spec, spec.cluster(read_table(silver.spark, data_dir, spec))) for spec in specs)
+    tables = [(spec, read_table(silver.spark, data_dir, spec)) for spec in specs]
+    silver.replace(
+        (spec, spec.cluster(rows, rows.count()) if spec.clustered else rows)
+        for spec, rows in tables
+    )
     return silver
 
 

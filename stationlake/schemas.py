@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -75,6 +76,9 @@ MEASURES = (
 # What a logger writes when a sensor gave nothing.
 MISSING_CODE = -9999.0
 
+# About the most rows of a clustered table that one task is given to sort.
+ROWS_PER_RANGE = 250_000
+
 TEXT = T.StringType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()
@@ -86,6 +90,12 @@ TIMESTAMP = T.TimestampType()
 TIMESTAMP_NTZ = T.TimestampNTZType()
 
 
+def range_count(rows: DataFrame, row_count: int) -> int:
+    """The tasks of a shuffle, or as many more as `row_count` rows need to be sorted in memory."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(tasks, math.ceil(row_count / ROWS_PER_RANGE))
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The declared shape of a table: its typed columns and how its files are laid out."""
@@ -110,15 +120,20 @@ class TableSpec:
             )
         )
 
-    def cluster(self, rows: DataFrame) -> DataFrame:
+    def cluster(self, rows: DataFrame, row_count: int = 0) -> DataFrame:
         """Conform `rows` and, if the table is `clustered`, give each task a range of its sort keys.
 
         A key then lies in one file or two, and a merge or a filter can leave all others alone.
+        Given the `row_count`, a larger table gets more ranges instead of fuller ones.
         """
         rows = self.conform(rows)
         if not self.clustered:
             return rows
-        return rows.repartitionByRange(*self.sorted_by, F.hash(*self.columns))
+        order, ranges = (*self.sorted_by, F.hash(*self.columns)), range_count(rows, row_count)
+        if ranges == range_count(rows, 0):
+            # Without a number, Spark is free to merge ranges that turn out small.
+            return rows.repartitionByRange(*order)
+        return rows.repartitionByRange(ranges, *order)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Conform `rows` and sort each task's share, so that every file written is in order."""

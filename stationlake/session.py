@@ -40,6 +40,17 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
+def one_file_per_task(spark: SparkSession) -> SparkSession:
+    """A session with the settings of `spark`, whose scans never give two files to one task."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    whole_task = session.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", whole_task)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached inside the block. Lineage stays, so a lost executor costs only time."""

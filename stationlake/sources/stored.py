@@ -12,15 +12,17 @@ reader that lists it in the middle of a change may see old and new files togethe
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.joins import rows_matching, rows_not_matching
+from stationlake.joins import broadcast_if_small, fits_broadcast, rows_matching
 from stationlake.schemas import TableSpec
+from stationlake.session import one_file_per_task
 from stationlake.sources.files import Folder
 from stationlake.sources.scratch import materialized
 
@@ -35,6 +37,52 @@ def _new_aside() -> str:
     return f"_changes/{uuid.uuid4().hex}"
 
 
+def _place() -> list[Column]:
+    """Where a scanned row lies: its `_file`, its `_block` of 4,096 rows, and its `_row` in that."""
+    index = F.col("_metadata.row_index")
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.shiftright(index, 12).alias("_block"),
+        (index % 4096).cast("int").alias("_row"),
+    ]
+
+
+@contextmanager
+def _marked(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
+    """Per `_file` and `_block`, `_marks` with a bit for each row that has a `key` of `updates`.
+
+    Many updates are first compared by a hash of the key, which is much shorter to shuffle. If that
+    leaves few candidates, only their keys are compared in full.
+    """
+    located, hashed = stored.select(*key, *_place()), F.xxhash64(*key)
+    hash_alike = updates.select(*key).dtypes == stored.select(*key).dtypes
+    with ExitStack() as scratch:
+        if hash_alike and not fits_broadcast(updates):
+            old, new = (rows.select(hashed.alias("_hash")) for rows in (located, updates))
+            shared = old.join(new.hint("merge"), "_hash", "left_semi").distinct()
+            shared = scratch.enter_context(materialized(shared, "hashes"))
+            if fits_broadcast(shared):
+                located, updates = (
+                    rows.join(F.broadcast(shared), hashed == F.col("_hash"), "left_semi")
+                    for rows in (located, updates)
+                )
+        marks = (
+            rows_matching(located, updates, key)
+            .groupBy("_file", "_block", F.expr("_row div 64").alias("_word"))
+            .agg(F.expr("bit_or(shiftleft(1L, _row % 64))").alias("_bits"))
+            .groupBy("_file", "_block")
+            .agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_marks"))
+        )
+        yield scratch.enter_context(materialized(marks, "matches"))
+
+
+def _unmarked(stored: DataFrame, marks: DataFrame) -> DataFrame:
+    """The scanned rows whose bit is not set in the result of `_marked`."""
+    placed = stored.select("*", *_place()).join(marks, ["_file", "_block"], "left")
+    bit = F.expr("getbit(try_element_at(_marks, _row div 64), _row % 64)")
+    return placed.where(~bit.eqNullSafe(1)).select(*stored.columns)
+
+
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Run `write` on `rows` and return how many there were, without a second pass."""
     written = Observation()
@@ -88,6 +136,12 @@ class StoredTable:
         """A new folder from which files enter the table by a single move."""
         return f"{self._folder.path}/{_new_aside()}"
 
+    def write_aside(self, rows: DataFrame) -> WrittenRows:
+        """Write `rows` to a `workspace` without a shuffle, as they are clustered already."""
+        name = _new_aside()
+        count = self._write(self.spec.arrange(rows), name)
+        return WrittenRows(f"{self._folder.path}/{name}", count)
+
     def leftovers(self) -> list[str]:
         """The folders of completed changes. They hold superseded files, which no job reads."""
         return [
@@ -114,12 +168,15 @@ class StoredTable:
         """Take out the rows that match a row of `keys` in its columns."""
         self.replace(keys, WrittenRows(self.workspace(), row_count=0))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], load_id: str | None = None) -> int:
+    def upsert(
+        self, rows: DataFrame | WrittenRows, key: Sequence[str], load_id: str | None = None
+    ) -> int:
         """Let `rows` take the place of all stored rows with the same `key`, nulls being equal."""
 
         def supersede(aside: str) -> _Superseded:
             # The keys are read from the files just written, so `rows` is computed only once.
-            return self._take_out(self._scan(f"{self.path}/{aside}/added"), key, aside)
+            added = rows.path if isinstance(rows, WrittenRows) else f"{self.path}/{aside}/added"
+            return self._take_out(self._scan(added), key, aside)
 
         return self._change(rows, load_id, supersede)
 
@@ -137,8 +194,10 @@ class StoredTable:
             stored = rows_matching(self.read(), new, key)
             return self.upsert(combine(stored.unionByName(new)), key, load_id)
 
-    def _scan(self, folder: str, files: Sequence[str] = ()) -> DataFrame:
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", folder)
+    def _scan(
+        self, folder: str, files: Sequence[str] = (), spark: SparkSession | None = None
+    ) -> DataFrame:
+        reader = (spark or self.spark).read.schema(self.spec.schema).option("basePath", folder)
         return reader.parquet(*(map(unquote, files) if files else [folder]))
 
     def _names(self, uris: Sequence[str]) -> list[str]:
@@ -146,28 +205,42 @@ class StoredTable:
         depth = len(self.spec.partitioned_by) + 1
         return ["/".join(unquote(uri).split("/")[-depth:]) for uri in uris]
 
+    def _laid_out(self, rows: DataFrame, row_count: int = 0) -> DataFrame:
+        return self.spec.arrange(self.spec.cluster(rows, row_count))
+
     def _write(self, rows: DataFrame, name: str) -> int:
         layout = {"partitionBy": list(self.spec.partitioned_by), "compression": "zstd"}
         return write_counted(
-            self.spec.arrange(self.spec.cluster(rows)),
-            lambda arranged: arranged.write.parquet(f"{self.path}/{name}", **layout),
+            rows, lambda counted: counted.write.parquet(f"{self.path}/{name}", **layout)
         )
 
     def _take_out(self, updates: DataFrame, key: Sequence[str], aside: str) -> _Superseded:
         """Find the files that hold a `key` of `updates`, and write their other rows aside.
 
-        Only the key columns are searched. The keys that are really found are usually few, so the
-        files' full rows are filtered by broadcast even after a large load.
+        Only the key columns are searched. What is found takes a bit per row, so the files' full
+        rows are filtered by broadcast even after a large load.
         """
         if self.is_empty():
             return _Superseded()
-        located = self.read().select(*key, F.col("_metadata.file_path").alias("_file"))
-        with materialized(rows_matching(located, updates, key).distinct(), "matches") as found:
-            files = [row["_file"] for row in found.select("_file").distinct().collect()]
+        with _marked(self.read(), updates, key) as marks:
+            files = [row["_file"] for row in marks.select("_file").distinct().collect()]
             if not files:
                 return _Superseded()
-            kept = rows_not_matching(self._scan(self.path, files), found, key)
-            return _Superseded(files, self._write(kept, f"{aside}/kept"))
+            return _Superseded(files, self._write(self._kept(files, marks), f"{aside}/kept"))
+
+    def _kept(self, files: Sequence[str], marks: DataFrame) -> DataFrame:
+        """The unmarked rows of `files`, ready to be written.
+
+        A few are laid out anew, which merges small files. Many are copied file by file, and so keep
+        their range and order without a shuffle or a sort.
+        """
+        rows = self._scan(self.path, files)
+        if not self.spec.sorted_by or fits_broadcast(rows):
+            return self._laid_out(_unmarked(rows, broadcast_if_small(marks)))
+        if not fits_broadcast(marks):
+            return self._laid_out(_unmarked(rows, marks), rows.count())
+        by_file = self._scan(self.path, files, one_file_per_task(self.spark))
+        return _unmarked(by_file, F.broadcast(marks))
 
     def _change(
         self,
@@ -187,7 +260,7 @@ class StoredTable:
             added, count = rows.path.removeprefix(f"{self._folder.path}/"), rows.row_count
         else:
             added = f"{aside}/added"
-            count = self._write(rows, added)
+            count = self._write(self._laid_out(rows), added)
         files, kept_rows = supersede(aside)
         change = {
             "load_id": load_id,

@@ -11,7 +11,7 @@ from stationlake.joins import BROADCAST_LIMIT, fits_broadcast, lookup, rows_matc
 from stationlake.operators.silver import model, readings
 from stationlake.operators.spatial import neighbors
 from stationlake.registry import QUERIES
-from stationlake.schemas import BRONZE
+from stationlake.schemas import BRONZE, FACT, SOURCE_FILES
 from stationlake.sources.dataset import read_table
 from tests.compare import settings
 
@@ -61,6 +61,14 @@ def test_one_shuffle_drops_repeats_and_lays_out_the_fact(spark, small_data, plan
     assert shuffles(plan) == 1 and "hashpartitioning" not in plan
 
 
+def test_one_shuffle_and_sort_pick_and_lay_out_the_latest_versions(spark, awkward_data, plan_of):
+    bronze, listing = (read_table(spark, awkward_data, spec) for spec in (BRONZE, SOURCE_FILES))
+    plan = plan_of(FACT.arrange(model.latest_versions(bronze, listing)))
+    (shuffled,) = re.findall(r"^\(\d+\) Exchange\n(.*)", plan, re.MULTILINE)
+    assert "_key" not in shuffled
+    assert len(re.findall(r"^\(\d+\) Sort\b", plan, re.MULTILINE)) == 1
+
+
 def test_a_gold_table_reads_only_the_columns_it_needs(spark, small_data, plan_of):
     plan = plan_of(QUERIES["gold_precipitation"](spark, small_data))
     assert "struct<date_time_key:string,location_key:string,rainfall_hourly:double>" in plan

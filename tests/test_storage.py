@@ -12,6 +12,8 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from stationlake import schemas
+from stationlake.joins import BROADCAST_LIMIT
 from stationlake.schemas import INT, TEXT, TableSpec
 from stationlake.sources.catalog import Namespace
 from stationlake.sources.dataset import read_table
@@ -20,10 +22,16 @@ from stationlake.sources.scratch import CHECKPOINT_DIR, materialized, scratch_fo
 from stationlake.sources.stored import StoredTable
 from stationlake.sources.versions import Versions
 from tests.builders import arrow_table
-from tests.compare import current_folder, rows_of
+from tests.compare import current_folder, rows_of, settings
 from tests.failures import stopped_at
 
 PAIRS = TableSpec("pairs", dict(key=TEXT, value=INT), sorted_by=("key",))
+RANGED = TableSpec("ranged", PAIRS.columns, sorted_by=("key",), clustered=True)
+
+
+def keys_by_file(table):
+    paths = Path(table.path).glob("*.parquet")
+    return sorted(pq.read_table(path)["key"].to_pylist() for path in paths)
 
 
 @pytest.fixture
@@ -60,6 +68,32 @@ def test_upsert_leaves_files_without_a_match_alone(table, pairs):
     assert untouched in table.read().inputFiles()
 
 
+def test_large_files_keep_their_range_and_order_when_rows_go(spark, pairs, tmp_path):
+    table = StoredTable(spark, str(tmp_path), RANGED)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table.append(pairs(*((f"{number:05}", number) for number in range(20_000))))
+    before, gone = keys_by_file(table), {f"{number:05}" for number in range(0, 20_000, 7)}
+    with settings(spark, {BROADCAST_LIMIT: "20000", "spark.sql.files.minPartitionNum": "1"}):
+        table.remove(pairs(*((key, 0) for key in gone)).select("key"))
+    assert len(before) == 4
+    assert keys_by_file(table) == [[key for key in keys if key not in gone] for keys in before]
+
+
+@pytest.mark.parametrize("limit", ["10000", "-1"])
+def test_an_upsert_too_large_to_broadcast_matches_repeats_and_nulls(table, pairs, limit):
+    updates = [(None, 5), ("a", 6), *((uuid.uuid4().hex, number) for number in range(2000))]
+    table.append(pairs(("a", 1), ("a", 2), (None, 3), ("b", 4), ("b", 4)))
+    with settings(table.spark, {BROADCAST_LIMIT: limit}):
+        table.upsert(table.write_aside(pairs(*updates)), ["key"])
+    assert rows_of(table.read()) == rows_of(pairs(*updates, ("b", 4), ("b", 4)))
+
+
+def test_a_larger_table_gets_more_ranges(pairs, monkeypatch):
+    monkeypatch.setattr(schemas, "ROWS_PER_RANGE", 100)
+    rows = pairs(*((f"{number:04}", number) for number in range(1000)))
+    assert RANGED.cluster(rows, row_count=1000).rdd.getNumPartitions() == 10
+
+
 def test_repeated_upserts_pile_up_no_empty_files(table, pairs):
     for value in range(3):
         table.upsert(pairs(("a", value)), ["key"])
