@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 _SECONDS_TO_WIND_DOWN = 5
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 # Master, memory and shuffle partitions depend on the cluster and are left to spark-submit.
 SETTINGS = {
@@ -24,7 +25,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
     # A task writes bronze's few regions side by side instead of sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    _OPEN_FILES: "16",
     # Correlating all measures takes more aggregate fields than Spark would generate code for.
     "spark.sql.codegen.maxFields": "200",
     # One load generates more classes than Spark keeps, so each micro-batch would compile them anew.
@@ -51,6 +52,22 @@ def one_file_per_task(spark: SparkSession) -> SparkSession:
     return session
 
 
+@contextmanager
+def folders_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a task keeps a file open per partition folder, whoever built the session.
+
+    By default Spark sorts all of a task's rows by folder first, at many times their stored size.
+    """
+    if spark.conf.get(_OPEN_FILES, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES, SETTINGS[_OPEN_FILES])
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached inside the block. Lineage stays, so a lost executor costs only time."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stationlake.joins import broadcast_if_small, fits_broadcast, rows_matching
 from stationlake.schemas import TableSpec
-from stationlake.session import one_file_per_task
+from stationlake.session import folders_side_by_side, one_file_per_task
 from stationlake.sources.files import Folder
 from stationlake.sources.scratch import materialized
 
@@ -210,9 +210,10 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, name: str) -> int:
         layout = {"partitionBy": list(self.spec.partitioned_by), "compression": "zstd"}
-        return write_counted(
-            rows, lambda counted: counted.write.parquet(f"{self.path}/{name}", **layout)
-        )
+        with folders_side_by_side(rows.sparkSession) if layout["partitionBy"] else nullcontext():
+            return write_counted(
+                rows, lambda counted: counted.write.parquet(f"{self.path}/{name}", **layout)
+            )
 
     def _take_out(self, updates: DataFrame, key: Sequence[str], aside: str) -> _Superseded:
         """Find the files that hold a `key` of `updates`, and write their other rows aside.
@@ -232,10 +233,10 @@ class StoredTable:
         """The unmarked rows of `files`, ready to be written.
 
         A few are laid out anew, which merges small files. Many are copied file by file, and so keep
-        their range and order without a shuffle or a sort.
+        their folder, range and order without a shuffle or a sort.
         """
         rows = self._scan(self.path, files)
-        if not self.spec.sorted_by or fits_broadcast(rows):
+        if fits_broadcast(rows):
             return self._laid_out(_unmarked(rows, broadcast_if_small(marks)))
         if not fits_broadcast(marks):
             return self._laid_out(_unmarked(rows, marks), rows.count())

@@ -77,6 +77,21 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
         assert got == want or all(map(_same_value, got, want)), f"{got} is not {want}"
 
 
+@contextmanager
+def write_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, after the block, the physical plans of the writes that it ran."""
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [listed.apply(index) for index in range(listed.size())]
+
+    plans, last = [], max((run.executionId() for run in executions()), default=-1)
+    yield plans
+    described = (run.physicalPlanDescription() for run in executions() if run.executionId() > last)
+    plans += (plan for plan in described if "WriteFiles" in plan)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings inside the block."""

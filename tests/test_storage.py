@@ -22,7 +22,7 @@ from stationlake.sources.scratch import CHECKPOINT_DIR, materialized, scratch_fo
 from stationlake.sources.stored import StoredTable
 from stationlake.sources.versions import Versions
 from tests.builders import arrow_table
-from tests.compare import current_folder, rows_of, settings
+from tests.compare import current_folder, rows_of, settings, write_plans
 from tests.failures import stopped_at
 
 PAIRS = TableSpec("pairs", dict(key=TEXT, value=INT), sorted_by=("key",))
@@ -88,6 +88,20 @@ def test_an_upsert_too_large_to_broadcast_matches_repeats_and_nulls(table, pairs
     assert rows_of(table.read()) == rows_of(pairs(*updates, ("b", 4), ("b", 4)))
 
 
+def test_folders_are_written_without_a_sort_in_a_plain_session(spark, tmp_path):
+    plain, open_files = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    plain.conf.unset(open_files)
+    spec = TableSpec("filed", PAIRS.columns, partitioned_by=("key",))
+    table = StoredTable(plain, str(tmp_path), spec)
+    with write_plans(plain) as plans:
+        table.append(plain.sql("VALUES ('a', 1), ('b', 2), ('a', 3) AS t(key, value)").coalesce(1))
+        table.remove(plain.sql("SELECT 1 AS value"))
+    filed = [plan for plan in plans if "/added" in plan or "/kept" in plan]
+    assert len(filed) == 2 and not any("Sort" in plan for plan in filed)
+    assert rows_of(table.read().select(*PAIRS.columns)) == [("a", 3), ("b", 2)]
+    assert plain.conf.get(open_files, None) is None
+
+
 def test_a_larger_table_gets_more_ranges(pairs, monkeypatch):
     monkeypatch.setattr(schemas, "ROWS_PER_RANGE", 100)
     rows = pairs(*((f"{number:04}", number) for number in range(1000)))
