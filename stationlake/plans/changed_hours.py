@@ -62,7 +62,7 @@ def refresh_hours(warehouse: Warehouse, state_path: str, changed: DataFrame | No
 
     def replace_hours(spec: TableSpec, rows: DataFrame) -> None:
         with gold.editing(spec) as table:
-            table.replace(hours, rows)
+            table.replace(hours, table.write_aside(rows))
 
     totals.replace(hours, tables.shared_totals(part))
     contents = tables.hourly_tables(part, rows_with(totals.read(), hours))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from datetime import datetime
 
@@ -18,7 +19,7 @@ from stationlake.sources.catalog import Namespace
 from stationlake.sources.dataset import read_table, table_path
 from stationlake.sources.stored import StoredTable
 from tests.builders import DataSet, sha
-from tests.compare import assert_same, expected, records_of, rows_of, settings
+from tests.compare import assert_same, expected, records_of, rows_of, settings, write_plans
 from tests.failures import stopped_at
 
 DEFINITIONS = {
@@ -181,6 +182,16 @@ def test_only_touched_hours_are_recomputed_even_after_a_stop(spark, tmp_path):
     assert event["event_type"] == "storm_risk"
 
 
+def test_a_refresh_shuffles_each_hourly_table_once(spark, tmp_path):
+    data = DataSet()
+    data.observe(data.place("S1"), datetime(2024, 1, 1), alert=("heatwave", "high"))
+    warehouse = warehouse_with_silver(spark, data.write(tmp_path / "data"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), write_plans(spark) as plans:
+        changed_hours.refresh_hours(warehouse, str(tmp_path / "state"))
+    of_gold = filter(re.compile(r"Arguments: \S+/fact_\w+\.parquet/_changes").search, plans)
+    assert [plan.count("rangepartitioning") for plan in of_gold] == [1] * 4
+
+
 def test_a_correction_to_one_hour_rewrites_two_files_at_most(spark, tmp_path):
     data, correction = DataSet(), DataSet()
     for station in range(12):
