@@ -23,6 +23,7 @@ from stationlake.operators.bronze.records import (
 )
 from stationlake.operators.bronze.repair import mend
 from stationlake.schemas import QUARANTINE
+from stationlake.session import folders_side_by_side
 from stationlake.sources.bronze import BRONZE_FILES, from_files, to_files
 from stationlake.sources.deliveries import Delivery, open_delivery
 from stationlake.sources.scratch import materialize
@@ -48,7 +49,8 @@ def _sort_out(records: DataFrame, folder: str) -> tuple[WrittenRows, DataFrame]:
     marked = prepare(records).withColumn("outcome", F.when(is_rejected(), "bad").otherwise("good"))
     is_bad, tally = F.col("outcome") == "bad", Observation()
     files = to_files(marked, unfiled=is_bad).observe(tally, F.count_if(~is_bad).alias("valid"))
-    files.write.parquet(folder, partitionBy=["outcome", "region"], compression="zstd")
+    with folders_side_by_side(records.sparkSession):
+        files.write.parquet(folder, partitionBy=["outcome", "region"], compression="zstd")
     written = records.sparkSession.read.schema(files.schema).parquet(folder)
     valid = WrittenRows(f"{folder}/outcome=good", tally.get["valid"])
     return valid, rejected(from_files(written.where(is_bad)))

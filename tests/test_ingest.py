@@ -25,7 +25,7 @@ from tests.builders import (
     record,
     write_csv_files,
 )
-from tests.compare import as_table, assert_same, expected, rows_of, run_sql, settings
+from tests.compare import as_table, assert_same, expected, rows_of, run_sql, settings, write_plans
 from tests.failures import stopped_at
 
 
@@ -243,3 +243,14 @@ def test_a_compaction_that_lost_rows_is_refused(spark, small_data, tmp_path, mon
     monkeypatch.setattr(compaction, "to_files", lambda bronze: bronze.distinct())
     with pytest.raises(compaction.CompactionError):
         compaction.compact_bronze(spark, f"{small_data}/bronze_readings.parquet", f"{tmp_path}/new")
+
+
+def test_a_delivery_is_filed_without_a_sort_in_a_plain_session(spark, lake, tmp_path):
+    plain, landing = spark.newSession(), tmp_path / "landing"
+    plain.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    landing.mkdir()
+    (landing / "a.csv").write_text("\n".join([HEADER, record(region="N"), record(region="S")]))
+    with write_plans(plain) as plans:
+        assert ingest.replace_files(plain, str(landing), *lake) == (2, 2, 0)
+    (parsing,) = (plan for plan in plans if "from_csv" in plan)
+    assert "Sort" not in parsing
