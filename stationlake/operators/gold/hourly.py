@@ -49,12 +49,15 @@ def weather_aggregate(totals: DataFrame) -> DataFrame:
     return schemas.WEATHER_AGGREGATE.conform(totals.withColumns(figures))
 
 
-def precipitation(totals: DataFrame) -> DataFrame:
-    """Rainfall from `hourly_totals`, with the drought and flood scores of the rounded amount."""
+def precipitation(hours: DataFrame) -> DataFrame:
+    """Rainfall, with the drought and flood scores of the rounded amount.
+
+    `hours` are the `hourly_totals`, or the `weather_aggregate`, which has that amount already.
+    """
+    if "rain_units" in hours.columns:
+        hours = hours.withColumn("total_rainfall", round_total("rain_units", 2))
     rainfall = F.col("total_rainfall")
-    return totals.select(
-        *STATE_HOUR, round_total("rain_units", 2).alias("total_rainfall")
-    ).withColumns(
+    return hours.select(*STATE_HOUR, rainfall).withColumns(
         {"drought_index": labels.drought_index(rainfall), "flood_risk": labels.flood_risk(rainfall)}
     )
 

@@ -1,7 +1,8 @@
 """All seven gold tables at once, for the jobs that store them.
 
 One pass over the fact gives totals per state, hour and alert, which are as few as the calendar and
-the states allow. All tables are finished from these.
+the states allow. All tables are finished from these: the two on rain by way of the weather
+aggregate, and the snapshots by way of totals per day.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def shared_totals(star: Star) -> DataFrame:
 
 
 def hourly_tables(star: Star, totals: DataFrame) -> Contents:
-    """The four tables whose rows each belong to one hour, given the star's `shared_totals`.
+    """The weather aggregate and the extreme events, given the star's `shared_totals`.
 
     Every task gets a range of hours, so that a change to one hour later touches one file.
     """
@@ -32,20 +33,31 @@ def hourly_tables(star: Star, totals: DataFrame) -> Contents:
     hours = totals.groupBy(*hourly.STATE_HOUR).agg(
         *(figure.merge(F.col(name)).alias(name) for name, figure in hourly.hour_figures().items())
     )
-    rain = hourly.precipitation(hours)
     return [
         (schemas.WEATHER_AGGREGATE, hourly.weather_aggregate(hours)),
+        (schemas.EXTREME_EVENTS, hourly.counted_events(star, totals)),
+    ]
+
+
+def rain_tables(star: Star, weather: DataFrame) -> Contents:
+    """The two tables that follow row for row from the `weather` aggregate, without a shuffle."""
+    rain = hourly.precipitation(weather)
+    return [
         (schemas.PRECIPITATION, rain),
         (schemas.WEATHER_MONTHLY, hourly.weather_monthly(star, rain)),
-        (schemas.EXTREME_EVENTS, hourly.counted_events(star, totals)),
     ]
 
 
-def snapshot_tables(star: Star, totals: DataFrame) -> Contents:
-    """The three snapshots, given the `shared_totals` of all hours. The fact is not read."""
+def totals_by_day(star: Star, totals: DataFrame) -> DataFrame:
+    """The `shared_totals` added up per state, day and alert. The fact is not read."""
     labelled = star.with_alert(star.with_date(totals, "left"), "left")
+    return labelled.groupBy(*snapshots.RISK_KEY, "severity").agg(*snapshots.summed_figures())
+
+
+def snapshot_tables(days: DataFrame) -> Contents:
+    """The three snapshots, given the `totals_by_day` of all hours."""
     return [
-        (schemas.MONTHLY_CLIMATE, snapshots.monthly_climate(labelled)),
-        (schemas.REGIONAL_RISK, snapshots.regional_risk(labelled)),
-        (schemas.EXTREME_YEARLY, snapshots.extreme_yearly(labelled)),
+        (schemas.MONTHLY_CLIMATE, snapshots.monthly_climate(days)),
+        (schemas.REGIONAL_RISK, snapshots.regional_risk(days)),
+        (schemas.EXTREME_YEARLY, snapshots.extreme_yearly(days)),
     ]

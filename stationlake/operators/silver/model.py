@@ -72,15 +72,18 @@ ALERT = Dimension(
 DIMENSIONS = (LOCATION, DATE_TIME, CONDITION, ALERT)
 
 
-def dimension_members(readings: DataFrame) -> DataFrame:
-    """The distinct values of all four dimensions from one pass, told apart by `dimension`."""
+def dimension_members(readings: DataFrame, *figures: Column) -> DataFrame:
+    """The distinct values of all four dimensions from one pass, told apart by `dimension`.
+
+    Any `figures` are aggregated over the readings that have the value.
+    """
     sets = [dimension.source_columns for dimension in DIMENSIONS]
     names = [
         F.when(F.grouping(dimension.natural_key[0]) == 0, dimension.spec.name)
         for dimension in DIMENSIONS
     ]
     grouped = readings.groupingSets(sets, *(name for columns in sets for name in columns))
-    return grouped.agg(F.coalesce(*names).alias("dimension"))
+    return grouped.agg(F.coalesce(*names).alias("dimension"), *figures)
 
 
 def dimension_rows(members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -114,15 +117,22 @@ def build_fact(readings: DataFrame, *also: str) -> DataFrame:
     return keyed.withColumn("fact_key", keys.fact_key()).select(*FACT.columns, *also)
 
 
-def _hour_ranges(readings: DataFrame, within: Column) -> tuple[int, Column]:
+def _hour_ranges(
+    readings: DataFrame, within: Column, members: DataFrame | None = None
+) -> tuple[int, Column]:
     """A number of equally full ranges of `date_time_key`, and the range of each reading.
 
     Spark's own range partitioning would parse every column once more to sample the rows. Counting
     them by the key's first three digits reads two columns, and also splits an overfull hour. An
-    hour's readings stay together if the hash `within` is the same for them.
+    hour's readings stay together if the hash `within` is the same for them. Given their
+    `members` with a `count` of each, the readings are not read at all.
     """
     cell = F.conv(F.substring(keys.date_time_key(), 1, 3), 16, 10).cast("int")
-    counted = readings.groupBy(cell.alias("cell")).count().toArrow()
+    if members is None:
+        hours = readings.withColumn("count", F.lit(1))
+    else:
+        hours = members.where(F.col("dimension") == DATE_TIME.spec.name)
+    counted = hours.groupBy(cell.alias("cell")).agg(F.sum("count").alias("count")).toArrow()
     sizes = np.zeros(16**3 + 1, np.int64)
     sizes[counted["cell"].to_numpy() + 1] = counted["count"].to_numpy()
     total, conf = max(int(sizes.sum()), 1), readings.sparkSession.conf
@@ -142,13 +152,15 @@ def _usable_in_ranges(readings: DataFrame, ranges: int, own_range: Column) -> Da
     return drop_faulty(readings).withColumn("range", own_range).repartitionById(ranges, "range")
 
 
-def build_clustered_fact(bronze: DataFrame) -> DataFrame:
+def build_clustered_fact(bronze: DataFrame, members: DataFrame | None = None) -> DataFrame:
     """The fact of bronze's clean readings, with a range of hour keys in each task.
 
-    Repeats fall in the same range, so the one shuffle that lays the rows out also drops them.
+    Repeats fall in the same range, so the one shuffle that lays the rows out also drops them. The
+    `dimension_members` of bronze's usable readings, with a `count` of each, save a scan of bronze.
     """
     readings = standardize(bronze)
-    layout = _hour_ranges(readings, F.xxhash64("station_code", "source_file", "observation_id"))
+    within = F.xxhash64("station_code", "source_file", "observation_id")
+    layout = _hour_ranges(readings, within, members)
     return build_fact(classify(_usable_in_ranges(readings, *layout).distinct()))
 
 

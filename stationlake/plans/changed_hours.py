@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from stationlake.joins import broadcast_if_small, rows_with
 from stationlake.operators.gold import tables
 from stationlake.operators.silver.star import Star
-from stationlake.plans.warehouse import Warehouse
+from stationlake.plans.warehouse import Warehouse, load_snapshots
 from stationlake.schemas import FACT, GOLD_TABLES, TEXT, WEATHER_AGGREGATE, TableSpec
 from stationlake.session import run_together
 from stationlake.sources.scratch import materialize
@@ -66,8 +66,10 @@ def refresh_hours(warehouse: Warehouse, state_path: str, changed: DataFrame | No
 
     totals.replace(hours, tables.shared_totals(part))
     contents = tables.hourly_tables(part, rows_with(totals.read(), hours))
+    _, weather = contents[0]
+    contents += tables.rain_tables(part, weather)
     writes = [partial(replace_hours, spec, rows) for spec, rows in contents]
-    writes.append(partial(gold.replace, tables.snapshot_tables(star, totals.read())))
+    writes.append(partial(load_snapshots, star, totals.read(), gold))
     run_together(silver.spark, writes)
     unplaced.replace(hours, _unplaced(part), first_run)
     return hours.count()

@@ -113,7 +113,8 @@ def load_silver(bronze_path: str, silver: Namespace) -> dict[str, int]:
 
     Bronze's columns may go by their raw names or their CSV headers. If one is absent, no table is
     changed. The fact costs one shuffle, which drops repeats and lays out the files. The dimensions
-    do not mind repeats, so all four come from a narrower scan alongside, and nothing is cached.
+    do not mind repeats, so all four come from one narrower scan. That scan also counts the readings
+    of each hour, by which the fact is laid out. Nothing is cached.
     """
     stored = read_bronze_as_stored(silver.spark, bronze_path)
     bronze = reader_for(stored.columns)(silver.spark, bronze_path)
@@ -121,33 +122,37 @@ def load_silver(bronze_path: str, silver: Namespace) -> dict[str, int]:
     if not stored.inputFiles() and not silver.read(schemas.FACT.name).isEmpty():
         raise ValueError(f"{bronze_path} has no data files, and would leave silver empty")
 
-    def load_fact() -> dict[str, int]:
-        return silver.replace([(schemas.FACT, model.build_clustered_fact(bronze))])
+    counted = model.dimension_members(readings.usable_readings(bronze), F.count("*").alias("count"))
+    with materialized(counted, "members") as members:
+        fact = (schemas.FACT, model.build_clustered_fact(bronze, members))
+        dimensions = (
+            (dimension.spec, model.dimension_rows(members, dimension).hint("rebalance"))
+            for dimension in model.DIMENSIONS
+        )
+        loaded = silver.replace([fact, *dimensions])
+    log.info("loaded %s: %s", silver.name, loaded)
+    return loaded
 
-    def load_dimensions() -> dict[str, int]:
-        usable = readings.usable_readings(bronze)
-        with materialized(model.dimension_members(usable), "members") as members:
-            return silver.replace(
-                (dimension.spec, model.dimension_rows(members, dimension).hint("rebalance"))
-                for dimension in model.DIMENSIONS
-            )
 
-    fact, dimensions = run_together(silver.spark, [load_fact, load_dimensions])
-    log.info("loaded %s: %s", silver.name, fact | dimensions)
-    return fact | dimensions
+def load_snapshots(star: Star, totals: DataFrame, gold: Namespace) -> dict[str, int]:
+    """Rebuild the three snapshots from one pass over the `shared_totals` of all hours."""
+    with materialized(tables.totals_by_day(star, totals), "gold-days") as days:
+        return gold.replace(tables.snapshot_tables(days))
 
 
 def load_gold(silver: Namespace, gold: Namespace) -> dict[str, int]:
     """Rebuild the seven gold tables from silver and return the rows of each."""
     star = Star.from_namespace(silver)
     gold.create(schemas.GOLD_TABLES)
+
+    def load_hourly(totals: DataFrame) -> dict[str, int]:
+        loaded = gold.replace(tables.hourly_tables(star, totals))
+        weather = gold.read_in_ranges(schemas.WEATHER_AGGREGATE)
+        return loaded | gold.replace(tables.rain_tables(star, weather))
+
     with materialized(tables.shared_totals(star), "gold-totals") as totals:
         hourly, snapshots = run_together(
-            gold.spark,
-            [
-                lambda: gold.replace(tables.hourly_tables(star, totals)),
-                lambda: gold.replace(tables.snapshot_tables(star, totals)),
-            ],
+            gold.spark, [lambda: load_hourly(totals), lambda: load_snapshots(star, totals, gold)]
         )
     log.info("loaded %s: %s", gold.name, hourly | snapshots)
     return hourly | snapshots

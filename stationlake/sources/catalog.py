@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.schemas import TableSpec
-from stationlake.session import run_together
+from stationlake.session import one_file_per_task, run_together
 from stationlake.sources.dataset import current_path, table_path
 from stationlake.sources.files import Folder
 from stationlake.sources.scratch import scratch_folder
@@ -76,6 +76,12 @@ class Namespace:
         """A table by name."""
         return self.spark.table(self._qualify(table))
 
+    def read_in_ranges(self, spec: TableSpec) -> DataFrame:
+        """A clustered table with one range of keys per task. Plain Parquet needs no shuffle."""
+        if not (folder := self.folder_of(spec.name)):
+            return spec.cluster(self.read(spec.name))
+        return one_file_per_task(self.spark).read.schema(spec.schema).parquet(folder)
+
     def folder_of(self, table: str) -> str | None:
         """Where a table's rows lie, or None if it is not plain Parquet."""
         described = self.spark.sql(f"DESCRIBE EXTENDED {self._qualify(table)}").collect()

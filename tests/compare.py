@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -78,8 +79,8 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
 
 
 @contextmanager
-def write_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that holds, after the block, the physical plans of the writes that it ran."""
+def plans_with(spark: SparkSession, pattern: str) -> Iterator[list[str]]:
+    """A list that holds, after the block, the physical plans it ran in which `pattern` occurs."""
 
     def executions() -> list:
         spark._jsc.sc().listenerBus().waitUntilEmpty()
@@ -89,7 +90,12 @@ def write_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans, last = [], max((run.executionId() for run in executions()), default=-1)
     yield plans
     described = (run.physicalPlanDescription() for run in executions() if run.executionId() > last)
-    plans += (plan for plan in described if "WriteFiles" in plan)
+    plans += (plan for plan in described if re.search(pattern, plan))
+
+
+def write_plans(spark: SparkSession) -> AbstractContextManager[list[str]]:
+    """`plans_with` a write."""
+    return plans_with(spark, "WriteFiles")
 
 
 @contextmanager

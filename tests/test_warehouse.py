@@ -18,8 +18,16 @@ from stationlake.sources.bronze import BRONZE_FILES, read_bronze, to_files
 from stationlake.sources.catalog import Namespace
 from stationlake.sources.dataset import read_table, table_path
 from stationlake.sources.stored import StoredTable
-from tests.builders import DataSet, sha
-from tests.compare import assert_same, expected, records_of, rows_of, settings, write_plans
+from tests.builders import DataSet, hour, sha
+from tests.compare import (
+    assert_same,
+    expected,
+    plans_with,
+    records_of,
+    rows_of,
+    settings,
+    write_plans,
+)
 from tests.failures import stopped_at
 
 DEFINITIONS = {
@@ -53,6 +61,57 @@ def test_a_gold_load_leaves_nothing_of_the_one_before(spark, small_data, awkward
     assert_gold_follows_silver(warehouse)
 
 
+def test_a_gold_load_adds_up_hours_and_days_once(spark, awkward_data):
+    warehouse = warehouse_with_silver(spark, awkward_data)
+    with plans_with(spark, "Location: .*gold-totals") as readers, write_plans(spark) as writes:
+        load_gold(*warehouse)
+    of_rain = re.compile(r"Arguments: \S+/fact_(precipitation_analysis|weather_monthly)")
+    assert len(readers) == 3
+    assert ["partitioning" in plan for plan in filter(of_rain.search, writes)] == [False, False]
+    assert_gold_follows_silver(warehouse)
+
+
+def test_a_gold_load_keeps_null_keys_and_counts_repeated_dimension_rows(spark, tmp_path):
+    data = DataSet()
+    for offset, place in enumerate([data.place("S1"), data.place("S2", state=None), None] * 2):
+        data.observe(place, hour(offset), rainfall_hourly=30.005, alert=("heatwave", "high"))
+        data.observe(place, hour(offset + 1), temperature=10.0)
+        data.observe(place, hour(offset), date_time_key=None, alert_key=None)
+    for spec in (FACT, schemas.DIM_LOCATION, schemas.DIM_DATE_TIME):
+        data.rows[spec.name].append(data.rows[spec.name][0])
+    warehouse = warehouse_with_silver(spark, data.write(tmp_path))
+    load_gold(*warehouse)
+    assert_gold_follows_silver(warehouse)
+
+
+def test_the_rain_tables_follow_a_weather_aggregate_of_another_format(spark, awkward_data):
+    silver, gold = warehouse_with_silver(spark, awkward_data).silver, Namespace.scratch(spark, "g")
+    weather = schemas.WEATHER_AGGREGATE
+    gold.create()
+    spark.sql(f"CREATE TABLE {gold.name}.{weather.name} ({weather.schema.toDDL()}) USING orc")
+    load_gold(silver, gold)
+    assert_gold_follows_silver(Warehouse(silver, gold))
+
+
+def test_a_silver_load_reads_bronze_twice_and_splits_a_busy_hour(spark, tmp_path):
+    data = DataSet()
+    for number in range(400):
+        data.add_bronze(row_index=str(number))
+        data.add_bronze(row_index=str(number), hora=f"{number % 24:02}:00", latitude=None)
+        data.add_bronze(row_index=str(number), data="2024-03-01", temperatura="99")
+    data.add_bronze(row_index="0")
+    data.add_bronze(hora=None)
+    folder, silver = data.write(tmp_path), Namespace.scratch(spark, "silver")
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, uncoalesced), plans_with(spark, f"Location: .*{BRONZE.name}") as readers:
+        load_silver(table_path(folder, BRONZE), silver)
+    fact = silver.read(FACT.name)
+    sizes = [row["count"] for row in fact.groupBy("_metadata.file_name").count().collect()]
+    assert len(readers) == 2
+    assert len(sizes) == 4 and max(sizes) < 250
+    assert_same(fact, expected(folder, "bronze_to_silver"))
+
+
 def test_a_run_starts_no_stage_after_a_failure_and_resumes_there(spark, small_data, tmp_path):
     warehouse, run = Warehouse.scratch(spark), refresh.RunLog(spark, str(tmp_path), "2025/01/01")
     bronze = table_path(small_data, BRONZE)
