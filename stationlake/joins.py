@@ -40,13 +40,17 @@ def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _is_busy(rows: DataFrame, key: Sequence[str]) -> Column:
+def _is_busy(rows: DataFrame, key: Sequence[str], tally: DataFrame | None = None) -> Column:
     """A test that holds for every key with over half a task's share of `rows`, and for few others.
 
-    Spark tells frequent items from one row in 10,000 on.
+    Spark tells frequent items from one row in 10,000 on. A `tally` of the rows, which has their
+    `count` per `xxhash64` of the key in `_hash`, is read in their place.
     """
     hashed, share = F.xxhash64(*key), max(0.5 / _tasks(rows), 1e-4)
-    (frequent,) = rows.select(hashed.alias("key")).freqItems(["key"], share).first()
+    if tally is None:
+        (frequent,) = rows.select(hashed.alias("key")).freqItems(["key"], share).first()
+    else:
+        frequent = [row["_hash"] for row in tally.orderBy(F.desc("count")).head(round(1 / share))]
     return hashed.isin(frequent)
 
 
@@ -113,20 +117,28 @@ def summarize_by_place(
     )
 
 
-def _match(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def _match(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, tally: DataFrame | None = None
+) -> DataFrame:
     if fits_broadcast(table):
         table = F.broadcast(table)
     else:
-        rows, table = _salted(rows, table.select(*key).distinct(), _is_busy(rows, key))
+        rows, table = _salted(rows, table.select(*key).distinct(), _is_busy(rows, key, tally))
         key = [*key, "_salt"]
     wanted = table.select(*(F.col(name).alias(f"_wanted_{name}") for name in key))
     equal = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in key]
     return rows.join(wanted, equal, how).drop("_salt")
 
 
-def rows_matching(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that equal some row of `table` in the columns of `key`, nulls being equal."""
-    return _match(rows, table, key, "left_semi")
+def rows_matching(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], tally: DataFrame | None = None
+) -> DataFrame:
+    """The rows that equal some row of `table` in the columns of `key`, nulls being equal.
+
+    A large `table` costs a pass over `rows` for their busy keys, unless there is a `tally` with
+    their `count` per `xxhash64` of the key in `_hash`.
+    """
+    return _match(rows, table, key, "left_semi", tally)
 
 
 def rows_not_matching(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -52,22 +52,25 @@ def _marked(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> Iterat
     """Per `_file` and `_block`, `_marks` with a bit for each row that has a `key` of `updates`.
 
     Many updates are first compared by a hash of the key, which is much shorter to shuffle. If that
-    leaves few candidates, only their keys are compared in full.
+    leaves few candidates, only their keys are compared in full, and their tally tells which of them
+    are busy without another scan.
     """
     located, hashed = stored.select(*key, *_place()), F.xxhash64(*key)
     hash_alike = updates.select(*key).dtypes == stored.select(*key).dtypes
+    tally = None
     with ExitStack() as scratch:
         if hash_alike and not fits_broadcast(updates):
             old, new = (rows.select(hashed.alias("_hash")) for rows in (located, updates))
-            shared = old.join(new.hint("merge"), "_hash", "left_semi").distinct()
+            shared = old.join(new.hint("merge"), "_hash", "left_semi").groupBy("_hash").count()
             shared = scratch.enter_context(materialized(shared, "hashes"))
             if fits_broadcast(shared):
+                tally = shared
                 located, updates = (
                     rows.join(F.broadcast(shared), hashed == F.col("_hash"), "left_semi")
                     for rows in (located, updates)
                 )
         marks = (
-            rows_matching(located, updates, key)
+            rows_matching(located, updates, key, tally)
             .groupBy("_file", "_block", F.expr("_row div 64").alias("_word"))
             .agg(F.expr("bit_or(shiftleft(1L, _row % 64))").alias("_bits"))
             .groupBy("_file", "_block")
@@ -125,7 +128,8 @@ class StoredTable:
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
-        return self.read().isEmpty()
+        # `isEmpty` would read a batch from every file; `head` stops at the first that has a row.
+        return not self.read().select(F.lit(1)).head(1)
 
     def added_by(self, load_id: str) -> int | None:
         """The rows that the change with this id added, or None if it has not been applied."""

@@ -106,8 +106,11 @@ def test_only_busy_keys_are_spread_over_the_tasks_of_a_join(spark):
     [
         lambda rows, table: lookup(rows, table, "key", "left", spread_by="key"),
         lambda rows, table: rows_matching(rows, table, ["key"]),
+        lambda rows, table: rows_matching(
+            rows, table, ["key"], rows.groupBy(F.xxhash64("key").alias("_hash")).count()
+        ),
     ],
-    ids=["lookup", "rows_matching"],
+    ids=["lookup", "rows_matching", "rows_matching_with_a_tally"],
 )
 def test_exact_copies_of_a_row_are_split_too(spark, join):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))

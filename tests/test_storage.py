@@ -22,7 +22,7 @@ from stationlake.sources.scratch import CHECKPOINT_DIR, materialized, scratch_fo
 from stationlake.sources.stored import StoredTable
 from stationlake.sources.versions import Versions
 from tests.builders import arrow_table
-from tests.compare import current_folder, rows_of, settings, write_plans
+from tests.compare import current_folder, plans_with, rows_of, settings, write_plans
 from tests.failures import stopped_at
 
 PAIRS = TableSpec("pairs", dict(key=TEXT, value=INT), sorted_by=("key",))
@@ -88,6 +88,29 @@ def test_an_upsert_too_large_to_broadcast_matches_repeats_and_nulls(table, pairs
     assert rows_of(table.read()) == rows_of(pairs(*updates, ("b", 4), ("b", 4)))
 
 
+@pytest.mark.parametrize("busy", ["a", None])
+def test_a_large_upsert_needs_no_scan_to_find_busy_keys(table, pairs, busy):
+    updates = [(busy, 5), ("", 6), *((uuid.uuid4().hex, number) for number in range(2000))]
+    table.append(pairs(*[(busy, 1)] * 500, ("", 2), ("b", 4), ("b", 4)))
+    key_scan = r"Location: .*/a table\]\n(.+\n)?ReadSchema: struct<key:string(?!,value)"
+    with settings(table.spark, {BROADCAST_LIMIT: "10000"}):
+        with plans_with(table.spark, key_scan) as searches:
+            table.upsert(table.write_aside(pairs(*updates)), ["key"])
+    assert len(searches) == 2
+    assert rows_of(table.read()) == rows_of(pairs(*updates, ("b", 4), ("b", 4)))
+
+
+@pytest.mark.parametrize("stored", [[], [("a", 1), (None, 2)]])
+def test_a_large_upsert_without_a_match_only_adds(table, pairs, stored):
+    updates = [(uuid.uuid4().hex, number) for number in range(2000)]
+    pairs().write.mode("append").parquet(table.path)
+    table.append(pairs(*stored))
+    assert table.is_empty() == (not stored)
+    with settings(table.spark, {BROADCAST_LIMIT: "10000"}):
+        table.upsert(table.write_aside(pairs(*updates)), ["key"])
+    assert rows_of(table.read()) == rows_of(pairs(*updates, *stored))
+
+
 def test_folders_are_written_without_a_sort_in_a_plain_session(spark, tmp_path):
     plain, open_files = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
     plain.conf.unset(open_files)
