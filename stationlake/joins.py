neighbor_temperature_check: gather each hour before the fan-out

Symptom: One stage held several times its input in memory and spilled on larger tables.
Evidence: Every station hour was copied to six stations and partly aggregated in tasks that seldom held two values of one group. On 0.08 GB that stage turned 1,152,014 rows into 5,422,842 groups and shuffled 115 MB.
Fix: Station hours are partitioned by time before they go to the neighbours, so each group is built in one task, and the number of tasks grows with the stored fact. A network too large to broadcast is shuffled by station and time before it is aggregated.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 999 -> 293 s, shuffle 1.31 -> 0.31 GB, spill 1.06 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 52 -> 4 s, peak JVM execution memory of a task 738 -> 171 MB; at 6 GB of input CPU 3738 -> 1721 s, shuffle 7.92 -> 1.94 GB, spill 6.70 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 203 -> 32 s, peak JVM execution memory of a task 4083 -> 940 MB; with hot keys, at 1 GB of input CPU 368 -> 519 s, shuffle 1.23 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 705 -> 171 MB.

@@ -6,6 +6,7 @@ summarized before the join or salted, so that no task receives all the rows of a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _BROADCAST_ROWS = 1_000_000
 _UNCOUNTED_BYTES = 4 * 1024 * 1024
 _LISTED_VALUES = 1000
+_STORED_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -40,6 +42,17 @@ def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(table: DataFrame) -> int:
+    """The tasks of a shuffle, or as many more as keep each one's share of a stored table small.
+
+    Narrow rows compress so well in a shuffle that adaptive execution would give a task too many.
+    """
+    if not table.inputFiles():
+        return _tasks(table)
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return max(_tasks(table), math.ceil(size / _STORED_BYTES_PER_TASK))
+
+
 def _is_busy(rows: DataFrame, key: Sequence[str], tally: DataFrame | None = None) -> Column:
     """A test that holds for every key with over half a task's share of `rows`, and for few others.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions import geo
-from stationlake.joins import lookup
+from stationlake.joins import fits_broadcast, lookup, tasks_for
 from stationlake.operators.silver.star import Star
 from stationlake.sources.scratch import materialize
 
@@ -136,6 +136,9 @@ def with_neighbor_values(star: Star, series: DataFrame, time: str, value: str) -
 
     `series` has one row per station and `time`. The result has `station_code`, `time`, `value` and
     `neighbor_values`, an array by neighbour rank with a null for a neighbour that has no value.
+
+    A value goes to six stations on average. All that one station gets at one time is therefore
+    brought into one task before it is grouped, so that no other task holds that group as well.
     """
     nearest = find_nearest(station_positions(star.locations))
     # A station is its own neighbour of rank 0, so the series needs to be computed only once.
@@ -150,10 +153,19 @@ def with_neighbor_values(star: Star, series: DataFrame, time: str, value: str) -
     own, *others = (
         F.max(F.when(F.col("neighbor_rank") == rank, F.col(value))) for rank in range(NEIGHBORS + 1)
     )
-    # No series is longer than the calendar, but one station can be the neighbour of very many.
+
+    def hand_out(values: DataFrame) -> DataFrame:
+        # No series is longer than the calendar, but one station can be the neighbour of very many.
+        return lookup(values, links, "neighbor_code", "inner", spread_by=time, busy_in=links)
+
+    tasks = tasks_for(star.fact)
+    if fits_broadcast(links):
+        # A time has at most one value per station, however many readings are behind it.
+        received = hand_out(offered.repartition(tasks, time))
+    else:
+        received = hand_out(offered).repartition(tasks, "station_code", time)
     return (
-        lookup(offered, links, "neighbor_code", "inner", spread_by=time, busy_in=links)
-        .groupBy("station_code", time)
+        received.groupBy("station_code", time)
         .agg(own.alias(value), F.array(*others).alias("neighbor_values"))
         .where(F.col(value).isNotNull())
     )

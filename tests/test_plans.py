@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stationlake import joins
 from stationlake.joins import BROADCAST_LIMIT, fits_broadcast, lookup, rows_matching
 from stationlake.operators.silver import model, readings
 from stationlake.operators.spatial import neighbors
@@ -149,6 +150,26 @@ def test_the_cube_of_a_remote_station_is_spread_over_the_tasks(spark):
     assert sum(sizes) > 4000 and max(sizes) < 1500
 
 
+def test_temperatures_are_not_shuffled_once_they_are_with_the_neighbors(spark, small_data, plan_of):
+    plan = plan_of(QUERIES["neighbor_temperature_check"](spark, small_data))
+    keys = [re.findall(r"(\w+)#", key) for key in re.findall(r"hashpartitioning\(.*", plan)]
+    assert keys == [["station_code", "epoch_hour"], ["epoch_hour"]]
+
+
+def test_neighbors_in_a_huge_network_are_grouped_only_after_the_shuffle(spark, small_data, plan_of):
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(QUERIES["neighbor_temperature_check"](spark, small_data))
+    *_, shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", plan, re.MULTILINE)
+    assert "neighbor_rank" in shuffled and "max" not in shuffled
+
+
+def test_a_larger_stored_table_gets_more_tasks(spark, small_data, monkeypatch):
+    fact = read_table(spark, small_data, FACT)
+    assert joins.tasks_for(fact) == joins.tasks_for(spark.range(10**12)) == 4
+    monkeypatch.setattr(joins, "_STORED_BYTES_PER_TASK", 1024)
+    assert 4 < joins.tasks_for(fact) < joins.tasks_for(fact.union(fact))
+
+
 def test_a_salted_join_still_reads_only_the_columns_it_needs(spark, small_data, plan_of):
     with settings(spark, NO_BROADCAST):
         plan = plan_of(QUERIES["business_view"](spark, small_data).select("state", "pressure"))

@@ -11,9 +11,10 @@ import pyarrow as pa
 import pytest
 
 from stationlake.definitions import definition
+from stationlake.joins import BROADCAST_LIMIT
 from stationlake.operators.spatial.components import connected_components
 from stationlake.registry import QUERIES
-from tests.builders import DataSet
+from tests.builders import DataSet, hour
 from tests.compare import assert_same, expected, rows_of, run_sql, settings
 
 
@@ -69,6 +70,25 @@ def test_a_small_network_gives_all_the_neighbors_it_has(spark, tmp_path, station
     assert nearest.count() == stations * (stations - 1)
 
 
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_LIMIT: "-1"}])
+def test_the_neighbor_check_copes_with_repeats_nulls_and_silent_stations(spark, tmp_path, limits):
+    data = DataSet()
+    places = [data.place(f"S{number}", latitude=-20.0 - number) for number in range(4)]
+    hours = [(40.0, 20.0, 21.0, 22.0), (40.0, 34.0, 26.0, None), (40.0, 20.0)]
+    for offset, temperatures in enumerate(hours):
+        for place, temperature in [*zip(places, temperatures, strict=False)] * 2:
+            data.observe(place, hour(offset), temperature=temperature)
+        for place in (places[0], None, data.place(None), data.place("adrift", latitude=None)):
+            data.observe(place, hour(offset), temperature=-15.0)
+    with settings(spark, limits):
+        flagged = rows_of(QUERIES["neighbor_temperature_check"](spark, data.write(tmp_path)))
+    assert flagged == [
+        ("S0", hour(0), 40.0, 3, 21.0, 19.0),
+        ("S0", hour(1), 40.0, 2, 30.0, 10.0),
+        ("S2", hour(1), 26.0, 2, 37.0, -11.0),
+    ]
+
+
 def test_components_of_a_long_chain_a_star_and_random_edges(spark):
     chance = random.Random(4)
     edges = [
